@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB's, regardless of row order."""
+"""Fetch results and compare them with DuckDB's, regardless of row order."""
 
 import math
 from pathlib import Path
@@ -10,6 +10,13 @@ from pyspark.sql import DataFrame
 from threatlens.sources.tables import TABLE_FIELDS, table_path
 
 
+def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples. Nulls come last and times carry their zone."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    values = zip(*(table[column].to_pylist() for column in columns or table.column_names))
+    return sorted(values, key=lambda row: [(value is None, value) for value in row])
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_FIELDS:

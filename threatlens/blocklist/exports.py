@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.blocklist.active import PAGE_SIZE, blocked_ips, threat_snapshot
+from threatlens.blocklist.active import PAGE_SIZE, blocked_ips, cidr_cover, threat_snapshot
 from threatlens.functions.addresses import threat_key
 from threatlens.operators.bloom import SHARD_FIELDS, build_filter, probe_filter
 from threatlens.sources.commits import CommitFolder, publish_table
@@ -23,6 +23,11 @@ def export_blocked_ips(entries: DataFrame, location: str) -> DataFrame:
     return publish_table(blocked_ips(entries), location, file_format="json")
 
 
+def export_networks(entries: DataFrame, location: str) -> DataFrame:
+    """Write the fewest network ranges that hold exactly the blocked IPv4 addresses, as JSON lines."""
+    return publish_table(cidr_cover(blocked_ips(entries)), location, file_format="json")
+
+
 def export_snapshot(entries: DataFrame, location: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Write each page's documents, one JSON text per file, under ``threats`` and ``blocked_ips``."""
     pages = materialize(threat_snapshot(entries, page_size))

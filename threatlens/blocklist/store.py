@@ -12,9 +12,10 @@ from threatlens.functions.addresses import threat_key
 from threatlens.functions.codec import threat_to_json
 from threatlens.functions.times import add_seconds
 from threatlens.operators.keyed import latest_per_key
-from threatlens.schemas import ARCHIVE_ORDER, MESSAGE_POSITION, WRITE_FIELDS, WRITE_ORDER, ddl
-from threatlens.sources.commits import STRICT_READ, CommitFolder, no_rows
+from threatlens.schemas import ARCHIVE_ORDER, MESSAGE_POSITION, WRITE_FIELDS, WRITE_ORDER
+from threatlens.sources.commits import CommitFolder, no_rows
 from threatlens.sources.files import StoragePath
+from threatlens.sources.tables import read_parquet
 from threatlens.sources.upserts import UpsertTable
 
 # Where an entry came from. Null for entries that no detector wrote from the topic.
@@ -83,4 +84,4 @@ def scan_store(spark: SparkSession, location: str) -> DataFrame:
         return BlockStore(spark, location).read().withColumn("write_id", F.expr("0L")).select(*WRITE_FIELDS)
     if not path.exists() and path.parent_exists():
         return no_rows(spark, WRITE_FIELDS)
-    return spark.read.schema(ddl(WRITE_FIELDS)).options(**STRICT_READ).parquet(str(location))
+    return read_parquet(spark, location, WRITE_FIELDS)

@@ -1,7 +1,6 @@
 """Classifiers that read the request itself: its method, path and agent as well as its outcome."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -9,9 +8,10 @@ from pyspark.sql import functions as F
 
 from threatlens.defaults import ATTACK_TYPES, NORMAL
 from threatlens.ingest.decode import parse_alt_log
+from threatlens.learning.estimators import LogisticRegression
 from threatlens.learning.samples import hold_out_latest, train_test_split
 from threatlens.learning.traits import ADD_ROUTE_TRAITS, ADD_TRAITS, TRAIT_NAMES, TRAITS
-from threatlens.learning.trees import training_set, with_probability
+from threatlens.learning.trees import training_set, with_classes, with_probability
 from threatlens.operators.keyed import latest_per_key
 from threatlens.sources.models import save_model
 from threatlens.sources.workspace import materialize
@@ -35,8 +35,7 @@ def fit_request_model(requests: DataFrame, n_classes: int) -> PipelineModel:
         FeatureHasher(inputCols=list(TRAIT_NAMES), outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, weightCol="weight"),
     ]
-    labelled = cells.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
-    return PipelineModel([add_traits, *Pipeline(stages=stages).fit(labelled).stages])
+    return PipelineModel([add_traits, *Pipeline(stages=stages).fit(with_classes(cells, n_classes)).stages])
 
 
 def predict_attack_types(events: DataFrame, model: PipelineModel) -> DataFrame:

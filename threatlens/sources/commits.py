@@ -19,9 +19,7 @@ from pyspark.sql import functions as F
 
 from threatlens.schemas import Fields, ddl
 from threatlens.sources.files import StoragePath
-
-# Damaged or missing files are errors, whatever the session says.
-STRICT_READ = {"mode": "FAILFAST", "ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+from threatlens.sources.tables import STRICT_READ
 
 
 @dataclass(frozen=True, order=True)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from threatlens.defaults import FEATURES, LIVE_MODEL
 from threatlens.detection.forest import MAX_FOREST_NODES, Forest, ModelNotFoundError
-from threatlens.schemas import NODE_FIELDS, ddl
+from threatlens.schemas import NODE_FIELDS
 from threatlens.sources.commits import CommitFolder
 from threatlens.sources.files import StoragePath
+from threatlens.sources.tables import read_parquet
 
 # What is needed of the tree nodes that MLlib stores for a forest.
 _MLLIB_NODES = """
@@ -41,7 +42,7 @@ def load_forest(spark: SparkSession, location: str, name: str | None = None) ->
         return Forest.from_nodes(_mllib_nodes(spark, path).withColumn("model_name", F.lit(version)), version)
     if not StoragePath(spark, location).exists():
         raise ModelNotFoundError(f"No model is saved at {location}")
-    return Forest.from_nodes(spark.read.schema(ddl(NODE_FIELDS)).parquet(str(location)), name or LIVE_MODEL)
+    return Forest.from_nodes(read_parquet(spark, location, NODE_FIELDS), name or LIVE_MODEL)
 
 
 def _saved_version(folder: CommitFolder, version: str | None) -> tuple[str, str]:

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatlens import schemas
 
+# Damaged or missing files are errors, whatever the session says.
+STRICT_READ = {"mode": "FAILFAST", "ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
 TABLE_FIELDS = {
     "http_logs": schemas.ARCHIVE_FIELDS,
     "log_messages": schemas.MESSAGE_FIELDS,
@@ -20,6 +23,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, location: str, fields: schemas.Fields) -> DataFrame:
+    """Read Parquet with a fixed schema."""
+    return spark.read.schema(schemas.ddl(fields)).options(**STRICT_READ).parquet(str(location))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its fixed schema."""
-    return spark.read.schema(schemas.ddl(TABLE_FIELDS[name])).parquet(table_path(data_dir, name))
+    """Read one of a data folder's tables."""
+    return read_parquet(spark, table_path(data_dir, name), TABLE_FIELDS[name])
