@@ -19,6 +19,9 @@ from threatlens.schemas import THREAT_FIELDS, WRITE_ORDER
 
 PAGE_SIZE = 1_000
 
+# The two documents that a service hands out, and their members.
+DOCUMENT_MEMBERS = {"threats": ("count", "threats"), "blocked_ips": ("blocked_ips",)}
+
 
 def has_value() -> Column:
     """Whether a write stores a record. A null or empty value lifts its key's block."""
@@ -95,8 +98,8 @@ def threat_board(entries: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def threat_snapshot(entries: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The block list in pages by key, each with the two JSON documents that a service hands out.
+def threat_pages(entries: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The block list in pages by key: each page's ``threats`` and ``blocked_ips``, and the ``count`` of all.
 
     An empty list still has its first page.
     """
@@ -107,19 +110,23 @@ def threat_snapshot(entries: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
         F.struct("place", json_record(THREAT_FIELDS).alias("record")).alias("placed"),
     )
     first_page = entries.sparkSession.sql("SELECT 1L AS page_no, 0L AS n_rows")
-    pages = (
+    return (
         records.unionByName(first_page, allowMissingColumns=True)
         .groupBy("page_no")
         .agg(F.max("n_rows").alias("count"), F.sort_array(F.collect_list("placed"))["record"].alias("threats"))
         .withColumn("blocked_ips", F.col("threats.source_ip"))
     )
+
+
+def threat_snapshot(pages: DataFrame) -> DataFrame:
+    """Each page with the dashboard's counter and the text of its two documents."""
     return pages.select(
         "page_no",
         F.col("count").alias("threat_count"),
         (F.col("count") > 0).alias("alert"),
         "blocked_ips",
-        F.to_json(F.struct("count", "threats"), KEEP_NULLS).alias("threats_json"),
-        F.to_json(F.struct("blocked_ips"), KEEP_NULLS).alias("ips_json"),
+        F.to_json(F.struct(*DOCUMENT_MEMBERS["threats"]), KEEP_NULLS).alias("threats_json"),
+        F.to_json(F.struct(*DOCUMENT_MEMBERS["blocked_ips"]), KEEP_NULLS).alias("ips_json"),
     )
 
 

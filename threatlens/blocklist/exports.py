@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.blocklist.active import PAGE_SIZE, blocked_ips, cidr_cover, threat_snapshot
+from threatlens.blocklist.active import DOCUMENT_MEMBERS, PAGE_SIZE, blocked_ips, cidr_cover, threat_pages, threat_snapshot
 from threatlens.functions.addresses import threat_key
 from threatlens.operators.bloom import SHARD_FIELDS, build_filter, probe_filter
 from threatlens.sources.commits import CommitFolder, publish_table
@@ -29,13 +29,16 @@ def export_networks(entries: DataFrame, location: str) -> DataFrame:
 
 
 def export_snapshot(entries: DataFrame, location: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Write each page's documents, one JSON text per file, under ``threats`` and ``blocked_ips``."""
-    pages = materialize(threat_snapshot(entries, page_size))
-    documents = pages.selectExpr(
-        "page_no", "stack(2, 'threats', threats_json, 'blocked_ips', ips_json) AS (document, value)"
-    )
-    CommitFolder(entries.sparkSession, location).commit(documents.write.partitionBy("document", "page_no").text)
-    return pages
+    """Write each page's documents as JSON files in ``threats/page_no=<n>`` and ``blocked_ips/page_no=<n>``."""
+    pages = materialize(threat_pages(entries, page_size))
+
+    def write(path: str) -> None:
+        for name, members in DOCUMENT_MEMBERS.items():
+            documents = pages.select("page_no", *members)
+            documents.write.partitionBy("page_no").json(f"{path}/{name}", ignoreNullFields=False)
+
+    CommitFolder(entries.sparkSession, location).commit(write)
+    return threat_snapshot(pages)
 
 
 def export_block_filter(entries: DataFrame, location: str) -> int:

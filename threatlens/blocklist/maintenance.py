@@ -12,7 +12,7 @@ from threatlens.functions.codec import threat_from_json
 from threatlens.functions.times import floor_time, is_recent, parse_iso_time
 from threatlens.operators.keyed import latest_per_key
 from threatlens.schemas import WRITE_FIELDS, WRITE_ORDER
-from threatlens.sources.commits import CommitFolder
+from threatlens.sources.commits import CommitFolder, gathered
 from threatlens.sources.workspace import materialize
 
 
@@ -43,7 +43,7 @@ class ThreatWriteLog:
     def load(self, writes: DataFrame) -> None:
         """Make these writes the content of the log. ``period`` is its start in epoch seconds."""
         period = F.unix_seconds(floor_time("written_at", self.period_seconds))
-        self.folder.replace(writes.where(is_threat_key()).select(*WRITE_FIELDS, period.alias("period")), ["period"])
+        self._replace(writes.where(is_threat_key()).select(*WRITE_FIELDS, period.alias("period")))
 
     def read(self) -> DataFrame:
         return self.folder.read_latest(self.FIELDS)
@@ -58,7 +58,7 @@ class ThreatWriteLog:
         report = materialize(_count_obsolete(writes, now, ttl_seconds))
         if not report.where("n_superseded + n_expired + n_blank > 0").isEmpty():
             active = active_entries(writes, now, ttl_seconds).select(*self.FIELDS)
-            self.folder.replace(active.unionByName(writes.where(F.col("written_at") > now)), ["period"])
+            self._replace(active.unionByName(writes.where(F.col("written_at") > now)))
             self.folder.release(previous)
         return report.join(self.read().groupBy("period").count(), "period", "left").selectExpr(
             "timestamp_seconds(period) AS period_start",
@@ -70,6 +70,9 @@ class ThreatWriteLog:
             "count IS NULL AS is_dropped",
         )
 
+    def _replace(self, writes: DataFrame) -> None:
+        self.folder.replace(gathered(writes, "period"), ["period"])
+
 
 def _count_obsolete(writes: DataFrame, now: Column, ttl_seconds: int) -> DataFrame:
     is_past, is_alive = F.col("written_at") <= now, is_recent("written_at", ttl_seconds, now)

@@ -67,13 +67,18 @@ class Grid:
             sums[tuple(box)] += (leaf.threat_share, *leaf.credits)[:n_values]
         return sums.reshape(self.n_cells, n_values)
 
-    def locate(self, rows: DataFrame) -> DataFrame:
-        """Add ``_cell``, the number of the row's cell; -1 if a feature is null."""
-        bins = [f"_bin_{feature}" for feature in FEATURES]
-        strides = (math.prod(self.shape[axis + 1 :]) for axis in range(len(FEATURES)))
-        cell = " + ".join(f"{name} * {stride}" for name, stride in zip(bins, strides))
-        binned = bin_values(rows, FEATURES, self.edges, bins)
-        return binned.select(*rows.columns, F.expr(f"coalesce(int({cell}), -1) AS _cell"))
+    def look_up(self, rows: DataFrame, names: Sequence[str], join_hint: str) -> DataFrame:
+        """Add the sums of each row's cell under ``names``, and helper columns. A null feature has no cell."""
+        cell, *bins = (f"{names[0]}_{part}" for part in ("cell", *FEATURES))
+        # One row of arrays keeps the plan small. A row per cell would slow down every optimizer pass.
+        arrays = pa.table({name: [sums] for name, sums in zip(names, self.sums(len(names)).T)})
+        listed = ", ".join(names)
+        cells = rows.sparkSession.createDataFrame(arrays).selectExpr(
+            f"inline(arrays_zip(sequence(0, size({names[0]}) - 1), {listed})) AS ({cell}, {listed})"
+        )
+        number = " + ".join(f"{name} * {math.prod(self.shape[axis + 1 :])}" for axis, name in enumerate(bins))
+        in_cell = F.expr(f"coalesce(int({number}), -1) = {cell}")
+        return bin_values(rows, FEATURES, self.edges, bins).join(cells.hint(join_hint), in_cell, "left")
 
 
 class Forest:
@@ -118,20 +123,12 @@ class Forest:
 
     def _with_means(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         is_small = sum(grid.n_cells for grid in self._grids) <= MAX_BROADCAST_CELLS
-        joined = rows
-        for number, grid in enumerate(self._grids):
-            # One row of arrays keeps the plan small. A row per cell would slow down every optimizer pass.
-            arrays = {f"_{name}_{number}": [sums] for name, sums in zip(names, grid.sums(len(names)).T)}
-            cells = (
-                rows.sparkSession.createDataFrame(pa.table(arrays))
-                .select(F.posexplode(F.arrays_zip(*arrays)).alias("_cell", "sums"))
-                .select("_cell", "sums.*")
-            )
-            lookup = cells.hint("broadcast" if is_small else "shuffle_hash")
-            joined = grid.locate(joined).join(lookup, "_cell", "left").drop("_cell")
-        totals = (" + ".join(f"`_{name}_{number}`" for number in range(len(self._grids))) for name in names)
-        means = (F.expr(f"({total}) / {self.n_trees}").alias(name) for name, total in zip(names, totals))
-        return joined.select(*(column for column in rows.columns if column not in names), *means)
+        kept = [f"`{column}`" for column in rows.columns if column not in names]
+        sums = [[f"_grid{number}_sum{place}" for place in range(len(names))] for number in range(len(self._grids))]
+        for grid, own_sums in zip(self._grids, sums):
+            rows = grid.look_up(rows, own_sums, "broadcast" if is_small else "shuffle_hash")
+        means = (f"({' + '.join(parts)}) / {self.n_trees} AS `{name}`" for name, parts in zip(names, zip(*sums)))
+        return rows.selectExpr(*kept, *means)
 
 
 def bin_values(

@@ -8,9 +8,8 @@ from threatlens.defaults import SLIDE_SECONDS, WINDOW_SECONDS
 MICROS_PER_SECOND = 1_000_000
 
 # ISO-8601 with an optional fraction and a mandatory offset. A cast alone accepts far more.
-ISO_TIME_PATTERN = (
-    r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:[0-5]\d)\z"
-)
+_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
+ISO_TIME_PATTERN = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_HOUR_MINUTE})\z"
 
 
 def add_seconds(time: Column | str, seconds: int) -> Column:
@@ -46,8 +45,12 @@ def sliding_window(time: Column | str, size: int = WINDOW_SECONDS, slide: int =
 
 
 def latest_time(rows: DataFrame, time: str = "received_at") -> Column:
-    """A table's greatest time, as a scalar subquery. It is "now" when history is replayed."""
-    return rows.agg(F.max(time)).scalar()
+    """A table's greatest time, which is "now" when history is replayed.
+
+    It is looked up at once, so that filters on it reach the scan as constants.
+    """
+    micros = rows.selectExpr(f"unix_micros(max(`{time}`))").first()[0]
+    return F.expr(f"timestamp_micros(bigint({'NULL' if micros is None else micros}))")
 
 
 def is_recent(time: str, seconds: int, now: Column) -> Column:
@@ -55,9 +58,14 @@ def is_recent(time: str, seconds: int, now: Column) -> Column:
     return F.col(time) > add_seconds(now, -seconds)
 
 
-def parse_iso_time(text: Column | str = "timestamp_text") -> Column:
+def parse_iso_time(text: str = "timestamp_text") -> Column:
     """The instant that a sender's time text names; null for any other text or an impossible date."""
-    return F.when(F.regexp_like(text, F.lit(ISO_TIME_PATTERN)), F.try_to_timestamp(text))
+    # Java's time zones end at 18 hours, so a larger offset has to be taken off by hand.
+    far_offset = F.expr(
+        f"try_to_timestamp(left(`{text}`, length(`{text}`) - 6) || 'Z')"
+        f" - try_cast(right(`{text}`, 6) AS INTERVAL HOUR TO MINUTE)"
+    )
+    return F.when(F.regexp_like(text, F.lit(ISO_TIME_PATTERN)), F.coalesce(F.try_to_timestamp(text), far_offset))
 
 
 def utc_clock(time: Column | str) -> Column:

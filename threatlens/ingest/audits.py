@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from threatlens.defaults import LATENESS_SECONDS
 from threatlens.functions.codec import decode_payload, with_json_object
 from threatlens.functions.times import MICROS_PER_SECOND, add_seconds, floor_time, micros_between, parse_iso_time
-from threatlens.operators.keyed import join_groups
-from threatlens.operators.ranking import exact_quantiles, running_totals
+from threatlens.operators.ranking import quantile, rank_values, running_totals
 from threatlens.schemas import LOG_FIELDS, MESSAGE_ORDER, json_name
+from threatlens.session import session_settings
 from threatlens.sources.workspace import materialize
 
 # Offsets are summarised in ranges of 2**20, these in ranges of 2**42, and those per partition.
@@ -54,20 +54,25 @@ def delivery_lag(events: DataFrame, period_seconds: int = 300, lateness_seconds:
     The exact percentiles leave out negative lags, which show a sender's clock running ahead.
     """
     keys = ["destination_ip", "period_start"]
-    lags = events.select(
-        "destination_ip",
-        floor_time("received_at", period_seconds).alias("period_start"),
-        micros_between(parse_iso_time(), "received_at").alias("lag_us"),
+    counts = (
+        events.withColumn("lag_us", micros_between(parse_iso_time(), "received_at"))
+        .groupBy("destination_ip", floor_time("received_at", period_seconds).alias("period_start"), "lag_us")
+        .count()
+        .withColumn("n", F.expr("if(lag_us >= 0, count, 0)"))
     )
-    lag = F.col("lag_us")
-    counts = lags.groupBy(*keys).agg(
-        F.count("*").alias("n_events"),
-        F.count_if(lag.isNull()).alias("n_no_time"),
-        F.count_if(lag < 0).alias("n_future"),
-        F.count_if(lag > lateness_seconds * MICROS_PER_SECOND).alias("n_late"),
+    return (
+        rank_values(counts, keys, "lag_us")
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("n_events"),
+            F.expr("sum(if(lag_us IS NULL, count, 0))").alias("n_no_time"),
+            F.expr("sum(if(lag_us < 0, count, 0))").alias("n_future"),
+            F.expr(f"sum(if(lag_us > {lateness_seconds * MICROS_PER_SECOND}, count, 0))").alias("n_late"),
+            quantile("lag_us", 50).alias("p50_lag_us"),
+            quantile("lag_us", 99).alias("p99_lag_us"),
+            quantile("lag_us", 100).alias("max_lag_us"),
+        )
     )
-    percents = {"p50_lag_us": 50, "p99_lag_us": 99, "max_lag_us": 100}
-    return join_groups(counts, exact_quantiles(lags.where(lag >= 0), keys, "lag_us", percents), keys, "left")
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:
@@ -129,6 +134,9 @@ def field_audit(messages: DataFrame) -> DataFrame:
         .groupBy("shape")
         .agg(F.count("*").alias("n_messages"), F.min("received_at").alias("first_seen"))
     )
+    # Without this setting, a name repeated inside a nested object would hide the whole message.
+    with session_settings(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        shapes = materialize(shapes)
     return (
         shapes.select(F.inline(F.expr(_LAST_OF_EACH_NAME)), "n_messages", "first_seen")
         .groupBy("member_name", "json_kind")

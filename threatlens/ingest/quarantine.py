@@ -7,7 +7,7 @@ from threatlens.functions.codec import decode_payload, with_json_fields
 from threatlens.functions.times import utc_clock, utc_date
 from threatlens.ingest.decode import with_event_time
 from threatlens.schemas import LOG_FIELDS, MESSAGE_FIELDS, MESSAGE_ORDER, MESSAGE_POSITION
-from threatlens.sources.commits import CommitFolder
+from threatlens.sources.commits import CommitFolder, gathered
 
 ACCEPTED = "ok"
 
@@ -59,7 +59,7 @@ class EventTable:
             utc_date(filed_at).alias("date"),
             F.hour(utc_clock(filed_at)).alias("hour"),
         )
-        return self._folder.append(rows, partition_by=list(_PARTITION_FIELDS)) is not None
+        return self._folder.append(gathered(rows, *_PARTITION_FIELDS), partition_by=list(_PARTITION_FIELDS)) is not None
 
     def events(self) -> DataFrame:
         """The accepted events. Filters on ``date`` and ``hour`` skip whole folders."""

@@ -1,0 +1,46 @@
+"""Reduce any number of samples to weighted cells before learning from them.
+
+A tree learner looks only at which bin a value is in, yet MLlib caches every row and passes over all
+of them for each level of the trees. Here the samples are first counted into *cells* of nearly equal
+features, in one map-side aggregation, and MLlib learns from the weighted cells. Every sample counts,
+but the cost of a fit stops growing with their number. Each tree's bootstrap then draws whole cells.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from threatlens.defaults import FEATURES
+from threatlens.sources.workspace import materialize
+
+# Values that agree in their five leading bits share a cell: they differ by at most a sixteenth.
+CELL_BITS = 5
+CELLS_PER_TASK = 5_000
+
+
+def cell_centre(feature: str, bits: int = CELL_BITS) -> Column:
+    """The middle of the range of whole numbers that have the value's leading ``bits``."""
+    width = f"pow(2, greatest(0, floor(log2(abs(double(`{feature}`)) + 0.5)) + 1 - {bits}))"
+    return F.expr(f"floor(`{feature}` / {width}) * {width} + ({width} - 1) / 2")
+
+
+def count_cells(
+    samples: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[str] = (), bits: int = CELL_BITS
+) -> DataFrame:
+    """The number of samples, as ``weight``, per cell and ``label`` and per value of the columns ``by``."""
+    centres = (cell_centre(feature, bits).alias(feature) for feature in features)
+    return samples.groupBy(*by, *centres, "label").agg(F.count("*").alias("weight"))
+
+
+def training_set(cells: DataFrame, columns: Sequence[str] = FEATURES, n_classes: int = 2) -> DataFrame:
+    """Weighted cells, merged and laid out so that a fit is the same however the input was partitioned."""
+    keys = [*columns, "label"]
+    merged = materialize(cells.groupBy(*keys).agg(F.sum("weight").alias("weight")))
+    n_cells = merged.count()
+    if not n_cells:
+        raise ValueError("There are no samples to train on")
+    arranged = materialize(merged.repartition(math.ceil(n_cells / CELLS_PER_TASK), *keys).sortWithinPartitions(*keys))
+    # Naming the number of classes saves MLlib a pass, and holds even if one of them is absent.
+    return arranged.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})

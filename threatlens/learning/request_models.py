@@ -1,17 +1,18 @@
 """Classifiers that read the request itself: its method, path and agent as well as its outcome."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.defaults import ATTACK_TYPES, NORMAL
 from threatlens.ingest.decode import parse_alt_log
+from threatlens.learning.cells import training_set
 from threatlens.learning.estimators import LogisticRegression
 from threatlens.learning.samples import hold_out_latest, train_test_split
-from threatlens.learning.traits import ADD_ROUTE_TRAITS, ADD_TRAITS, TRAIT_NAMES, TRAITS
-from threatlens.learning.trees import training_set, with_classes, with_probability
+from threatlens.learning.traits import ADD_TOKENS, ADD_TRAITS, TRAITS
+from threatlens.learning.trees import with_probability
 from threatlens.operators.keyed import latest_per_key
 from threatlens.sources.models import save_model
 from threatlens.sources.workspace import materialize
@@ -29,13 +30,13 @@ def fit_request_model(requests: DataFrame, n_classes: int) -> PipelineModel:
     Hashing needs no vocabulary, so unseen text and any variety of it are harmless.
     """
     add_traits = SQLTransformer(statement=ADD_TRAITS)
-    cells = training_set(add_traits.transform(requests).withColumn("weight", F.lit(1)), (*TRAITS, "label"))
+    cells = training_set(add_traits.transform(requests).withColumn("weight", F.lit(1)), list(TRAITS), n_classes)
     stages = [
-        SQLTransformer(statement=ADD_ROUTE_TRAITS),
-        FeatureHasher(inputCols=list(TRAIT_NAMES), outputCol="features", numFeatures=HASHED_FEATURES),
+        SQLTransformer(statement=ADD_TOKENS),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, weightCol="weight"),
     ]
-    return PipelineModel([add_traits, *Pipeline(stages=stages).fit(with_classes(cells, n_classes)).stages])
+    return PipelineModel([add_traits, *Pipeline(stages=stages).fit(cells).stages])
 
 
 def predict_attack_types(events: DataFrame, model: PipelineModel) -> DataFrame:

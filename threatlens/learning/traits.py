@@ -26,18 +26,12 @@ TRAITS = {
     }.items()
 }
 
-# What is ordinary for a request depends on its route.
-ROUTE_TRAITS = {
-    f"route_{name}": f"concat(route, ' ', {name})" for name in ("method", "query_symbols", "status", "size", "latency")
-}
-
-
-def _select(traits: dict[str, str], source: str) -> str:
-    return f"SELECT *, {', '.join(f'{expression} AS {name}' for name, expression in traits.items())} FROM {source}"
-
-
-TRAIT_NAMES = (*TRAITS, *ROUTE_TRAITS)
+# Each trait as a token of its own and, as what is ordinary depends on the route, paired with the route.
+TOKENS = [
+    *(f"concat('{name}=', {name})" for name in TRAITS),
+    *(f"concat('{name}=', {name}, ' on ', route)" for name in TRAITS if name not in ("route", "client")),
+]
 
 # Statements for MLlib's SQLTransformer.
-ADD_TRAITS = _select(TRAITS, "__THIS__")
-ADD_ROUTE_TRAITS = _select(ROUTE_TRAITS, "__THIS__")
+ADD_TRAITS = f"SELECT *, {', '.join(f'{trait} AS {name}' for name, trait in TRAITS.items())} FROM __THIS__"
+ADD_TOKENS = f"SELECT *, array({', '.join(TOKENS)}) AS tokens FROM __THIS__"

@@ -11,9 +11,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
 
     As an aggregation, every task reduces a key to one row before the shuffle.
     """
-    others = [column for column in rows.columns if column not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest, *totals).select("*", "_latest.*").drop("_latest")
+    others = [f"`{column}`" for column in rows.columns if column not in keys]
+    if len(order) == 1:
+        # Without structs, Spark can aggregate numbers in a hash table instead of sorting them.
+        return rows.groupBy(*keys).agg(*(F.expr(f"max_by({name}, `{order[0]}`) AS {name}") for name in others), *totals)
+    latest = F.expr(f"max_by(struct({', '.join(others)}), struct(`{'`, `'.join(order)}`)) AS _latest")
+    return rows.groupBy(*keys).agg(latest, *totals).selectExpr("* EXCEPT (_latest)", "_latest.*")
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,15 +1,27 @@
-"""Support for the few Python functions that run inside tasks."""
+"""Running things: Python functions inside tasks, and Spark jobs beside each other."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import SparkSession
 
 Function = TypeVar("Function", bound=Callable)
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_JOBS = 6
 
 
 def ships_with_task(function: Function) -> Function:
     """Send the function's code along with each task, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark jobs at once, where each alone would leave cores idle between its stages."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in futures]

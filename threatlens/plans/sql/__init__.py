@@ -15,5 +15,9 @@ def specified_jobs() -> list[str]:
 
 def statement(name: str) -> str:
     """A job's statement, with the shared parts filled in."""
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{statement(f'shared/{part[1]}')})", text)
+    return expand(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """Fill in the shared parts that a statement names."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: "(\n" + statement(f"shared/{part[1]}") + ")", text)

@@ -1,8 +1,11 @@
 """Jobs that replay the captured topic through a streaming job, and return what that job has stored."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.blocklist.store import BlockStore
@@ -34,69 +37,63 @@ ROLLOVER_SECONDS = 1_800
 
 def stream_threat_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run window statistics and threat blocking side by side, and summarise both per address."""
-    messages = inputs.messages(spark, data_dir)
-    with Replay(messages) as replay:
-        settings = _monitor_settings(spark, data_dir, replay.load().deliver())
+    with _replayed(spark, data_dir, "monitor") as (replay, run, output):
+        settings = _monitor_settings(data_dir, replay.load().deliver(), run, output)
         run_monitor(spark, settings)
-    return monitor_summary(spark, settings, latest_time(messages))
+    return monitor_summary(spark, settings, _end_of_capture(spark, data_dir))
 
 
 def stream_live_topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monitor as it runs live: subscribed before the messages come, and on the wall clock.
 
-    A folder stands in for the broker. The summary is as of the moment at which it is read.
+    A folder stands in for the broker. The summary is as of the moment at which the monitor stops.
     """
-    with Replay(inputs.messages(spark, data_dir)) as replay:
-        settings = _monitor_settings(spark, data_dir, replay)
-        settings = replace(settings, run=replace(settings.run, follow=True), wall_clock=True)
+    with _replayed(spark, data_dir, "live-monitor") as (replay, run, output):
+        settings = replace(_monitor_settings(data_dir, replay, replace(run, follow=True), output), wall_clock=True)
         branches = start_monitor(spark, settings)
         with stopping(*branches):
             replay.load().deliver()
             for branch in branches:
                 branch.processAllAvailable()
-    return monitor_summary(spark, settings, F.current_timestamp())
+    return monitor_summary(spark, settings, datetime.now(timezone.utc))
 
 
 def stream_ip_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each address's mean response size and peak latency per sliding window of arrival time."""
-    output, run = _new_job(spark, "window-stats")
-    table = windows.WindowTable(spark, output)
-    with Replay(inputs.messages(spark, data_dir)) as replay:
+    with _replayed(spark, data_dir, "window-stats") as (replay, run, output):
+        table = windows.WindowTable(spark, output)
         await_all(table.follow(windows.window_stats_updates(replay.play()), run))
     return table.read().drop("n_events")
 
 
 def stream_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the window statistics on the senders' own clock, allowing ten seconds of lateness."""
-    output, run = _new_job(spark, "event-time-stats")
-    table = windows.WindowTable(spark, output)
-    with Replay(inputs.messages(spark, data_dir)) as replay:
+    with _replayed(spark, data_dir, "event-time-stats") as (replay, run, output):
+        table = windows.WindowTable(spark, output)
         await_all(table.follow(windows.event_time_window_updates(replay.play()), run))
     return table.read()
 
 
 def stream_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever one address sends ten or more requests within a sliding window."""
-    output, run = _new_job(spark, "flood-alerts")
-    table = windows.WindowTable(spark, output, windows.FLOOD_ALERT_FIELDS)
-    with Replay(inputs.messages(spark, data_dir)) as replay:
+    with _replayed(spark, data_dir, "flood-alerts") as (replay, run, output):
+        table = windows.WindowTable(spark, output, windows.FLOOD_ALERT_FIELDS)
         await_all(table.follow(windows.flood_alert_updates(replay.play()), run))
     return table.read().drop("window_end")
 
 
 def stream_detect_and_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stream with the live model, block each flagged address, and return the final store."""
-    output, run = _new_job(spark, "detector")
-    messages, store = inputs.messages(spark, data_dir), BlockStore(spark, f"{output}/store")
-    detector = Detector(inputs.forest(spark, data_dir), store, audit=CommitFolder(spark, f"{output}/audit"))
-    with Replay(messages) as replay:
-        await_all(detector.start(replay.play(), run))
+    forest = inputs.forest(spark, data_dir)
+    with _replayed(spark, data_dir, "detector") as (replay, run, output):
+        store, audit = BlockStore(spark, f"{output}/store"), CommitFolder(spark, f"{output}/audit")
+        await_all(Detector(forest, store, audit=audit).start(replay.play(), run))
     return threat_from_json(store.read()).select(
         "store_key",
         *THREAT_FIELDS,
         F.col("written_at").alias("flagged_at"),
         "expires_at",
-        (F.col("expires_at") > latest_time(messages)).alias("is_active"),
+        (F.col("expires_at") > _end_of_capture(spark, data_dir)).alias("is_active"),
     )
 
 
@@ -105,13 +102,12 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The interruption falls between writing a batch and saving the progress, so that batch comes again.
     """
-    output, run = _new_job(spark, "recovery")
     forest = inputs.forest(spark, data_dir)
-    with Replay(inputs.messages(spark, data_dir)) as replay:
+    with _replayed(spark, data_dir, "recovery") as (replay, run, output):
         n_batches = replay.n_batches // 2
         replay.load().deliver(n_batches)
         first = Detector(forest, verdicts=VerdictLog(spark, output))
-        run_until_interrupted(replay.stream(), first.process, run, after_batch=n_batches - 1)
+        run_until_interrupted(first.score(replay.stream()), first.process, run, after_batch=n_batches - 1)
 
         restarted = Detector(forest, verdicts=VerdictLog(spark, output))
         await_all(restarted.start(replay.deliver().stream(), run))
@@ -120,12 +116,10 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the detector with the candidate model for the last half hour, keeping progress and store."""
-    output, run = _new_job(spark, "rollover")
-    store, threats = BlockStore(spark, f"{output}/store"), VerdictLog(spark, f"{output}/threats")
-    messages = inputs.messages(spark, data_dir)
-    before_cutover = F.col("received_at") < add_seconds(latest_time(messages), -ROLLOVER_SECONDS)
+    before_cutover = F.col("received_at") < add_seconds(_end_of_capture(spark, data_dir), -ROLLOVER_SECONDS)
     turns = {LIVE_MODEL: before_cutover, inputs.CANDIDATE_MODEL: ~before_cutover}
-    with Replay(messages) as replay:
+    with _replayed(spark, data_dir, "rollover") as (replay, run, output):
+        store, threats = BlockStore(spark, f"{output}/store"), VerdictLog(spark, f"{output}/threats")
         for model_name, is_its_turn in turns.items():
             detector = Detector(inputs.forest(spark, data_dir, model_name), store, threats)
             await_all(detector.start(replay.load(is_its_turn).deliver().stream(), run))
@@ -139,69 +133,70 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_deploy_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a forest, start the detector from the saved copy, and return every verdict."""
-    output, run = _new_job(spark, "deployment")
-    train_threat_model(inputs.samples(spark, data_dir), f"{output}/model")
-    verdicts = VerdictLog(spark, f"{output}/verdicts", threats_only=False)
-    detector = Detector(load_forest(spark, f"{output}/model"), BlockStore(spark, f"{output}/store"), verdicts)
-    with Replay(inputs.messages(spark, data_dir)) as replay:
+    with _replayed(spark, data_dir, "deployment") as (replay, run, output):
+        train_threat_model(inputs.samples(spark, data_dir), f"{output}/model")
+        verdicts = VerdictLog(spark, f"{output}/verdicts", threats_only=False)
+        detector = Detector(load_forest(spark, f"{output}/model"), BlockStore(spark, f"{output}/store"), verdicts)
         await_all(detector.start(replay.play(), run))
     return verdicts.read().drop("received_at", "model_name")
 
 
 def stream_rolling_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each half hour of the stream with a forest refitted to all labelled traffic before it."""
-    output, run = _new_job(spark, "retraining")
-    retrainer = RollingRetrainer(spark, output)
-    with Replay(inputs.messages(spark, data_dir)) as replay:
+    with _replayed(spark, data_dir, "retraining") as (replay, run, output):
+        retrainer = RollingRetrainer(spark, output)
         await_all(retrainer.start(replay.play(), run))
     return retrainer.scores()
 
 
 def stream_block_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of blocks, renewals and expiries that the live model's threats cause."""
-    output, run = _new_job(spark, "block-changes")
-    feed = BlockChangeFeed(spark, output)
-    with Replay(inputs.messages(spark, data_dir)) as replay:
+    with _replayed(spark, data_dir, "block-changes") as (replay, run, output):
+        feed = BlockChangeFeed(spark, output)
         await_all(feed.start(replay.play(), inputs.forest(spark, data_dir), run))
     return feed.read()
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fresh event of the stream once, however often it was sent or read."""
-    output, run = _new_job(spark, "dedup")
-    deduplicator = Deduplicator(spark, output)
-    with Replay(inputs.messages(spark, data_dir)) as replay:
+    with _replayed(spark, data_dir, "dedup") as (replay, run, output):
+        deduplicator = Deduplicator(spark, output)
         await_all(*deduplicator.start(replay.play(), run))
     return deduplicator.events()
 
 
 def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's sessions, closed and still open, rated by their threats."""
-    tracker = SessionTracker(spark, *_new_job(spark, "sessions"))
-    with Replay(inputs.messages(spark, data_dir)) as replay:
+    with _replayed(spark, data_dir, "sessions") as (replay, run, output):
+        tracker = SessionTracker(spark, output, run)
         await_all(tracker.start(replay.play(), inputs.forest(spark, data_dir)))
     return tracker.sessions()
 
 
 def stream_blocked_request_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests from addresses that another detector reported in the five minutes before."""
-    output, run = _new_job(spark, "report-matches")
-    matcher = ReportMatcher(spark, output)
     with (
-        Replay(inputs.messages(spark, data_dir)) as requests,
-        Replay(inputs.store_writes(spark, data_dir), WRITE_ORDER) as reports,
+        _replayed(spark, data_dir, "report-matches") as (requests, run, output),
+        Replay(inputs.store_writes(spark, data_dir), WRITE_ORDER, requests.n_batches) as reports,
     ):
+        matcher = ReportMatcher(spark, output)
         await_all(matcher.start(requests.play(), reports.play(), run))
     return matcher.read()
 
 
-def _new_job(spark: SparkSession, purpose: str) -> tuple[str, Run]:
+@contextmanager
+def _replayed(spark: SparkSession, data_dir: str, purpose: str) -> Iterator[tuple[Replay, Run, str]]:
+    """A replay of the capture, a run as wide as the replay's batches, and a new folder for the output."""
     folder = new_folder(spark, purpose)
-    return f"{folder}/output", Run(f"{folder}/progress")
+    with Replay(inputs.messages(spark, data_dir)) as replay:
+        yield replay, Run(f"{folder}/progress", partitions=max(2, replay.batch_files)), f"{folder}/output"
+
+
+def _end_of_capture(spark: SparkSession, data_dir: str) -> Column:
+    return latest_time(inputs.messages(spark, data_dir))
 
 
-def _monitor_settings(spark: SparkSession, data_dir: str, replay: Replay) -> MonitorSettings:
-    output, run = _new_job(spark, "monitor")
+def _monitor_settings(data_dir: str, replay: Replay, run: Run, output: str) -> MonitorSettings:
     return MonitorSettings(
         topic=FolderTopic(replay.inbox, replay.batch_files),
         model_location=table_path(data_dir, "forest_nodes"),

@@ -93,7 +93,7 @@ class CommitFolder:
 
         def write(path: str) -> None:
             written = Observation()
-            counted = _balanced(rows, partition_by).observe(written, F.count("*").alias("n_rows"))
+            counted = rows.observe(written, F.count("*").alias("n_rows"))
             counted.write.partitionBy(*partition_by).parquet(path)
             if not written.get["n_rows"]:
                 raise NothingToCommit
@@ -104,7 +104,7 @@ class CommitFolder:
         self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", label: str | None = None
     ) -> Commit | None:
         """Commit the rows as the newest version, even if there are none."""
-        return self.commit(_balanced(rows, partition_by).write.format(file_format).partitionBy(*partition_by).save, label)
+        return self.commit(rows.write.format(file_format).partitionBy(*partition_by).save, label)
 
     def read(
         self, fields: Fields, paths: Iterable[str] | None = None, file_format: str = "parquet"
@@ -149,6 +149,6 @@ def publish_table(
     return folder.read_latest(dict(rows.dtypes), file_format)
 
 
-def _balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    # Rebalancing gives a small partition one file, and still splits a large one over many tasks.
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+def gathered(rows: DataFrame, *columns: str) -> DataFrame:
+    """Prepare to write many partitions: a small one goes to one task and file, a large one to several."""
+    return rows.hint("rebalance", *columns)

@@ -12,7 +12,7 @@ from threatlens.sources.files import StoragePath
 from threatlens.sources.workspace import new_folder
 
 MIN_BATCHES = 3
-MIN_FILE_ROWS = 5_000
+MIN_FILE_ROWS = 10_000
 MAX_FILE_ROWS = 2_000_000
 
 
@@ -34,9 +34,9 @@ class Replay:
         self._n_loads = 0
         self._clock_millis = 0
 
-        n_rows, cores = max(rows.count(), 1), self._spark.sparkContext.defaultParallelism
-        self.batch_files = min(cores, math.ceil(n_rows / (min_batches * MIN_FILE_ROWS)))
-        self.n_batches = max(min_batches, math.ceil(n_rows / (self.batch_files * MAX_FILE_ROWS)))
+        self._n_rows, cores = max(rows.count(), 1), self._spark.sparkContext.defaultParallelism
+        self.batch_files = min(cores, math.ceil(self._n_rows / (min_batches * MIN_FILE_ROWS)))
+        self.n_batches = max(min_batches, math.ceil(self._n_rows / (self.batch_files * MAX_FILE_ROWS)))
         self.inbox = f"{self._folder}/inbox"
         StoragePath(self._spark, self.inbox).make_folder()
 
@@ -55,8 +55,11 @@ class Replay:
         """Queue the rows for delivery, or only those ``where`` a condition holds."""
         self._n_loads += 1
         staged = f"{self._folder}/load-{self._n_loads}"
-        rows = self._rows if where is None else self._rows.where(where)
-        rows.repartitionByRange(self.n_batches * self.batch_files, *self._order).write.parquet(staged)
+        rows, n_files = self._rows, self.n_batches * self.batch_files
+        if where is not None:
+            rows = rows.where(where)
+            n_files = max(1, round(n_files * rows.count() / self._n_rows))
+        rows.repartitionByRange(n_files, *self._order).write.parquet(staged)
         names = [name for name in StoragePath(self._spark, staged).list_names() if name.startswith("part-")]
         names.sort(key=lambda name: int(name.split("-")[1]))
         self._waiting.extend(f"{staged}/{name}" for name in names)

@@ -12,7 +12,7 @@ from threatlens.detection.scoring import SCORED_FIELDS, score_events
 from threatlens.functions.times import MICROS_PER_SECOND, add_seconds
 from threatlens.ingest.decode import parse_log_json
 from threatlens.streaming.carried import BEGINNING, CarriedState
-from threatlens.streaming.runner import Batch, Run, micro_batch_sink
+from threatlens.streaming.runner import Run
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ class BlockChangeFeed:
         arrivals = scored.selectExpr(
             "if(is_threat = 1, source_ip, NULL) AS source_ip", "received_at AS changed_at", "ml_score AS max_score"
         )
-        return micro_batch_sink(arrivals, self._process, run)
+        return self.state.follow(arrivals, self._advance, run)
 
     def settled(self) -> DataFrame:
         """The changes that are final. Rows are only ever added here."""
@@ -57,15 +57,6 @@ class BlockChangeFeed:
     def _settled_before(self) -> int:
         return self.state.clocks().get("settled_before", BEGINNING)
 
-    def _process(self, batch: Batch) -> None:
-        if self.state.has_seen(batch.label):
-            return
-        arrivals = batch.rows.persist()
-        try:
-            self._advance(arrivals, batch.label)
-        finally:
-            arrivals.unpersist()
-
     def _advance(self, arrivals: DataFrame, label: str) -> None:
         at, was_settled_before = F.unix_micros("changed_at"), self._settled_before()
         is_threat, is_in_time = F.isnotnull("source_ip"), at >= was_settled_before

@@ -6,14 +6,17 @@ an ordinary DataFrame, which it can pre-aggregate and split like any other.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from threatlens.schemas import Fields
 from threatlens.sources.commits import Commit, CommitFolder
 from threatlens.sources.files import StoragePath
+from threatlens.sources.workspace import cached
+from threatlens.streaming.runner import Batch, Run, micro_batch_sink
 
 # Stands for a clock that has not started, in microseconds. It is earlier than any real instant.
 BEGINNING = -(2**62)
@@ -28,8 +31,15 @@ class CarriedState:
         self.folder = CommitFolder(spark, location)
         self.fields = fields
 
-    def has_seen(self, label: str) -> bool:
-        return self.folder.find(label) is not None
+    def follow(self, stream: DataFrame, step: Callable[[DataFrame, str], None], run: Run) -> StreamingQuery:
+        """Start calling ``step`` with the rows and label of each micro-batch that was not applied before."""
+
+        def handle(batch: Batch) -> None:
+            if not self.folder.find(batch.label):
+                with cached(batch.rows) as rows:
+                    step(rows, batch.label)
+
+        return micro_batch_sink(stream, handle, run)
 
     def clocks(self) -> Clocks:
         """The clocks, in microseconds, that the last batch left."""

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from threatlens.defaults import THREAT_THRESHOLD
 from threatlens.detection.forest import Forest
 from threatlens.detection.scoring import filter_threats, score_events, write_audit_lines
 from threatlens.ingest.decode import parse_log_json
+from threatlens.operators.tasks import side_by_side
 from threatlens.schemas import LOG_FIELDS, MESSAGE_ORDER, MESSAGE_POSITION
 from threatlens.sources.commits import CommitFolder
 from threatlens.sources.upserts import UpsertTable
+from threatlens.sources.workspace import cached
 from threatlens.streaming.runner import Batch, Run, micro_batch_sink
 
 log = logging.getLogger(__name__)
@@ -76,29 +79,31 @@ class Detector:
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Start detecting on a message stream, from the saved progress if there is any."""
-        return micro_batch_sink(messages, self.process, run)
+        return micro_batch_sink(self.score(messages), self.process, run)
+
+    def score(self, messages: DataFrame) -> DataFrame:
+        """The decoded and scored messages. Only threats keep their long texts, which nothing else needs."""
+        scored = score_events(parse_log_json(messages), self.forest, self.threshold)
+        details = (f"if(is_threat = 1, {name}, NULL) AS {name}" for name in LOG_FIELDS if name not in VERDICT_FIELDS)
+        return scored.withColumn("model_name", F.lit(self.forest.name)).selectExpr(*VERDICT_FIELDS, *details)
 
     def process(self, batch: Batch) -> None:
-        """Handle one batch of messages. An empty one writes and reports nothing."""
-        scored = self._score(batch.rows).persist()
-        try:
-            n_records, n_threats = scored.agg(F.count("*"), F.sum("is_threat")).first()
+        """Handle one batch of scored messages. An empty one writes and reports nothing."""
+        with cached(batch.rows) as scored:
+            n_records, n_threats = scored.selectExpr("count(*)", "sum(is_threat)").first()
             if not n_records:
                 return
+            writes = []
             if self.store and n_threats:
-                self.store.block(scored, MESSAGE_ORDER, batch.label)
-                if len(self.store.live_commits()) > self.compact_after:
-                    self.store.compact()
+                writes.append(partial(self._block, scored, batch.label))
             if self.audit and n_threats:
-                write_audit_lines(filter_threats(scored), self.audit, batch.label)
+                writes.append(partial(write_audit_lines, filter_threats(scored), self.audit, batch.label))
             if self.verdicts:
-                self.verdicts.record(scored, batch.label)
-            self.on_report(BatchReport(batch.number, n_records, n_threats))
-        finally:
-            scored.unpersist()
-
-    def _score(self, messages: DataFrame) -> DataFrame:
-        scored = score_events(parse_log_json(messages), self.forest, self.threshold)
-        # Only threats are stored in full, so the long texts of all other rows need not be cached.
-        details = (f"if(is_threat = 1, {name}, NULL) AS {name}" for name in LOG_FIELDS if name not in VERDICT_FIELDS)
-        return scored.withColumn("model_name", F.lit(self.forest.name)).selectExpr(*VERDICT_FIELDS, *details)
+                writes.append(partial(self.verdicts.record, scored, batch.label))
+            side_by_side(scored.sparkSession, writes)
+        self.on_report(BatchReport(batch.number, n_records, n_threats))
+
+    def _block(self, scored: DataFrame, label: str) -> None:
+        self.store.block(scored, MESSAGE_ORDER, label)
+        if len(self.store.live_commits()) > self.compact_after:
+            self.store.compact()

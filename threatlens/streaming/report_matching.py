@@ -14,7 +14,7 @@ from threatlens.ingest.decode import parse_log_json
 from threatlens.operators.lookback import trailing_totals
 from threatlens.schemas import MESSAGE_POSITION
 from threatlens.streaming.carried import BEGINNING, CarriedState, Clocks
-from threatlens.streaming.runner import Batch, Run, micro_batch_sink
+from threatlens.streaming.runner import Run
 
 log = logging.getLogger(__name__)
 
@@ -57,22 +57,13 @@ class ReportMatcher:
             F.col("written_at").alias("received_at"),
         )
         arrivals = parse_log_json(messages, ["source_ip"]).unionByName(reports, allowMissingColumns=True)
-        return micro_batch_sink(arrivals, self._process, run)
+        return self.state.follow(arrivals, self._advance, run)
 
     def read(self) -> DataFrame:
         """The matched requests: the settled ones, and the others by the reports seen so far."""
         rows = self.state.output().unionByName(self.state.carried()).where("write_id IS NULL AND n_reports > 0")
         return rows.select(*MESSAGE_POSITION, "source_ip", "received_at", *_MATCH_FIELDS)
 
-    def _process(self, batch: Batch) -> None:
-        if self.state.has_seen(batch.label):
-            return
-        arrivals = batch.rows.persist()
-        try:
-            self._advance(arrivals, batch.label)
-        finally:
-            arrivals.unpersist()
-
     def _settled_before(self, clocks: Clocks) -> int:
         return min(clocks.get(stream, BEGINNING) for stream in ("requests", "reports")) - self._lateness_micros
 

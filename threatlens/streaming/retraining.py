@@ -13,11 +13,13 @@ from threatlens.detection.scoring import SCORED_FIELDS, with_features
 from threatlens.functions.requests import attack_label
 from threatlens.functions.times import floor_time
 from threatlens.ingest.decode import parse_log_json
+from threatlens.learning.cells import count_cells, training_set
 from threatlens.learning.samples import HAS_FEATURES
-from threatlens.learning.trees import count_cells, fit_forest, training_set
+from threatlens.learning.trees import fit_forest
 from threatlens.schemas import MESSAGE_ORDER, MESSAGE_POSITION
 from threatlens.sources.commits import CommitFolder
 from threatlens.sources.models import load_forest, save_model
+from threatlens.sources.workspace import cached
 from threatlens.streaming.runner import Batch, Run, micro_batch_sink, watermark
 
 log = logging.getLogger(__name__)
@@ -65,16 +67,13 @@ class RollingRetrainer:
         return self._scores.read(SCORE_FIELDS)
 
     def _process(self, batch: Batch) -> None:
-        samples = batch.rows.persist()
-        try:
+        with cached(batch.rows) as samples:
             periods = sorted(row.period for row in samples.select("period").distinct().collect())
             if not periods:
                 return
             self._cells.append(count_cells(samples.where(F.isnotnull("label")), by=["period"]), batch.label)
             scored = (self._score(samples.where(F.col("period") == period), period) for period in periods)
             self._scores.append(reduce(DataFrame.unionByName, scored), batch.label)
-        finally:
-            samples.unpersist()
 
     def _score(self, samples: DataFrame, period: int) -> DataFrame:
         if self._current is None or self._current[0] != period:

@@ -1,7 +1,6 @@
 """Start, watch and stop streaming queries."""
 
 import logging
-import time
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threatlens.defaults import LATENESS_SECONDS
+from threatlens.session import session_settings
 from threatlens.sources.commits import CommitFolder
 from threatlens.sources.files import StoragePath
 
@@ -38,15 +38,21 @@ MOUNTED_DISK_SETTINGS = {
     ),
 }
 
-_POLL_SECONDS = 0.1
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_POLL_SECONDS = 0.5
 
 
 @dataclass(frozen=True)
 class Run:
-    """Where a job saves its progress, and whether it ends with the available input or ``follow``s it."""
+    """Where a job saves its progress, and whether it ends with the available input or ``follow``s it.
+
+    The first run fixes the number of state ``partitions`` for good. It defaults to the session's
+    shuffle partitions if those were set, and else to one per core.
+    """
 
     checkpoint: str
     follow: bool = False
+    partitions: int | None = None
 
     def branch(self, name: str) -> "Run":
         """The same for one of a job's several queries, each of which saves its own progress."""
@@ -113,12 +119,10 @@ def await_all(*queries: StreamingQuery) -> Counter:
     last_reported = dict.fromkeys(queries, -1)
     with stopping(*queries):
         while last_reported:
-            time.sleep(_POLL_SECONDS)
             for query in list(last_reported):
-                has_ended = not query.isActive
+                has_ended = query.awaitTermination(_POLL_SECONDS)
                 last_reported[query] = _report_counts(query, last_reported[query], totals)
                 if has_ended:
-                    query.awaitTermination()
                     del last_reported[query]
     return totals
 
@@ -166,19 +170,14 @@ def stopping(*queries: StreamingQuery) -> Iterator[None]:
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
-    settings = dict(STREAM_SETTINGS)
-    # State is never repartitioned, and Spark's default of 200 suits neither a laptop nor a large cluster.
-    settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults = {**STREAM_SETTINGS, _PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
     if StoragePath(spark, run.checkpoint).is_on_mounted_disk:
-        settings.update(MOUNTED_DISK_SETTINGS)
-    added = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+        defaults.update(MOUNTED_DISK_SETTINGS)
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    if run.partitions:
+        settings[_PARTITIONS_SETTING] = str(run.partitions)
 
     writer = writer.option("checkpointLocation", str(run.checkpoint))
-    try:
-        for name, value in added.items():
-            spark.conf.set(name, value)
+    # A query copies the settings when it starts, so the session can have its own back at once.
+    with session_settings(spark, settings):
         return (writer if run.follow else writer.trigger(availableNow=True)).start()
-    finally:
-        # A started query has its own copy of the settings, so the session gets its own back.
-        for name in added:
-            spark.conf.unset(name)

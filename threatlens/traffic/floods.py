@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from threatlens.functions.times import add_seconds, floor_time
 from threatlens.operators.lookback import trailing_totals
 from threatlens.operators.runs import number_runs
+from threatlens.sources.workspace import materialize
 
 
 def traffic_spikes(
@@ -37,7 +38,7 @@ def attack_waves(
 ) -> DataFrame:
     """Incidents: unbroken runs of buckets in which several addresses' threats press on one server."""
     bucket = ["destination_ip", "first_at"]
-    by_attacker = (
+    by_attacker = materialize(
         scored.where(F.isnotnull("destination_ip"))
         .groupBy(
             "destination_ip",

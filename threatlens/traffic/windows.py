@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threatlens.defaults import WINDOW_SECONDS
 from threatlens.functions.times import floor_time, sliding_window
 from threatlens.operators.lookback import trailing_totals
-from threatlens.sources.commits import CommitFolder
+from threatlens.sources.commits import CommitFolder, gathered
 from threatlens.sources.files import StoragePath
 from threatlens.sources.workspace import materialize
 
@@ -117,7 +117,7 @@ class WindowStatsTable:
         )
         if n_loads:
             rows = self._merged_with_stored(materialize(rows))
-        self.folder.replace(rows, ["hour"], label=load_name)
+        self.folder.replace(gathered(rows, "hour"), ["hour"], label=load_name)
 
     def read(self) -> DataFrame:
         """The statistics, with what the latest load did to each row as ``merge_action``."""
