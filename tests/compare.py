@@ -1,12 +1,18 @@
 """Fetch results and compare them with DuckDB's, regardless of row order."""
 
+import io
 import math
+from collections.abc import Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from threatlens.plans import sql
 from threatlens.sources.tables import TABLE_FIELDS, table_path
 
 
@@ -17,19 +23,37 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is None, value) for value in row])
 
 
+def to_pandas(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
+def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The share of positive-negative pairs in which the positive scores higher, ties counting half."""
+    ranks, is_positive = pd.Series(np.asarray(scores)).rank(), np.asarray(labels) == 1
+    n_positive, n_negative = is_positive.sum(), (~is_positive).sum()
+    return (ranks[is_positive].sum() - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """Run a statement, which may use the library's shared parts, on the tables of a folder."""
     with duckdb.connect() as connection:
         for name in TABLE_FIELDS:
             path = Path(table_path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.sql(statement).to_arrow_table()
+        return connection.sql(sql.expand(statement)).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """The same columns, types and multiset of rows. Floating-point values may differ by rounding."""
     got, wanted = _comparable(actual.toArrow()), _comparable(expected)
-    assert [(field.name, field.type) for field in got.schema] == [(field.name, field.type) for field in wanted.schema]
+    assert got.schema == wanted.schema, f"{got.schema} instead of {wanted.schema}"
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
     for got_row, wanted_row in zip(got.to_pylist(), wanted.to_pylist()):
         assert all(map(_is_close, got_row.values(), wanted_row.values())), f"{got_row} instead of {wanted_row}"

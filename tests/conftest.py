@@ -7,15 +7,15 @@ from pyspark.sql import SparkSession
 from tests import made_up
 from threatlens.detection.forest import Forest
 from threatlens.schemas import NODE_FIELDS
-from threatlens.session import build_session
-
-pytest.register_assert_rewrite("tests.compare")
+from threatlens.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        # No query here runs long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # The test data spans the hour that this zone's clocks skip, so any reliance on it shows.
@@ -42,3 +42,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def forest(spark: SparkSession) -> Forest:
     return Forest.from_nodes(made_up.frame(spark, made_up.FOREST_NODES, NODE_FIELDS), "live")
+
+
+@pytest.fixture
+def many_tasks(spark: SparkSession) -> Iterator[None]:
+    """Plan small tables like large ones: no merging of shuffle partitions, and no automatic broadcasts."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield

@@ -254,7 +254,13 @@ def _awkward_lines(draw: random.Random) -> list[dict]:
 
 
 def _awkward_writes(draw: random.Random) -> list[dict]:
-    writes = []
+    writes = [
+        write(1001, 5400, "cut", store_value='{"source_ip": "cu'),
+        write(1002, 5390, "lifted"),
+        write(1003, 5390, "lifted", store_value=""),
+        write(1004, 5100, "just expired"),
+        write(1005, 5100.001, "about to expire"),
+    ]
     for write_id, (seconds, fields) in zip(draw.sample(range(1000), 700), _awkward_events(draw)):
         score = draw.choice((0.5625, 0.75, 0.9995, 1, 0, 0.5, 1.5, -0.25, "0.9", None))
         prefix = draw.choice((*["threat:"] * 8, "Threat:", "threats:", "quota:"))

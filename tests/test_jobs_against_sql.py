@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, plan_of, run_sql
 from threatlens.plans import sql
 from threatlens.plans.catalog import JOBS
 
@@ -10,14 +10,19 @@ from threatlens.plans.catalog import JOBS
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "data_dir"])
-@pytest.mark.parametrize("name", sql.specified_jobs())
-def test_job_matches_its_statement(spark, request, capsys, name, tables):
-    folder = request.getfixturevalue(tables)
+def check_job(spark, name, folder):
     result, expected = JOBS[name](spark, folder), run_sql(folder, sql.statement(name))
-
+    plan = plan_of(result)
+    assert not [node for node in UNSCALABLE_NODES if node in plan]
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [node for node in UNSCALABLE_NODES if node in plan]
+
+
+@pytest.mark.parametrize("name", sql.specified_jobs())
+def test_on_awkward_tables(spark, awkward_dir, many_tasks, name):
+    check_job(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", sql.specified_jobs())
+def test_on_generated_traffic(spark, data_dir, name):
+    check_job(spark, name, data_dir)
