@@ -60,7 +60,9 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
 
 
 def _comparable(table: pa.Table) -> pa.Table:
-    kinds = {field.name: pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema}
+    kinds = {
+        field.name: pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema
+    }
     exact_first = sorted(kinds, key=lambda name: pa.types.is_floating(kinds[name]))
     return table.cast(pa.schema(kinds)).sort_by([(name, "ascending") for name in exact_first])
 

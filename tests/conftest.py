@@ -14,8 +14,6 @@ from threatlens.session import build_session, session_settings
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
-        # No query here runs long enough to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # The test data spans the hour that this zone's clocks skip, so any reliance on it shows.

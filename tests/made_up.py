@@ -132,28 +132,79 @@ FOREST_NODES = tree_nodes(TREES)
 
 ADDRESSES = [
     *(f"198.51.100.{last}" for last in (0, 1, 2, 3, 4, 6, 7, 255)),
-    *("198.51.101.0", "0.0.0.0", "255.255.255.255", "198.51.100.256", "198.51.100.01", "198.51.100.1\n"),
-    *(" 192.0.2.77", "2001:db8::1", "None", "", None),
+    "198.51.101.0",
+    "0.0.0.0",
+    "255.255.255.255",
+    "198.51.100.256",
+    "198.51.100.01",
+    "198.51.100.1\n",
+    " 192.0.2.77",
+    "2001:db8::1",
+    "None",
+    "",
+    None,
 ]
+ROUTES = ["/", "/", "/login", "/login/", "/item/12", "/item/12/", "/7//8x/9?id=3", "12", "/item/١٢", "/item/5\n", ""]
 PATHS = [
-    *("/", "/", "/login", "/login/", "/item/12", "/item/12/", "/7//8x/9?id=3", "12", "/item/١٢", "/item/5\n", "", None),
-    *("/q?x=' OR 1", "/q?x=%27+oR+1", "/q?x=%2527%2520--", "/q?x=UNION%2bSELECT", "/q?x=dRoP%20table%", "/É?%zz%7f%C3%A9"),
-    *("/q?x=%252527%252520--", "/q?x=UNİON SELECT", '/"a"\\\t😀', "/long?" + "a" * 5000 + "DROP TABLE"),
+    *ROUTES,
+    None,
+    "/q?x=' OR 1",
+    "/q?x=%27+oR+1",
+    "/q?x=%2527%2520--",
+    "/q?x=UNION%2bSELECT",
+    "/q?x=dRoP%20table%",
+    "/É?%zz%7f%C3%A9",
+    "/q?x=%252527%252520--",
+    "/q?x=UNİON SELECT",
+    '/"a"\\\t😀',
+    "/long?" + "a" * 5000 + "DROP TABLE",
 ]
 ODD_TIMES = [
-    *(None, "", "n/a", "2025-02-30T10:00:00Z", "2025-03-30T24:00:00Z", "2025-03-30T00:00:60Z", "2025-03-30T00:10:00"),
-    *("2025-03-30 00:10:00Z", "2025-03-30T00:10:00z", "2025-03-30T00:10:00Z\n", "2025-03-30T00:10:00.1234567Z"),
-    *("2025-03-30T00:10:00+0100", "2025-03-30T00:10:00+24:00", "2025-03-30T06:55:00.5+05:45"),
-    *("2025-03-29T21:29:59.999999-03:30", "2025-03-30T19:10:00+19:00", "1969-12-31T23:59:58.25Z", "2031-01-01T00:00:00Z"),
+    None,
+    "",
+    "n/a",
+    "2025-02-30T10:00:00Z",
+    "2025-03-30T24:00:00Z",
+    "2025-03-30T00:00:60Z",
+    "2025-03-30T00:10:00",
+    "2025-03-30 00:10:00Z",
+    "2025-03-30T00:10:00z",
+    "2025-03-30T00:10:00Z\n",
+    "2025-03-30T00:10:00.1234567Z",
+    "2025-03-30T00:10:00+0100",
+    "2025-03-30T00:10:00+24:00",
+    "2025-03-30T06:55:00.5+05:45",
+    "2025-03-29T21:29:59.999999-03:30",
+    "2025-03-30T19:10:00+19:00",
+    "1969-12-31T23:59:58.25Z",
+    "2031-01-01T00:00:00Z",
 ]
 ODD_JSON = [
-    *(None, "", " ", "null", "246", '"text"', "{}", "[]", "plain text", '[{"source_ip": "a"}]', "{'source_ip': 'a'}"),
-    *('{"source_ip": "a", "latency_ms": 3', '{"source_ip": "a"} tail', '{"source_ip": "a"},{"source_ip": "b"}'),
+    None,
+    "",
+    " ",
+    "null",
+    "246",
+    '"text"',
+    "{}",
+    "[]",
+    "plain text",
+    '[{"source_ip": "a"}]',
+    "{'source_ip': 'a'}",
+    '{"source_ip": "a", "latency_ms": 3',
+    '{"source_ip": "a"} tail',
+    '{"source_ip": "a"},{"source_ip": "b"}',
     '{"source_ip": "a"}]',
 ]
 MISTYPED = [
-    *({"response_status": "401"}, {"latency_ms": 41.0}, {"response_size": 3_000_000_000}, {"attack_type": 3}),
-    *({"Source_IP": "b"}, {"trace": {"source_ip": "c", "hops": [1]}}, {"tags": [1], "ok": True}, {"latency_ms": [7]}),
+    {"response_status": "401"},
+    {"latency_ms": 41.0},
+    {"response_size": 3_000_000_000},
+    {"attack_type": 3},
+    {"Source_IP": "b"},
+    {"trace": {"source_ip": "c", "hops": [1]}},
+    {"tags": [1], "ok": True},
+    {"latency_ms": [7]},
 ]
 RULES = [
     {"rule_id": 1, "priority": 20, "signature": "Flood", "http_method": "GET", "path_equals": "/"},

@@ -81,7 +81,8 @@ def test_snapshot_pages_hold_every_record_in_key_order(spark, data_dir, many_tas
     for page_no, start in enumerate(range(0, len(records), 100), 1):
         page = records[start : start + 100]
         ips = [record["source_ip"] for record in page]
-        expected.append((page_no, len(records), True, ips, {"count": len(records), "threats": page}, {"blocked_ips": ips}))
+        documents = ({"count": len(records), "threats": page}, {"blocked_ips": ips})
+        expected.append((page_no, len(records), True, ips, *documents))
     assert len(expected) > 2
     assert [(*row[:4], json.loads(row[4]), json.loads(row[5])) for row in rows(pages)] == expected
     assert exported_lines(spark, tmp_path, "threats/page_no=2/*.json") == [expected[1][4]]
@@ -117,7 +118,7 @@ def test_the_block_filter_is_small(spark, tmp_path, n_keys):
 
 def test_the_block_filter_misses_no_blocked_address(spark, data_dir):
     answers = rows(blocklist.approx_block_filter(spark, data_dir))
-    blocked = {key.removeprefix("threat:") for (key,) in rows(run_sql(data_dir, "FROM {{active_entries}}"), "store_key")}
+    blocked = {address for (address,) in rows(run_sql(data_dir, "SELECT store_key[8:] FROM {{active_entries}}"))}
     counts = run_sql(data_dir, "SELECT source_ip, count(*) FROM http_logs WHERE source_ip IS NOT NULL GROUP BY ALL")
     others = [answer for ip, _, answer in answers if ip not in blocked]
 
@@ -139,7 +140,9 @@ def test_merging_threats_equals_a_dictionary_upsert(spark, request, tables):
             expected[key] = ("replaced" if key in stored else "inserted", time, record)
 
     merged = rows(blocklist.threat_store_merge(spark, folder), "store_key", "merge_action", "written_at", "store_value")
-    decoded = [(key, (action, time, value if action == "kept" else json.loads(value))) for key, action, time, value in merged]
+    decoded = [
+        (key, (action, time, value if action == "kept" else json.loads(value))) for key, action, time, value in merged
+    ]
     assert decoded == sorted(expected.items())
 
 

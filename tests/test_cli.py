@@ -28,7 +28,7 @@ def test_from_samples_and_logs_to_a_firewall_export(command, data_dir, tmp_path,
 
     command("train", samples=table_path(data_dir, "training_samples"), model=model)
     command("publish", logs=table_path(tables, "http_logs"), folder=topic)
-    command("monitor", "--once", folder=topic, model=model, store=store, checkpoint=tmp_path / "progress", clock="broker")
+    command("monitor", "--once", folder=topic, model=model, store=store, checkpoint=tmp_path / "saved", clock="broker")
     command("prune", store=store, at=now)
 
     command("threats", store=store, at=now, output=tmp_path / "threats")

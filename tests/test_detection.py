@@ -55,7 +55,8 @@ def test_grid_lookup_equals_walking_the_trees(spark, monkeypatch, max_grid_cells
 def test_a_missing_feature_gives_no_score_even_if_no_tree_tests_it(spark):
     stump = Forest.from_nodes(frame(spark, tree_nodes({"stump": [0.75]}), NODE_FIELDS), "stump")
     logs = frame(spark, [log(1, 0), log(2, 0, latency_ms=None), log(3, 0, response_status=None)], ARCHIVE_FIELDS)
-    assert rows(score_events(logs, stump), "log_id", "ml_score", "is_threat") == [(1, 0.75, 1), (2, None, 0), (3, 0.75, 1)]
+    scored = score_events(logs, stump)
+    assert rows(scored, "log_id", "ml_score", "is_threat") == [(1, 0.75, 1), (2, None, 0), (3, 0.75, 1)]
 
 
 def test_a_missing_model_is_an_error(spark, awkward_dir, tmp_path):
@@ -116,4 +117,5 @@ def test_without_rules_everything_is_normal(spark):
 def test_tagging_takes_the_callers_rules_in_order(spark):
     logs = frame(spark, [log(1, 0, url_path="/admin/ping"), log(2, 0, url_path="/admin")], ARCHIVE_FIELDS)
     rules = [Rule("Normal", path_contains="ping"), Rule("Scan", path_contains="admin")]
-    assert rows(tag_attack_signature(logs, rules), "log_id", "signature", "is_attack") == [(1, "Normal", 0), (2, "Scan", 1)]
+    tagged = tag_attack_signature(logs, rules)
+    assert rows(tagged, "log_id", "signature", "is_attack") == [(1, "Normal", 0), (2, "Scan", 1)]

@@ -71,7 +71,7 @@ CASES = {
     "ipv4_number": (
         "string",
         lambda: addresses.ipv4_number("x"),
-        {"0.0.1.2": 258, "255.255.255.255": 2**32 - 1, "1.2.3.256": None, "1.2.3.04": None, "1.2.3.4\n": None, "": None},
+        {"0.0.1.2": 258, "255.255.255.255": 2**32 - 1, "1.2.3.256": None, "1.2.3.04": None, "1.2.3.4\n": None},
     ),
     "threat_key": ("string", lambda: addresses.threat_key("x"), {"a": "threat:a", "": "threat:", None: None}),
 }

@@ -83,7 +83,8 @@ def test_unifying_counts_copies_and_rows_left_out(spark, tmp_path):
 
 
 def test_the_field_audit_takes_the_last_value_of_a_repeated_name(spark):
-    payload = b'{"a": 1, "a": "x", "b": {"c": 1, "c": 2}, "d": 1.0, "e": 1e2, "f": -2147483648, "g": 2147483648, "": []}'
+    payload = b'{"a": 1, "a": "x", "b": {"c": 1, "c": 2}, "d": 1.0, "e": 1e2,'
+    payload += b' "f": -2147483648, "g": 2147483648, "": []}'
     audit = field_audit(frame(spark, [{**message(1, 0), "payload": payload}], MESSAGE_FIELDS))
     kinds = {"": "array", "a": "string", "b": "object", "d": "number", "e": "number", "f": "int", "g": "number"}
     assert rows(audit, "member_name", "json_kind") == list(kinds.items())

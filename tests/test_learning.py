@@ -12,7 +12,13 @@ from threatlens.detection.forest import ModelNotFoundError
 from threatlens.ingest.decode import normalize_alt_log
 from threatlens.learning import request_models, training
 from threatlens.learning.cells import count_cells, training_set
-from threatlens.learning.samples import hold_out_latest, train_test_split, training_table
+from threatlens.learning.samples import (
+    STARTER_TRAFFIC,
+    hold_out_latest,
+    starter_samples,
+    train_test_split,
+    training_table,
+)
 from threatlens.learning.trees import fit_boosted_trees, train_forest, with_probability
 from threatlens.plans import inputs, learning
 from threatlens.schemas import ARCHIVE_FIELDS, SAMPLE_FIELDS
@@ -52,6 +58,17 @@ def test_the_training_table_holds_out_a_fifth_of_either_label(spark, data_dir):
         assert_a_fifth(of_label.held_out)
 
 
+def test_starter_samples_follow_their_description(spark):
+    samples = to_pandas(starter_samples(spark))
+    kinds = np.select([samples.label == 0, samples.is_error == 0], ["normal", "spike"], "error flood")
+    for name, drawn in samples.groupby(kinds):
+        kind = STARTER_TRAFFIC[name]
+        assert len(drawn) / len(samples) == pytest.approx(kind.share, abs=0.01)
+        assert drawn.is_error.mean() == pytest.approx(kind.error_rate, abs=0.01)
+        assert drawn.response_size.between(*kind.response_size).all()
+        assert (drawn.latency_ms.min(), drawn.latency_ms.max()) == kind.latency_ms
+
+
 def test_cells_count_every_sample_close_to_its_value(spark):
     values = [-(2**31), -33, -1, 0, 1, 31, 32, 33, 1000, 2**31 - 1]
     samples = frame(spark, ({"sample_id": value, "latency_ms": value, "label": 0} for value in values), SAMPLE_FIELDS)
@@ -157,7 +174,7 @@ def test_the_saved_attack_classifier_handles_odd_rows_and_never_saw_test_labels(
     again = request_models.predict_attack_types(predicted.select(*ARCHIVE_FIELDS), load_model(spark, tmp_path))
 
     assert rows(predicted, "log_id") == rows(run_sql(awkward_dir, TEST_ROWS), "log_id")
-    assert rows(again, "log_id", "predicted_type", "confidence") == rows(predicted, "log_id", "predicted_type", "confidence")
+    assert rows(again) == rows(predicted, *again.columns)
 
 
 def test_the_second_layouts_detector_ranks_held_out_attacks_high(spark, data_dir):

@@ -56,7 +56,8 @@ def test_trailing_totals(spark, closed, ages, ticks):
 def test_last_value_within(spark, include_now, ages, ticks):
     result = last_value_within(tick_frame(spark, ticks), ["key"], "time", 10, "value", include_now)
     expected = [
-        (key, at(second), *next(iter(values_aged(ticks, key, second, ages)), (None, None))) for key, second in sorted(ticks)
+        (key, at(second), *next(iter(values_aged(ticks, key, second, ages)), (None, None)))
+        for key, second in sorted(ticks)
     ]
     assert rows(result, "key", "time", "last_value", "last_at") == expected
 
@@ -71,7 +72,8 @@ def test_exact_quantiles(spark, pairs):
     expected = []
     for key in ("a", None):
         if values := sorted(value for own, value in pairs if own == key):
-            expected.append((key, *(values[math.ceil(percent * len(values) / 100) - 1] for percent in percents.values())))
+            positions = (math.ceil(percent * len(values) / 100) for percent in percents.values())
+            expected.append((key, *(values[position - 1] for position in positions)))
     assert rows(result) == expected
 
 

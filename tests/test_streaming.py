@@ -1,5 +1,7 @@
 """Streaming jobs on batches that the tests cut by hand, with stops and restarts between them."""
 
+import math
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -63,12 +65,13 @@ def test_window_stats_emit_only_changed_groups_and_release_old_state(spark, inbo
         await_all(query)
         return query.lastProgress.stateOperators[0].numRowsTotal
 
-    assert catch_up([message(1, 2, "a", response_size=100), message(2, 2, "b")], [message(3, 2, "a", response_size=200)]) == 4
+    first = [message(1, 2, "a", response_size=100), message(2, 2, "b")]
+    assert catch_up(first, [message(3, 2, "a", response_size=200)]) == 4
     forget_last_batch()
     assert catch_up([message(4, 6, "a", response_size=600)], [message(5, 100, "c")]) == 2
 
-    updates = rows(table.versions().where("source_ip != 'c'"), "commit_no", "source_ip", "window_start", "avg_response_size")
-    assert updates == [
+    updates = table.versions().where("source_ip != 'c'")
+    assert rows(updates, "commit_no", "source_ip", "window_start", "avg_response_size") == [
         (1, "a", at(-5), 100),
         (1, "a", at(0), 100),
         (1, "b", at(-5), 2000),
@@ -112,9 +115,9 @@ def test_a_flood_alert_counts_a_message_once_across_batches(spark, inbox, run, o
 
 
 def test_the_detector_survives_a_crash_between_writing_and_saving_progress(spark, forest, inbox, run, output):
-    reports = []
+    reports, verdicts = [], VerdictLog(spark, output / "log")
     store, audit = BlockStore(spark, output / "store"), CommitFolder(spark, output / "audit")
-    detector = Detector(forest, store, VerdictLog(spark, output / "log"), audit, on_report=reports.append, compact_after=1)
+    detector = Detector(forest, store, verdicts, audit, on_report=reports.append, compact_after=1)
     inbox.add(
         [message(1, 0, "a", **THREAT), message(2, 1, None, **THREAT), message(3, 2, "b", **BORDERLINE)],
         [],
@@ -200,7 +203,8 @@ def test_dedup_writes_the_first_copy_once_and_forgets_old_events(spark, inbox, r
 def test_sessions_continue_across_a_restart_and_close_after_the_gap(spark, forest, inbox, run, output):
     tracker = SessionTracker(spark, output, run)
     assert tracker.sessions().isEmpty()
-    for batch in ([message(1, 0, "a", **MILD_THREAT)], [message(2, 60, "a"), message(3, 120.001, "a"), message(4, 131, "a")]):
+    later = [message(2, 60, "a"), message(3, 120.001, "a"), message(4, 131, "a")]
+    for batch in ([message(1, 0, "a", **MILD_THREAT)], later):
         await_all(tracker.start(inbox.add(batch).stream(spark), forest))
 
     assert rows(tracker.closed_sessions()) == [("a", at(0), at(60), 2, 1, 1, 0.625)]
@@ -213,7 +217,8 @@ def test_matching_does_not_depend_on_which_stream_runs_ahead(
 ):
     def cut(table, time, n_batches):
         ordered = sorted(awkward_tables()[table], key=lambda row: row[time])
-        return [ordered[len(ordered) * part // n_batches : len(ordered) * (part + 1) // n_batches] for part in range(n_batches)]
+        size = math.ceil(len(ordered) / n_batches)
+        return [ordered[start : start + size] for start in range(0, len(ordered), size)]
 
     inbox.add(*cut("log_messages", "received_at", request_batches))
     reports = Inbox(tmp_path / "reports", WRITE_FIELDS).add(*cut("store_writes", "written_at", report_batches))
@@ -257,8 +262,7 @@ def test_rolling_models_rank_attacks_high(spark, data_dir):
         """
         SELECT partition_no, offset_no, label,
                count(label) OVER (ORDER BY period RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS n_trained_on
-        FROM (SELECT DISTINCT partition_no, offset_no, epoch_ms(received_at) // 1800000 AS period,
-                     CASE WHEN attack_type IN ('DDoS', 'SQLi', 'Brute Force') THEN 1 WHEN attack_type = 'Normal' THEN 0 END AS label
+        FROM (SELECT DISTINCT partition_no, offset_no, epoch_ms(received_at) // 1800000 AS period, {{label}} AS label
               FROM {{messages}} WHERE response_size IS NOT NULL AND latency_ms IS NOT NULL)
         """,
     )
@@ -269,10 +273,11 @@ def test_rolling_models_rank_attacks_high(spark, data_dir):
 
 def test_a_freshly_trained_detector_catches_brute_force(spark, data_dir):
     result = to_pandas(streams.train_deploy_detect(spark, data_dir))
-    messages = "SELECT DISTINCT partition_no, offset_no, response_size + 0.0 + latency_ms IS NULL AS unscored FROM {{messages}}"
+    unscored = "SELECT DISTINCT partition_no, offset_no, response_size IS NULL OR latency_ms IS NULL FROM {{messages}}"
+    expected = rows(run_sql(data_dir, unscored))
     flagged = result.dropna(subset="ml_score").groupby("attack_type").is_threat.mean()
 
-    assert sorted(zip(result.partition_no, result.offset_no, result.ml_score.isna())) == rows(run_sql(data_dir, messages))
+    assert sorted(zip(result.partition_no, result.offset_no, result.ml_score.isna())) == expected
     assert flagged["Brute Force"] >= 0.75
     assert flagged["Normal"] <= 0.12
 
@@ -280,4 +285,4 @@ def test_a_freshly_trained_detector_catches_brute_force(spark, data_dir):
 def test_on_the_wall_clock_every_flagged_address_is_still_blocked(spark, awkward_dir):
     live = streams.stream_live_topic_tail(spark, awkward_dir)
     replayed = rows(run_sql(awkward_dir, sql.statement("stream_threat_monitor")), "source_ip", "flagged_at")
-    assert rows(live, "source_ip", "is_blocked") == [(address, flagged_at is not None) for address, flagged_at in replayed]
+    assert rows(live, "source_ip", "is_blocked") == [(ip, flagged_at is not None) for ip, flagged_at in replayed]

@@ -148,5 +148,6 @@ def cidr_cover(addresses: DataFrame) -> DataFrame:
         .where("lowest <= highest")
         .withColumn("network_no", F.explode(F.expr(unpaired)))
         .where(F.isnotnull("network_no"))
-        .select(cidr_text(F.expr("network_no * n_addresses"), "prefix_length").alias("cidr"), "prefix_length", "n_addresses")
+        .withColumn("cidr", cidr_text(F.expr("network_no * n_addresses"), "prefix_length"))
+        .select("cidr", "prefix_length", "n_addresses")
     )

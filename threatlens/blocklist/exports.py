@@ -6,9 +6,8 @@ Each export replaces the previous one only once it is complete; see ``sources.co
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from threatlens.blocklist.active import DOCUMENT_MEMBERS, PAGE_SIZE, blocked_ips, cidr_cover, threat_pages, threat_snapshot
+from threatlens.blocklist import active
 from threatlens.functions.addresses import threat_key
 from threatlens.operators.bloom import SHARD_FIELDS, build_filter, probe_filter
 from threatlens.sources.commits import CommitFolder, publish_table
@@ -20,25 +19,25 @@ log = logging.getLogger(__name__)
 
 def export_blocked_ips(entries: DataFrame, location: str) -> DataFrame:
     """Write the blocked addresses as JSON lines, and return them as read back."""
-    return publish_table(blocked_ips(entries), location, file_format="json")
+    return publish_table(active.blocked_ips(entries), location, file_format="json")
 
 
 def export_networks(entries: DataFrame, location: str) -> DataFrame:
     """Write the fewest network ranges that hold exactly the blocked IPv4 addresses, as JSON lines."""
-    return publish_table(cidr_cover(blocked_ips(entries)), location, file_format="json")
+    return publish_table(active.cidr_cover(active.blocked_ips(entries)), location, file_format="json")
 
 
-def export_snapshot(entries: DataFrame, location: str, page_size: int = PAGE_SIZE) -> DataFrame:
+def export_snapshot(entries: DataFrame, location: str, page_size: int = active.PAGE_SIZE) -> DataFrame:
     """Write each page's documents as JSON files in ``threats/page_no=<n>`` and ``blocked_ips/page_no=<n>``."""
-    pages = materialize(threat_pages(entries, page_size))
+    pages = materialize(active.threat_pages(entries, page_size))
 
     def write(path: str) -> None:
-        for name, members in DOCUMENT_MEMBERS.items():
+        for name, members in active.DOCUMENT_MEMBERS.items():
             documents = pages.select("page_no", *members)
             documents.write.partitionBy("page_no").json(f"{path}/{name}", ignoreNullFields=False)
 
     CommitFolder(entries.sparkSession, location).commit(write)
-    return threat_snapshot(pages)
+    return active.threat_snapshot(pages)
 
 
 def export_block_filter(entries: DataFrame, location: str) -> int:

@@ -13,9 +13,9 @@ from threatlens.functions.codec import threat_to_json
 from threatlens.functions.times import add_seconds
 from threatlens.operators.keyed import latest_per_key
 from threatlens.schemas import ARCHIVE_ORDER, MESSAGE_POSITION, WRITE_FIELDS, WRITE_ORDER
-from threatlens.sources.commits import CommitFolder, no_rows
+from threatlens.sources.commits import CommitFolder
 from threatlens.sources.files import StoragePath
-from threatlens.sources.tables import read_parquet
+from threatlens.sources.tables import no_rows, read_parquet
 from threatlens.sources.upserts import UpsertTable
 
 # Where an entry came from. Null for entries that no detector wrote from the topic.

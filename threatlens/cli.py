@@ -14,7 +14,8 @@ from threatlens.blocklist import active, exports
 from threatlens.blocklist.store import BlockStore
 from threatlens.ingest.publish import publish_events
 from threatlens.ingest.quarantine import EventTable
-from threatlens.learning.training import train_threat_model
+from threatlens.learning.samples import starter_samples
+from threatlens.learning.training import retrain_on_logs, train_threat_model
 from threatlens.plans.catalog import JOBS
 from threatlens.session import build_session
 from threatlens.sources.commits import CommitFolder
@@ -39,8 +40,13 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
-    """Train the threat forest on labelled samples, report its hold-out accuracy and save it."""
-    train_threat_model(read_parquet(spark, args.samples, schemas.SAMPLE_FIELDS), args.model)
+    """Train the threat forest, report its hold-out accuracy and save it."""
+    if args.logs:
+        retrain_on_logs(read_parquet(spark, args.logs, schemas.ARCHIVE_FIELDS), args.model)
+    elif args.samples:
+        train_threat_model(read_parquet(spark, args.samples, schemas.SAMPLE_FIELDS), args.model)
+    else:
+        train_threat_model(starter_samples(spark), args.model)
 
 
 def monitor(spark: SparkSession, args: Arguments) -> None:
@@ -121,7 +127,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(publish, topic).add_argument("--logs", required=True, help="Parquet table of log events")
 
     options = command(train)
-    options.add_argument("--samples", required=True, help="Parquet table of labelled feature rows")
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--samples", help="Parquet table of labelled feature rows")
+    source.add_argument("--logs", help="Parquet table of labelled log events")
+    source.add_argument("--starter", action="store_true", help="built-in assumptions, for a site without labels")
     options.add_argument("--model", required=True, help="where to save the model")
 
     options = command(monitor, topic, store)

@@ -44,10 +44,9 @@ class EventTable:
 
     def ingest(self, messages: DataFrame) -> bool:
         """Store each message that is not stored yet, once. Returns whether there was any."""
-        known = self._folder.read(_STORED_FIELDS).where(
-            F.col("received_at") >= messages.agg(F.min("received_at")).scalar()
-        )
-        new = messages.repartition(*MESSAGE_POSITION).distinct().join(known, list(MESSAGE_POSITION), "left_anti")
+        first_arrival = messages.agg(F.min("received_at")).scalar()
+        known = self._folder.read(_STORED_FIELDS).where(F.col("received_at") >= first_arrival)
+        new = messages.distinct().join(known, list(MESSAGE_POSITION), "left_anti")
 
         is_accepted = F.col("verdict") == ACCEPTED
         filed_at = F.when(is_accepted, F.col("event_time")).otherwise(F.col("received_at"))

@@ -1,6 +1,5 @@
 """The three features: how much a model relies on each, and how far live traffic has moved from them."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -54,56 +53,38 @@ def permutation_importance(samples: DataFrame, forests: Sequence[Forest], seed:
     """The accuracy that each forest loses when a feature is taken from a random other sample."""
     variants = [F.struct(F.lit("none").alias("shuffled"), *FEATURES)]
     for shuffled in FEATURES:
+        thresholds = np.unique(np.concatenate([forest.thresholds[shuffled] for forest in forests]))
+        samples = _with_drawn_value(samples, shuffled, thresholds, seed)
         features = (F.col(f"drawn_{name}" if name == shuffled else name).alias(name) for name in FEATURES)
         variants.append(F.struct(F.lit(shuffled).alias("shuffled"), *features))
-    varied = _with_drawn_features(samples, forests, seed).select("label", F.inline(F.array(*variants)))
     return (
-        score_under_each(varied, forests)
-        .groupBy("model_name", "shuffled")
-        .agg(accuracy().alias("accuracy"))
+        score_under_each(samples.select("label", F.inline(F.array(*variants))), forests)
         .groupBy("model_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("shuffled", "accuracy"))).alias("accuracies"))
-        .select(
-            "model_name",
-            F.explode("accuracies").alias("feature", "shuffled_accuracy"),
-            F.col("accuracies")["none"].alias("base_accuracy"),
-        )
-        .where(F.col("feature") != "none")
-        .selectExpr(
-            "model_name",
-            "feature",
-            "base_accuracy",
-            "shuffled_accuracy",
-            "base_accuracy - shuffled_accuracy AS importance",
-        )
+        .pivot("shuffled", ["none", *FEATURES])
+        .agg(accuracy())
+        .withColumnRenamed("none", "base_accuracy")
+        .unpivot(["model_name", "base_accuracy"], list(FEATURES), "feature", "shuffled_accuracy")
+        .select("model_name", "feature", "base_accuracy", "shuffled_accuracy")
+        .withColumn("importance", F.col("base_accuracy") - F.col("shuffled_accuracy"))
     )
 
 
-def _with_drawn_features(samples: DataFrame, forests: Sequence[Forest], seed: int) -> DataFrame:
+def _with_drawn_value(samples: DataFrame, feature: str, thresholds: np.ndarray, seed: int) -> DataFrame:
     """Add ``drawn_<feature>``, which the forests cannot tell from a random sample's value.
 
     They only ask between which of their thresholds a value lies. Drawing such an interval by its
     share of the samples thus replaces a shuffle of the table, and only the intervals, as many as the
     forests have thresholds, are collected.
     """
-    edges = [np.unique(np.concatenate([forest.thresholds[name] for forest in forests])) for name in FEATURES]
-    intervals = (F.struct(F.lit(name).alias("feature"), F.col(f"bin_{name}").alias("bin"), F.col(name).alias("value")) for name in FEATURES)
-    counted = (
-        bin_values(samples, FEATURES, edges, [f"bin_{name}" for name in FEATURES])
-        .select(F.inline(F.array(*intervals)))
-        .groupBy("feature", "bin")
-        .agg(F.min("value").alias("example"), F.count("*").alias("n"))
-    )
-    examples, counts = defaultdict(list), defaultdict(list)
-    for feature, _, example, n in sorted(counted.collect()):
-        examples[feature].append(example)
-        counts[feature].append(n)
-    if not counts:
-        return samples.withColumns({f"drawn_{name}": F.col(name) for name in FEATURES})
-
-    draws = {f"draw_{name}": uniform_draw("sample_id", f"shuffle {name}", seed) for name in FEATURES}
-    cumulative_shares = [np.cumsum(counts[name]) / sum(counts[name]) for name in FEATURES]
-    picked = bin_values(samples.withColumns(draws), list(draws), cumulative_shares, [f"pick_{name}" for name in FEATURES])
-    return picked.withColumns(
-        {f"drawn_{name}": F.expr(f"array({', '.join(map(str, examples[name]))})[int(pick_{name})]") for name in FEATURES}
+    binned = bin_values(samples, [feature], [thresholds], ["interval"])
+    intervals = sorted(binned.groupBy("interval").agg(F.min(feature), F.count("*")).collect())
+    if not intervals:
+        return samples.withColumn(f"drawn_{feature}", F.col(feature))
+
+    _, examples, counts = zip(*intervals)
+    drawn = samples.withColumn("draw", uniform_draw("sample_id", f"shuffle {feature}", seed))
+    return (
+        bin_values(drawn, ["draw"], [np.cumsum(counts) / sum(counts)], ["pick"])
+        .withColumn(f"drawn_{feature}", F.expr(f"array({', '.join(map(str, examples))})[int(pick)]"))
+        .drop("draw", "pick")
     )

@@ -99,7 +99,9 @@ def block_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def firewall_enforcement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that were served although their address was on the shared block list."""
     served = enforcement.served_while_blocked(inputs.archive(spark, data_dir), inputs.store_writes(spark, data_dir))
-    return served.select("log_id", "source_ip", "received_at", "attack_type", "write_id", "block_age_ms", "stored_score")
+    return served.select(
+        "log_id", "source_ip", "received_at", "attack_type", "write_id", "block_age_ms", "stored_score"
+    )
 
 
 def block_lifetime_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:

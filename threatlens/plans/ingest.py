@@ -35,7 +35,8 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     table.ingest(inputs.messages(spark, data_dir))
     event_hour = floor_time("event_time", 3600).alias("event_hour")
     accepted = table.events().select(*MESSAGE_POSITION, "verdict", event_hour, "source_ip")
-    rejected = table.quarantine().select(*MESSAGE_POSITION, "verdict", F.expr("bigint(length(payload)) AS payload_bytes"))
+    payload_bytes = F.length("payload").cast("bigint").alias("payload_bytes")
+    rejected = table.quarantine().select(*MESSAGE_POSITION, "verdict", payload_bytes)
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 

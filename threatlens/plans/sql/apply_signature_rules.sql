@@ -1,6 +1,7 @@
 WITH matches AS (
     SELECT log_id, count(*) AS n_matches,
-           first(rule_id ORDER BY priority, rule_id) AS rule_id, first(signature ORDER BY priority, rule_id) AS signature
+           first(rule_id ORDER BY priority, rule_id) AS rule_id,
+           first(signature ORDER BY priority, rule_id) AS signature
     FROM http_logs l
     JOIN signature_rules r
       ON (r.http_method IS NULL OR l.http_method = r.http_method)

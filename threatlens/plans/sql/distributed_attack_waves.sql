@@ -6,7 +6,8 @@ WITH hot AS (
     GROUP BY ALL HAVING n_threats >= 3 AND len(sources) >= 2 AND n_threats * 4 >= n_requests
 ),
 numbered AS (
-    SELECT *, epoch(bucket_start) - 10 * row_number() OVER (PARTITION BY destination_ip ORDER BY bucket_start) AS wave FROM hot
+    SELECT *, epoch(bucket_start) - 10 * row_number() OVER (PARTITION BY destination_ip ORDER BY bucket_start) AS wave
+    FROM hot
 )
 SELECT destination_ip, min(bucket_start) AS wave_start, max(bucket_start) + INTERVAL 10 SECOND AS wave_end,
        sum(n_requests)::BIGINT AS n_requests, sum(n_threats)::BIGINT AS n_threats,

@@ -1,7 +1,8 @@
 WITH routes AS (
     SELECT http_method,
            array_to_string(list_transform(string_split(string_split(url_path, '?')[1], '/'),
-                                          lambda part: if(regexp_full_match(part, '[0-9]+'), ':id', part)), '/') AS route,
+                                          lambda part: if(regexp_full_match(part, '[0-9]+'), ':id', part)), '/')
+                                              AS route,
            count(*) AS n_requests, sum(is_error)::BIGINT AS n_errors, sum(is_threat)::BIGINT AS n_threats,
            count(DISTINCT source_ip) FILTER (is_threat = 1) AS n_threat_sources,
            coalesce(sum(response_size), 0)::BIGINT AS total_bytes,

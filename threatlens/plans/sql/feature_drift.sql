@@ -1,18 +1,22 @@
 WITH trained AS (
-    SELECT unnest(['response_size', 'latency_ms', 'is_error']) AS feature, unnest([response_size, latency_ms, is_error]) AS value
+    SELECT unnest(['response_size', 'latency_ms', 'is_error']) AS feature,
+           unnest([response_size, latency_ms, is_error]) AS value
     FROM training_samples
 ),
 live AS (
     SELECT time_bucket(INTERVAL 10 MINUTE, received_at) AS period_start,
-           unnest(['response_size', 'latency_ms', 'is_error']) AS feature, unnest([response_size, latency_ms, is_error]) AS value
+           unnest(['response_size', 'latency_ms', 'is_error']) AS feature,
+           unnest([response_size, latency_ms, is_error]) AS value
     FROM {{logs}}
 ),
 deciles AS (
-    SELECT feature, list_sort(list_distinct(list_transform(range(1, 10), lambda k: sorted[(k * len(sorted) + 9) // 10]))) AS edges
+    SELECT feature, list_sort(list_distinct(list_transform(range(1, 10),
+           lambda k: sorted[(k * len(sorted) + 9) // 10]))) AS edges
     FROM (SELECT feature, list(value::DOUBLE ORDER BY value) AS sorted FROM trained GROUP BY ALL)
 ),
 bins AS (
-    SELECT feature, unnest(list_prepend('-inf'::DOUBLE, edges)) AS above, unnest(list_append(edges, 'inf'::DOUBLE)) AS up_to,
+    SELECT feature, unnest(list_prepend('-inf'::DOUBLE, edges)) AS above,
+           unnest(list_append(edges, 'inf'::DOUBLE)) AS up_to,
            len(edges) + 1 AS n_bins
     FROM deciles
 ),

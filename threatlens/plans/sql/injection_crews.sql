@@ -2,7 +2,9 @@ WITH RECURSIVE uses AS MATERIALIZED (
     SELECT DISTINCT source_ip, url_path FROM http_logs
     WHERE attack_type = 'SQLi' AND contains(url_path, '?') AND {{ipv4_number}} IS NOT NULL
 ),
-links AS MATERIALIZED (SELECT DISTINCT a.source_ip AS via, b.source_ip AS other FROM uses a JOIN uses b USING (url_path)),
+links AS MATERIALIZED (
+    SELECT DISTINCT a.source_ip AS via, b.source_ip AS other FROM uses a JOIN uses b USING (url_path)
+),
 reach AS (
     SELECT source_ip, source_ip AS via FROM uses
     UNION

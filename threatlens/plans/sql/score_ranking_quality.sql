@@ -1,4 +1,6 @@
-WITH kinds AS (SELECT DISTINCT model_name, unnest(['DDoS', 'SQLi', 'Brute Force', 'any']) AS attack_kind FROM forest_nodes),
+WITH kinds AS (
+    SELECT DISTINCT model_name, unnest(['DDoS', 'SQLi', 'Brute Force', 'any']) AS attack_kind FROM forest_nodes
+),
 ranked AS (
     SELECT model_name, attack_kind, label,
            avg(label) OVER (PARTITION BY model_name, attack_kind ORDER BY ml_score DESC) AS precision_rate,

@@ -6,7 +6,8 @@ SELECT line_id,
        doc ->> 'method' AS http_method,
        doc ->> 'path' AS url_path,
        doc ->> 'user_agent' AS user_agent,
-       if(json_type(doc, 'status_code') LIKE '%INT', try_cast(doc ->> 'status_code' AS INTEGER), NULL) AS response_status,
+       if(json_type(doc, 'status_code') LIKE '%INT', try_cast(doc ->> 'status_code' AS INTEGER), NULL)
+           AS response_status,
        if(json_type(doc, 'response_size_bytes') LIKE '%INT', try_cast(doc ->> 'response_size_bytes' AS INTEGER), NULL)
            AS response_size,
        NULL::INTEGER AS latency_ms,

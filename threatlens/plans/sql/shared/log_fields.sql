@@ -6,8 +6,10 @@ struct_pack(
     http_method := doc ->> 'http_method',
     url_path := doc ->> 'url_path',
     user_agent := doc ->> 'user_agent',
-    response_status := if(json_type(doc, 'response_status') LIKE '%INT', try_cast(doc ->> 'response_status' AS INTEGER), NULL),
-    response_size := if(json_type(doc, 'response_size') LIKE '%INT', try_cast(doc ->> 'response_size' AS INTEGER), NULL),
+    response_status := if(json_type(doc, 'response_status') LIKE '%INT', try_cast(doc ->> 'response_status' AS INTEGER),
+        NULL),
+    response_size := if(json_type(doc, 'response_size') LIKE '%INT', try_cast(doc ->> 'response_size' AS INTEGER),
+        NULL),
     latency_ms := if(json_type(doc, 'latency_ms') LIKE '%INT', try_cast(doc ->> 'latency_ms' AS INTEGER), NULL),
     attack_type := doc ->> 'attack_type'
 )

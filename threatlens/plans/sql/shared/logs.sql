@@ -1,5 +1,5 @@
 -- The archive with its arrival time in UTC and the third feature.
 SELECT * REPLACE (make_timestamp(epoch_us(received_at)) AS received_at),
        coalesce(response_status >= 400, false)::INTEGER AS is_error,
-       CASE WHEN attack_type IN ('DDoS', 'SQLi', 'Brute Force') THEN 1 WHEN attack_type = 'Normal' THEN 0 END AS label
+       {{label}} AS label
 FROM http_logs

@@ -3,7 +3,8 @@ counts AS (
     SELECT threshold_pct::INTEGER AS threshold_pct,
            count(*) FILTER (label = 1) AS true_pos, count(*) FILTER (label = 0) AS false_pos,
            count(DISTINCT source_ip) AS n_sources,
-           (SELECT count(*) FROM events WHERE label = 1) AS positives, (SELECT count(*) FROM events WHERE label = 0) AS negatives
+           (SELECT count(*) FROM events WHERE label = 1) AS positives,
+           (SELECT count(*) FROM events WHERE label = 0) AS negatives
     FROM range(101) t(threshold_pct) LEFT JOIN events ON ml_score > threshold_pct / 100
     GROUP BY t.threshold_pct
 )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from threatlens.schemas import Fields, ddl
 from threatlens.sources.files import StoragePath
-from threatlens.sources.tables import STRICT_READ
+from threatlens.sources.tables import STRICT_READ, no_rows
 
 
 @dataclass(frozen=True, order=True)
@@ -31,14 +31,8 @@ class Commit:
     label: str
 
 
-class NothingToCommit(Exception):
-    """Raised by a write that turns out to have no content, to leave no trace of it."""
-
-
-def no_rows(spark: SparkSession, fields: Fields) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    columns = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in fields.items())
-    return spark.range(0).selectExpr(*columns).where("false")
+class _NothingToCommit(Exception):
+    """A write has turned out to have no content."""
 
 
 class CommitFolder:
@@ -47,44 +41,49 @@ class CommitFolder:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self._root = StoragePath(spark, self.location)
+        self._markers = self._root / "_commits"
+        self._known: list[Commit] = []
         self._own: set[Commit] = set()
 
     def is_in_use(self) -> bool:
         """Whether a write was ever begun here."""
-        return self._markers().exists()
+        return self._markers.exists()
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        parts = (marker.split(".", 2) for marker in self._markers().list_names())
-        return sorted(Commit(int(number), token, unquote(label)) for number, token, label in parts)
+        """The finished writes, oldest first. They are listed again only after somebody else has written."""
+        if not self._is_up_to_date():
+            parts = (marker.split(".", 2) for marker in self._markers.list_names())
+            self._known = sorted(Commit(int(number), token, unquote(label)) for number, token, label in parts)
+        return list(self._known)
 
     def latest(self) -> Commit | None:
-        return max(self.commits(), default=None)
+        """The newest commit, if there is one."""
+        return next(reversed(self.commits()), None)
 
     def find(self, label: str) -> Commit | None:
+        """The commit with that label, if there is one."""
         return next((commit for commit in self.commits() if commit.label == label), None)
 
     def path(self, commit: Commit) -> str:
+        """The folder that holds a commit's files."""
         return f"{self.location}/commit_no={commit.number}/attempt={commit.token}"
 
     def commit(self, write: Callable[[str], object], label: str | None = None) -> Commit | None:
-        """Call ``write`` with a new path and publish what it wrote.
-
-        Returns None, and changes nothing, if ``label`` is already committed or ``write`` raises
-        ``NothingToCommit``.
-        """
+        """Call ``write`` with a new path and publish what it wrote, unless ``label`` is there already."""
         earlier = self.commits()
         if any(commit.label == label for commit in earlier):
             return None
         number = earlier[-1].number + 1 if earlier else 1
         commit = Commit(number, uuid.uuid4().hex[:16], label or f"version-{number}")
-        self._markers().make_folder()
+        self._markers.make_folder()
         try:
             write(self.path(commit))
-        except NothingToCommit:
-            StoragePath(self.spark, self.path(commit)).remove()
+        except _NothingToCommit:
+            self._remove_files(commit)
             return None
         self._marker(commit).create()
+        self._known = [*earlier, commit]
         self._own.add(commit)
         return commit
 
@@ -93,10 +92,9 @@ class CommitFolder:
 
         def write(path: str) -> None:
             written = Observation()
-            counted = rows.observe(written, F.count("*").alias("n_rows"))
-            counted.write.partitionBy(*partition_by).parquet(path)
+            rows.observe(written, F.count("*").alias("n_rows")).write.partitionBy(*partition_by).parquet(path)
             if not written.get["n_rows"]:
-                raise NothingToCommit
+                raise _NothingToCommit
 
         return self.commit(write, label)
 
@@ -106,11 +104,9 @@ class CommitFolder:
         """Commit the rows as the newest version, even if there are none."""
         return self.commit(rows.write.format(file_format).partitionBy(*partition_by).save, label)
 
-    def read(
-        self, fields: Fields, paths: Iterable[str] | None = None, file_format: str = "parquet"
-    ) -> DataFrame:
+    def read(self, fields: Fields, paths: Iterable[str] | None = None, file_format: str = "parquet") -> DataFrame:
         """The rows of all commits, or of ``paths`` within them. ``fields`` may name ``commit_no``."""
-        paths = [self.path(commit) for commit in self.commits()] if paths is None else list(paths)
+        paths = list(map(self.path, self.commits()) if paths is None else paths)
         if not paths:
             return no_rows(self.spark, fields)
         reader = self.spark.read.schema(ddl({**fields, "commit_no": "bigint", "attempt": "string"}))
@@ -118,7 +114,7 @@ class CommitFolder:
 
     def read_latest(self, fields: Fields, file_format: str = "parquet") -> DataFrame:
         """The rows of the newest commit."""
-        return self.read(fields, [self.path(commit) for commit in self.commits()[-1:]], file_format)
+        return self.read(fields, map(self.path, self.commits()[-1:]), file_format)
 
     def release(self, commit: Commit, part: str | None = None) -> None:
         """Free the space of a superseded commit, or of one subfolder, if this object wrote it.
@@ -127,17 +123,26 @@ class CommitFolder:
         """
         if commit not in self._own:
             return
-        if part is None:
-            self._own.remove(commit)
+        if part:
+            StoragePath(self.spark, f"{self.path(commit)}/{part}").remove()
+        else:
             self._marker(commit).remove()
-        StoragePath(self.spark, f"{self.path(commit)}/{part or ''}").remove()
+            self._remove_files(commit)
+            self._own.remove(commit)
+            self._known.remove(commit)
+
+    def _remove_files(self, commit: Commit) -> None:
+        StoragePath(self.spark, self.path(commit)).remove()
+        (self._root / f"commit_no={commit.number}").remove_if_empty()
 
-    def _markers(self) -> StoragePath:
-        return StoragePath(self.spark, f"{self.location}/_commits")
+    def _is_up_to_date(self) -> bool:
+        if not self._known:
+            return False
+        last = self._known[-1]
+        return self._marker(last).exists() and not (self._root / f"commit_no={last.number + 1}").exists()
 
     def _marker(self, commit: Commit) -> StoragePath:
-        name = f"{commit.number}.{commit.token}.{quote(commit.label, safe='')}"
-        return StoragePath(self.spark, f"{self.location}/_commits/{name}")
+        return self._markers / f"{commit.number}.{commit.token}.{quote(commit.label, safe='')}"
 
 
 def publish_table(

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -7,10 +9,15 @@ class StoragePath:
     """A file or folder on HDFS, an object store or a mounted disk."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(str(location))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(str(location))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "StoragePath":
+        child = copy(self)
+        child._path = self._new_path(self._path, name)
+        return child
+
     @property
     def is_on_mounted_disk(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
@@ -59,3 +66,7 @@ class StoragePath:
     def remove(self) -> None:
         """Delete recursively. Only for what the calling job has itself just written."""
         self._fs.delete(self._path, True)
+
+    def remove_if_empty(self) -> None:
+        if not self.list_names():
+            self._fs.delete(self._path, False)

@@ -31,3 +31,9 @@ def read_parquet(spark: SparkSession, location: str, fields: schemas.Fields) ->
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of a data folder's tables."""
     return read_parquet(spark, table_path(data_dir, name), TABLE_FIELDS[name])
+
+
+def no_rows(spark: SparkSession, fields: schemas.Fields) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    columns = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in fields.items())
+    return spark.range(0).selectExpr(*columns).where("false")

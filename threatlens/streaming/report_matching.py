@@ -97,5 +97,5 @@ class ReportMatcher:
             F.expr("if(count(write_id) > 0, received_at, NULL)").alias("written_at"),
         )
         totals = {"n_reports": ("sum", "n_written"), "last_reported_at": ("max", "written_at")}
-        reported = trailing_totals(ticks, ["source_ip"], "received_at", self._ttl_seconds, totals).where("n_reports > 0")
-        return rows.join(reported.select(*tick, *totals), tick, "left")
+        reported = trailing_totals(ticks, ["source_ip"], "received_at", self._ttl_seconds, totals)
+        return rows.join(reported.where("n_reports > 0").select(*tick, *totals), tick, "left")

@@ -9,8 +9,9 @@ from threatlens.detection.scoring import SCORED_FIELDS, score_events
 from threatlens.functions.times import add_seconds
 from threatlens.ingest.decode import parse_log_json
 from threatlens.schemas import ddl
-from threatlens.sources.commits import CommitFolder, no_rows
+from threatlens.sources.commits import CommitFolder
 from threatlens.sources.files import StoragePath
+from threatlens.sources.tables import no_rows
 from threatlens.streaming.runner import Run, folder_sink, watermark
 
 SESSION_GAP_SECONDS = 60

@@ -85,7 +85,8 @@ def flood_alert_updates(messages: DataFrame, min_requests: int = FLOOD_REQUESTS)
     requests = (
         parse_log_json(watermark(messages), fields)
         .where(F.isnotnull("source_ip"))
-        .select(*MESSAGE_ORDER, "source_ip", "response_size", error_flag().alias("is_error"), is_root_get().alias("is_root"))
+        .withColumns({"is_error": error_flag(), "is_root": is_root_get()})
+        .select(*MESSAGE_ORDER, "source_ip", "response_size", "is_error", "is_root")
         .dropDuplicates(list(MESSAGE_ORDER))
     )
     counts = aggregate_windows(

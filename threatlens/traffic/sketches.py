@@ -17,6 +17,7 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # With this many counters a frequent value's count is off by less than 0.05% of all rows.
 TRACKED_VALUES = 6_000
+MERGE_GROUPS = 512
 
 
 def source_sketches(events: DataFrame) -> DataFrame:
@@ -72,16 +73,26 @@ def heavy_hitters(
 ) -> DataFrame:
     """The values whose estimated share of a field's non-null values is at least ``min_share``.
 
-    Every task keeps one frequent-items sketch per field, whatever the variety of values.
+    Every task keeps one frequent-items sketch per field, whatever the variety of values. The sketches
+    are merged in two levels, so that no task receives one from every other.
     """
-    top = math.ceil(1 / min_share)
+    group = F.pmod(F.spark_partition_id(), MERGE_GROUPS).alias("group")
+    sketches = (
+        f"approx_top_k_accumulate({name}, {TRACKED_VALUES}) FILTER (WHERE {name} IS NOT NULL) AS {name}"
+        for name in fields
+    )
+    totals = (f"count({name}) AS n_{name}" for name in fields)
+    merged = events.select(group, *fields).groupBy("group").agg(*map(F.expr, (*sketches, *totals)))
+
+    n_top = 2 * math.ceil(1 / min_share)
     summaries = (
-        f"struct('{field}' AS field_name, count(`{field}`) AS n_total,"
-        f" approx_top_k(`{field}`, {2 * top}, {TRACKED_VALUES}) FILTER (WHERE `{field}` IS NOT NULL) AS top)"
-        for field in fields
+        f"struct('{name}' AS field_name, sum(n_{name}) AS n_total,"
+        f" approx_top_k_estimate(approx_top_k_combine({name}, {TRACKED_VALUES}), {n_top}) AS top)"
+        for name in fields
     )
     return (
-        events.agg(F.array(*map(F.expr, summaries)).alias("summaries"))
+        merged.groupBy(F.lit("all"))
+        .agg(F.array(*map(F.expr, summaries)).alias("summaries"))
         .select(F.inline("summaries"))
         .select("field_name", F.inline("top").alias("field_value", "approx_count"), "n_total")
         .where(F.col("approx_count") >= F.col("n_total") * min_share)

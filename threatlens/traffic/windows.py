@@ -14,7 +14,12 @@ from threatlens.sources.workspace import materialize
 STATS_INPUT_FIELDS = ("source_ip", "response_size", "latency_ms")
 
 WINDOW_KEY_FIELDS = {"window_start": "timestamp", "window_end": "timestamp", "source_ip": "string"}
-WINDOW_STATS_FIELDS = {**WINDOW_KEY_FIELDS, "n_events": "bigint", "avg_response_size": "double", "max_latency_ms": "int"}
+WINDOW_STATS_FIELDS = {
+    **WINDOW_KEY_FIELDS,
+    "n_events": "bigint",
+    "avg_response_size": "double",
+    "max_latency_ms": "int",
+}
 
 
 def aggregate_windows(windowed: DataFrame, *aggregates: Column) -> DataFrame:
@@ -122,12 +127,13 @@ class WindowStatsTable:
     def read(self) -> DataFrame:
         """The statistics, with what the latest load did to each row as ``merge_action``."""
         latest = len(self.folder.commits())
+        action = f"CASE {latest} WHEN first_load THEN 'inserted' WHEN last_load THEN 'updated' ELSE 'kept' END"
         return self._stored().selectExpr(
             *WINDOW_KEY_FIELDS,
             "n_events",
             "try_divide(size_sum, n_sizes) AS avg_response_size",
             "max_latency_ms",
-            f"CASE {latest} WHEN first_load THEN 'inserted' WHEN last_load THEN 'updated' ELSE 'kept' END AS merge_action",
+            f"{action} AS merge_action",
         )
 
     def _stored(self) -> DataFrame:
