@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.made_up import at, frame
+from threatlens.operators import salting
 from threatlens.operators.bloom import SHARD_WORDS, build_filter, probe_filter
 from threatlens.operators.components import connected_components
 from threatlens.operators.keyed import latest_per_key
@@ -95,6 +96,18 @@ def test_latest_per_key_keeps_the_nulls_of_the_latest_row(spark, order):
     assert rows(latest_per_key(table, ["key"], order)) == [("a", 2, None), (None, 1, 7)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_gives_the_same_rows_and_spreads_the_hot_key(spark, many_tasks, monkeypatch, how):
+    monkeypatch.setattr(salting, "MAX_HOT_KEYS", 3)
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN nullif(id % 7, 2) ELSE id END"
+    facts = spark.range(3_000).selectExpr("id", f"{key} AS key")
+    summaries = facts.where("key != 5").groupBy("key").count()
+    joined = salting.SaltedRows(facts, ["key"], spread_by="id").join(summaries, how)
+
+    assert rows(joined) == rows(facts.join(summaries, "key", how))
+    assert len({task for key, task in rows(joined.select("key", F.spark_partition_id())) if key == 0}) > 4
+
+
 @pytest.mark.parametrize("edges_per_task", [60, 10_000])
 def test_connected_components_of_a_long_chain_a_hub_and_a_loop(spark, edges_per_task):
     chain = [f"chain-{number}" for number in random.Random(1).sample(range(300), 300)]

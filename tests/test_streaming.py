@@ -134,6 +134,13 @@ def test_the_detector_survives_a_crash_between_writing_and_saving_progress(spark
     assert audit.read({"value": "string"}, file_format="text").count() == 5
 
 
+def test_compaction_can_forget_expired_blocks(spark, forest, inbox, run, output):
+    detector = Detector(forest, BlockStore(spark, output), compact_after=1, forget_expired=True)
+    inbox.add([message(1, 0, "a", **THREAT), message(2, 1, "b", **THREAT)], [message(3, 300, "c", **THREAT)])
+    await_all(detector.start(inbox.stream(spark), run))
+    assert [address for address, _, _ in blocks(detector.store)] == ["b", "c"]
+
+
 def test_a_new_checkpoint_can_write_to_an_old_store(spark, forest, tmp_path, output):
     detector = Detector(forest, BlockStore(spark, output))
     for address in ("a", "b"):

@@ -16,6 +16,7 @@ from threatlens.functions.codec import threat_from_json
 from threatlens.functions.requests import is_attack, is_normal
 from threatlens.functions.times import MICROS_PER_SECOND, add_seconds, floor_time, micros_between, millis_between
 from threatlens.operators.lookback import last_value_within
+from threatlens.operators.salting import SaltedRows
 from threatlens.operators.tasks import ships_with_task
 
 CANDIDATE_LIFETIMES = (30, 60, 300, 900, 3600)
@@ -120,10 +121,10 @@ def replay_inline_blocking(scored: DataFrame, ttl_seconds: int = BLOCK_TTL_SECON
         " OR received_at = blocked_at AND log_id > starter_id) IS TRUE"
     )
     starts_block = F.col("log_id") == F.col("starter_id")
+    events = scored.where(F.isnotnull("source_ip")).withColumn("slot", floor_time("received_at", ttl_seconds))
     return (
-        scored.where(F.isnotnull("source_ip"))
-        .withColumn("slot", floor_time("received_at", ttl_seconds))
-        .join(blocks, ["source_ip", "slot"], "left")
+        SaltedRows(events, ["source_ip", "slot"], spread_by="log_id")
+        .join(blocks, "left")
         .groupBy("source_ip")
         .agg(
             F.count("*").alias("n_requests"),
@@ -141,7 +142,8 @@ def _block_starts(scored: DataFrame, ttl_seconds: int) -> DataFrame:
     """The threats that start a block.
 
     Each start depends on the one before, so this step is sequential per address. It streams over one
-    row per address and slot, which lists the slot's distinct threat instants.
+    row per address and slot, which lists the slot's distinct threat instants: at most one per
+    millisecond, however many requests the address sends.
     """
     slots = (
         blockable_threats(scored)

@@ -64,6 +64,11 @@ class BlockStore(UpsertTable):
         merged = latest_per_key(self.versions(), self.keys, self.order, F.bool_or(~is_new).alias("existed"))
         return merged.select(*ENTRY_FIELDS, action.alias("merge_action"))
 
+    def writes(self) -> DataFrame:
+        """What was stored since the last compaction, as a write log. Time filters on it reach the files."""
+        per_instant = latest_per_key(self.versions(), ["store_key", "written_at"], [*MESSAGE_POSITION, "commit_no"])
+        return per_instant.withColumnRenamed("commit_no", "write_id").select(*WRITE_FIELDS)
+
     def drop_expired(self, as_of: Column | datetime) -> None:
         """Compact the store to the entries that have not expired."""
         self.compact(keep=F.col("expires_at") > as_of)
@@ -81,7 +86,7 @@ def scan_store(spark: SparkSession, location: str) -> DataFrame:
     """
     path = StoragePath(spark, location)
     if CommitFolder(spark, location).is_in_use():
-        return BlockStore(spark, location).read().withColumn("write_id", F.expr("0L")).select(*WRITE_FIELDS)
+        return BlockStore(spark, location).writes()
     if not path.exists() and path.parent_exists():
         return no_rows(spark, WRITE_FIELDS)
     return read_parquet(spark, location, WRITE_FIELDS)

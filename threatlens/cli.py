@@ -62,6 +62,7 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
         threshold=args.threshold,
         ttl_seconds=args.ttl,
         wall_clock=args.clock == "wall",
+        forget_expired=not args.keep_expired,
     )
     run_monitor(spark, settings)
 
@@ -142,6 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--threshold", type=float, default=defaults.THREAT_THRESHOLD)
     options.add_argument("--clock", choices=("wall", "broker"), default="wall", help="what windows and blocks go by")
     options.add_argument("--batch-size", type=int, help="most messages, or files of a folder, per micro-batch")
+    options.add_argument("--keep-expired", action="store_true", help="keep past offenders in the store")
     options.add_argument("--once", action="store_true", help="stop when the available input is done")
 
     options = command(ingest)

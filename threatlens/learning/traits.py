@@ -27,11 +27,11 @@ TRAITS = {
 }
 
 # Each trait as a token of its own and, as what is ordinary depends on the route, paired with the route.
-TOKENS = [
+_TOKENS = [
     *(f"concat('{name}=', {name})" for name in TRAITS),
     *(f"concat('{name}=', {name}, ' on ', route)" for name in TRAITS if name not in ("route", "client")),
 ]
 
 # Statements for MLlib's SQLTransformer.
 ADD_TRAITS = f"SELECT *, {', '.join(f'{trait} AS {name}' for name, trait in TRAITS.items())} FROM __THIS__"
-ADD_TOKENS = f"SELECT *, array({', '.join(TOKENS)}) AS tokens FROM __THIS__"
+ADD_TOKENS = f"SELECT *, array({', '.join(_TOKENS)}) AS tokens FROM __THIS__"

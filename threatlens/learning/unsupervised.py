@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from threatlens.defaults import SEED
 from threatlens.functions.requests import as_flag, error_flag
-from threatlens.learning.traits import TOKENS, TRAITS
+from threatlens.learning.traits import TRAITS
 from threatlens.operators.ranking import exact_quantiles
 from threatlens.sources.workspace import materialize
 
 SLOW_LATENCY_MS = 100
 KMEANS_ITERATIONS = 15
 
-# Tokens are counted in this many hash buckets, which bounds the table that is broadcast.
-TOKEN_BUCKETS = 2**20
+# Trait values are counted in this many hash buckets, which bounds the table that is broadcast.
+TRAIT_BUCKETS = 2**20
 
 # Surprise is added up in whole thousandths of a bit, so that equal requests tie exactly.
 _UNITS_PER_BIT = 1_000
@@ -63,17 +63,15 @@ def rank_anomalies(logs: DataFrame, top_percent: int = 5) -> DataFrame:
     The score is the total surprise of the request's traits, in bits: the sum of ``-log2`` of each
     trait value's share of the traffic (the histogram-based outlier score of Goldstein and Dengel).
     """
-    names = [f"token_{place}" for place in range(len(TOKENS))]
-    described = logs.selectExpr("log_id", *(f"{trait} AS {name}" for name, trait in TRAITS.items()))
-    buckets = (f"pmod(hash({token}), {TOKEN_BUCKETS}) AS {name}" for token, name in zip(TOKENS, names))
-    requests = materialize(described.selectExpr("log_id", *buckets))
+    buckets = (f"pmod(hash('{name}', {trait}), {TRAIT_BUCKETS}) AS {name}" for name, trait in TRAITS.items())
+    requests = materialize(logs.selectExpr("log_id", *buckets))
 
-    counts = materialize(requests.select(F.explode(F.array(*names)).alias("bucket")).groupBy("bucket").count())
-    n_requests = (counts.agg(F.sum("count")).first()[0] or 0) // len(TOKENS)
+    counts = materialize(requests.select(F.explode(F.array(*TRAITS)).alias("bucket")).groupBy("bucket").count())
+    n_requests = (counts.agg(F.sum("count")).first()[0] or 0) // len(TRAITS)
     surprise = counts.select("bucket", F.floor(_UNITS_PER_BIT * F.log2(n_requests / F.col("count"))))
-    for name in names:
+    for name in TRAITS:
         requests = requests.join(F.broadcast(surprise.toDF(name, f"{name}_surprise")), name, "left")
-    scored = requests.selectExpr("log_id", f"-({' + '.join(f'{name}_surprise' for name in names)}) AS usualness")
+    scored = requests.selectExpr("log_id", f"-({' + '.join(f'{name}_surprise' for name in TRAITS)}) AS usualness")
 
     cut = exact_quantiles(scored, [], "usualness", {"cut": top_percent}).first()["cut"]
     return scored.select(

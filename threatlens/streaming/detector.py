@@ -13,6 +13,7 @@ from threatlens.blocklist.store import BlockStore
 from threatlens.defaults import THREAT_THRESHOLD
 from threatlens.detection.forest import Forest
 from threatlens.detection.scoring import filter_threats, score_events, write_audit_lines
+from threatlens.functions.times import latest_time
 from threatlens.ingest.decode import parse_log_json
 from threatlens.operators.tasks import side_by_side
 from threatlens.schemas import LOG_FIELDS, MESSAGE_ORDER, MESSAGE_POSITION
@@ -67,7 +68,11 @@ def log_report(report: BatchReport) -> None:
 
 @dataclass(frozen=True)
 class Detector:
-    """Every output is committed under the batch's label, so a batch delivered again changes nothing."""
+    """Scores messages with one forest and writes to whichever outputs it is given.
+
+    Every output is committed under the batch's label, so a batch delivered again changes nothing. With
+    ``forget_expired`` the store stays as small as the block list; without, it lists all past offenders.
+    """
 
     forest: Forest
     store: BlockStore | None = None
@@ -76,6 +81,7 @@ class Detector:
     threshold: float = THREAT_THRESHOLD
     on_report: Callable[[BatchReport], object] = log_report
     compact_after: int = COMPACT_AFTER
+    forget_expired: bool = False
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Start detecting on a message stream, from the saved progress if there is any."""
@@ -105,5 +111,9 @@ class Detector:
 
     def _block(self, scored: DataFrame, label: str) -> None:
         self.store.block(scored, MESSAGE_ORDER, label)
-        if len(self.store.live_commits()) > self.compact_after:
+        if len(self.store.live_commits()) <= self.compact_after:
+            return
+        if self.forget_expired:
+            self.store.drop_expired(latest_time(scored))
+        else:
             self.store.compact()

@@ -20,7 +20,7 @@ from threatlens.streaming.windows import WindowTable, window_stats_updates
 
 @dataclass(frozen=True)
 class MonitorSettings:
-    """Without ``stats_location`` the statistics go to the console.
+    """What the monitor reads and writes. Without ``stats_location`` the statistics go to the console.
 
     With ``wall_clock``, windows and block lifetimes run on the time of processing, not on the time
     at which the broker received a message.
@@ -36,6 +36,7 @@ class MonitorSettings:
     threshold: float = THREAT_THRESHOLD
     ttl_seconds: int = BLOCK_TTL_SECONDS
     wall_clock: bool = False
+    forget_expired: bool = False
 
 
 def start_monitor(spark: SparkSession, settings: MonitorSettings) -> tuple[StreamingQuery, StreamingQuery]:
@@ -45,6 +46,7 @@ def start_monitor(spark: SparkSession, settings: MonitorSettings) -> tuple[Strea
         BlockStore(spark, settings.store_location, settings.ttl_seconds),
         audit=CommitFolder(spark, settings.audit_location) if settings.audit_location else None,
         threshold=settings.threshold,
+        forget_expired=settings.forget_expired,
     )
     messages = settings.topic.subscribe(spark)
     if settings.wall_clock:

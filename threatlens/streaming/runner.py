@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from threading import Event
+from threading import Event, Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,7 @@ MOUNTED_DISK_SETTINGS = {
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.5
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -170,14 +171,17 @@ def stopping(*queries: StreamingQuery) -> Iterator[None]:
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", str(run.checkpoint))
+    # A query copies the settings when it starts, so the session can have its own back at once.
+    with _STARTING, session_settings(spark, _query_settings(spark, run)):
+        return (writer if run.follow else writer.trigger(availableNow=True)).start()
+
+
+def _query_settings(spark: SparkSession, run: Run) -> dict[str, str]:
     defaults = {**STREAM_SETTINGS, _PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
     if StoragePath(spark, run.checkpoint).is_on_mounted_disk:
         defaults.update(MOUNTED_DISK_SETTINGS)
     settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     if run.partitions:
         settings[_PARTITIONS_SETTING] = str(run.partitions)
-
-    writer = writer.option("checkpointLocation", str(run.checkpoint))
-    # A query copies the settings when it starts, so the session can have its own back at once.
-    with session_settings(spark, settings):
-        return (writer if run.follow else writer.trigger(availableNow=True)).start()
+    return settings

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from threatlens.functions.addresses import is_ipv4
 from threatlens.functions.requests import as_flag, is_attack
 from threatlens.operators.components import EDGES_PER_TASK, connected_components
+from threatlens.operators.salting import SaltedRows
 from threatlens.sources.workspace import materialize
 
-STEPS_PER_CHECKPOINT = 2
+STEPS_PER_CHECKPOINT = 3
 
 
 def injection_crews(events: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -28,7 +29,8 @@ def injection_crews(events: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
         F.count("source_ip").alias("n_members"),
         F.count_if(F.isnull("source_ip")).alias("n_payloads"),
     )
-    return nodes.where(F.isnotnull("source_ip")).join(crews, "component").drop("component")
+    members = SaltedRows(nodes.where(F.isnotnull("source_ip")), ["component"], spread_by="source_ip")
+    return members.join(crews).drop("component")
 
 
 def propagate_suspicion(events: DataFrame, n_steps: int = 10, damping: float = 0.85) -> DataFrame:
@@ -43,7 +45,7 @@ def propagate_suspicion(events: DataFrame, n_steps: int = 10, damping: float = 0
         .agg(F.max(as_flag(is_attack())).alias("attacked"))
     )
     sources = pairs.groupBy("source_ip").agg(F.max("attacked").alias("start"), F.count("agent").alias("n_agents"))
-    links = pairs.where(F.isnotnull("agent")).join(sources, "source_ip")
+    links = materialize(SaltedRows(pairs.where(F.isnotnull("agent")), ["source_ip"], spread_by="agent").join(sources))
 
     # Most addresses have a single agent. The update is linear, so all of those that share one can be
     # followed as one weighted node, which also takes most links off the popular agents.
@@ -51,16 +53,18 @@ def propagate_suspicion(events: DataFrame, n_steps: int = 10, damping: float = 0
     pooled = materialize(
         links.groupBy(node.alias("node"), "agent").agg(F.count("*").alias("weight"), F.avg("start").alias("start"))
     )
+    by_agent, by_node = SaltedRows(pooled, ["agent"], spread_by="node"), SaltedRows(pooled, ["node"], spread_by="agent")
     blended = (1 - damping) * F.max("start") + damping * F.avg("agent_value")
 
     agents = _agent_means(pooled.withColumn("value", F.col("start")))
     for step in range(1, n_steps):
-        values = pooled.join(agents, "agent").groupBy("node").agg(blended.alias("value"))
-        agents = _agent_means(pooled.join(values, "node"))
+        values = by_agent.join(agents).groupBy("node").agg(blended.alias("value"))
+        agents = _agent_means(by_node.join(values))
         if step % STEPS_PER_CHECKPOINT == 0:
             agents = materialize(agents)
     return (
-        links.join(agents, "agent")
+        SaltedRows(links, ["agent"], spread_by="source_ip")
+        .join(agents)
         .groupBy("source_ip")
         .agg((F.max("start") == 1).alias("is_known"), F.count("*").alias("n_agents"), blended.alias("suspicion"))
     )
