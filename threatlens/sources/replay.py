@@ -59,7 +59,9 @@ class Replay:
         if where is not None:
             rows = rows.where(where)
             n_files = max(1, round(n_files * rows.count() / self._n_rows))
-        rows.repartitionByRange(n_files, *self._order).write.parquet(staged)
+        # The row's own number lets a large group of identical copies span several files.
+        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+        numbered.repartitionByRange(n_files, *self._order, "_row").drop("_row").write.parquet(staged)
         names = [name for name in StoragePath(self._spark, staged).list_names() if name.startswith("part-")]
         names.sort(key=lambda name: int(name.split("-")[1]))
         self._waiting.extend(f"{staged}/{name}" for name in names)
