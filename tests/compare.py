@@ -1,9 +1,7 @@
 """Fetch results and compare them with DuckDB's, regardless of row order."""
 
-import io
 import math
 from collections.abc import Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -35,9 +33,7 @@ def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tests.scale import planned_as_large
 from threatlens.detection.forest import Forest
-from threatlens.operators import salting
 from threatlens.schemas import NODE_FIELDS
-from threatlens.session import build_session, session_settings
+from threatlens.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -44,9 +44,6 @@ def forest(spark: SparkSession) -> Forest:
 
 
 @pytest.fixture
-def many_tasks(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Plan small tables like large ones: salt their hot keys, merge no partitions and broadcast only on request."""
-    monkeypatch.setattr(salting, "ROWS_PER_SALT", 4)
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+def many_tasks(spark: SparkSession) -> Iterator[None]:
+    with planned_as_large(spark):
         yield

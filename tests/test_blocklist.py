@@ -116,10 +116,12 @@ def test_the_block_filter_is_small(spark, tmp_path, n_keys):
     assert exports.export_block_filter(entries_for(spark, map(str, range(n_keys))), tmp_path) <= 4 * n_keys + 4_096
 
 
-def test_the_block_filter_misses_no_blocked_address(spark, data_dir):
-    answers = rows(blocklist.approx_block_filter(spark, data_dir))
-    blocked = {address for (address,) in rows(run_sql(data_dir, "SELECT store_key[8:] FROM {{active_entries}}"))}
-    counts = run_sql(data_dir, "SELECT source_ip, count(*) FROM http_logs WHERE source_ip IS NOT NULL GROUP BY ALL")
+@pytest.mark.parametrize("tables", ["awkward_dir", "data_dir"])
+def test_the_block_filter_misses_no_blocked_address(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    answers = rows(blocklist.approx_block_filter(spark, folder))
+    blocked = {address for (address,) in rows(run_sql(folder, "SELECT store_key[8:] FROM {{active_entries}}"))}
+    counts = run_sql(folder, "SELECT source_ip, count(*) FROM http_logs WHERE source_ip IS NOT NULL GROUP BY ALL")
     others = [answer for ip, _, answer in answers if ip not in blocked]
 
     assert [answer[:2] for answer in answers] == rows(counts)

@@ -1,8 +1,12 @@
 """Every job that SQL can state must return the rows of its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from tests.compare import assert_same_rows, plan_of, run_sql
+from tests.scale import planned_as_large
 from threatlens.plans import sql
 from threatlens.plans.catalog import JOBS
 
@@ -10,19 +14,26 @@ from threatlens.plans.catalog import JOBS
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check_job(spark, name, folder):
-    result, expected = JOBS[name](spark, folder), run_sql(folder, sql.statement(name))
+def check_job(session, name, folder):
+    result, expected = JOBS[name](session, folder), run_sql(folder, sql.statement(name))
     plan = plan_of(result)
     assert not [node for node in UNSCALABLE_NODES if node in plan]
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", sql.specified_jobs())
-def test_on_awkward_tables(spark, awkward_dir, many_tasks, name):
-    check_job(spark, name, awkward_dir)
+@pytest.fixture(scope="module", params=["awkward_dir", "data_dir"])
+def checks(request, spark):
+    """The selected jobs' checks. They run a few at a time, as each mostly waits for Spark to plan it."""
+    folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    sessions = {case["name"]: spark.newSession() for case in cases if case["checks"] == request.param}
+    stressed = planned_as_large(*sessions.values()) if request.param == "awkward_dir" else nullcontext()
+    with stressed, ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check_job, session, name, folder) for name, session in sessions.items()}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sql.specified_jobs())
-def test_on_generated_traffic(spark, data_dir, name):
-    check_job(spark, name, data_dir)
+def test_job_matches_its_statement(checks, name):
+    checks[name].result()

@@ -134,6 +134,20 @@ def test_forests_trained_on_logs_rank_later_attacks_high(spark, data_dir, job, c
     assert roc_auc(result["label"], result["ml_score"]) >= least_auc
 
 
+@pytest.mark.parametrize(
+    ("job", "condition"),
+    [
+        (learning.retrain_on_live_logs, WITH_FEATURES),
+        (learning.train_with_window_features, WITH_FEATURES + " AND source_ip IS NOT NULL"),
+    ],
+)
+def test_forests_trained_on_logs_score_every_odd_test_row(spark, awkward_dir, job, condition):
+    result = to_pandas(job(spark, awkward_dir))
+    expected = rows(run_sql(awkward_dir, TEST_ROWS + condition), "log_id", "label")
+    assert sorted(zip(result.log_id, result.label)) == expected
+    assert result.ml_score.between(0, 1).all()
+
+
 def test_the_more_accurate_of_forest_and_boosting_is_saved(spark, data_dir, tmp_path):
     scored = training.challenge_with_boosting(inputs.samples(spark, data_dir), tmp_path)
     result = to_pandas(with_probability(scored, load_model(spark, tmp_path), "saved_score"))
@@ -158,6 +172,13 @@ def test_cross_validation_saves_the_best_setting(spark, data_dir, tmp_path):
     assert (saved.getNumTrees, saved.getMaxDepth()) == (best.n_trees, best.max_depth)
 
 
+def test_cross_validation_breaks_ties_towards_the_smaller_forest(spark, tmp_path):
+    extremes = [f"int(if(id % 2 = 1, 2147483647, -2147483648)) AS {name}" for name in ("response_size", "latency_ms")]
+    samples = spark.range(90).selectExpr("id AS sample_id", *extremes, "0 AS is_error", "0 AS label")
+    ratings = training.cross_validate_forest(samples, tmp_path, tree_counts=(5, 3), depths=(2,), n_folds=2)
+    assert rows(ratings) == [(3, 2, 90, 1, 1, True), (5, 2, 90, 1, 1, False)]
+
+
 def test_attack_types_are_predicted_well(spark, data_dir):
     result = to_pandas(learning.classify_attack_type(spark, data_dir))
     is_right = result.attack_type == result.predicted_type

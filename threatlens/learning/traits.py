@@ -18,7 +18,7 @@ TRAITS = {
     for name, expression in {
         "method": "http_method",
         "route": _ROUTE,
-        "query_symbols": f"least(length({_QUERY_SYMBOLS}), 4)",
+        "query_symbols": f"if(contains(url_path, '?'), least(length({_QUERY_SYMBOLS}), 4), 0)",
         "client": "substring_index(user_agent, '/', 1)",
         "status": "response_status",
         "size": _magnitude("response_size"),

@@ -84,18 +84,25 @@ class ReportMatcher:
         rows = self.state.carried().select(*_ARRIVAL_FIELDS).unionByName(arrivals.where(F.isnotnull("source_ip")))
         self.state.advance(
             label,
-            self._matched(rows.distinct()),
+            self._matched(rows),
             emit=~is_report & (at < settled_before) & (F.col("n_reports") > 0),
             keep=at + F.when(is_report, self._ttl_seconds * MICROS_PER_SECOND).otherwise(0) >= settled_before,
             clocks=clocks,
         )
 
     def _matched(self, rows: DataFrame) -> DataFrame:
+        """Each report and each request once, the requests with the reports that match them."""
         tick = ["source_ip", "received_at"]
-        ticks = rows.groupBy(*tick).agg(
-            F.expr("nullifzero(count(write_id))").alias("n_written"),
-            F.expr("if(count(write_id) > 0, received_at, NULL)").alias("written_at"),
+        requests, reports = rows.where("write_id IS NULL"), rows.where("write_id IS NOT NULL").distinct()
+        ticks = (
+            requests.unionByName(reports)
+            .groupBy(*tick)
+            .agg(
+                F.expr("nullifzero(count(write_id))").alias("n_written"),
+                F.expr("if(count(write_id) > 0, received_at, NULL)").alias("written_at"),
+            )
         )
         totals = {"n_reports": ("sum", "n_written"), "last_reported_at": ("max", "written_at")}
         reported = trailing_totals(ticks, ["source_ip"], "received_at", self._ttl_seconds, totals)
-        return rows.join(reported.where("n_reports > 0").select(*tick, *totals), tick, "left")
+        matches = reported.where("n_reports > 0").select(*tick, *totals)
+        return requests.join(matches, tick, "left").distinct().unionByName(reports, allowMissingColumns=True)

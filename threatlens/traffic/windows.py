@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threatlens.defaults import WINDOW_SECONDS
 from threatlens.functions.times import floor_time, sliding_window
 from threatlens.operators.lookback import trailing_totals
-from threatlens.sources.commits import CommitFolder, gathered
+from threatlens.sources.commits import CommitFolder
 from threatlens.sources.files import StoragePath
 from threatlens.sources.workspace import materialize
 
@@ -111,18 +111,26 @@ class WindowStatsTable:
         """Add the events, which have an ``event_time``. A load of a name seen before is ignored."""
         if self.folder.find(load_name):
             return
-        n_loads = len(self.folder.commits())
+        load_no = len(self.folder.commits()) + 1
+        hour = F.unix_seconds(floor_time("window_start", 3600))
         rows = aggregate_windows(events.withColumn("window", sliding_window("event_time")), *_partial_stats())
-        rows = rows.withColumns(
-            {
-                "first_load": F.lit(n_loads + 1),
-                "last_load": F.lit(n_loads + 1),
-                "hour": F.unix_seconds(floor_time("window_start", 3600)),
-            }
+        rows = rows.withColumns({"first_load": F.lit(load_no), "last_load": F.lit(load_no), "hour": hour})
+        if load_no > 1:
+            rows = materialize(rows)
+            hours = [row.hour for row in rows.select("hour").distinct().collect()]
+            rows = rows.unionByName(self._stored().where(F.col("hour").isin(hours)))
+
+        # One range shuffle brings a group's two rows together and gives each task only a few hours to write.
+        merged = (
+            rows.repartitionByRange("hour", *WINDOW_KEY_FIELDS)
+            .groupBy("hour", *WINDOW_KEY_FIELDS)
+            .agg(
+                *(F.sum(name).alias(name) for name in ("n_events", "size_sum", "n_sizes")),
+                *(F.max(name).alias(name) for name in ("max_latency_ms", "last_load")),
+                F.min("first_load").alias("first_load"),
+            )
         )
-        if n_loads:
-            rows = self._merged_with_stored(materialize(rows))
-        self.folder.replace(gathered(rows, "hour"), ["hour"], label=load_name)
+        self.folder.replace(merged, ["hour"], label=load_name)
 
     def read(self) -> DataFrame:
         """The statistics, with what the latest load did to each row as ``merge_action``."""
@@ -143,20 +151,6 @@ class WindowStatsTable:
             newest.update({name: f"{path}/{name}" for name in names if name.startswith("hour=")})
         return self.folder.read(self.FIELDS, newest.values())
 
-    def _merged_with_stored(self, rows: DataFrame) -> DataFrame:
-        hours = [row.hour for row in rows.select("hour").distinct().collect()]
-        return (
-            self._stored()
-            .where(F.col("hour").isin(hours))
-            .unionByName(rows)
-            .groupBy(*WINDOW_KEY_FIELDS, "hour")
-            .agg(
-                *(F.sum(name).alias(name) for name in ("n_events", "size_sum", "n_sizes")),
-                *(F.max(name).alias(name) for name in ("max_latency_ms", "last_load")),
-                F.min("first_load").alias("first_load"),
-            )
-        )
-
 
 def _partial_stats() -> list[Column]:
     return [
