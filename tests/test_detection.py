@@ -96,13 +96,13 @@ def test_rules_give_the_same_in_several_passes_as_in_one(spark, awkward_dir):
     logs = inputs.archive(spark, awkward_dir)
     rules = frame(spark, [*RULES, {"rule_id": 0, "priority": 100, "signature": "Rest"}], RULE_FIELDS)
     at_once, in_passes = (
-        rows(apply_rules(logs, rules, per_pass), "log_id", "n_matches", "rule_id", "signature") for per_pass in (63, 2)
+        rows(apply_rules(logs, rules, per_pass), "log_id", "n_matches", "rule_id", "signature") for per_pass in (99, 2)
     )
     assert at_once == in_passes
     assert all(n_matches > 0 for _, n_matches, _, _ in at_once)
 
 
-def test_every_rule_of_a_full_pass_can_win(spark):
+def test_every_rule_of_a_long_table_can_win(spark):
     rules = [{"rule_id": n, "priority": n, "signature": f"s{n}", "response_status": n} for n in range(70)]
     logs = frame(spark, (log(n, 0, response_status=n) for n in range(71)), ARCHIVE_FIELDS)
     result = rows(apply_rules(logs, frame(spark, rules, RULE_FIELDS)), "log_id", "n_matches", "rule_id", "signature")

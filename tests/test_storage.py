@@ -78,7 +78,7 @@ def test_scratch_space_is_the_folder_that_the_cluster_names():
     assert shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_on(master, {}))

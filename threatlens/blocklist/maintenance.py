@@ -46,6 +46,7 @@ class ThreatWriteLog:
         self._replace(writes.where(is_threat_key()).select(*WRITE_FIELDS, period.alias("period")))
 
     def read(self) -> DataFrame:
+        """The writes that the log holds now."""
         return self.folder.read_latest(self.FIELDS)
 
     def prune(self, as_of: Column | datetime, ttl_seconds: int = BLOCK_TTL_SECONDS) -> DataFrame:

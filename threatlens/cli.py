@@ -58,7 +58,7 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
         store_location=args.store,
         stats_location=args.stats,
         audit_location=args.audit,
-        run=Run(args.checkpoint, follow=not args.once),
+        run=Run(args.checkpoint, follow=not args.once, interval_seconds=args.interval),
         threshold=args.threshold,
         ttl_seconds=args.ttl,
         wall_clock=args.clock == "wall",
@@ -100,6 +100,7 @@ def run(spark: SparkSession, args: Arguments) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per action above."""
     topic = argparse.ArgumentParser(add_help=False)
     topic.add_argument("--broker", default=os.environ.get("KAFKA_BROKER", defaults.BROKER))
     topic.add_argument("--topic", default=defaults.LOG_TOPIC)
@@ -142,6 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--audit", help="write an audit line per threat here")
     options.add_argument("--threshold", type=float, default=defaults.THREAT_THRESHOLD)
     options.add_argument("--clock", choices=("wall", "broker"), default="wall", help="what windows and blocks go by")
+    options.add_argument("--interval", type=int, default=2, help="least seconds between micro-batches")
     options.add_argument("--batch-size", type=int, help="most messages, or files of a folder, per micro-batch")
     options.add_argument("--keep-expired", action="store_true", help="keep past offenders in the store")
     options.add_argument("--once", action="store_true", help="stop when the available input is done")
@@ -167,6 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run a command line, in the given session or a new one."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("threatlens").setLevel(logging.INFO)

@@ -18,8 +18,8 @@ from threatlens.sources.workspace import materialize
 # Pieces of SQL that give an injection attempt away.
 INJECTION_FRAGMENTS = ("' OR ", "' --", "DROP TABLE", "UNION SELECT")
 
-# A pass over the events records its matches in the bits of one long.
-RULES_PER_PASS = 63
+# No more rules than this are fetched, and put into one plan, at a time.
+RULES_PER_PASS = 1_000
 
 
 @dataclass(frozen=True)
@@ -70,26 +70,26 @@ def apply_rules(events: DataFrame, rules: DataFrame, rules_per_pass: int = RULES
     table is fetched and applied in passes, best-ranked rules first.
     """
     ranked = rules.orderBy("priority", "rule_id").drop("priority").toLocalIterator()
-    matched = events.withColumns(
-        {"n_matches": F.expr("0L"), "rule_id": F.expr("bigint(NULL)"), "signature": F.expr("string(NULL)")}
-    )
-    n_passes = 0
+    no_match = F.lit(None).cast("struct<rule_id: bigint, signature: string>")
+    matched = events.withColumns({"n_matches": F.expr("0L"), "_best": no_match})
+    is_first_pass = True
     while batch := [Rule(**row.asDict()) for row in islice(ranked, rules_per_pass)]:
-        matched = _apply_pass(materialize(matched) if n_passes else matched, batch)
-        n_passes += 1
-    return matched.fillna({"signature": NORMAL})
+        matched = _apply_pass(matched if is_first_pass else materialize(matched), batch)
+        is_first_pass = False
+    return matched.select("*", "_best.*").drop("_best").fillna({"signature": NORMAL})
 
 
 def _apply_pass(matched: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    bits = (F.when(rule.matches(), 1 << place).otherwise(0) for place, rule in enumerate(rules))
-    hits = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits, F.expr("0L"))
-    first_hit = F.expr("bit_count((_hits - 1) & ~_hits)")
-    best = {
-        field: F.coalesce(field, F.get(F.array(*(F.lit(getattr(rule, field)) for rule in rules)), first_hit))
-        for field in ("rule_id", "signature")
-    }
-    n_matches = F.col("n_matches") + F.bit_count("_hits")
-    return matched.withColumn("_hits", hits).withColumns({"n_matches": n_matches, **best}).drop("_hits")
+    outcomes = (
+        F.when(rule.matches(), F.struct(F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.signature).alias("signature")))
+        for rule in rules
+    )
+    return (
+        matched.withColumn("_hits", F.array_compact(F.array(*outcomes)))
+        .withColumn("n_matches", F.col("n_matches") + F.size("_hits"))
+        .withColumn("_best", F.coalesce("_best", F.get("_hits", 0)))
+        .drop("_hits")
+    )
 
 
 def decode_printable(path: Column) -> Column:

@@ -21,6 +21,8 @@ class DeliveryError(RuntimeError):
 
 @dataclass(frozen=True)
 class PublishReport:
+    """How many messages were delivered, and how long that took."""
+
     n_sent: int
     seconds: float
 

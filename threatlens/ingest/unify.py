@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class UnifiedFeeds:
+    """The stored events, and how many rows of each feed were left out."""
+
     events: DataFrame
     n_left_out: dict[str, int]
 

@@ -17,34 +17,42 @@ VIEWER_ZONE = "Europe/Berlin"
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed log events."""
     return read_table(spark, data_dir, "http_logs")
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured messages of the raw topic."""
     return read_table(spark, data_dir, "log_messages")
 
 
 def alt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log lines in the second layout."""
     return read_table(spark, data_dir, "alt_log_lines")
 
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled feature rows."""
     return read_table(spark, data_dir, "training_samples")
 
 
 def rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operator's signature rules."""
     return read_table(spark, data_dir, "signature_rules")
 
 
 def store_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The write log of the shared block store."""
     return scan_store(spark, table_path(data_dir, "store_writes"))
 
 
 def forest(spark: SparkSession, data_dir: str, name: str = LIVE_MODEL) -> Forest:
+    """The saved forest of that name."""
     return load_forest(spark, table_path(data_dir, "forest_nodes"), name)
 
 
 def forests(spark: SparkSession, data_dir: str) -> list[Forest]:
+    """All saved forests."""
     return Forest.all_from_nodes(read_table(spark, data_dir, "forest_nodes"))
 
 

@@ -27,6 +27,7 @@ class KafkaTopic:
     max_batch_messages: int | None = None
 
     def reader_options(self) -> dict[str, str]:
+        """The options for Spark's Kafka source."""
         options = {
             "kafka.bootstrap.servers": self.broker,
             "subscribe": self.topic,
@@ -37,6 +38,7 @@ class KafkaTopic:
         return options
 
     def writer_options(self) -> dict[str, str]:
+        """The options for Spark's Kafka sink."""
         return {"kafka.bootstrap.servers": self.broker, "topic": self.topic, **PRODUCER_OPTIONS}
 
     def subscribe(self, spark: SparkSession) -> DataFrame:

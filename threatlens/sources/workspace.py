@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="threatlens-"))
     return context.getCheckpointDir()
@@ -30,7 +31,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, and cut their lineage."""
     folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return rows.checkpoint()
 

@@ -39,6 +39,7 @@ class BlockChangeFeed:
         self._lateness_micros = lateness_seconds * MICROS_PER_SECOND
 
     def start(self, messages: DataFrame, forest: Forest, run: Run) -> StreamingQuery:
+        """Start following the messages, from the saved progress if there is any."""
         scored = score_events(parse_log_json(messages, ("source_ip", *SCORED_FIELDS)), forest)
         arrivals = scored.selectExpr(
             "if(is_threat = 1, source_ip, NULL) AS source_ip", "received_at AS changed_at", "ml_score AS max_score"

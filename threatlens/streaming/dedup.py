@@ -38,6 +38,7 @@ class Deduplicator:
         self._fresh_seconds = fresh_seconds
 
     def start(self, messages: DataFrame, run: Run) -> tuple[StreamingQuery, StreamingQuery]:
+        """Start one query for each of the two outputs."""
         stale = self._judged(messages, []).where(F.isnotnull("reason")).select(*SET_ASIDE_FIELDS)
         return (
             folder_sink(self._first_arrivals(messages), self._events, run.branch("events"), "update"),
@@ -45,9 +46,11 @@ class Deduplicator:
         )
 
     def events(self) -> DataFrame:
+        """The first message of every event so far."""
         return self._events.read(EVENT_FIELDS)
 
     def set_aside(self) -> DataFrame:
+        """The messages that were not fresh: ``no_time``, ``future`` or ``stale``."""
         return self._set_aside.read(SET_ASIDE_FIELDS)
 
     def _judged(self, messages: DataFrame, fields: list[str]) -> DataFrame:

@@ -48,6 +48,7 @@ class VerdictLog(UpsertTable):
         self.threats_only = threats_only
 
     def record(self, scored: DataFrame, label: str) -> None:
+        """Add a batch's verdicts, unless its label is there already."""
         verdicts = filter_threats(scored) if self.threats_only else scored
         self.upsert(verdicts.select(*VERDICT_FIELDS).distinct(), label)
 
@@ -62,6 +63,7 @@ class BatchReport:
 
 
 def log_report(report: BatchReport) -> None:
+    """Log a batch's counts, or the all-clear."""
     outcome = f"{report.n_threats} threats" if report.n_threats else "all clear"
     log.info("Batch %d: %d records, %s", report.number, report.n_records, outcome)
 

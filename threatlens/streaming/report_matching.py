@@ -51,6 +51,7 @@ class ReportMatcher:
 
     def start(self, messages: DataFrame, writes: DataFrame, run: Run) -> StreamingQuery:
         # Writes that report nobody have no address, but still advance their stream's clock.
+        """Start following a message stream and a stream of store writes, each in its own time order."""
         reports = writes.select(
             "write_id",
             F.when(is_threat_key() & has_value(), key_address()).alias("source_ip"),

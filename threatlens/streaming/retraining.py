@@ -1,7 +1,7 @@
 """A detector that keeps learning from the labelled traffic it has seen."""
 
 import logging
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +50,10 @@ class RollingRetrainer:
         self._cells = CommitFolder(spark, f"{location}/cells")
         self._scores = CommitFolder(spark, f"{location}/scores")
         self._period_seconds = period_seconds
-        self._current: tuple[int, Forest | None, int] | None = None
+        self._model_for = lru_cache(maxsize=2)(self._fit_or_load)
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
+        """Start scoring and learning from the messages that have all features."""
         period = F.unix_seconds(floor_time("received_at", self._period_seconds))
         samples = (
             with_features(parse_log_json(watermark(messages), (*SCORED_FIELDS, "attack_type")))
@@ -71,14 +72,26 @@ class RollingRetrainer:
             periods = sorted(row.period for row in samples.select("period").distinct().collect())
             if not periods:
                 return
-            self._cells.append(count_cells(samples.where(F.isnotnull("label")), by=["period"]), batch.label)
+            self._remember(samples, periods[0], batch.label)
             scored = (self._score(samples.where(F.col("period") == period), period) for period in periods)
             self._scores.append(reduce(DataFrame.unionByName, scored), batch.label)
 
+    def _remember(self, samples: DataFrame, first_period: int, label: str) -> None:
+        """Add the labelled samples to the history. Periods that no message can still fall in become one."""
+        counted = count_cells(samples.where(F.isnotnull("label")), by=["period"])
+        period = F.greatest("period", F.lit(first_period - 2 * self._period_seconds)).alias("period")
+        history = (
+            self._cells.read_latest(_CELL_FIELDS)
+            .unionByName(counted)
+            .groupBy(period, *FEATURES, "label")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        previous = self._cells.latest()
+        if self._cells.replace(history, label=label) and previous:
+            self._cells.release(previous)
+
     def _score(self, samples: DataFrame, period: int) -> DataFrame:
-        if self._current is None or self._current[0] != period:
-            self._current = (period, *self._model_for(period))
-        _, forest, n_trained_on = self._current
+        forest, n_trained_on = self._model_for(period)
         scored = forest.score(samples) if forest else samples.withColumn("ml_score", F.expr("double(NULL)"))
         return scored.select(
             *MESSAGE_POSITION,
@@ -88,8 +101,9 @@ class RollingRetrainer:
             "ml_score",
         )
 
-    def _model_for(self, period: int) -> tuple[Forest | None, int]:
-        history = self._cells.read(_CELL_FIELDS).where(F.col("period") < period)
+    def _fit_or_load(self, period: int) -> tuple[Forest | None, int]:
+        """The period's forest, if the earlier periods hold both labels, and their number of samples."""
+        history = self._cells.read_latest(_CELL_FIELDS).where(F.col("period") < period)
         per_label = dict(history.groupBy("label").sum("weight").collect())
         n_samples, version, spark = sum(per_label.values()), f"period-{period}", self.models.spark
         if len(per_label) < 2:

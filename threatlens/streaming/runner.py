@@ -47,12 +47,14 @@ _STARTING = Lock()
 class Run:
     """Where a job saves its progress, and whether it ends with the available input or ``follow``s it.
 
-    The first run fixes the number of state ``partitions`` for good. It defaults to the session's
-    shuffle partitions if those were set, and else to one per core.
+    A following job starts a micro-batch at most every ``interval_seconds``; fewer batches make fewer
+    files. The first run fixes the number of state ``partitions`` for good. It defaults to the
+    session's shuffle partitions if those were set, and else to one per core.
     """
 
     checkpoint: str
     follow: bool = False
+    interval_seconds: int = 0
     partitions: int | None = None
 
     def branch(self, name: str) -> "Run":
@@ -171,10 +173,10 @@ def stopping(*queries: StreamingQuery) -> Iterator[None]:
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", str(run.checkpoint))
+    trigger = {"processingTime": f"{run.interval_seconds} seconds"} if run.follow else {"availableNow": True}
     # A query copies the settings when it starts, so the session can have its own back at once.
     with _STARTING, session_settings(spark, _query_settings(spark, run)):
-        return (writer if run.follow else writer.trigger(availableNow=True)).start()
+        return writer.option("checkpointLocation", str(run.checkpoint)).trigger(**trigger).start()
 
 
 def _query_settings(spark: SparkSession, run: Run) -> dict[str, str]:

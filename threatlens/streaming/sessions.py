@@ -34,6 +34,7 @@ class SessionTracker:
         self._gap_seconds = gap_seconds
 
     def start(self, messages: DataFrame, forest: Forest) -> StreamingQuery:
+        """Start following the messages, from the saved progress if there is any."""
         events = parse_log_json(watermark(messages), ("source_ip", *SCORED_FIELDS))
         sessions = (
             score_events(events.where(F.isnotnull("source_ip")), forest)
@@ -48,6 +49,7 @@ class SessionTracker:
         return folder_sink(self._flattened(sessions), self._closed, self._run)
 
     def closed_sessions(self) -> DataFrame:
+        """The sessions that no further request can extend."""
         return self._closed.read(SESSION_FIELDS)
 
     def open_sessions(self) -> DataFrame:
@@ -60,6 +62,7 @@ class SessionTracker:
         return self._flattened(state.select(F.col("value").cast(f"struct<{ddl(_STATE_FIELDS)}>")).select("value.*"))
 
     def sessions(self) -> DataFrame:
+        """All sessions, closed and open."""
         return self.closed_sessions().unionByName(self.open_sessions())
 
     def _flattened(self, sessions: DataFrame) -> DataFrame:
