@@ -14,7 +14,7 @@ from threatlens.sources import replay as replay_module
 from threatlens.sources.commits import CommitFolder
 from threatlens.sources.replay import Replay
 from threatlens.sources.upserts import UpsertTable
-from threatlens.sources.workspace import shared_folder
+from threatlens.sources.workspace import materialize, shared_folder
 
 IDS = {"id": "bigint"}
 
@@ -84,6 +84,17 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session_on(master, {}))
 
 
+def test_materialized_rows_live_in_the_shared_folder_and_not_on_an_executor(spark):
+    blocks_before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    drawn = materialize(spark.range(100).selectExpr("java_method('java.util.UUID', 'randomUUID')"))
+
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    assert folder.is_relative_to(shared_folder(spark).removeprefix("file:"))
+    assert list(folder.glob("rdd-*/part-*"))
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= blocks_before
+    assert rows(drawn) == rows(drawn.select("*"))
+
+
 def test_session_settings_are_restored(spark):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.minPartitionNum": "3"}
     with pytest.raises(KeyError), session_settings(spark, settings):

@@ -1,4 +1,4 @@
-"""Keep the store's write log correct and small."""
+"""Keep the shared store correct and small."""
 
 from datetime import datetime
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from threatlens.blocklist.active import active_entries, has_value
 from threatlens.defaults import BLOCK_TTL_SECONDS, THREAT_THRESHOLD
-from threatlens.functions.addresses import is_threat_key, threat_key
+from threatlens.detection.scoring import blockable_threats
+from threatlens.functions.addresses import is_threat_key, key_address, threat_key
 from threatlens.functions.codec import threat_from_json
-from threatlens.functions.times import floor_time, is_recent, parse_iso_time
+from threatlens.functions.times import add_seconds, floor_time, is_recent, parse_iso_time
 from threatlens.operators.keyed import latest_per_key
 from threatlens.schemas import WRITE_FIELDS, WRITE_ORDER
 from threatlens.sources.commits import CommitFolder, gathered
@@ -31,6 +32,24 @@ def faulty_writes(writes: DataFrame, threshold: float = THREAT_THRESHOLD) -> Dat
     return records.select("write_id", "store_key", "source_ip", fault.alias("fault")).where(F.isnotnull("fault"))
 
 
+def reconcile_blocks(
+    scored: DataFrame, writes: DataFrame, as_of: Column | datetime, ttl_seconds: int = BLOCK_TTL_SECONDS
+) -> DataFrame:
+    """Each address that is blocked at ``as_of`` by this site's ``own`` threats, the ``shared`` store, or ``both``."""
+    now = F.lit(as_of)
+    own = (
+        blockable_threats(scored)
+        .where(is_recent("received_at", ttl_seconds, now) & (F.col("received_at") <= now))
+        .groupBy(F.col("source_ip").alias("address"))
+        .agg(add_seconds(F.max("received_at"), ttl_seconds).alias("own_expires_at"))
+    )
+    shared = active_entries(writes, now, ttl_seconds).select(
+        key_address().alias("address"), F.col("expires_at").alias("shared_expires_at")
+    )
+    blocked_by = F.when(F.isnull("shared_expires_at"), "own").when(F.isnull("own_expires_at"), "shared")
+    return own.join(shared, "address", "full").withColumn("blocked_by", blocked_by.otherwise("both"))
+
+
 class ThreatWriteLog:
     """A copy of the writes to threat keys, divided by period, that can be pruned to what matters."""
 

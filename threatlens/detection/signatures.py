@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.defaults import NORMAL
-from threatlens.functions.requests import LOGIN_PATH, UNAUTHORIZED, as_flag
+from threatlens.functions.requests import LOGIN_PATH, UNAUTHORIZED, as_flag, is_attack, is_normal
 from threatlens.sources.workspace import materialize
 
 # Pieces of SQL that give an injection attempt away.
@@ -46,6 +46,10 @@ class Rule:
         conditions = [test(value) for value, test in tests if value is not None]
         return reduce(and_, conditions) if conditions else F.lit(True)
 
+    def identity(self) -> Column:
+        """The rule's ``rule_id`` and ``signature`` as a struct."""
+        return F.struct(F.lit(self.rule_id).alias("rule_id"), F.lit(self.signature).alias("signature"))
+
 
 # The usual shapes of the three known attacks, most specific first. A plain GET of the front page is
 # weak evidence on a real site, which should bring rules of its own.
@@ -63,33 +67,54 @@ def tag_attack_signature(events: DataFrame, rules: Sequence[Rule] = DEFAULT_RULE
     return events.withColumn("signature", signature).withColumn("is_attack", as_flag(F.col("signature") != NORMAL))
 
 
-def apply_rules(events: DataFrame, rules: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
-    """Add ``n_matches``, and the ``rule_id`` and ``signature`` of the match with the lowest priority.
+def with_matching_rules(events: DataFrame, rules: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
+    """Add ``matches``: the ``rule_id`` and ``signature`` of each matching rule, lowest priority first.
 
     The rules become column expressions, so the events are neither joined nor shuffled. A longer
-    table is fetched and applied in passes, best-ranked rules first.
+    table is fetched and applied in passes.
     """
     ranked = rules.orderBy("priority", "rule_id").drop("priority").toLocalIterator()
-    no_match = F.lit(None).cast("struct<rule_id: bigint, signature: string>")
-    matched = events.withColumns({"n_matches": F.expr("0L"), "_best": no_match})
+    matched = events.withColumn("matches", F.array().cast("array<struct<rule_id: bigint, signature: string>>"))
     is_first_pass = True
     while batch := [Rule(**row.asDict()) for row in islice(ranked, rules_per_pass)]:
-        matched = _apply_pass(matched if is_first_pass else materialize(matched), batch)
+        found = F.array_compact(F.array(*(F.when(rule.matches(), rule.identity()) for rule in batch)))
+        matched = (matched if is_first_pass else materialize(matched)).withColumn("matches", F.concat("matches", found))
         is_first_pass = False
-    return matched.select("*", "_best.*").drop("_best").fillna({"signature": NORMAL})
+    return matched
 
 
-def _apply_pass(matched: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    outcomes = (
-        F.when(rule.matches(), F.struct(F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.signature).alias("signature")))
-        for rule in rules
+def apply_rules(events: DataFrame, rules: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
+    """Add ``n_matches``, and the ``rule_id`` and ``signature`` of the best-ranked match, else ``Normal``."""
+    best = F.get("matches", 0)
+    return with_matching_rules(events, rules, rules_per_pass).select(
+        *events.columns,
+        F.size("matches").cast("bigint").alias("n_matches"),
+        best["rule_id"].alias("rule_id"),
+        F.coalesce(best["signature"], F.lit(NORMAL)).alias("signature"),
     )
-    return (
-        matched.withColumn("_hits", F.array_compact(F.array(*outcomes)))
-        .withColumn("n_matches", F.col("n_matches") + F.size("_hits"))
-        .withColumn("_best", F.coalesce("_best", F.get("_hits", 0)))
-        .drop("_hits")
+
+
+def audit_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule, the requests that it matches and that it decides, and how many of those were attacks.
+
+    Its ``status`` is ``unused`` if it matches nothing, ``shadowed`` if a better-ranked rule always
+    wins, and else ``active``.
+    """
+    wins = F.col("place") == 0
+    # For an inner explode Spark would add a filter that tests all the rules again.
+    counts = (
+        with_matching_rules(events, rules)
+        .select("attack_type", F.posexplode_outer("matches.rule_id").alias("place", "rule_id"))
+        .groupBy("rule_id")
+        .agg(
+            F.count("*").alias("n_matched"),
+            F.count_if(wins).alias("n_decided"),
+            F.count_if(wins & is_attack()).alias("n_attacks"),
+            F.count_if(wins & is_normal()).alias("n_normal"),
+        )
     )
+    status = F.when(F.col("n_matched") == 0, "unused").when(F.col("n_decided") == 0, "shadowed").otherwise("active")
+    return rules.select("rule_id", "signature").join(counts, "rule_id", "left").fillna(0).withColumn("status", status)
 
 
 def decode_printable(path: Column) -> Column:

@@ -11,8 +11,8 @@ from threatlens.schemas import LOG_FIELDS, MESSAGE_ORDER, json_name
 from threatlens.session import session_settings
 from threatlens.sources.workspace import materialize
 
-# Offsets are summarised in ranges of 2**20, these in ranges of 2**42, and those per partition.
-_OFFSET_RANGE_BITS = (20, 42, None)
+# Offsets are summarised in ever wider ranges, of 2**14 first, and in the end per topic partition.
+_OFFSET_RANGE_BITS = (14, 32, 48, None)
 
 # Every member of the map "members" as its name and JSON kind, in the order of the text.
 _MEMBER_KINDS = """

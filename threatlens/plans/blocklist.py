@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.blocklist import active, enforcement, exports, history
-from threatlens.blocklist.maintenance import ThreatWriteLog, faulty_writes
+from threatlens.blocklist.maintenance import ThreatWriteLog, faulty_writes, reconcile_blocks
 from threatlens.blocklist.store import BlockStore
 from threatlens.functions.codec import threat_from_json
 from threatlens.functions.times import latest_time
@@ -81,6 +81,12 @@ def threat_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return faulty_writes(inputs.store_writes(spark, data_dir))
 
 
+def block_list_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the live model's blocks and the shared store's agree, and what only one of them knows."""
+    writes = inputs.store_writes(spark, data_dir)
+    return reconcile_blocks(inputs.scored_archive(spark, data_dir), writes, latest_time(writes, "written_at"))
+
+
 def active_threat_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active-threat counter at every two-second poll of the store's history."""
     return history.active_timeline(inputs.store_writes(spark, data_dir))

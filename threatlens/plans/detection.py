@@ -54,6 +54,11 @@ def apply_signature_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select("log_id", "n_matches", "rule_id", "signature")
 
 
+def signature_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the operator's rules never match, never win, or mostly hit normal traffic."""
+    return signatures.audit_rules(inputs.archive(spark, data_dir), inputs.rules(spark, data_dir))
+
+
 def encoded_injection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that carry an injection payload, even behind percent-encoding or letter case."""
     found = signatures.scan_injections(inputs.archive(spark, data_dir))

@@ -1,15 +1,2 @@
-WITH matches AS (
-    SELECT log_id, count(*) AS n_matches,
-           first(rule_id ORDER BY priority, rule_id) AS rule_id,
-           first(signature ORDER BY priority, rule_id) AS signature
-    FROM http_logs l
-    JOIN signature_rules r
-      ON (r.http_method IS NULL OR l.http_method = r.http_method)
-     AND (r.response_status IS NULL OR l.response_status = r.response_status)
-     AND (path_equals IS NULL OR url_path = path_equals)
-     AND (path_contains IS NULL OR contains(url_path, path_contains))
-     AND (agent_prefix IS NULL OR starts_with(user_agent, agent_prefix))
-    GROUP BY log_id
-)
 SELECT log_id, coalesce(n_matches, 0) AS n_matches, rule_id, coalesce(signature, 'Normal') AS signature
-FROM http_logs LEFT JOIN matches USING (log_id)
+FROM http_logs LEFT JOIN (SELECT * FROM {{rule_matches}} WHERE place = 1) USING (log_id)

@@ -14,8 +14,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from threatlens.schemas import Fields, ddl
 from threatlens.sources.files import StoragePath
@@ -88,12 +87,11 @@ class CommitFolder:
         return commit
 
     def append(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> Commit | None:
-        """Commit the rows as Parquet in one pass, unless there are none or ``label`` is there already."""
+        """Compute the rows once and commit them as Parquet, unless there are none or ``label`` is there already."""
 
         def write(path: str) -> None:
-            written = Observation()
-            rows.observe(written, F.count("*").alias("n_rows")).write.partitionBy(*partition_by).parquet(path)
-            if not written.get["n_rows"]:
+            rows.write.partitionBy(*partition_by).parquet(path)
+            if self.spark.read.schema(rows.schema).parquet(path).isEmpty():
                 raise _NothingToCommit
 
         return self.commit(write, label)
