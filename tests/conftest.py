@@ -38,6 +38,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Saved models, and no other rows."""
+    return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture(scope="session")
 def forest(spark: SparkSession) -> Forest:
     return Forest.from_nodes(made_up.frame(spark, made_up.FOREST_NODES, NODE_FIELDS), "live")

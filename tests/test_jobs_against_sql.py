@@ -18,11 +18,11 @@ def check_job(session, name, folder):
     result, expected = JOBS[name](session, folder), run_sql(folder, sql.statement(name))
     plan = plan_of(result)
     assert not [node for node in UNSCALABLE_NODES if node in plan]
-    assert expected.num_rows > 0
     assert_same_rows(result, expected)
+    return expected.num_rows
 
 
-@pytest.fixture(scope="module", params=["awkward_dir", "data_dir"])
+@pytest.fixture(scope="module", params=["awkward_dir", "data_dir", "empty_dir"])
 def checks(request, spark):
     """The selected jobs' checks. They run a few at a time, as each mostly waits for Spark to plan it."""
     folder = request.getfixturevalue(request.param)
@@ -35,5 +35,6 @@ def checks(request, spark):
 
 
 @pytest.mark.parametrize("name", sql.specified_jobs())
-def test_job_matches_its_statement(checks, name):
-    checks[name].result()
+def test_job_matches_its_statement(request, checks, name):
+    n_rows = checks[name].result()
+    assert n_rows > 0 or request.node.callspec.params["checks"] == "empty_dir"

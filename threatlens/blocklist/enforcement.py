@@ -76,7 +76,10 @@ def lifetime_tradeoff(scored: DataFrame, lifetimes: Sequence[int] = CANDIDATE_LI
     )
     aged = last_value_within(ticks, ["source_ip"], "received_at", max(lifetimes), "blocks", include_now=False)
     per_lifetime = (
-        f"struct({ttl} AS ttl_seconds, sum(if(age < {ttl * MICROS_PER_SECOND}, n, 0)) AS n_covered)"
+        F.struct(
+            F.lit(ttl).alias("ttl_seconds"),
+            F.expr(f"sum(if(age < {ttl * MICROS_PER_SECOND}, n, 0))").alias("n_covered"),
+        )
         for ttl in lifetimes
     )
     per_source = (
@@ -84,7 +87,7 @@ def lifetime_tradeoff(scored: DataFrame, lifetimes: Sequence[int] = CANDIDATE_LI
         .unpivot(["source_ip", "age"], classes, "traffic_class", "n")
         .where("n > 0")
         .groupBy("traffic_class", "source_ip")
-        .agg(F.sum("n").alias("n_events"), F.array(*map(F.expr, per_lifetime)).alias("covered"))
+        .agg(F.sum("n").alias("n_events"), F.array(*per_lifetime).alias("covered"))
     )
     return (
         per_source.select("traffic_class", "n_events", F.inline("covered"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from threatlens.defaults import FEATURES
 
+# A model is collected only up to this size. A larger grid is split, and larger tables are shuffled, not broadcast.
 MAX_FOREST_NODES = 1_000_000
 MAX_GRID_CELLS = 1_000_000
 MAX_BROADCAST_CELLS = 4_000_000
@@ -63,8 +64,9 @@ class Grid:
         sums = np.zeros((*self.shape, n_values))
         bounds = [np.concatenate([[-np.inf], edges, [np.inf]]) for edges in self.edges]
         for leaf in self.leaves:
-            box = (slice(*np.searchsorted(*axis)) for axis in zip(bounds, zip(leaf.lower, leaf.upper)))
-            sums[tuple(box)] += (leaf.threat_share, *leaf.credits)[:n_values]
+            ranges = zip(bounds, leaf.lower, leaf.upper)
+            cells = tuple(slice(axis.searchsorted(lower), axis.searchsorted(upper)) for axis, lower, upper in ranges)
+            sums[cells] += (leaf.threat_share, *leaf.credits)[:n_values]
         return sums.reshape(self.n_cells, n_values)
 
     def look_up(self, rows: DataFrame, names: Sequence[str], join_hint: str) -> DataFrame:
@@ -148,6 +150,7 @@ def _collect_nodes(nodes: DataFrame) -> list[Row]:
 
 
 def _leaves(root: Row, nodes: dict[int, Row]) -> Iterator[Leaf]:
+    """Walk one tree, narrowing the feature ranges and adding up the credits on the way to each leaf."""
     unbounded = np.full(len(FEATURES), np.inf)
     pending = [(root, -unbounded, unbounded, np.zeros(len(FEATURES)))]
     while pending:

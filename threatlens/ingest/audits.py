@@ -18,13 +18,13 @@ _OFFSET_RANGE_BITS = (14, 32, 48, None)
 _MEMBER_KINDS = """
     transform(map_entries(members), member -> struct(
         member.key AS member_name,
-        CASE left(schema_of_variant(member.value), 4)
-            WHEN 'STRI' THEN 'string'
-            WHEN 'BIGI' THEN if(try_cast(member.value AS int) IS NULL, 'number', 'int')
+        CASE substring_index(schema_of_variant(member.value), '<', 1)
+            WHEN 'STRING' THEN 'string'
+            WHEN 'BIGINT' THEN if(try_cast(member.value AS int) IS NULL, 'number', 'int')
             WHEN 'VOID' THEN 'null'
-            WHEN 'BOOL' THEN 'boolean'
-            WHEN 'ARRA' THEN 'array'
-            WHEN 'OBJE' THEN 'object'
+            WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'ARRAY' THEN 'array'
+            WHEN 'OBJECT' THEN 'object'
             ELSE 'number'
         END AS json_kind))
 """
@@ -35,11 +35,8 @@ _LAST_OF_EACH_NAME = """
 
 def ingest_rate(events: DataFrame, every_seconds: int = 5) -> DataFrame:
     """Per interval with arrivals: its events, the total so far and the mean rate since the start."""
-    counts = materialize(
-        events.groupBy(add_seconds(floor_time("received_at", every_seconds), every_seconds).alias("bucket_end")).agg(
-            F.count("*").alias("n_events")
-        )
-    )
+    bucket_end = add_seconds(floor_time("received_at", every_seconds), every_seconds).alias("bucket_end")
+    counts = materialize(events.groupBy(bucket_end).agg(F.count("*").alias("n_events")))
     first_end = counts.agg(F.min("bucket_end")).scalar()
     elapsed = micros_between(first_end, "bucket_end") / MICROS_PER_SECOND + every_seconds
     total = F.col("n_events_so_far")

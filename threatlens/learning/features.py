@@ -1,6 +1,7 @@
 """The three features: how much a model relies on each, and how far live traffic has moved from them."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -37,18 +38,25 @@ def feature_drift(events: DataFrame, samples: DataFrame, period_seconds: int = 6
 
 
 def _bin_shares(rows: DataFrame, edges: Mapping[str, Sequence[int]], *groups: Column) -> DataFrame:
-    histograms = []
-    for feature, own in edges.items():
-        up_to = ["0", *(f"count_if({feature} <= {edge})" for edge in own), f"count({feature})"]
-        shares = (f"({high} - {low} + 1) / (count({feature}) + {len(own) + 1})" for low, high in zip(up_to, up_to[1:]))
-        histograms.append(
-            f"struct('{feature}' AS feature, count({feature}) AS n_values, count_if({feature} IS NULL) AS n_null,"
-            f" array({', '.join(shares)}) AS shares)"
-        )
-    counted = rows.groupBy(*groups).agg(F.array(*map(F.expr, histograms)).alias("histograms"))
+    """One row per group and feature, with its histogram."""
+    histograms = F.array(*(_histogram(feature, own_edges) for feature, own_edges in edges.items()))
+    counted = rows.groupBy(*groups).agg(histograms.alias("histograms"))
     return counted.select("*", F.inline("histograms")).drop("histograms")
 
 
+def _histogram(feature: str, edges: Sequence[int]) -> Column:
+    """Aggregate: the smoothed share of every bin, empty ones included, and the counts of values and nulls."""
+    n_values, n_bins = f"count({feature})", len(edges) + 1
+    up_to_edge = ["0", *(f"count_if({feature} <= {edge})" for edge in edges), n_values]
+    shares = (F.expr(f"({upper} - {lower} + 1) / ({n_values} + {n_bins})") for lower, upper in pairwise(up_to_edge))
+    return F.struct(
+        F.lit(feature).alias("feature"),
+        F.count(feature).alias("n_values"),
+        F.count_if(F.isnull(feature)).alias("n_null"),
+        F.array(*shares).alias("shares"),
+    )
+
+
 def permutation_importance(samples: DataFrame, forests: Sequence[Forest], seed: int = SEED) -> DataFrame:
     """The accuracy that each forest loses when a feature is taken from a random other sample."""
     variants = [F.struct(F.lit("none").alias("shuffled"), *FEATURES)]

@@ -27,6 +27,7 @@ _ARRIVAL_FIELDS = {
     "received_at": "timestamp",
 }
 _MATCH_FIELDS = {"n_reports": "bigint", "last_reported_at": "timestamp"}
+_STREAMS = ("requests", "reports")
 
 
 class ReportMatcher:
@@ -50,8 +51,8 @@ class ReportMatcher:
         self._lateness_micros = lateness_seconds * MICROS_PER_SECOND
 
     def start(self, messages: DataFrame, writes: DataFrame, run: Run) -> StreamingQuery:
-        # Writes that report nobody have no address, but still advance their stream's clock.
         """Start following a message stream and a stream of store writes, each in its own time order."""
+        # Writes that report nobody have no address, but still advance their stream's clock.
         reports = writes.select(
             "write_id",
             F.when(is_threat_key() & has_value(), key_address()).alias("source_ip"),
@@ -66,21 +67,23 @@ class ReportMatcher:
         return rows.select(*MESSAGE_POSITION, "source_ip", "received_at", *_MATCH_FIELDS)
 
     def _settled_before(self, clocks: Clocks) -> int:
-        return min(clocks.get(stream, BEGINNING) for stream in ("requests", "reports")) - self._lateness_micros
+        return min(clocks.get(stream, BEGINNING) for stream in _STREAMS) - self._lateness_micros
 
     def _advance(self, arrivals: DataFrame, label: str) -> None:
-        at, is_report, clocks = F.unix_micros("received_at"), F.isnotnull("write_id"), dict(self.state.clocks())
-        n_late, *latest = arrivals.agg(
-            F.count_if(at < self._settled_before(clocks)), F.max(F.when(~is_report, at)), F.max(F.when(is_report, at))
+        at, is_report = F.unix_micros("received_at"), F.isnotnull("write_id")
+        before = self.state.clocks()
+        seen = arrivals.agg(
+            F.max(F.when(~is_report, at)).alias("requests"),
+            F.max(F.when(is_report, at)).alias("reports"),
+            F.count_if(at < self._settled_before(before)).alias("n_late"),
         ).first()
-        if latest == [None, None]:
+        active = [stream for stream in _STREAMS if seen[stream] is not None]
+        if not active:
             return
-        if n_late:
-            log.warning("%d rows arrived too late to be matched in full", n_late)
-        for stream, micros in zip(("requests", "reports"), latest):
-            if micros is not None:
-                clocks[stream] = max(micros, clocks.get(stream, BEGINNING))
+        if seen.n_late:
+            log.warning("%d rows arrived too late to be matched in full", seen.n_late)
 
+        clocks = {**before, **{stream: max(seen[stream], before.get(stream, BEGINNING)) for stream in active}}
         settled_before = self._settled_before(clocks)
         rows = self.state.carried().select(*_ARRIVAL_FIELDS).unionByName(arrivals.where(F.isnotnull("source_ip")))
         self.state.advance(
