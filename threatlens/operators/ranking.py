@@ -1,7 +1,9 @@
 """Running totals, row numbers and exact quantiles that never sort a whole group in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,18 +68,16 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents:
 def global_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``, and add their count as ``n_rows``.
 
-    A range sort numbers the rows of each partition, and the partitions' sizes give the offsets. The
-    sort is materialized because its boundaries come from a sample and differ between evaluations.
+    A range sort numbers the rows of each partition, and only the partitions' sizes are collected, to
+    give the offsets. The sort is materialized because its boundaries differ between evaluations.
     """
     placed = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     placed = placed.withColumn("_part", F.shiftright("_id", _ROW_BITS))
-    offsets = (
-        placed.groupBy("_part")
-        .count()
-        .selectExpr("_part", "sum(count) OVER (ORDER BY _part) - count AS _before", "sum(count) OVER () AS n_rows")
-    )
+    sizes = sorted(placed.groupBy("_part").count().collect())
+    *starts, n_rows = accumulate((size for _, size in sizes), initial=0)
+    offsets = pa.table({"_part": [part for part, _ in sizes], "_before": starts})
     return (
-        placed.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.expr(f"_before + _id % {2**_ROW_BITS} + 1"))
+        placed.join(F.broadcast(rows.sparkSession.createDataFrame(offsets, "_part bigint, _before bigint")), "_part")
+        .withColumns({name: F.expr(f"_before + _id % {2**_ROW_BITS} + 1"), "n_rows": F.lit(n_rows).cast("bigint")})
         .drop("_id", "_part", "_before")
     )
