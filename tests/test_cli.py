@@ -5,11 +5,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import rows
-from tests.made_up import THREAT, at, log, write_tables
+from tests.made_up import THREAT, Inbox, at, log, message, write_tables
 from threatlens import cli
 from threatlens.ingest.quarantine import EventTable
 from threatlens.plans.catalog import JOBS
 from threatlens.sources.tables import table_path
+from threatlens.streaming.watchers import WATCHERS
+from threatlens.traffic.windows import WindowStatsTable
 
 
 @pytest.fixture
@@ -42,6 +44,20 @@ def test_from_samples_and_logs_to_a_firewall_export(command, data_dir, tmp_path,
     assert json.loads(exported)["cidr"] == "192.0.2.2/32"
 
 
+@pytest.mark.parametrize("watcher", WATCHERS)
+def test_every_watcher_runs_on_a_topic(command, awkward_dir, tmp_path, watcher):
+    flood = [message(offset, 0, **THREAT) for offset in range(10)]
+    topic = Inbox(tmp_path / "topic").add([*flood, message(10, 100)]).folder
+    model, output = table_path(awkward_dir, "forest_nodes"), tmp_path / "output"
+    command("watch", watcher, "--once", folder=topic, model=model, to=output, checkpoint=tmp_path / "at", partitions=2)
+    assert sum(pq.read_metadata(file).num_rows for file in output.rglob("*.parquet")) > 0
+
+
+def test_backfill(spark, command, awkward_dir, tmp_path):
+    command("backfill", logs=table_path(awkward_dir, "http_logs"), load="first", table=tmp_path)
+    assert not WindowStatsTable(spark, tmp_path).read().isEmpty()
+
+
 def test_ingest(spark, command, awkward_dir, tmp_path):
     command("ingest", messages=table_path(awkward_dir, "log_messages"), table=tmp_path)
     assert not EventTable(spark, tmp_path).quarantine().isEmpty()

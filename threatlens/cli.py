@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threatlens import defaults, schemas
 from threatlens.blocklist import active, exports
 from threatlens.blocklist.store import BlockStore
+from threatlens.ingest.decode import with_event_time
 from threatlens.ingest.publish import publish_events
 from threatlens.ingest.quarantine import EventTable
 from threatlens.learning.samples import starter_samples
@@ -19,10 +20,13 @@ from threatlens.learning.training import retrain_on_logs, train_threat_model
 from threatlens.plans.catalog import JOBS
 from threatlens.session import build_session
 from threatlens.sources.commits import CommitFolder
+from threatlens.sources.models import load_forest
 from threatlens.sources.tables import read_parquet
 from threatlens.sources.topics import FolderTopic, KafkaTopic, Topic
 from threatlens.streaming.monitor import MonitorSettings, run_monitor
-from threatlens.streaming.runner import Run
+from threatlens.streaming.runner import Run, await_all
+from threatlens.streaming.watchers import WATCHERS, start_watcher
+from threatlens.traffic.windows import WindowStatsTable
 
 EXPORTS = {
     "ips": exports.export_blocked_ips,
@@ -58,7 +62,7 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
         store_location=args.store,
         stats_location=args.stats,
         audit_location=args.audit,
-        run=Run(args.checkpoint, follow=not args.once, interval_seconds=args.interval),
+        run=_run(args),
         threshold=args.threshold,
         ttl_seconds=args.ttl,
         wall_clock=args.clock == "wall",
@@ -67,6 +71,19 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
     run_monitor(spark, settings)
 
 
+def watch(spark: SparkSession, args: Arguments) -> None:
+    """Run one of the other streaming jobs on the raw log topic."""
+    forest = load_forest(spark, args.model, args.model_name) if args.model else None
+    messages = _topic(args, args.batch_size).subscribe(spark)
+    await_all(*start_watcher(args.watcher, messages, args.to, _run(args), forest))
+
+
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Merge a load of archived events into the table of event-time window statistics."""
+    events = with_event_time(read_parquet(spark, args.logs, schemas.ARCHIVE_FIELDS))
+    WindowStatsTable(spark, args.table).merge(events, args.load)
+
+
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Load captured messages into an event table, and quarantine the invalid ones."""
     EventTable(spark, args.table).ingest(read_parquet(spark, args.messages, schemas.MESSAGE_FIELDS))
@@ -101,68 +118,61 @@ def run(spark: SparkSession, args: Arguments) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per action above."""
-    topic = argparse.ArgumentParser(add_help=False)
-    topic.add_argument("--broker", default=os.environ.get("KAFKA_BROKER", defaults.BROKER))
-    topic.add_argument("--topic", default=defaults.LOG_TOPIC)
-    topic.add_argument("--folder", help="use this folder of message files in place of a broker")
-
-    store = argparse.ArgumentParser(add_help=False)
-    store.add_argument("--store", required=True, help="location of the block store")
-    store.add_argument("--ttl", type=int, default=defaults.BLOCK_TTL_SECONDS, help="lifetime of a block in seconds")
-
-    moment = argparse.ArgumentParser(add_help=False)
-    moment.add_argument("--at", type=_instant, default=datetime.now(timezone.utc), help="ISO time; default is now")
-
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="write all rows as Parquet to this new folder, in place of a preview")
-    result.add_argument("--rows", type=int, default=50, help="rows in the preview")
-
     parser = argparse.ArgumentParser(prog="threatlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(action: Callable, *parents: argparse.ArgumentParser, **extra: object) -> argparse.ArgumentParser:
-        text = action.__doc__
-        subparser = commands.add_parser(action.__name__, help=text, description=text, parents=parents, **extra)
-        subparser.set_defaults(action=action)
-        return subparser
+    def command(action: Callable, *option_sets: Callable, **extra: object) -> argparse.ArgumentParser:
+        options = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__, **extra)
+        options.set_defaults(action=action)
+        for add_options in option_sets:
+            add_options(options)
+        return options
 
-    command(publish, topic).add_argument("--logs", required=True, help="Parquet table of log events")
+    options = command(publish, _topic_options)
+    options.add_argument("--logs", required=True, help="Parquet table of log events")
 
     options = command(train)
+    options.add_argument("--model", required=True, help="where to save the model")
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--samples", help="Parquet table of labelled feature rows")
     source.add_argument("--logs", help="Parquet table of labelled log events")
     source.add_argument("--starter", action="store_true", help="built-in assumptions, for a site without labels")
-    options.add_argument("--model", required=True, help="where to save the model")
 
-    options = command(monitor, topic, store)
-    options.add_argument("--model", required=True, help="a trained model, or a Parquet table of tree nodes")
-    options.add_argument("--model-name", help="which of the models or versions there to use")
-    options.add_argument("--checkpoint", required=True, help="where to save progress, and to resume from")
+    options = command(monitor, _topic_options, _stream_options, _store_options)
+    _model_options(options, required=True)
     options.add_argument("--stats", help="write window statistics here, not to the console")
     options.add_argument("--audit", help="write an audit line per threat here")
-    options.add_argument("--threshold", type=float, default=defaults.THREAT_THRESHOLD)
+    options.add_argument("--threshold", type=float, default=defaults.THREAT_THRESHOLD, help="block above this score")
     options.add_argument("--clock", choices=("wall", "broker"), default="wall", help="what windows and blocks go by")
-    options.add_argument("--interval", type=int, default=2, help="least seconds between micro-batches")
-    options.add_argument("--batch-size", type=int, help="most messages, or files of a folder, per micro-batch")
     options.add_argument("--keep-expired", action="store_true", help="keep past offenders in the store")
-    options.add_argument("--once", action="store_true", help="stop when the available input is done")
+
+    options = command(watch, _topic_options, _stream_options)
+    _model_options(options, required=False)
+    options.add_argument("watcher", choices=WATCHERS)
+    options.add_argument("--to", required=True, help="location of the output")
+
+    options = command(backfill)
+    options.add_argument("--logs", required=True, help="Parquet table of the load's events")
+    options.add_argument("--load", required=True, help="the load's name; a name seen before is ignored")
+    options.add_argument("--table", required=True, help="location of the statistics")
 
     options = command(ingest)
     options.add_argument("--messages", required=True, help="Parquet capture of the topic")
     options.add_argument("--table", required=True, help="location of the event table")
 
-    command(threats, store, moment, result)
-    command(board, store, moment, result).add_argument("--zone", default="UTC", help="the viewer's time zone")
+    command(threats, _store_options, _moment_options, _result_options)
 
-    options = command(export, store, moment)
+    options = command(board, _store_options, _moment_options, _result_options)
+    options.add_argument("--zone", default="UTC", help="the viewer's time zone")
+
+    options = command(export, _store_options, _moment_options)
     options.add_argument("form", choices=EXPORTS)
     options.add_argument("--to", required=True, help="location of the export")
 
-    command(prune, store, moment)
+    command(prune, _store_options, _moment_options)
 
-    listing = "\n".join(f"  {name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
-    options = command(run, result, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    jobs = "\n".join(f"  {name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    options = command(run, _result_options, epilog=f"jobs:\n{jobs}", formatter_class=argparse.RawTextHelpFormatter)
     options.add_argument("job", choices=JOBS, metavar="job")
     options.add_argument("--data", required=True, help="folder of the input tables")
     return parser
@@ -176,6 +186,39 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args.action(spark or build_session(), args)
 
 
+def _topic_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--broker", default=os.environ.get("KAFKA_BROKER", defaults.BROKER), help="Kafka host:port")
+    options.add_argument("--topic", default=defaults.LOG_TOPIC, help="Kafka topic")
+    options.add_argument("--folder", help="use this folder of message files in place of a broker")
+
+
+def _stream_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--checkpoint", required=True, help="where to save progress, and to resume from")
+    options.add_argument("--interval", type=int, default=2, help="least seconds between micro-batches")
+    options.add_argument("--batch-size", type=int, help="most messages, or files of a folder, per micro-batch")
+    options.add_argument("--partitions", type=int, help="state partitions of a new checkpoint; default is one per core")
+    options.add_argument("--once", action="store_true", help="stop when the available input is done")
+
+
+def _model_options(options: argparse.ArgumentParser, required: bool) -> None:
+    options.add_argument("--model", required=required, help="a trained model, or a Parquet table of tree nodes")
+    options.add_argument("--model-name", help="which of the models or versions there to use")
+
+
+def _store_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--store", required=True, help="location of the block store")
+    options.add_argument("--ttl", type=int, default=defaults.BLOCK_TTL_SECONDS, help="lifetime of a block in seconds")
+
+
+def _moment_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--at", type=_instant, default=datetime.now(timezone.utc), help="ISO time; default is now")
+
+
+def _result_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--output", help="write all rows as Parquet to this new folder instead of showing some")
+    options.add_argument("--rows", type=int, default=50, help="how many rows to show")
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
@@ -187,6 +230,10 @@ def _topic(args: Arguments, batch_size: int | None = None) -> Topic:
     return KafkaTopic(args.broker, args.topic, max_batch_messages=batch_size)
 
 
+def _run(args: Arguments) -> Run:
+    return Run(args.checkpoint, follow=not args.once, interval_seconds=args.interval, partitions=args.partitions)
+
+
 def _entries(spark: SparkSession, args: Arguments) -> DataFrame:
     return active.read_active_entries(spark, args.store, args.at, args.ttl)
 

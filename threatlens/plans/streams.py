@@ -104,7 +104,7 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     forest = inputs.forest(spark, data_dir)
     with _replayed(spark, data_dir, "recovery") as (replay, run, output):
-        n_batches = replay.n_batches // 2
+        n_batches = replay.n_batches - 1
         replay.load().deliver(n_batches)
         first = Detector(forest, verdicts=VerdictLog(spark, output))
         run_until_interrupted(first.score(replay.stream()), first.process, run, after_batch=n_batches - 1)

@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+PARTITIONS_PER_CORE = 4
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,7 +24,11 @@ SESSION_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("threatlens").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # Spark merges shuffle partitions that turn out small, but its default of 200 starves a large cluster.
+        spark.conf.set(SHUFFLE_PARTITIONS, max(200, PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism))
+    return spark
 
 
 @contextmanager

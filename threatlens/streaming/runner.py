@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threatlens.defaults import LATENESS_SECONDS
-from threatlens.session import session_settings
+from threatlens.session import SHUFFLE_PARTITIONS, session_settings
 from threatlens.sources.commits import CommitFolder
 from threatlens.sources.files import StoragePath
 
@@ -38,7 +38,6 @@ MOUNTED_DISK_SETTINGS = {
     ),
 }
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.5
 _STARTING = Lock()
 
@@ -48,8 +47,7 @@ class Run:
     """Where a job saves its progress, and whether it ends with the available input or ``follow``s it.
 
     A following job starts a micro-batch at most every ``interval_seconds``; fewer batches make fewer
-    files. The first run fixes the number of state ``partitions`` for good. It defaults to the
-    session's shuffle partitions if those were set, and else to one per core.
+    files. The first run fixes the number of state ``partitions`` for good. It defaults to one per core.
     """
 
     checkpoint: str
@@ -180,10 +178,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> Streaming
 
 
 def _query_settings(spark: SparkSession, run: Run) -> dict[str, str]:
-    defaults = {**STREAM_SETTINGS, _PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
-    if StoragePath(spark, run.checkpoint).is_on_mounted_disk:
-        defaults.update(MOUNTED_DISK_SETTINGS)
+    on_disk = StoragePath(spark, run.checkpoint).is_on_mounted_disk
+    defaults = {**STREAM_SETTINGS, **(MOUNTED_DISK_SETTINGS if on_disk else {})}
     settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    if run.partitions:
-        settings[_PARTITIONS_SETTING] = str(run.partitions)
-    return settings
+    return {**settings, SHUFFLE_PARTITIONS: str(run.partitions or spark.sparkContext.defaultParallelism)}
