@@ -2,6 +2,7 @@
 
 import math
 import random
+from unittest.mock import patch
 
 import pytest
 from hypothesis import example, given, settings
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.made_up import at, frame
-from threatlens.operators import salting
+from threatlens.operators import quantiles, salting
 from threatlens.operators.bloom import SHARD_WORDS, build_filter, probe_filter
 from threatlens.operators.components import connected_components
 from threatlens.operators.keyed import latest_per_key
 from threatlens.operators.lookback import last_value_within, trailing_totals
-from threatlens.operators.ranking import exact_quantiles, global_row_number
+from threatlens.operators.ranking import global_row_number
 from threatlens.operators.runs import consecutive_ranges
 
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -63,12 +64,15 @@ def test_last_value_within(spark, include_now, ages, ticks):
     assert rows(result, "key", "time", "last_value", "last_at") == expected
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1_000])
 @few_examples
 @given(st.lists(st.tuples(st.sampled_from(["a", None]), st.integers(-3, 3) | st.integers(-(2**62), 2**62)), min_size=9))
-def test_exact_quantiles(spark, pairs):
+def test_exact_quantiles(spark, max_broadcast, pairs):
     records = ({"key": key, "value": value} for key, value in [*pairs, ("a", None)])
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
-    result = exact_quantiles(frame(spark, records, {"key": "string", "value": "bigint"}), ["key"], "value", percents)
+    table = frame(spark, records, {"key": "string", "value": "bigint"})
+    with patch.object(quantiles, "MAX_BROADCAST_CHUNKS", max_broadcast):
+        result = quantiles.exact_quantiles(table, ["key"], "value", percents)
 
     expected = []
     for key in ("a", None):

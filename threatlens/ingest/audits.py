@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from threatlens.defaults import LATENESS_SECONDS
 from threatlens.functions.codec import decode_payload, with_json_object
 from threatlens.functions.times import MICROS_PER_SECOND, add_seconds, floor_time, micros_between, parse_iso_time
-from threatlens.operators.ranking import quantile, rank_values, running_totals
+from threatlens.operators.keyed import join_groups
+from threatlens.operators.quantiles import quantiles_from_chunks, value_chunk
+from threatlens.operators.ranking import running_totals
 from threatlens.schemas import LOG_FIELDS, MESSAGE_ORDER, json_name
 from threatlens.session import session_settings
 from threatlens.sources.workspace import materialize
@@ -51,25 +53,29 @@ def delivery_lag(events: DataFrame, period_seconds: int = 300, lateness_seconds:
     The exact percentiles leave out negative lags, which show a sender's clock running ahead.
     """
     keys = ["destination_ip", "period_start"]
-    counts = (
-        events.withColumn("lag_us", micros_between(parse_iso_time(), "received_at"))
-        .groupBy("destination_ip", floor_time("received_at", period_seconds).alias("period_start"), "lag_us")
-        .count()
-        .withColumn("n", F.expr("if(lag_us >= 0, count, 0)"))
+    lags = events.select(
+        "destination_ip",
+        floor_time("received_at", period_seconds).alias("period_start"),
+        micros_between(parse_iso_time(), "received_at").alias("lag_us"),
     )
-    return (
-        rank_values(counts, keys, "lag_us")
-        .groupBy(*keys)
-        .agg(
-            F.sum("count").alias("n_events"),
-            F.expr("sum(if(lag_us IS NULL, count, 0))").alias("n_no_time"),
-            F.expr("sum(if(lag_us < 0, count, 0))").alias("n_future"),
-            F.expr(f"sum(if(lag_us > {lateness_seconds * MICROS_PER_SECOND}, count, 0))").alias("n_late"),
-            quantile("lag_us", 50).alias("p50_lag_us"),
-            quantile("lag_us", 99).alias("p99_lag_us"),
-            quantile("lag_us", 100).alias("max_lag_us"),
+    lag = F.col("lag_us")
+    chunks = materialize(
+        lags.groupBy(*keys, value_chunk("lag_us")).agg(
+            F.count("*").alias("n_events"),
+            F.count_if(lag.isNull()).alias("n_no_time"),
+            F.count_if(lag < 0).alias("n_future"),
+            F.count_if(lag > lateness_seconds * MICROS_PER_SECOND).alias("n_late"),
+            F.count_if(lag >= 0).alias("n"),
+            F.max(F.when(lag >= 0, lag)).alias("max_lag_us"),
         )
     )
+    counts = ("n_events", "n_no_time", "n_future", "n_late")
+    percents = {"p50_lag_us": 50, "p99_lag_us": 99}
+    totals = chunks.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in counts), F.max("max_lag_us").alias("max_lag_us")
+    )
+    quantiles = quantiles_from_chunks(lags.withColumn("n", F.lit(1)), chunks, keys, "lag_us", percents)
+    return join_groups(totals, quantiles, keys, "left").select(*keys, *counts, *percents, "max_lag_us")
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from threatlens.detection.scoring import with_features
 from threatlens.functions.sampling import uniform_draw
 from threatlens.functions.times import floor_time
 from threatlens.learning.evaluation import accuracy, score_under_each
-from threatlens.operators.ranking import exact_quantiles
+from threatlens.operators.quantiles import exact_quantiles
 
 _DECILES = {f"p{percent}": percent for percent in range(10, 100, 10)}
 

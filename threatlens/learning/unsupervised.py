@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from threatlens.defaults import SEED
 from threatlens.functions.requests import as_flag, error_flag
 from threatlens.learning.traits import TRAITS
-from threatlens.operators.ranking import exact_quantiles
+from threatlens.operators.quantiles import exact_quantiles
 from threatlens.sources.workspace import materialize
 
 SLOW_LATENCY_MS = 100

@@ -20,7 +20,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join on grouping keys, for which null is a value like any other."""
+    """Inner, left or semi join on grouping keys, for which null is a value like any other."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_group = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())

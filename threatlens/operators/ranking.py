@@ -1,6 +1,6 @@
-"""Running totals, row numbers and exact quantiles that never sort a whole group in one task."""
+"""Running totals and row numbers that never sort a whole group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -43,28 +43,6 @@ def running_totals(
     )
 
 
-def rank_values(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Prepare the count ``n`` of each key's distinct integers for ``quantile``.
-
-    Chunking by the square root keeps both the number of chunks and the values in each near the square
-    root of the largest value.
-    """
-    chunk = F.expr(f"floor(signum(`{value}`) * sqrt(abs(double(`{value}`))) / 16)")
-    return running_totals(counts, keys, value, chunk, ["n"])
-
-
-def quantile(value: str, percent: int) -> Column:
-    """Aggregate over ``rank_values``: the value at position ``ceil(percent * n / 100)`` of ``n``."""
-    return F.expr(f"min(`{value}`) FILTER (WHERE n > 0 AND n_so_far * 100 >= n_overall * {percent})")
-
-
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    """Per key, the named quantiles of its non-null integers."""
-    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("n"))
-    quantiles = (quantile(value, percent).alias(name) for name, percent in percents.items())
-    return rank_values(counts, keys, value).groupBy(*keys).agg(*quantiles)
-
-
 def global_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``, and add their count as ``n_rows``.
 

@@ -52,7 +52,11 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet message files, consumed in the order of their modification times."""
+    """A folder of Parquet message files, consumed in the order of their modification times.
+
+    The files of one ``send`` are not ordered among themselves, so a job that goes by ``received_at``
+    should take them in one batch. ``sources.replay`` writes files that are in order.
+    """
 
     location: str
     max_batch_files: int | None = None

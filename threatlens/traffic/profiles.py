@@ -10,7 +10,7 @@ from threatlens.functions.addresses import cidr_text, ipv4_number, network_size
 from threatlens.functions.requests import route_of, total_bytes
 from threatlens.functions.times import floor_time
 from threatlens.operators.keyed import join_groups
-from threatlens.operators.ranking import exact_quantiles
+from threatlens.operators.quantiles import exact_quantiles
 from threatlens.sources.workspace import materialize
 
 
