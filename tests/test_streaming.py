@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, roc_auc, rows, run_sql, to_pandas
@@ -175,6 +176,14 @@ def test_a_failure_of_either_branch_ends_the_monitor(spark, awkward_dir, inbox,
     assert not spark.streams.active
 
 
+def test_a_monitor_that_cannot_start_leaves_no_branch_running(spark, awkward_dir, inbox, run, output, tmp_path):
+    (tmp_path / "progress").mkdir()
+    (tmp_path / "progress" / "detection").write_text("a file where a folder should be")
+    with pytest.raises(Py4JJavaError):
+        run_monitor(spark, monitor_settings(awkward_dir, inbox, Run(run.checkpoint, follow=True), output))
+    assert not spark.streams.active
+
+
 def test_the_change_feed_settles_ties_and_stragglers(spark, forest, inbox, run, output, forget_last_batch):
     def catch_up(*batches):
         feed = BlockChangeFeed(spark, output)

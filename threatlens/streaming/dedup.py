@@ -1,5 +1,7 @@
 """Remove re-sent and twice-read messages from the stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from threatlens.functions.times import add_seconds
 from threatlens.ingest.decode import with_event_time
 from threatlens.schemas import LOG_FIELDS, MESSAGE_FIELDS, MESSAGE_ORDER
 from threatlens.sources.commits import CommitFolder
-from threatlens.streaming.runner import Run, folder_sink, watermark
+from threatlens.streaming.runner import Run, folder_sink, start_all, watermark
 
 FRESH_SECONDS = 600
 
@@ -37,12 +39,12 @@ class Deduplicator:
         self._set_aside = CommitFolder(spark, f"{location}/set_aside")
         self._fresh_seconds = fresh_seconds
 
-    def start(self, messages: DataFrame, run: Run) -> tuple[StreamingQuery, StreamingQuery]:
+    def start(self, messages: DataFrame, run: Run) -> list[StreamingQuery]:
         """Start one query for each of the two outputs."""
         stale = self._judged(messages, []).where(F.isnotnull("reason")).select(*SET_ASIDE_FIELDS)
-        return (
-            folder_sink(self._first_arrivals(messages), self._events, run.branch("events"), "update"),
-            folder_sink(stale, self._set_aside, run.branch("set_aside")),
+        return start_all(
+            partial(folder_sink, self._first_arrivals(messages), self._events, run.branch("events"), "update"),
+            partial(folder_sink, stale, self._set_aside, run.branch("set_aside")),
         )
 
     def events(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from threatlens.sources.commits import CommitFolder
 from threatlens.sources.models import load_forest
 from threatlens.sources.topics import Topic
 from threatlens.streaming.detector import Detector
-from threatlens.streaming.runner import Run, await_all, console_sink, stamp_processing_time
+from threatlens.streaming.runner import Run, await_all, console_sink, stamp_processing_time, start_all
 from threatlens.streaming.windows import WindowTable, window_stats_updates
 
 
@@ -39,7 +40,7 @@ class MonitorSettings:
     forget_expired: bool = False
 
 
-def start_monitor(spark: SparkSession, settings: MonitorSettings) -> tuple[StreamingQuery, StreamingQuery]:
+def start_monitor(spark: SparkSession, settings: MonitorSettings) -> list[StreamingQuery]:
     """Load the model and start both branches, each from its own saved progress."""
     detector = Detector(
         load_forest(spark, settings.model_location, settings.model_name),
@@ -52,16 +53,11 @@ def start_monitor(spark: SparkSession, settings: MonitorSettings) -> tuple[Strea
     if settings.wall_clock:
         messages = stamp_processing_time(messages)
 
-    updates, stats_run = window_stats_updates(messages), settings.run.branch("statistics")
-    if settings.stats_location:
-        statistics = WindowTable(spark, settings.stats_location).follow(updates, stats_run)
-    else:
-        statistics = console_sink(updates, stats_run)
-    try:
-        return statistics, detector.start(messages, settings.run.branch("detection"))
-    except BaseException:
-        statistics.stop()
-        raise
+    stats_sink = WindowTable(spark, settings.stats_location).follow if settings.stats_location else console_sink
+    return start_all(
+        partial(stats_sink, window_stats_updates(messages), settings.run.branch("statistics")),
+        partial(detector.start, messages, settings.run.branch("detection")),
+    )
 
 
 def run_monitor(spark: SparkSession, settings: MonitorSettings) -> None:

@@ -3,7 +3,7 @@
 import logging
 from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from threading import Event, Lock
 
@@ -111,6 +111,17 @@ def console_sink(stream: DataFrame, run: Run) -> StreamingQuery:
     return _start(stream.sparkSession, writer, run)
 
 
+def start_all(*starters: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
+    """Start all of a job's queries or, if one of them cannot start, leave none running."""
+    queries = []
+    with ExitStack() as started:
+        for start in starters:
+            queries.append(start())
+            started.callback(queries[-1].stop)
+        started.pop_all()
+    return queries
+
+
 def await_all(*queries: StreamingQuery) -> Counter:
     """Wait until all queries have ended. If one fails, stop the others and raise its error.
 
