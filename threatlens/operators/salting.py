@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threatlens.sources.workspace import materialize
+
 ROWS_PER_SALT = 200_000
 
 # Bounds what is broadcast. Any key beyond the 10,000 largest holds under 0.01% of the rows and needs no salt.
@@ -16,22 +18,24 @@ MAX_HOT_KEYS = 10_000
 
 
 class SaltedRows:
-    """Rows whose hot keys are spread by the values of another column. Every row takes part in a join."""
+    """Rows whose hot keys are spread by the values of another column. Every row takes part in a join.
+
+    Hot keys are known by their hashes, so their list is small however long the keys are.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str) -> None:
         self._rows, self._keys, self._spread_by = rows, list(keys), spread_by
-        hot = (
-            rows.groupBy(*keys)
+        hot = materialize(
+            rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
             .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_n_salts"))
             .where("_n_salts > 1")
             .orderBy(F.desc("_n_salts"))
             .limit(MAX_HOT_KEYS)
-            .toArrow()
         )
-        self._hot = F.broadcast(rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+        self._hot = None if hot.isEmpty() else F.broadcast(hot)
 
     def join(self, summaries: DataFrame, how: str = "inner") -> DataFrame:
-        """The same rows as an inner or left join on the keys."""
+        """The same rows as an inner, left, semi or anti join on the keys."""
         if self._hot is None:
             return self._rows.join(summaries, self._keys, how)
         spread = self._salted(self._rows, f"pmod(xxhash64(`{self._spread_by}`), coalesce(_n_salts, 1))")
@@ -39,4 +43,6 @@ class SaltedRows:
         return spread.join(copied, [*self._keys, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(self._hot, self._keys, "left").withColumn("_salt", F.expr(salt)).drop("_n_salts")
+        keys = (F.col(key).cast(self._rows.schema[key].dataType) for key in self._keys)
+        marked = rows.withColumn("_hot_key", F.xxhash64(*keys)).join(self._hot, "_hot_key", "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_n_salts")
