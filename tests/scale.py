@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
-from threatlens.operators import salting
+from threatlens.operators import lookup, salting
 from threatlens.session import session_settings
 
 
@@ -15,6 +15,7 @@ def planned_as_large(*sessions: SparkSession) -> Iterator[None]:
     """Salt even small groups, merge no shuffle partitions, and broadcast only on request."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with patch.object(salting, "ROWS_PER_SALT", 4), ExitStack() as stack:
+        stack.enter_context(patch.object(lookup, "MAX_BROADCAST_BYTES", 0))
         for session in sessions:
             stack.enter_context(session_settings(session, settings))
         yield

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threatlens.operators.lookup import Lookup
 from threatlens.operators.tasks import ships_with_task
 from threatlens.sources.workspace import materialize
 
@@ -24,42 +25,44 @@ EDGES_PER_TASK = 500_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For edges between the non-null nodes ``a`` and ``b``, each ``node`` and its ``component``.
 
-    A component is named after one of its nodes.
+    A component is named after one of its nodes. Tasks hold nodes in memory, so give long ones as digests.
     """
     merges = []
     edges = materialize(edges.select("a", "b"))
-    while n_edges := edges.count():
-        merge = materialize(_merge_targets(edges, math.ceil(n_edges / edges_per_task), seed=len(merges)))
-        edges = materialize(_contract(edges, merge))
-        merges.append(merge)
-    if not merges:
-        return edges.toDF("node", "component")
+    while (n_edges := edges.count()) > edges_per_task:
+        spread = edges.repartition(math.ceil(n_edges / edges_per_task), "a", "b")
+        merges.append(Lookup(_merge_targets(spread, seed=len(merges))))
+        edges = materialize(_contract(edges, merges[-1]))
+
+    # What is left fits in one task, which follows every path to its end.
+    components = materialize(_first_reached(edges.repartition(1), seed=len(merges)).drop("rank"))
 
     # Composing from the last step backwards joins each table with a smaller one.
-    components = merges.pop()
     for merge in reversed(merges):
-        followed = merge.join(components.toDF("component", "final"), "component", "left")
+        followed = Lookup(components.toDF("component", "final")).join(merge.table, ["component"], "left", "node")
         components = materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
     return components
 
 
-def _merge_targets(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
+def _first_reached(edges: DataFrame, seed: int) -> DataFrame:
     kind = edges.schema["a"].dataType.simpleString()
-    return (
-        edges.repartition(n_tasks, "a", "b")
-        .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-        .mapInPandas(_first_reachable, f"node {kind}, component {kind}, rank bigint")
-        .groupBy("node")
-        .agg(F.min(F.struct("rank", "component"))["component"].alias("component"))
-    )
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    return ranked.mapInPandas(_first_reachable, f"node {kind}, component {kind}, rank bigint")
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    first = F.min(F.struct("rank", "component"))["component"]
+    return _first_reached(edges, seed).groupBy("node").agg(first.alias("component"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:
+    """A hub's edges are told apart by their other ends, so both joins can spread them."""
+    half = merge.join(edges.toDF("node", "b"), ["node"], spread_by="b")
+    half = half.selectExpr("node AS a", "component AS new_a", "b AS node")
     return (
-        edges.join(merge.toDF("a", "new_a"), "a")
-        .join(merge.toDF("b", "new_b"), "b")
-        .where("new_a != new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        merge.join(half, ["node"], spread_by="a")
+        .where("new_a != component")
+        .selectExpr("least(new_a, component) AS a", "greatest(new_a, component) AS b")
         .distinct()
     )
 
