@@ -15,6 +15,8 @@ from threatlens.session import build_session
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        # On small tables the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # The test data spans the hour that this zone's clocks skip, so any reliance on it shows.
@@ -29,6 +31,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Generated traffic, large enough for the models and estimates to be judged."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
