@@ -58,6 +58,11 @@ def map_values(
     return rows.select(*(column.alias(f"c{i}") for i, column in enumerate(inputs))).mapInArrow(apply, result)
 
 
+def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence[pa.Array]], outputs: str) -> DataFrame:
+    """Replace ``text`` by the columns that ``compute`` makes of it."""
+    return map_values(rows, whole_text(), compute, outputs, drop=["text"])
+
+
 @ships_with_task
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows that hold about ``SLICE_SIZE`` in their last column."""

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.llm.batches import broadcast_with_code, map_values, whole_text
+from threatlens.llm.batches import broadcast_with_code, map_texts, map_values
 from threatlens.llm.texts import Pieces, Texts, class_table, is_white_space
 from threatlens.llm.transducers import MergeTransducer, Tokens, Utf8Stream
 from threatlens.operators.tasks import ships_with_task
@@ -51,9 +51,7 @@ class ByteBpe:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Replace ``text``, of any length, by ``token_ids``. A null or empty text has no tokens."""
         codec = self._codec
-        return map_values(
-            docs, whole_text(), lambda texts: [codec.value.encode(texts)], "token_ids array<int>", drop=["text"]
-        )
+        return map_texts(docs, lambda texts: [codec.value.encode(texts)], "token_ids array<int>")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the ``text`` of ``token_ids``. Null is empty; unknown ids and broken characters give U+FFFD."""
@@ -69,7 +67,7 @@ class ByteBpe:
             lists = codec.value.encode(texts)
             return [lists, codec.value.decode(lists)]
 
-        return map_values(docs, whole_text(), there_and_back, "token_ids array<int>, text string")
+        return map_texts(docs, there_and_back, "token_ids array<int>, text string")
 
 
 @ships_with_task

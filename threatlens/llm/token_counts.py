@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from threatlens.llm.batches import broadcast_with_code, map_values, whole_text
+from threatlens.llm.batches import broadcast_with_code, map_texts
 from threatlens.llm.texts import Texts, class_table, is_white_space, sums_between
 from threatlens.operators.tasks import ships_with_task
 
@@ -61,7 +61,7 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
     """
     counter = broadcast_with_code(docs.sparkSession, PieceCounter(pieces))
     outputs = "n_words bigint, n_tokens bigint, n_unknown bigint"
-    return map_values(docs, whole_text(), lambda texts: counter.value.count_texts(texts), outputs, drop=["text"])
+    return map_texts(docs, lambda texts: counter.value.count_texts(texts), outputs)
 
 
 def token_totals(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
