@@ -2,18 +2,28 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.llm import tables
 from threatlens.llm.bpe import ByteBpe, read_ranks
+from threatlens.llm.exact_search import exact_top_k
+from threatlens.llm.graph_search import build_index, search_index
 from threatlens.llm.licenses import scan_licenses
 from threatlens.llm.mixing import Mix, weights_in_turn
+from threatlens.llm.near_duplicates import near_duplicate_groups
+from threatlens.llm.pii import PiiModel
+from threatlens.llm.quality import QualityModel
 from threatlens.llm.token_counts import count_tokens, read_word_pieces
+from threatlens.llm.vectors import usable_vectors
 from threatlens.llm.warc import payload_index, read_warc, write_warc
 from threatlens.sources.workspace import new_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
+SHINGLE_WORDS = 2
+
+# Every 20th vector asks for its 20 nearest. The exact search counts in steps of 1/64.
+QUERY_EVERY, NEIGHBOURS, STEPS_PER_UNIT = 20, 20, 64
 
 # Files in the folder that the environment variable TOKENIZER_DIR names.
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -34,6 +44,19 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "license_category", *lists)
 
 
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest inner products of each query with all other vectors, after rounding them down to integers."""
+    steps = F.transform("embedding", lambda x: F.floor(STEPS_PER_UNIT * x))
+    vectors = usable_vectors(tables.embeddings(spark, data_dir)).withColumn("embedding", steps)
+    return exact_top_k(_search_queries(vectors), vectors, NEIGHBOURS)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest vectors by inner product that a graph index over all of them finds for each query."""
+    vectors = tables.embeddings(spark, data_dir)
+    return search_index(build_index(vectors), _search_queries(vectors), NEIGHBOURS)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document."""
     report = Mix(tables.documents(spark, data_dir), weights_in_turn(SOURCE_WEIGHTS)).report()
@@ -64,3 +87,41 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of its base spans, and all its spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs, base = tables.documents(spark, data_dir), F.filter("spans", lambda span: span["is_base"])
+    model = PiiModel.fit(docs)
+    return model.find(docs).select(
+        "doc_id",
+        *(count(finder.kind) for finder in model.finders if finder.is_base),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies by word pairs, and whether it is the one to keep."""
+    return near_duplicate_groups(tables.documents(spark, data_dir), SHINGLE_WORDS)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, and whether it is kept."""
+    return fit_quality_model(tables.documents(spark, data_dir), data_dir).scores()
+
+
+def fit_quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
+    """Documents have no URL, so the source stands for the host and the language for its section."""
+    return QualityModel(docs, tables.labels(docs.sparkSession, data_dir), host=F.col("source"), path=F.col("lang"))
+
+
+def _search_queries(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
