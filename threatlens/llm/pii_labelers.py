@@ -118,6 +118,7 @@ def _context(cues: list[str], between: str = r"\W+(?:\w+\W+){0,3}") -> tuple[Lab
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+_NAME_WORD = rf"(?!{_any(TITLES)}(?!\p{{L}})){_CAPITALISED}"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?:\.| ?[\[(]dot[\])] ?)"
 _DOMAIN = _listed("top_level_domain", rf"(?i)\W{_any(TOP_LEVEL_DOMAINS)}$", 0.9, 0.1)
 _EMAIL_CONTEXT = _context("e-?mail mailto contact write reach".split())
@@ -215,7 +216,7 @@ FINDERS = (
         "person_name",
         "name",
         "",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_any(TITLES)} ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}",
+        rf"(?=\p{{Lu}})(?<!\p{{L}}){_NAME_WORD}(?: {_NAME_WORD}){{1,2}}",
         (
             _form(r"^(\S+) (?!\1\b)", 0.7),
             _listed("given_name", rf"(?:^| ){_any(GIVEN_NAMES)} ", 0.6, 0.02),
