@@ -3,6 +3,8 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from tests.compare import roc_auc, rows, run_sql, to_pandas
@@ -11,14 +13,9 @@ from threatlens.defaults import FEATURES
 from threatlens.detection.forest import ModelNotFoundError
 from threatlens.ingest.decode import normalize_alt_log
 from threatlens.learning import request_models, training
-from threatlens.learning.cells import count_cells, training_set
-from threatlens.learning.samples import (
-    STARTER_TRAFFIC,
-    hold_out_latest,
-    starter_samples,
-    train_test_split,
-    training_table,
-)
+from threatlens.learning.samples import hold_out_latest, train_test_split, training_table
+from threatlens.learning.training_sets import training_set
+from threatlens.learning.traits import ADD_TOKENS, ADD_TRAITS
 from threatlens.learning.trees import fit_boosted_trees, train_forest, with_probability
 from threatlens.plans import inputs, learning
 from threatlens.schemas import ARCHIVE_FIELDS, SAMPLE_FIELDS
@@ -58,22 +55,28 @@ def test_the_training_table_holds_out_a_fifth_of_either_label(spark, data_dir):
         assert_a_fifth(of_label.held_out)
 
 
-def test_starter_samples_follow_their_description(spark):
-    samples = to_pandas(starter_samples(spark))
-    kinds = np.select([samples.label == 0, samples.is_error == 0], ["normal", "spike"], "error flood")
-    for name, drawn in samples.groupby(kinds):
-        kind = STARTER_TRAFFIC[name]
-        assert len(drawn) / len(samples) == pytest.approx(kind.share, abs=0.01)
-        assert drawn.is_error.mean() == pytest.approx(kind.error_rate, abs=0.01)
-        assert drawn.response_size.between(*kind.response_size).all()
-        assert (drawn.latency_ms.min(), drawn.latency_ms.max()) == kind.latency_ms
+def test_the_forest_finds_a_boundary_between_close_values(spark, tmp_path):
+    columns = ["id AS sample_id", "int(4096 + id % 256) AS response_size", "50 AS latency_ms", "0 AS is_error"]
+    samples = spark.range(20_000).selectExpr(*columns).withColumn("label", F.expr("int(response_size >= 4300)"))
+    assert training.train_threat_model(samples, tmp_path).holdout_accuracy >= 0.95
+
+
+def test_a_training_set_holds_real_rows_up_to_its_bound(spark):
+    samples = spark.range(5_000).selectExpr("id", "id * 1001 AS size", "int(id % 2) AS label")
+    everything = rows(samples, "size", "label")
+    assert rows(training_set(samples, "id", ["size"])) == everything
+    bounded = rows(training_set(samples, "id", ["size"], max_rows=1_000))
+    assert set(bounded) < set(everything) and len(bounded) == pytest.approx(1_000, abs=100)
 
 
-def test_cells_count_every_sample_close_to_its_value(spark):
-    values = [-(2**31), -33, -1, 0, 1, 31, 32, 33, 1000, 2**31 - 1]
-    samples = frame(spark, ({"sample_id": value, "latency_ms": value, "label": 0} for value in values), SAMPLE_FIELDS)
-    cells = rows(count_cells(samples, ["latency_ms"], by=["sample_id"]), "sample_id", "latency_ms", "weight")
-    assert cells == [(value, pytest.approx(value, rel=1 / 16), 1) for value in values]
+def test_request_models_read_the_whole_query_string_and_agent(spark):
+    # The injection is made up for the test.
+    ordinary = log(1, 0, url_path="/search?q=a&page=2", user_agent="Mozilla/5.0 (Windows)")
+    injected = log(2, 0, url_path="/search?q=' UNION SELECT pw FROM users --", user_agent="Mozilla/5.0 sqlmap/1.7")
+    encoding = PipelineModel([SQLTransformer(statement=ADD_TRAITS), SQLTransformer(statement=ADD_TOKENS)])
+    encoded = encoding.transform(frame(spark, [ordinary, injected], ARCHIVE_FIELDS))
+    (_, first), (_, second) = rows(encoded, "log_id", "tokens")
+    assert {"client has sqlmap", "query_string has union", "query_string has '"} <= set(second) - set(first)
 
 
 def test_training_needs_samples(spark):
@@ -96,7 +99,7 @@ def test_the_threat_forest_is_accurate_on_held_out_samples(spark, data_dir, capl
 
 def test_a_saved_forest_replaces_the_last_model_and_scores_as_the_fitted_one(spark, awkward_dir, tmp_path):
     samples = inputs.samples(spark, awkward_dir)
-    save_model(spark, fit_boosted_trees(training_set(count_cells(samples))), tmp_path)
+    save_model(spark, fit_boosted_trees(training_set(samples, "sample_id")), tmp_path)
     with pytest.raises(ModelNotFoundError, match="not a random forest"):
         load_forest(spark, tmp_path)
 

@@ -22,6 +22,9 @@ FOREST_DEPTH = 3
 HOLDOUT_SHARE = 0.2
 SEED = 42
 
+# A model is fitted to about this many labelled rows at most. Scores and accuracy always cover all rows.
+MAX_TRAINING_ROWS = 1_000_000
+
 # The values of attack_type that count as ground truth.
 NORMAL = "Normal"
 ATTACK_TYPES = ("DDoS", "SQLi", "Brute Force")

@@ -6,11 +6,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.defaults import ATTACK_TYPES, NORMAL
+from threatlens.defaults import ATTACK_TYPES, MAX_TRAINING_ROWS, NORMAL
 from threatlens.ingest.decode import parse_alt_log
-from threatlens.learning.cells import training_set
 from threatlens.learning.estimators import LogisticRegression
 from threatlens.learning.samples import hold_out_latest, train_test_split
+from threatlens.learning.training_sets import training_set
 from threatlens.learning.traits import ADD_TOKENS, ADD_TRAITS, TRAITS
 from threatlens.learning.trees import with_probability
 from threatlens.operators.keyed import latest_per_key
@@ -18,25 +18,24 @@ from threatlens.sources.models import save_model
 from threatlens.sources.workspace import materialize
 
 CLASSES = (NORMAL, *ATTACK_TYPES)
-HASHED_FEATURES = 2**12
+HASHED_FEATURES = 2**14
 MAX_ITERATIONS = 20
 REGULARIZATION = 1e-3
 
 
-def fit_request_model(requests: DataFrame, n_classes: int) -> PipelineModel:
-    """Logistic regression of ``label`` on hashed traits, as a pipeline that starts from the log fields.
+def fit_request_model(requests: DataFrame, key: str, n_classes: int, max_rows: int) -> PipelineModel:
+    """Logistic regression of ``label`` on hashed traits and words, as a pipeline that starts from the log fields.
 
-    Requests with equal traits and label are fitted as one weighted row, which gives the same model.
     Hashing needs no vocabulary, so unseen text and any variety of it are harmless.
     """
     add_traits = SQLTransformer(statement=ADD_TRAITS)
-    cells = training_set(add_traits.transform(requests).withColumn("weight", F.lit(1)), list(TRAITS), n_classes)
+    samples = training_set(add_traits.transform(requests), key, list(TRAITS), max_rows, n_classes)
     stages = [
         SQLTransformer(statement=ADD_TOKENS),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES),
-        LogisticRegression(maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, weightCol="weight"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
+        LogisticRegression(maxIter=MAX_ITERATIONS, regParam=REGULARIZATION),
     ]
-    return PipelineModel([add_traits, *Pipeline(stages=stages).fit(cells).stages])
+    return PipelineModel([add_traits, *Pipeline(stages=stages).fit(samples).stages])
 
 
 def predict_attack_types(events: DataFrame, model: PipelineModel) -> DataFrame:
@@ -48,16 +47,17 @@ def predict_attack_types(events: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
-def train_attack_classifier(logs: DataFrame, model_location: str) -> DataFrame:
+def train_attack_classifier(logs: DataFrame, model_location: str, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """Learn the attack type from all but the last half hour, save the model and predict that half hour."""
     labelled = hold_out_latest(logs).where(F.col("attack_type").isin(*CLASSES))
     label = F.array_position(F.array(*map(F.lit, CLASSES)), F.col("attack_type")) - 1
-    model = fit_request_model(labelled.where("NOT held_out").withColumn("label", label), len(CLASSES))
+    earlier = labelled.where("NOT held_out").withColumn("label", label)
+    model = fit_request_model(earlier, "log_id", len(CLASSES), max_rows)
     save_model(logs.sparkSession, model, model_location)
     return predict_attack_types(labelled.where("held_out"), model)
 
 
-def train_alt_detector(lines: DataFrame, model_location: str) -> DataFrame:
+def train_alt_detector(lines: DataFrame, model_location: str, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """Learn ``is_attack`` from 80% of the second layout's events, save the model and score them all.
 
     An event that was written twice counts once, as its first line. The saved pipeline applies to the
@@ -67,6 +67,7 @@ def train_alt_detector(lines: DataFrame, model_location: str) -> DataFrame:
     requests = usable.drop("timestamp_text", "source_ip", "attack_type").withColumn("earliness", F.expr("~line_id"))
     events = materialize(latest_per_key(requests, ["event_id"], ["earliness"]).drop("earliness"))
     events = train_test_split(events, "event_id").withColumn("latency_ms", F.expr("int(NULL)"))
-    model = fit_request_model(events.where("NOT held_out").withColumn("label", F.col("is_attack")), n_classes=2)
+    taught = events.where("NOT held_out").withColumn("label", F.col("is_attack"))
+    model = fit_request_model(taught, "event_id", n_classes=2, max_rows=max_rows)
     save_model(lines.sparkSession, model, model_location)
     return with_probability(events, model)

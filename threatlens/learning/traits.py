@@ -1,12 +1,12 @@
 """Categorical traits of a request, for models that learn from its text as well as its numbers.
 
-They are SQL so that a saved pipeline can carry them. None is ever null, none knows about any
-particular attack, and each has few distinct values, so requests with equal traits can be counted
-together before anything is learnt from them.
+They are SQL so that a saved pipeline can carry them. None is ever null, and none knows about any
+particular attack. Together they cover the whole path, query string and agent.
 """
 
 _ROUTE = "regexp_replace(substring_index(url_path, '?', 1), '[0-9]+', '0')"
-_QUERY_SYMBOLS = "regexp_replace(regexp_extract(url_path, '(?s)[?].*', 0), '[A-Za-z0-9_]+', '')"
+_QUERY = "regexp_replace(regexp_extract(url_path, '(?s)[?].*', 0), '[0-9]+', '0')"
+_WORD_OR_SYMBOL = r"r'[\p{L}\p{N}]+|\S'"
 
 
 def _magnitude(value: str) -> str:
@@ -18,8 +18,8 @@ TRAITS = {
     for name, expression in {
         "method": "http_method",
         "route": _ROUTE,
-        "query_symbols": f"if(contains(url_path, '?'), least(length({_QUERY_SYMBOLS}), 4), 0)",
-        "client": "substring_index(user_agent, '/', 1)",
+        "query_string": _QUERY,
+        "client": "user_agent",
         "status": "response_status",
         "size": _magnitude("response_size"),
         "latency": _magnitude("latency_ms"),
@@ -32,6 +32,12 @@ _TOKENS = [
     *(f"concat('{name}=', {name}, ' on ', route)" for name in TRAITS if name not in ("route", "client")),
 ]
 
+# The words and symbols of the long texts, by which a model knows a text that it has never seen whole.
+_WORDS = [
+    f"transform(regexp_extract_all(lower({name}), {_WORD_OR_SYMBOL}, 0), word -> concat('{name} has ', word))"
+    for name in ("query_string", "client")
+]
+
 # Statements for MLlib's SQLTransformer.
 ADD_TRAITS = f"SELECT *, {', '.join(f'{trait} AS {name}' for name, trait in TRAITS.items())} FROM __THIS__"
-ADD_TOKENS = f"SELECT *, array({', '.join(_TOKENS)}) AS tokens FROM __THIS__"
+ADD_TOKENS = f"SELECT *, concat(array({', '.join(_TOKENS)}), {', '.join(_WORDS)}) AS tokens FROM __THIS__"

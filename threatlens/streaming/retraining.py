@@ -1,21 +1,22 @@
 """A detector that keeps learning from the labelled traffic it has seen."""
 
 import logging
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threatlens.defaults import FEATURES
+from threatlens.defaults import FEATURES, MAX_TRAINING_ROWS
 from threatlens.detection.forest import Forest
 from threatlens.detection.scoring import SCORED_FIELDS, with_features
 from threatlens.functions.requests import attack_label
 from threatlens.functions.times import floor_time
 from threatlens.ingest.decode import parse_log_json
-from threatlens.learning.cells import count_cells, training_set
 from threatlens.learning.samples import HAS_FEATURES
+from threatlens.learning.training_sets import training_draw, training_set
 from threatlens.learning.trees import fit_forest
+from threatlens.operators.lookup import Lookup
 from threatlens.schemas import MESSAGE_ORDER, MESSAGE_POSITION
 from threatlens.sources.commits import CommitFolder
 from threatlens.sources.models import load_forest, save_model
@@ -34,22 +35,32 @@ SCORE_FIELDS = {
     "n_trained_on": "bigint",
     "ml_score": "double",
 }
-_CELL_FIELDS = {"period": "bigint", **dict.fromkeys(FEATURES, "double"), "label": "int", "weight": "bigint"}
+
+# A row of the history is one message, or without a position and features the count of those that no fit needs.
+_SAMPLE_FIELDS = {**dict.fromkeys(MESSAGE_POSITION, "bigint"), **dict.fromkeys(FEATURES, "int")}
+_HISTORY_FIELDS = {"period": "bigint", "label": "int", **_SAMPLE_FIELDS, "n_messages": "bigint"}
 
 
 class RollingRetrainer:
     """Scores each period's messages with a forest fitted to the labelled messages of all earlier periods.
 
-    The history is kept as counts of feature cells, not as messages, so a refit never rereads the
-    traffic. Each period's model is saved under ``<location>/models`` as ``period-<epoch seconds>``,
-    and a restarted job loads it again.
+    Of more than ``max_rows`` such messages a fit draws about that many, and the history keeps only
+    those that can still be drawn. Each period's model is saved under ``<location>/models`` as
+    ``period-<epoch seconds>``, and a restarted job loads it again.
     """
 
-    def __init__(self, spark: SparkSession, location: str, period_seconds: int = RETRAIN_SECONDS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        period_seconds: int = RETRAIN_SECONDS,
+        max_rows: int = MAX_TRAINING_ROWS,
+    ) -> None:
         self.models = CommitFolder(spark, f"{location}/models")
-        self._cells = CommitFolder(spark, f"{location}/cells")
+        self._history = CommitFolder(spark, f"{location}/history")
         self._scores = CommitFolder(spark, f"{location}/scores")
         self._period_seconds = period_seconds
+        self._max_rows = max_rows
         self._model_for = lru_cache(maxsize=2)(self._fit_or_load)
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
@@ -69,26 +80,34 @@ class RollingRetrainer:
 
     def _process(self, batch: Batch) -> None:
         with cached(batch.rows) as samples:
-            periods = sorted(row.period for row in samples.select("period").distinct().collect())
-            if not periods:
+            period, last_period = samples.agg(F.min("period"), F.max("period")).first()
+            if period is None:
                 return
-            self._remember(samples, periods[0], batch.label)
-            scored = (self._score(samples.where(F.col("period") == period), period) for period in periods)
-            self._scores.append(reduce(DataFrame.unionByName, scored), batch.label)
+            self._remember(samples, period, batch.label)
+            while True:
+                scored = self._score(samples.where(F.col("period") == period), period)
+                self._scores.append(scored, f"{batch.label}-{period}")
+                if period == last_period:
+                    return
+                period = samples.where(F.col("period") > period).agg(F.min("period")).first()[0]
 
     def _remember(self, samples: DataFrame, first_period: int, label: str) -> None:
         """Add the labelled samples to the history. Periods that no message can still fall in become one."""
-        counted = count_cells(samples.where(F.isnotnull("label")), by=["period"])
-        period = F.greatest("period", F.lit(first_period - 2 * self._period_seconds)).alias("period")
+        new = samples.where(F.isnotnull("label")).withColumn("n_messages", F.lit(1)).select(*_HISTORY_FIELDS)
+        period = F.greatest("period", F.lit(first_period - 2 * self._period_seconds))
+        rows = self._history.read_latest(_HISTORY_FIELDS).unionByName(new).withColumn("period", period)
+
+        # A fit that sees a period sees at least that period's messages, so it takes no greater share of them.
+        sizes = Lookup(rows.groupBy("period").agg(F.sum("n_messages").alias("n_in_period")))
+        is_needed = training_draw(F.struct(*MESSAGE_POSITION)) < self._max_rows / F.col("n_in_period")
         history = (
-            self._cells.read_latest(_CELL_FIELDS)
-            .unionByName(counted)
-            .groupBy(period, *FEATURES, "label")
-            .agg(F.sum("weight").alias("weight"))
+            sizes.join(rows, ["period"], spread_by="offset_no")
+            .groupBy("period", "label", *(F.when(is_needed, F.col(name)).alias(name) for name in _SAMPLE_FIELDS))
+            .agg(F.sum("n_messages").alias("n_messages"))
         )
-        previous = self._cells.latest()
-        if self._cells.replace(history, label=label) and previous:
-            self._cells.release(previous)
+        previous = self._history.latest()
+        if self._history.replace(history, label=label) and previous:
+            self._history.release(previous)
 
     def _score(self, samples: DataFrame, period: int) -> DataFrame:
         forest, n_trained_on = self._model_for(period)
@@ -103,12 +122,15 @@ class RollingRetrainer:
 
     def _fit_or_load(self, period: int) -> tuple[Forest | None, int]:
         """The period's forest, if the earlier periods hold both labels, and their number of samples."""
-        history = self._cells.read_latest(_CELL_FIELDS).where(F.col("period") < period)
-        per_label = dict(history.groupBy("label").sum("weight").collect())
+        history = self._history.read_latest(_HISTORY_FIELDS).where(F.col("period") < period)
+        per_label = dict(history.groupBy("label").sum("n_messages").collect())
         n_samples, version, spark = sum(per_label.values()), f"period-{period}", self.models.spark
         if len(per_label) < 2:
             return None, n_samples
         if not self.models.find(version):
-            save_model(spark, fit_forest(training_set(history)), self.models.location, version)
+            key = F.struct(*MESSAGE_POSITION)
+            drawn = history.dropna().where(training_draw(key) < self._max_rows / n_samples)
+            model = fit_forest(training_set(drawn, key, max_rows=self._max_rows))
+            save_model(spark, model, self.models.location, version)
             log.info("Fitted %s to %d messages", version, n_samples)
         return load_forest(spark, self.models.location, version), n_samples
