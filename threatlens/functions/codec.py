@@ -1,5 +1,6 @@
 """JSON encoding and decoding of log events and threat records."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -10,21 +11,26 @@ from threatlens.schemas import LOG_FIELDS, THREAT_FIELDS, Fields, ddl, json_name
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
+# A member name that no sender can know.
+_END_MARK = f"end_{secrets.token_hex(8)}"
+
 
 def decode_payload(payload: str = "payload") -> Column:
     """A message's bytes as text; null if they are not UTF-8."""
     return F.try_validate_utf8(F.col(payload).cast("string"))
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column | str, object_type: str) -> DataFrame:
-    """Add ``text`` parsed as a struct or map type; null unless it is exactly one JSON object.
+def with_json_object(rows: DataFrame, name: str, text: Column | str, members: Fields | None = None) -> DataFrame:
+    """Add ``text`` parsed as a struct with these members, or a map of variants; null unless it is one JSON object.
 
     On its own, ``from_json`` ignores whatever follows the first value and decodes garbage like
-    ``{}``. Parsing the text as the first item of a two-item array exposes both. Taking the item out
-    with a generator also keeps later filters from being pushed below it, which would parse again.
+    ``{}``. Parsing the text as the first item of an array, before an end mark, exposes both. Taking the
+    item out with a generator also keeps later filters from being pushed below it, which would parse again.
     """
-    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
-    first_item = F.expr("if(size(_items) = 2 AND get(_items, 1) IS NULL, slice(_items, 1, 1), NULL)")
+    object_type = "map<string, variant>" if members is None else f"struct<{ddl({**members, _END_MARK: 'int'})}>"
+    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":1}}]'))
+    is_whole = f"size(_items) = 2 AND get(_items, 1)['{_END_MARK}'] IS NOT NULL"
+    first_item = F.expr(f"if({is_whole}, slice(_items, 1, 1), NULL)")
     return (
         rows.withColumn("_items", F.from_json(enclosed, f"array<{object_type}>", STRICT_JSON))
         .withColumn(name, F.explode_outer(first_item))
@@ -32,27 +38,32 @@ def with_json_object(rows: DataFrame, name: str, text: Column | str, object_type
     )
 
 
-def with_json_fields(
-    rows: DataFrame, text: Column | str, layout: Fields, columns: Iterable[str] | None = None
-) -> DataFrame:
+def with_json_fields(rows: DataFrame, text: Column, layout: Fields, columns: Iterable[str] | None = None) -> DataFrame:
     """Add the members of the JSON object in ``text`` as columns, and ``is_object``.
 
     No row is lost: a missing or mistyped member is null, and text that is no JSON object gives nulls
     throughout. Naming only the ``columns`` that are needed lets the parser skip the other members.
     """
     wanted = list(layout if columns is None else columns)
-    members = ddl({json_name(column): layout[column] for column in wanted})
+    members = {json_name(column): layout[column] for column in wanted}
+    values = (f"{_member(json_name(column), layout[column])} AS `{column}`" for column in wanted)
     return (
-        with_json_object(rows, "_record", text, f"struct<{members}>")
-        .selectExpr(
-            "*",
-            *(f"_record.`{json_name(column)}` AS `{column}`" for column in wanted),
-            "_record IS NOT NULL AS is_object",
-        )
-        .drop("_record")
+        with_json_object(rows.withColumn("_json", text), "_record", "_json", members)
+        .selectExpr("*", *values, "_record IS NOT NULL AS is_object")
+        .drop("_json", "_record")
     )
 
 
+def _member(name: str, kind: str) -> str:
+    """Spark reads a boolean, array or object as text too, so text that looks like one is parsed again to tell."""
+    value = f"_record.`{name}`"
+    if kind != "string":
+        return value
+    is_doubtful = f"(substr({value}, 1, 1) IN ('[', '{{') OR {value} IN ('true', 'false'))"
+    json_type = f"schema_of_variant(from_json(_json, '`{name}` variant').`{name}`)"
+    return f"if({is_doubtful}, if({json_type} = 'STRING', {value}, NULL), {value})"
+
+
 def json_record(layout: Fields) -> Column:
     """The row's columns of that layout as a struct, under their JSON names."""
     return F.expr(f"struct({', '.join(f'`{column}` AS `{json_name(column)}`' for column in layout)})")
@@ -70,4 +81,4 @@ def threat_to_json() -> Column:
 
 def threat_from_json(entries: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Add the fields of the threat record in ``store_value``, exactly as they were stored."""
-    return with_json_fields(entries, "store_value", THREAT_FIELDS, columns)
+    return with_json_fields(entries, F.col("store_value"), THREAT_FIELDS, columns)

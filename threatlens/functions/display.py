@@ -47,5 +47,7 @@ def request_target(method: str = "http_method", path: str = "url_path") -> Colum
 
 def confidence_label(score: str = "ml_score", fallback: str = UNSCORED_CONFIDENCE) -> Column:
     """The score as a percentage with one decimal; ``fallback`` if it is missing or zero."""
-    percentage = F.concat(fixed_point(F.floor(F.col(score) * 1000 + 0.5), 1), F.lit("%"))
-    return F.when(F.col(score) != 0, percentage).otherwise(fallback)
+    tenths = F.col(score) * 1000 + 0.5
+    # A double this large is a whole number already, and may be more than floor can return.
+    rounded = F.when(F.abs(tenths) >= 2.0**53, tenths).otherwise(F.floor(tenths))
+    return F.when(F.col(score) != 0, F.format_string("%.1f%%", rounded / 10)).otherwise(fallback)

@@ -130,7 +130,7 @@ def field_audit(messages: DataFrame) -> DataFrame:
     split into members. Of a name that occurs twice in a message, the last value counts.
     """
     shapes = (
-        with_json_object(messages, "members", decode_payload(), "map<string, variant>")
+        with_json_object(messages, "members", decode_payload())
         .where(F.isnotnull("members"))
         .select(*MESSAGE_ORDER, F.expr(_MEMBER_KINDS).alias("shape"))
         .distinct()

@@ -26,7 +26,7 @@ def parse_log_json(messages: DataFrame, fields: Iterable[str] | None = None) ->
 
 def parse_alt_log(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by the members of the second layout, under the standard names."""
-    events = with_json_fields(lines, "line_text", ALT_LOG_FIELDS)
+    events = with_json_fields(lines, F.col("line_text"), ALT_LOG_FIELDS)
     return events.drop("line_text", "is_object").withColumnsRenamed(ALT_RENAMES)
 
 
