@@ -1,4 +1,5 @@
 import json
+import logging
 from datetime import date
 
 import pytest
@@ -34,6 +35,15 @@ def test_publishing_reports_what_was_sent_and_what_failed(spark, tmp_path):
         publish_events(logs, FolderTopic(str(tmp_path / "file" / "topic")))
 
 
+def test_publishing_logs_its_progress_and_never_reuses_a_position(spark, tmp_path, caplog):
+    topic = FolderTopic(str(tmp_path))
+    with caplog.at_level(logging.INFO, "threatlens"):
+        for _ in range(2):
+            publish_events(frame(spark, [log(1, 0), log(2, 1)], ARCHIVE_FIELDS), topic, report_seconds=0.02)
+    assert len(set(rows(topic.read(spark), "partition_no", "offset_no"))) == 4
+    assert "Sending 2 messages" in caplog.text
+
+
 def test_kafka_options():
     topic = KafkaTopic("broker:1", max_batch_messages=500)
     assert topic.reader_options() == {

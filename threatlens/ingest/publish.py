@@ -2,18 +2,22 @@
 
 import logging
 import time
+import uuid
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from threatlens.functions.codec import event_to_json
 from threatlens.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
+REPORT_SECONDS = 5
+
 
 class DeliveryError(RuntimeError):
     """Messages could not be delivered, although Spark retried their tasks."""
@@ -31,15 +35,33 @@ class PublishReport:
         return self.n_sent / self.seconds
 
 
-def publish_events(logs: DataFrame, topic: Topic) -> PublishReport:
-    """Send every archived event as one unkeyed JSON message, and wait until all are delivered."""
-    sent = Observation()
-    messages = logs.select("log_id", "received_at", event_to_json().alias("payload"))
-    started = time.perf_counter()
+def publish_events(logs: DataFrame, topic: Topic, report_seconds: float = REPORT_SECONDS) -> PublishReport:
+    """Send every archived event as one unkeyed JSON message, and log the progress until all are delivered."""
+    spark, group = logs.sparkSession, f"publish-{uuid.uuid4().hex}"
+    started, n_events = time.perf_counter(), logs.count()
+
+    def send() -> None:
+        spark.sparkContext.setJobGroup(group, f"Publish to {topic}")
+        topic.send(logs, event_to_json())
+
+    with ThreadPoolExecutor(1) as pool:
+        delivery = pool.submit(inheritable_thread_target(spark)(send))
+        while not wait([delivery], report_seconds).done:
+            seconds, tasks = time.perf_counter() - started, _task_counts(spark.sparkContext, group)
+            log.info("Sending %d messages for %.0f s: %d of %d tasks done", n_events, seconds, *tasks)
     try:
-        topic.send(messages.observe(sent, F.count("*").alias("n_sent")))
-    except (PySparkException, Py4JJavaError) as error:
+        delivery.result()
+    except (PySparkException, Py4JJavaError, OSError) as error:
         raise DeliveryError(f"Delivery to {topic} failed") from error
-    report = PublishReport(sent.get["n_sent"], time.perf_counter() - started)
+    report = PublishReport(n_events, time.perf_counter() - started)
     log.info("Sent %d messages to %s at %.0f events/s", report.n_sent, topic, report.events_per_second)
     return report
+
+
+def _task_counts(context: SparkContext, group: str) -> tuple[int, int]:
+    """The finished tasks, and all tasks, of the stages that a group's jobs have begun."""
+    tracker = context.statusTracker()
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+    stages = filter(None, map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}))
+    begun = [stage for stage in stages if stage.numActiveTasks or stage.numCompletedTasks]
+    return sum(stage.numCompletedTasks for stage in begun), sum(stage.numTasks for stage in begun)

@@ -44,12 +44,13 @@ def stream_threat_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the monitor as it runs live: subscribed before the messages come, and on the wall clock.
+    """Run the monitor as it runs live: subscribed at the topic's end, and on the wall clock.
 
     A folder stands in for the broker. The summary is as of the moment at which the monitor stops.
     """
     with _replayed(spark, data_dir, "live-monitor") as (replay, run, output):
-        settings = replace(_monitor_settings(data_dir, replay, replace(run, follow=True), output), wall_clock=True)
+        settings = _monitor_settings(data_dir, replay, replace(run, follow=True), output)
+        settings = replace(settings, topic=replace(settings.topic, start_at_end=True), wall_clock=True)
         branches = start_monitor(spark, settings)
         with stopping(*branches):
             replay.load().deliver()

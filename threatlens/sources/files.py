@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+import uuid
 from copy import copy
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +37,11 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def newest_file_time(self) -> int:
+        """When a file in this folder was last modified, in epoch milliseconds; 0 if there is none."""
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        return max((status.getModificationTime() for status in statuses if status.isFile()), default=0)
+
     def total_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
@@ -49,6 +56,17 @@ class StoragePath:
         finally:
             stream.close()
 
+    def switch_to(self, text: str) -> None:
+        """Give a small file new content by a rename, so that no reader sees half of it."""
+        draft = copy(self)
+        draft._path = self._path.suffix(f".{uuid.uuid4().hex}")
+        draft.create(text)
+        options = getattr(SparkContext._jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = SparkContext._gateway.new_array(options, 1)
+        overwrite[0] = options.OVERWRITE
+        contexts = getattr(SparkContext._jvm, "org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(draft._path, self._path, overwrite)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

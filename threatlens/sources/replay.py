@@ -1,7 +1,6 @@
 """Feed a recorded table to a streaming job, in the order in which its rows once arrived."""
 
 import math
-import time
 from collections import deque
 from collections.abc import Sequence
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from threatlens.schemas import MESSAGE_ORDER
 from threatlens.sources.files import StoragePath
+from threatlens.sources.ordered_files import deliver_files, stage_files
 from threatlens.sources.workspace import new_folder
 
 MIN_BATCHES = 3
@@ -33,7 +33,6 @@ class Replay:
         self._folder = new_folder(self._spark, "replay")
         self._waiting: deque[str] = deque()
         self._n_loads = 0
-        self._clock_millis = 0
 
         self._n_rows, cores = max(rows.count(), 1), self._spark.sparkContext.defaultParallelism
         self.batch_files = min(cores, math.ceil(self._n_rows / (min_batches * MIN_FILE_ROWS)))
@@ -62,21 +61,15 @@ class Replay:
             n_files = max(1, round(n_files * rows.count() / self._n_rows))
         # The row's own number lets a large group of identical copies span several files.
         numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-        numbered.repartitionByRange(n_files, *self._order, "_row").drop("_row").write.parquet(staged)
-        names = [name for name in StoragePath(self._spark, staged).list_names() if name.startswith("part-")]
-        names.sort(key=lambda name: int(name.split("-")[1]))
-        self._waiting.extend(f"{staged}/{name}" for name in names)
+        ranges = numbered.repartitionByRange(n_files, *self._order, "_row").drop("_row")
+        self._waiting.extend(stage_files(ranges, staged))
         return self
 
     def deliver(self, n_batches: int | None = None) -> "Replay":
         """Let the next batches of queued rows arrive, by default all."""
         n_files = len(self._waiting) if n_batches is None else n_batches * self.batch_files
-        for _ in range(min(n_files, len(self._waiting))):
-            # The file source goes by modification time. Object stores set it themselves, on the move.
-            self._clock_millis = max(self._clock_millis + 1000, time.time_ns() // 1_000_000)
-            staged = StoragePath(self._spark, self._waiting.popleft())
-            staged.set_modified(self._clock_millis)
-            staged.move_to(StoragePath(self._spark, f"{self.inbox}/{self._clock_millis}.parquet"))
+        due = [self._waiting.popleft() for _ in range(min(n_files, len(self._waiting)))]
+        deliver_files(self._spark, due, self.inbox)
         return self
 
     def play(self) -> DataFrame:

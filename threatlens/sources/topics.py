@@ -3,18 +3,23 @@
 Both give a stream of ``partition_no``, ``offset_no``, ``received_at`` and ``payload``.
 """
 
+import math
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.defaults import BROKER, LOG_TOPIC
-from threatlens.schemas import MESSAGE_FIELDS, ddl
+from threatlens.schemas import ARCHIVE_ORDER, MESSAGE_FIELDS, ddl
+from threatlens.sources.files import StoragePath
+from threatlens.sources.ordered_files import deliver_files, stage_files
 
 # Producer settings that favour throughput: compressed batches, acknowledged by the leader alone.
 PRODUCER_OPTIONS = {"kafka.compression.type": "snappy", "kafka.acks": "1", "kafka.linger.ms": "5"}
 
 PUBLISHED_FIELDS = {"log_id": "bigint", **MESSAGE_FIELDS}
+MESSAGES_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -41,37 +46,54 @@ class KafkaTopic:
         """The options for Spark's Kafka sink."""
         return {"kafka.bootstrap.servers": self.broker, "topic": self.topic, **PRODUCER_OPTIONS}
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The stream of messages. ``starting_offsets`` applies only to a job with no saved progress."""
+    def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The stream of messages. Spark applies ``starting_offsets`` only while the checkpoint holds no progress."""
         return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
 
-    def send(self, messages: DataFrame) -> None:
+    def send(self, logs: DataFrame, payload: Column) -> None:
         """Send each payload without a key. Returns once the broker has acknowledged all of them."""
-        to_kafka_records(messages).write.format("kafka").options(**self.writer_options()).save()
+        records = to_kafka_records(logs.withColumn("payload", payload))
+        records.write.format("kafka").options(**self.writer_options()).save()
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A folder of Parquet message files, consumed in the order of their modification times.
 
-    The files of one ``send`` are not ordered among themselves, so a job that goes by ``received_at``
-    should take them in one batch. ``sources.replay`` writes files that are in order.
+    One job at a time may send. With ``start_at_end``, a new subscriber skips the files that are there already.
     """
 
     location: str
     max_batch_files: int | None = None
+    start_at_end: bool = False
+    messages_per_file: int = MESSAGES_PER_FILE
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The stream of messages, from the oldest file on."""
+    def subscribe(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The stream of messages. Where it began is saved with the job's progress, so a restart skips nothing."""
         reader = spark.readStream.schema(ddl(MESSAGE_FIELDS))
         if self.max_batch_files:
             reader = reader.option("maxFilesPerTrigger", self.max_batch_files)
-        return reader.parquet(self.location)
-
-    def send(self, messages: DataFrame) -> None:
-        """Add messages. With no broker to assign positions, ``log_id`` serves as the offset."""
-        positioned = messages.withColumns({"partition_no": F.expr("0L"), "offset_no": F.col("log_id")})
-        positioned.select(*PUBLISHED_FIELDS).write.parquet(self.location, "append", compression="snappy")
+        messages, progress = reader.parquet(self.location), StoragePath(spark, checkpoint)
+        start = progress / "subscribed_after"
+        if self.start_at_end and not progress.list_names():
+            start.create(str(StoragePath(spark, self.location).newest_file_time()))
+        if not start.exists():
+            return messages
+        return messages.where(F.unix_millis("_metadata.file_modification_time") > int(start.read_text()))
+
+    def send(self, logs: DataFrame, payload: Column) -> None:
+        """Add a message per archived event, in files that follow each other in arrival order.
+
+        With no broker to assign positions, each call is a partition of its own and ``log_id`` is the offset.
+        """
+        spark = logs.sparkSession
+        partition_no = StoragePath(spark, self.location).newest_file_time()
+        ordered = logs.repartitionByRange(max(1, math.ceil(logs.count() / self.messages_per_file)), *ARCHIVE_ORDER)
+        message = {"partition_no": F.lit(partition_no).cast("bigint"), "offset_no": F.col("log_id"), "payload": payload}
+        # Readers ignore names that start with an underscore.
+        staged = f"{self.location}/_sending-{uuid.uuid4().hex}"
+        deliver_files(spark, stage_files(ordered.withColumns(message).select(*PUBLISHED_FIELDS), staged), self.location)
+        StoragePath(spark, staged).remove()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything sent so far, as a table."""

@@ -49,7 +49,7 @@ def start_monitor(spark: SparkSession, settings: MonitorSettings) -> list[Stream
         threshold=settings.threshold,
         forget_expired=settings.forget_expired,
     )
-    messages = settings.topic.subscribe(spark)
+    messages = settings.topic.subscribe(spark, settings.run.checkpoint)
     if settings.wall_clock:
         messages = stamp_processing_time(messages)
 
