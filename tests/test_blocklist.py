@@ -15,16 +15,14 @@ from threatlens.blocklist.store import BlockStore
 from threatlens.detection.scoring import score_events
 from threatlens.plans import blocklist, inputs, sql
 from threatlens.schemas import ARCHIVE_FIELDS, THREAT_FIELDS, WRITE_FIELDS, json_name
-from threatlens.sources.commits import CommitFolder
 
 
 def entries_for(spark, addresses):
     return frame(spark, (write(number, 0, address) for number, address in enumerate(addresses)), WRITE_FIELDS)
 
 
-def exported_lines(spark, location, pattern):
-    folder = CommitFolder(spark, location)
-    files = sorted(Path(folder.path(folder.latest())).glob(pattern))
+def exported_lines(location, pattern):
+    files = sorted(Path(location, Path(location, "_current").read_text().strip()).glob(pattern))
     return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 
@@ -45,12 +43,28 @@ def test_the_last_threat_wins_and_blocks_for_exactly_its_lifetime(spark, forest,
 
 def test_a_store_that_was_never_written_is_empty(spark, tmp_path):
     for location in (tmp_path, tmp_path / "store"):
-        assert rows(active.active_threat_count(active.read_active_entries(spark, location, at(0)))) == [(0, False)]
+        entries = active.read_active_entries(spark, location, at(0), missing_ok=True)
+        assert rows(active.active_threat_count(entries)) == [(0, False)]
+    assert rows(blocklist.active_threats(spark, tmp_path)) == []
+
+
+@pytest.mark.parametrize("job", [blocklist.blocked_ip_export, blocklist.threat_store_audit])
+def test_an_absent_table_is_no_empty_block_list(spark, tmp_path, job):
+    with pytest.raises(AnalysisException):
+        job(spark, tmp_path)
+
+
+def test_readers_go_by_the_expiry_that_the_writer_chose(spark, forest, tmp_path):
+    writers = {3600: [log(1, 0, "a", **THREAT), log(2, 0, "b", **THREAT)], 5: [log(3, 1, "b", **THREAT)]}
+    for ttl_seconds, logs in writers.items():
+        BlockStore(spark, tmp_path, ttl_seconds).block(score_events(frame(spark, logs, ARCHIVE_FIELDS), forest))
+    entries = active.read_active_entries(spark, tmp_path, at(600))
+    assert rows(entries, "store_key", "expires_at") == [("threat:a", at(3600))]
 
 
 def test_an_unreachable_store_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
-        active.read_active_entries(spark, tmp_path / "unmounted" / "store", at(0))
+        active.read_active_entries(spark, tmp_path / "unmounted" / "store", at(0), missing_ok=True)
 
 
 def test_reading_active_threats_skips_old_writes_in_the_scan(spark, data_dir):
@@ -66,10 +80,10 @@ def test_an_export_replaces_the_last_unless_the_read_fails(spark, tmp_path):
     (tmp_path / "damaged.parquet").write_text("not Parquet at all")
     with pytest.raises(Py4JJavaError):
         exports.export_blocked_ips(active.read_active_entries(spark, tmp_path / "damaged.parquet", at(0)), location)
-    assert exported_lines(spark, location, "*.json") == [{"source_ip": "c", "n_entries": 1}]
+    assert exported_lines(location, "*.json") == [{"source_ip": "c", "n_entries": 1}]
 
     assert exports.export_blocked_ips(entries_for(spark, []), location).isEmpty()
-    assert exported_lines(spark, location, "*.json") == []
+    assert exported_lines(location, "*.json") == []
 
 
 def test_snapshot_pages_hold_every_record_in_key_order(spark, data_dir, many_tasks, tmp_path):
@@ -85,8 +99,8 @@ def test_snapshot_pages_hold_every_record_in_key_order(spark, data_dir, many_tas
         expected.append((page_no, len(records), True, ips, *documents))
     assert len(expected) > 2
     assert [(*row[:4], json.loads(row[4]), json.loads(row[5])) for row in rows(pages)] == expected
-    assert exported_lines(spark, tmp_path, "threats/page_no=2/*.json") == [expected[1][4]]
-    assert exported_lines(spark, tmp_path, "blocked_ips/page_no=2/*.json") == [expected[1][5]]
+    assert exported_lines(tmp_path, "threats/page_no=2/*.json") == [expected[1][4]]
+    assert exported_lines(tmp_path, "blocked_ips/page_no=2/*.json") == [expected[1][5]]
 
 
 def test_an_empty_snapshot_has_one_page(spark):

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.compare import rows
 from tests.made_up import THREAT, Inbox, at, log, message, write_tables
@@ -32,6 +33,7 @@ def test_from_samples_and_logs_to_a_firewall_export(command, data_dir, tmp_path,
     command("publish", logs=table_path(tables, "http_logs"), folder=topic)
     command("monitor", "--once", folder=topic, model=model, store=store, checkpoint=tmp_path / "saved", clock="broker")
     command("prune", store=store, at=now)
+    assert f"{store}/commit_no=1/" in capsys.readouterr().out
 
     command("threats", store=store, at=now, output=tmp_path / "threats")
     assert rows(pq.read_table(tmp_path / "threats"), "store_key") == [("threat:192.0.2.2",)]
@@ -44,6 +46,29 @@ def test_from_samples_and_logs_to_a_firewall_export(command, data_dir, tmp_path,
     assert json.loads(exported)["cidr"] == "192.0.2.2/32"
 
 
+def test_a_long_block_is_exported_and_a_wrong_store_leaves_the_export_alone(command, tmp_path):
+    tables = write_tables(tmp_path, {})
+    inbox, store, export = Inbox(tmp_path / "topic"), tmp_path / "store", tmp_path / "export"
+
+    def monitor_and_export(*batches):
+        settings = {"model": table_path(tables, "forest_nodes"), "checkpoint": tmp_path / "saved", "partitions": 1}
+        command("monitor", "--once", folder=inbox.add(*batches).folder, store=store, clock="broker", ttl=3600, **settings)
+        command("export", "ips", store=store, at=at(600).isoformat(), to=export)
+
+    def exported():
+        current = export / (export / "_current").read_text().strip()
+        return "".join(file.read_text() for file in current.glob("*.json"))
+
+    monitor_and_export()
+    assert exported() == ""
+    monitor_and_export([message(1, 0, "192.0.2.1", **THREAT)])
+    (tmp_path / "empty").mkdir()
+    for wrong in (tmp_path / "stroe", tmp_path / "empty", table_path(tables, "forest_nodes")):
+        with pytest.raises((AnalysisException, ValueError)):
+            command("export", "ips", store=wrong, to=export)
+    assert json.loads(exported())["source_ip"] == "192.0.2.1"
+
+
 @pytest.mark.parametrize("watcher", WATCHERS)
 def test_every_watcher_runs_on_a_topic(command, awkward_dir, tmp_path, watcher):
     flood = [message(offset, 0, **THREAT) for offset in range(10)]

@@ -31,19 +31,26 @@ def has_value() -> Column:
 def active_entries(writes: DataFrame, as_of: Column | datetime, ttl_seconds: int = BLOCK_TTL_SECONDS) -> DataFrame:
     """The write that keeps each threat key blocked at ``as_of``, with its ``expires_at``.
 
-    Only writes of the last lifetime can matter, so the scan skips all others before any shuffle.
+    A ``BlockStore``'s writes carry the expiry that their writer chose. All others live for
+    ``ttl_seconds``, so that the scan can skip the older ones before any shuffle.
     """
     now = F.lit(as_of)
-    recent = writes.where(is_threat_key() & is_recent("written_at", ttl_seconds, now) & (F.col("written_at") <= now))
-    entries = latest_per_key(recent, ["store_key"], WRITE_ORDER).where(has_value())
-    return entries.withColumn("expires_at", add_seconds("written_at", ttl_seconds))
+    writes = writes.where(is_threat_key() & (F.col("written_at") <= now))
+    if "expires_at" in writes.columns:
+        return latest_per_key(writes, ["store_key"], WRITE_ORDER).where(has_value() & (F.col("expires_at") > now))
+    entries = latest_per_key(writes.where(is_recent("written_at", ttl_seconds, now)), ["store_key"], WRITE_ORDER)
+    return entries.where(has_value()).withColumn("expires_at", add_seconds("written_at", ttl_seconds))
 
 
 def read_active_entries(
-    spark: SparkSession, location: str, as_of: Column | datetime, ttl_seconds: int = BLOCK_TTL_SECONDS
+    spark: SparkSession,
+    location: str,
+    as_of: Column | datetime,
+    ttl_seconds: int = BLOCK_TTL_SECONDS,
+    missing_ok: bool = False,
 ) -> DataFrame:
-    """The active entries of the store at a location."""
-    return active_entries(scan_store(spark, location), as_of, ttl_seconds)
+    """The active entries of the store at a location. Anything that feeds a firewall should not be ``missing_ok``."""
+    return active_entries(scan_store(spark, location, missing_ok), as_of, ttl_seconds)
 
 
 def active_threats(entries: DataFrame) -> DataFrame:

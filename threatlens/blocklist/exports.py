@@ -1,6 +1,7 @@
 """Files that carry the block list to firewalls, services and edge servers.
 
-Each export replaces the previous one only once it is complete; see ``sources.commits``.
+Each export replaces the previous one only once it is complete. The file ``_current`` at its location
+then names the new folder; see ``sources.commits``.
 """
 
 import logging
@@ -36,7 +37,9 @@ def export_snapshot(entries: DataFrame, location: str, page_size: int = active.P
             documents = pages.select("page_no", *members)
             documents.write.partitionBy("page_no").json(f"{path}/{name}", ignoreNullFields=False)
 
-    CommitFolder(entries.sparkSession, location).commit(write)
+    folder = CommitFolder(entries.sparkSession, location)
+    folder.commit(write)
+    folder.point_to_latest()
     return active.threat_snapshot(pages)
 
 
@@ -46,6 +49,7 @@ def export_block_filter(entries: DataFrame, location: str) -> int:
     n_keys = keys.count()
     folder = CommitFolder(entries.sparkSession, location)
     commit = folder.commit(build_filter(keys, "store_key", n_keys).write.parquet)
+    folder.point_to_latest()
     n_bytes = StoragePath(folder.spark, folder.path(commit)).total_bytes()
     log.info("Wrote a filter of %d blocked keys in %d bytes", n_keys, n_bytes)
     return n_bytes

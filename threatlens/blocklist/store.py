@@ -65,9 +65,9 @@ class BlockStore(UpsertTable):
         return merged.select(*ENTRY_FIELDS, action.alias("merge_action"))
 
     def writes(self) -> DataFrame:
-        """What was stored since the last compaction, as a write log. Time filters on it reach the files."""
+        """What was stored since the last compaction, as a write log with each write's ``expires_at``."""
         per_instant = latest_per_key(self.versions(), ["store_key", "written_at"], [*MESSAGE_POSITION, "commit_no"])
-        return per_instant.withColumnRenamed("commit_no", "write_id").select(*WRITE_FIELDS)
+        return per_instant.withColumnRenamed("commit_no", "write_id").select(*WRITE_FIELDS, "expires_at")
 
     def drop_expired(self, as_of: Column | datetime) -> None:
         """Compact the store to the entries that have not expired."""
@@ -78,15 +78,18 @@ class BlockStore(UpsertTable):
         return entries.withColumns({"expires_at": add_seconds("written_at", self.ttl_seconds), **unknown})
 
 
-def scan_store(spark: SparkSession, location: str) -> DataFrame:
+def scan_store(spark: SparkSession, location: str, missing_ok: bool = False) -> DataFrame:
     """The writes at a location, which is a ``BlockStore`` or a plain Parquet write log.
 
-    A store that was never written to has none. Any failure is raised, and so is a missing parent
-    folder, because a firewall would take an empty list as an order to unblock everybody.
+    A location that holds neither is an error, like any other failure, because a firewall would take an
+    empty list as an order to unblock everybody. With ``missing_ok`` it is a store that was never written
+    to, provided that its parent folder exists.
     """
     path = StoragePath(spark, location)
     if CommitFolder(spark, location).is_in_use():
         return BlockStore(spark, location).writes()
-    if not path.exists() and path.parent_exists():
+    if missing_ok and not path.exists() and path.parent_exists():
         return no_rows(spark, WRITE_FIELDS)
+    if not missing_ok and not WRITE_FIELDS.keys() <= set(spark.read.parquet(str(location)).columns):
+        raise ValueError(f"{location} holds no block store")
     return read_parquet(spark, location, WRITE_FIELDS)

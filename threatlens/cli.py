@@ -15,7 +15,6 @@ from threatlens.blocklist.store import BlockStore
 from threatlens.ingest.decode import with_event_time
 from threatlens.ingest.publish import publish_events
 from threatlens.ingest.quarantine import EventTable
-from threatlens.learning.samples import starter_samples
 from threatlens.learning.training import retrain_on_logs, train_threat_model
 from threatlens.plans.catalog import JOBS
 from threatlens.session import build_session
@@ -46,17 +45,15 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train the threat forest, report its hold-out accuracy and save it."""
     if args.logs:
-        retrain_on_logs(read_parquet(spark, args.logs, schemas.ARCHIVE_FIELDS), args.model)
-    elif args.samples:
-        train_threat_model(read_parquet(spark, args.samples, schemas.SAMPLE_FIELDS), args.model)
+        retrain_on_logs(read_parquet(spark, args.logs, schemas.ARCHIVE_FIELDS), args.model, args.max_rows)
     else:
-        train_threat_model(starter_samples(spark), args.model)
+        train_threat_model(read_parquet(spark, args.samples, schemas.SAMPLE_FIELDS), args.model, max_rows=args.max_rows)
 
 
 def monitor(spark: SparkSession, args: Arguments) -> None:
     """Keep window statistics and block threats on the raw log topic."""
     settings = MonitorSettings(
-        topic=_topic(args, args.batch_size),
+        topic=_subscribed_topic(args),
         model_location=args.model,
         model_name=args.model_name,
         store_location=args.store,
@@ -74,7 +71,7 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Run one of the other streaming jobs on the raw log topic."""
     forest = load_forest(spark, args.model, args.model_name) if args.model else None
-    messages = _topic(args, args.batch_size).subscribe(spark)
+    messages = _subscribed_topic(args).subscribe(spark, args.checkpoint)
     await_all(*start_watcher(args.watcher, messages, args.to, _run(args), forest))
 
 
@@ -91,7 +88,7 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 
 def threats(spark: SparkSession, args: Arguments) -> None:
     """List the records of the active threats."""
-    _deliver(active.active_threats(_entries(spark, args)), args)
+    _deliver(active.active_threats(_entries(spark, args, missing_ok=True)), args)
 
 
 def board(spark: SparkSession, args: Arguments) -> None:
@@ -107,8 +104,11 @@ def export(spark: SparkSession, args: Arguments) -> None:
 
 
 def prune(spark: SparkSession, args: Arguments) -> None:
-    """Compact a stopped monitor's block store to its unexpired entries."""
-    BlockStore(spark, args.store).drop_expired(args.at)
+    """Compact a stopped monitor's block store to its unexpired entries, and print the folders it no longer needs."""
+    store = BlockStore(spark, args.store)
+    store.drop_expired(args.at)
+    for commit in store.superseded_commits():
+        print(store.folder.path(commit))
 
 
 def run(spark: SparkSession, args: Arguments) -> None:
@@ -136,7 +136,7 @@ def build_parser() -> argparse.ArgumentParser:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--samples", help="Parquet table of labelled feature rows")
     source.add_argument("--logs", help="Parquet table of labelled log events")
-    source.add_argument("--starter", action="store_true", help="built-in assumptions, for a site without labels")
+    options.add_argument("--max-rows", type=int, default=defaults.MAX_TRAINING_ROWS, help="most rows to fit to")
 
     options = command(monitor, _topic_options, _stream_options, _store_options)
     _model_options(options, required=True)
@@ -197,6 +197,7 @@ def _stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--interval", type=int, default=2, help="least seconds between micro-batches")
     options.add_argument("--batch-size", type=int, help="most messages, or files of a folder, per micro-batch")
     options.add_argument("--partitions", type=int, help="state partitions of a new checkpoint; default is one per core")
+    options.add_argument("--start", choices=("earliest", "latest"), help="default is latest on Kafka, else earliest")
     options.add_argument("--once", action="store_true", help="stop when the available input is done")
 
 
@@ -207,7 +208,8 @@ def _model_options(options: argparse.ArgumentParser, required: bool) -> None:
 
 def _store_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--store", required=True, help="location of the block store")
-    options.add_argument("--ttl", type=int, default=defaults.BLOCK_TTL_SECONDS, help="lifetime of a block in seconds")
+    lifetime = "seconds that a new block lasts, and any in a plain write log; a store knows its own"
+    options.add_argument("--ttl", type=int, default=defaults.BLOCK_TTL_SECONDS, help=lifetime)
 
 
 def _moment_options(options: argparse.ArgumentParser) -> None:
@@ -224,18 +226,22 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-def _topic(args: Arguments, batch_size: int | None = None) -> Topic:
+def _topic(args: Arguments) -> Topic:
+    return FolderTopic(args.folder) if args.folder else KafkaTopic(args.broker, args.topic)
+
+
+def _subscribed_topic(args: Arguments) -> Topic:
     if args.folder:
-        return FolderTopic(args.folder, max_batch_files=batch_size)
-    return KafkaTopic(args.broker, args.topic, max_batch_messages=batch_size)
+        return FolderTopic(args.folder, args.batch_size, start_at_end=args.start == "latest")
+    return KafkaTopic(args.broker, args.topic, args.start or "latest", args.batch_size)
 
 
 def _run(args: Arguments) -> Run:
     return Run(args.checkpoint, follow=not args.once, interval_seconds=args.interval, partitions=args.partitions)
 
 
-def _entries(spark: SparkSession, args: Arguments) -> DataFrame:
-    return active.read_active_entries(spark, args.store, args.at, args.ttl)
+def _entries(spark: SparkSession, args: Arguments, missing_ok: bool = False) -> DataFrame:
+    return active.read_active_entries(spark, args.store, args.at, args.ttl, missing_ok)
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:

@@ -14,8 +14,8 @@ from threatlens.sources.workspace import new_folder
 
 
 def active_threats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full record of every threat that is active in the block store."""
-    return active.active_threats(inputs.current_entries(spark, data_dir))
+    """The full record of every threat that is active in the block store; none if it was never written to."""
+    return active.active_threats(inputs.current_entries(spark, data_dir, missing_ok=True))
 
 
 def active_threat_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,9 +41,9 @@ def rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "signature_rules")
 
 
-def store_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_writes(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> DataFrame:
     """The write log of the shared block store."""
-    return scan_store(spark, table_path(data_dir, "store_writes"))
+    return scan_store(spark, table_path(data_dir, "store_writes"), missing_ok)
 
 
 def forest(spark: SparkSession, data_dir: str, name: str = LIVE_MODEL) -> Forest:
@@ -61,7 +61,7 @@ def scored_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_events(archive(spark, data_dir), forest(spark, data_dir))
 
 
-def current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_entries(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> DataFrame:
     """The store's active entries at the time of its last write."""
-    writes = store_writes(spark, data_dir)
+    writes = store_writes(spark, data_dir, missing_ok)
     return active_entries(writes, latest_time(writes, "written_at"))

@@ -7,6 +7,7 @@ already there is skipped. One job at a time may write to a location; any number
 
     <location>/commit_no=7/attempt=<token>/...    the files
     <location>/_commits/7.<token>.<label>         the marker
+    <location>/_current                           for exports, a file that names the newest folder
 """
 
 import uuid
@@ -45,8 +46,12 @@ class CommitFolder:
         self._known: list[Commit] = []
         self._own: set[Commit] = set()
 
+    def create(self) -> None:
+        """Mark the location as in use, so that readers can tell it from a wrong one while it is empty."""
+        self._markers.make_folder()
+
     def is_in_use(self) -> bool:
-        """Whether a write was ever begun here."""
+        """Whether the location was created, or a write was ever begun here."""
         return self._markers.exists()
 
     def commits(self) -> list[Commit]:
@@ -75,7 +80,7 @@ class CommitFolder:
             return None
         number = earlier[-1].number + 1 if earlier else 1
         commit = Commit(number, uuid.uuid4().hex[:16], label or f"version-{number}")
-        self._markers.make_folder()
+        self.create()
         try:
             write(self.path(commit))
         except _NothingToCommit:
@@ -102,6 +107,10 @@ class CommitFolder:
         """Commit the rows as the newest version, even if there are none."""
         return self.commit(rows.write.format(file_format).partitionBy(*partition_by).save, label)
 
+    def point_to_latest(self) -> None:
+        """Put the newest commit's relative path into ``_current``, for readers that want one fixed place to look."""
+        (self._root / "_current").switch_to(self.path(self.latest()).removeprefix(f"{self.location}/") + "\n")
+
     def read(self, fields: Fields, paths: Iterable[str] | None = None, file_format: str = "parquet") -> DataFrame:
         """The rows of all commits, or of ``paths`` within them. ``fields`` may name ``commit_no``."""
         paths = list(map(self.path, self.commits()) if paths is None else paths)
@@ -149,6 +158,7 @@ def publish_table(
     """Make the rows the current content of ``location``, and return them as read back."""
     folder = CommitFolder(rows.sparkSession, location)
     folder.replace(rows, partition_by, file_format)
+    folder.point_to_latest()
     return folder.read_latest(dict(rows.dtypes), file_format)
 
 
