@@ -8,6 +8,7 @@ from tests.made_up import at, frame, log
 from threatlens.ingest.decode import with_event_time
 from threatlens.plans import inputs, sql, traffic
 from threatlens.schemas import ARCHIVE_FIELDS
+from threatlens.sources import upserts
 from threatlens.traffic.networks import injection_crews
 from threatlens.traffic.windows import WindowStatsTable, with_recent_traffic
 
@@ -17,7 +18,7 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def test_a_load_is_merged_once_and_rewrites_only_its_hours(spark, tmp_path):
+def test_a_load_is_merged_once_and_writes_only_its_own_rows(spark, tmp_path):
     def events(*logs):
         return with_event_time(frame(spark, logs, ARCHIVE_FIELDS))
 
@@ -33,7 +34,18 @@ def test_a_load_is_merged_once_and_rewrites_only_its_hours(spark, tmp_path):
         (at(7205), 1, 2000, "kept"),
         (at(7210), 1, 2000, "kept"),
     ]
-    assert len(list(tmp_path.glob("commit_no=2/*/hour=*"))) == 1
+    assert rows(table.versions().where("commit_no = 2"), "window_start") == [(at(0),), (at(5),)]
+
+
+def test_loads_over_many_hours_make_few_files_and_survive_folding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "COMMITS_PER_FOLD", 2)
+    events = with_event_time(frame(spark, [log(hour, 3600 * hour) for hour in range(1500)], ARCHIVE_FIELDS))
+    table = WindowStatsTable(spark, tmp_path)
+    for name in "abcdea":
+        table.merge(events, name)
+
+    assert rows(table.read(), "n_events", "merge_action") == [(5, "updated")] * 3000
+    assert len(table.live_commits()) == 2 and len(table.read().inputFiles()) <= 16
 
 
 def test_recent_traffic_equals_a_range_join(spark, folder):

@@ -51,6 +51,7 @@ class VerdictLog(UpsertTable):
         """Add a batch's verdicts, unless its label is there already."""
         verdicts = filter_threats(scored) if self.threats_only else scored
         self.upsert(verdicts.select(*VERDICT_FIELDS).distinct(), label)
+        self.fold_recent()
 
 
 @dataclass(frozen=True)
@@ -87,6 +88,8 @@ class Detector:
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         """Start detecting on a message stream, from the saved progress if there is any."""
+        if self.store:
+            self.store.folder.create()
         return micro_batch_sink(self.score(messages), self.process, run)
 
     def score(self, messages: DataFrame) -> DataFrame:

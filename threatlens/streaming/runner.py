@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from threading import Event, Lock
 
 from pyspark.errors import StreamingQueryException
@@ -92,17 +93,18 @@ def micro_batch_sink(
     return _start(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(deliver), run)
 
 
-def folder_sink(stream: DataFrame, folder: CommitFolder, run: Run, output_mode: str = "append") -> StreamingQuery:
-    """Start committing each non-empty micro-batch to a folder, exactly once."""
+def store_once(folder: CommitFolder, batch: Batch) -> None:
+    """Commit a micro-batch to a folder, unless it is empty or there already."""
+    if folder.find(batch.label):
+        # The rows are stored already, but only computing them brings the stream's state up to date.
+        batch.rows.write.format("noop").mode("append").save()
+    else:
+        folder.append(batch.rows, batch.label)
 
-    def store(batch: Batch) -> None:
-        if folder.find(batch.label):
-            # The rows are stored already, but only computing them brings the stream's state up to date.
-            batch.rows.write.format("noop").mode("append").save()
-        else:
-            folder.append(batch.rows, batch.label)
 
-    return micro_batch_sink(stream, store, run, output_mode)
+def folder_sink(stream: DataFrame, folder: CommitFolder, run: Run, output_mode: str = "append") -> StreamingQuery:
+    """Start committing each non-empty micro-batch to a folder, exactly once."""
+    return micro_batch_sink(stream, partial(store_once, folder), run, output_mode)
 
 
 def console_sink(stream: DataFrame, run: Run) -> StreamingQuery:
@@ -125,7 +127,8 @@ def start_all(*starters: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
 def await_all(*queries: StreamingQuery) -> Counter:
     """Wait until all queries have ended. If one fails, stop the others and raise its error.
 
-    Counts that the streams ``observe`` are logged batch by batch, and their totals are returned.
+    Counts that the streams ``observe``, and of rows that a watermark drops, are logged batch by batch.
+    Their totals are returned.
     """
     totals = Counter()
     last_reported = dict.fromkeys(queries, -1)
@@ -141,13 +144,16 @@ def await_all(*queries: StreamingQuery) -> Counter:
 
 def _report_counts(query: StreamingQuery, after_batch: int, totals: Counter) -> int:
     last = query.lastProgress
-    if last is None or last.batchId <= after_batch or not last.observedMetrics:
+    if last is None or last.batchId <= after_batch or not (last.observedMetrics or last.stateOperators):
         return after_batch
     for progress in query.recentProgress:
         if after_batch < progress.batchId <= last.batchId:
             for name, counts in progress.observedMetrics.items():
                 log.info("Batch %d, %s: %s", progress.batchId, name, counts.asDict())
                 totals.update(counts.asDict())
+            if n_dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                log.warning("Batch %d: %d rows or groups came too late and were dropped", progress.batchId, n_dropped)
+                totals.update(n_dropped_by_watermark=n_dropped)
     return last.batchId
 
 

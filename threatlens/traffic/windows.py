@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.defaults import WINDOW_SECONDS
-from threatlens.functions.times import floor_time, sliding_window
+from threatlens.functions.times import sliding_window
 from threatlens.operators.lookback import trailing_totals
-from threatlens.sources.commits import CommitFolder
-from threatlens.sources.files import StoragePath
-from threatlens.sources.workspace import materialize
+from threatlens.sources.upserts import UpsertTable
 
 # The log fields that the statistics are made from.
 STATS_INPUT_FIELDS = ("source_ip", "response_size", "latency_ms")
@@ -86,11 +84,11 @@ def window_entropy(events: DataFrame) -> DataFrame:
     )
 
 
-class WindowStatsTable:
+class WindowStatsTable(UpsertTable):
     """Event-time window statistics that later loads, late events included, can be merged into.
 
-    The table holds sums and counts, not means, so a merge needs no earlier events. It is divided by
-    hour, and a load writes new versions of only the hours it touches.
+    The table holds sums and counts, not means, so the rows of a window can be added up in any order.
+    A load therefore writes only its own rows, however many hours the senders' clocks spread them over.
     """
 
     FIELDS = {
@@ -101,42 +99,26 @@ class WindowStatsTable:
         "max_latency_ms": "int",
         "first_load": "int",
         "last_load": "int",
-        "hour": "bigint",
     }
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.folder = CommitFolder(spark, location)
+        super().__init__(spark, location, self.FIELDS, list(WINDOW_KEY_FIELDS))
 
     def merge(self, events: DataFrame, load_name: str) -> None:
         """Add the events, which have an ``event_time``. A load of a name seen before is ignored."""
-        if self.folder.find(load_name):
+        label = f"load {load_name}"
+        if self.folder.find(label):
             return
-        load_no = len(self.folder.commits()) + 1
-        hour = F.unix_seconds(floor_time("window_start", 3600))
+        self.fold_recent()
         rows = aggregate_windows(events.withColumn("window", sliding_window("event_time")), *_partial_stats())
-        rows = rows.withColumns({"first_load": F.lit(load_no), "last_load": F.lit(load_no), "hour": hour})
-        if load_no > 1:
-            rows = materialize(rows)
-            hours = [row.hour for row in rows.select("hour").distinct().collect()]
-            rows = rows.unionByName(self._stored().where(F.col("hour").isin(hours)))
-
-        # One range shuffle brings a group's two rows together and gives each task only a few hours to write.
-        merged = (
-            rows.repartitionByRange("hour", *WINDOW_KEY_FIELDS)
-            .groupBy("hour", *WINDOW_KEY_FIELDS)
-            .agg(
-                *(F.sum(name).alias(name) for name in ("n_events", "size_sum", "n_sizes")),
-                *(F.max(name).alias(name) for name in ("max_latency_ms", "last_load")),
-                F.min("first_load").alias("first_load"),
-            )
-        )
-        self.folder.replace(merged, ["hour"], label=load_name)
+        rows = rows.withColumns(dict.fromkeys(["first_load", "last_load"], F.lit(self._last_load() + 1)))
+        self.folder.replace(rows.sortWithinPartitions("window_start"), label=label)
 
     def read(self) -> DataFrame:
         """The statistics, with what the latest load did to each row as ``merge_action``."""
-        latest = len(self.folder.commits())
+        latest = self._last_load()
         action = f"CASE {latest} WHEN first_load THEN 'inserted' WHEN last_load THEN 'updated' ELSE 'kept' END"
-        return self._stored().selectExpr(
+        return self._merged(self.versions()).selectExpr(
             *WINDOW_KEY_FIELDS,
             "n_events",
             "try_divide(size_sum, n_sizes) AS avg_response_size",
@@ -144,12 +126,19 @@ class WindowStatsTable:
             f"{action} AS merge_action",
         )
 
-    def _stored(self) -> DataFrame:
-        newest = {}
-        for path in map(self.folder.path, self.folder.commits()):
-            names = StoragePath(self.folder.spark, path).list_names()
-            newest.update({name: f"{path}/{name}" for name in names if name.startswith("hour=")})
-        return self.folder.read(self.FIELDS, newest.values())
+    def _last_load(self) -> int:
+        latest = self.folder.latest()
+        return latest.number if latest else 0
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(*self.keys).agg(
+            *(F.sum(name).alias(name) for name in ("n_events", "size_sum", "n_sizes")),
+            *(F.max(name).alias(name) for name in ("max_latency_ms", "last_load")),
+            F.min("first_load").alias("first_load"),
+        )
+
+    def _release_superseded(self) -> None:
+        """Loads are never released, because their names must stay known."""
 
 
 def _partial_stats() -> list[Column]:
