@@ -1,17 +1,23 @@
 """Streaming jobs on batches that the tests cut by hand, with stops and restarts between them."""
 
 import math
+from dataclasses import replace
+from datetime import datetime, timedelta, timezone
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, roc_auc, rows, run_sql, to_pandas
-from tests.made_up import BORDERLINE, MILD_THREAT, THREAT, Inbox, at, awkward_tables, message, write
+from tests.made_up import BORDERLINE, MILD_THREAT, THREAT, Inbox, at, awkward_tables, frame, log, message, write
+from threatlens.blocklist.active import read_active_entries
 from threatlens.blocklist.store import BlockStore
 from threatlens.functions.codec import threat_from_json
+from threatlens.ingest.publish import publish_events
 from threatlens.plans import sql, streams
-from threatlens.schemas import WRITE_FIELDS
+from threatlens.schemas import ARCHIVE_FIELDS, WRITE_FIELDS
+from threatlens.sources import upserts
 from threatlens.sources.commits import CommitFolder
 from threatlens.sources.tables import table_path
 from threatlens.sources.topics import FolderTopic
@@ -85,6 +91,39 @@ def test_window_stats_emit_only_changed_groups_and_release_old_state(spark, inbo
     assert [spark.conf.get(name, None) for name in STREAM_SETTINGS] == [None] * len(STREAM_SETTINGS)
 
 
+def test_a_window_table_stays_in_few_folders(spark, inbox, run, output, forget_last_batch, monkeypatch):
+    monkeypatch.setattr(upserts, "COMMITS_PER_FOLD", 2)
+    table = windows.WindowTable(spark, output)
+    for offsets in (range(2), range(2, 8)):
+        inbox.add(*([message(offset, offset / 2)] for offset in offsets))
+        await_all(table.follow(windows.window_stats_updates(inbox.stream(spark)), run))
+        forget_last_batch()
+        assert len(table.live_commits()) == 1
+    assert rows(table.versions(), "window_start", "n_events") == [(at(-5), 8), (at(0), 8)]
+
+
+def test_rows_that_a_watermark_drops_are_reported(spark, inbox, run, output):
+    inbox.add([message(1, 100)], [message(2, 101)], [message(3, 0)])
+    query = windows.WindowTable(spark, output).follow(windows.window_stats_updates(inbox.stream(spark)), run)
+    assert await_all(query) == {"n_dropped_by_watermark": 2}
+
+
+def test_reading_a_published_topic_file_by_file_loses_nothing(spark, forest, run, output, tmp_path):
+    logs = frame(spark, [log(n, n * 37 % 100 * 20, f"ip{n % 7}", **THREAT) for n in range(100)], ARCHIVE_FIELDS)
+    topic = FolderTopic(str(tmp_path / "topic"), messages_per_file=25)
+    publish_events(logs.repartition(4), topic)
+    assert len(topic.read(spark).inputFiles()) == 4
+
+    def consume(name, max_batch_files):
+        messages = replace(topic, max_batch_files=max_batch_files).subscribe(spark, run.checkpoint)
+        table, feed = windows.WindowTable(spark, output / f"{name} windows"), BlockChangeFeed(spark, output / name)
+        statistics = table.follow(windows.window_stats_updates(messages), run.branch(f"{name}-windows"))
+        await_all(statistics, feed.start(messages, forest, run.branch(name)))
+        return rows(table.read()), rows(feed.read())
+
+    assert consume("single", 1) == consume("all", None)
+
+
 def test_the_console_gets_the_changed_rows(spark, inbox, run):
     query = console_sink(windows.window_stats_updates(inbox.add([message(1, 0)]).stream(spark)), run)
     await_all(query)
@@ -166,10 +205,23 @@ def test_both_branches_of_the_monitor_resume(spark, awkward_dir, inbox, run, out
     ]
 
 
+def test_a_live_monitor_skips_earlier_messages_and_lets_blocks_expire(spark, awkward_dir, inbox, run, output):
+    settings = monitor_settings(awkward_dir, inbox.add([message(1, 0, "earlier", **THREAT)]), run, output)
+    settings = replace(settings, topic=replace(settings.topic, start_at_end=True), wall_clock=True, ttl_seconds=1)
+    run_monitor(spark, settings)
+    inbox.add([message(2, 0, "later", **THREAT)])
+    run_monitor(spark, settings)
+
+    ((address, flagged_at),) = rows(monitor_summary(spark, settings, at(0)), "source_ip", "flagged_at")
+    assert address == "later" and (datetime.now(timezone.utc) - flagged_at).total_seconds() < 600
+    assert rows(read_active_entries(spark, settings.store_location, flagged_at), "store_key") == [("threat:later",)]
+    assert read_active_entries(spark, settings.store_location, flagged_at + timedelta(seconds=1)).isEmpty()
+
+
 @pytest.mark.parametrize("broken", ["store", "stats"])
 def test_a_failure_of_either_branch_ends_the_monitor(spark, awkward_dir, inbox, run, output, broken):
-    output.mkdir()
-    (output / broken).write_text("a file where a folder should be")
+    (output / broken).mkdir(parents=True)
+    (output / broken / "commit_no=1").write_text("a file where a folder should be")
     inbox.add([message(1, 0, **THREAT)])
     with pytest.raises(StreamingQueryException):
         run_monitor(spark, monitor_settings(awkward_dir, inbox, Run(run.checkpoint, follow=True, partitions=2), output))
@@ -199,6 +251,9 @@ def test_the_change_feed_settles_ties_and_stragglers(spark, forest, inbox, run,
     assert rows(feed.settled()) == [*changes, ("a", at(305), "expire", None)]
     assert feed.state.carried().isEmpty()
 
+    feed = catch_up([message(6, 6, "a", **THREAT)])
+    assert rows(feed.late()) == [("a", at(6), 0.9375)] and len(rows(feed.read())) == 3
+
 
 def test_dedup_writes_the_first_copy_once_and_forgets_old_events(spark, inbox, run, output, forget_last_batch):
     def copy(offset, seconds):
@@ -241,7 +296,21 @@ def test_matching_does_not_depend_on_which_stream_runs_ahead(
     matcher = ReportMatcher(spark, output)
     await_all(matcher.start(inbox.stream(spark), reports.stream(spark), run))
     assert_same_rows(matcher.read(), run_sql(awkward_dir, sql.statement("stream_blocked_request_join")))
-    assert len(list(output.glob("*/*/part=state"))) == 2
+
+
+def test_matching_writes_waiting_rows_once_and_frees_them_when_they_settle(spark, inbox, run, output, tmp_path):
+    reports, matcher = Inbox(tmp_path / "reports", WRITE_FIELDS), ReportMatcher(spark, output)
+
+    def catch_up():
+        await_all(matcher.start(inbox.stream(spark), reports.stream(spark), run))
+        return [pq.read_table(folder).num_rows for folder in sorted(output.glob("*/*/part=state"))]
+
+    inbox.add(*([message(offset, 100 * offset, "a")] for offset in range(4)))
+    assert catch_up() == [1, 1, 1, 1]
+    reports.add([write(1, 150, "a"), write(2, 1000, "b")])
+    inbox.add([message(4, 1000, "c")], [message(5, 1000, "c")])
+    assert catch_up() == [3, 1]
+    assert rows(matcher.state.output(), "offset_no", "n_reports") == [(2, 1), (3, 1)]
 
 
 def test_matching_releases_reports_that_can_no_longer_match(spark, inbox, run, output, tmp_path):
@@ -251,7 +320,7 @@ def test_matching_releases_reports_that_can_no_longer_match(spark, inbox, run, o
     await_all(matcher.start(inbox.stream(spark), reports.stream(spark), run))
 
     assert rows(matcher.read()) == [(0, 1, "a", at(299), 1, at(0))]
-    assert rows(matcher.state.carried(), "source_ip") == [("b",), ("c",)]
+    assert rows(matcher.waiting(), "source_ip") == [("b",), ("c",)]
 
 
 def test_retraining_waits_for_both_labels_and_resumes_with_its_saved_model(spark, inbox, run, output):

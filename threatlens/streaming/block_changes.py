@@ -55,6 +55,10 @@ class BlockChangeFeed:
         unsettled = self.state.carried().where(F.unix_micros("changed_at") >= self._settled_before())
         return self.settled().unionByName(unsettled)
 
+    def late(self) -> DataFrame:
+        """The threats that came after their part of the feed was settled, and so are not in it."""
+        return self.state.output("late").drop("change_type")
+
     def _settled_before(self) -> int:
         return self.state.clocks().get("settled_before", BEGINNING)
 
@@ -64,27 +68,35 @@ class BlockChangeFeed:
         clock, n_late = arrivals.agg(F.max(at), F.count_if(is_threat & ~is_in_time)).first()
         if clock is None:
             return
-        if n_late:
-            log.warning("%d threats arrived after their part of the change feed was settled", n_late)
 
         settled_before = max(was_settled_before, clock - self._lateness_micros)
         carried = self.state.carried().where("change_type != 'expire'").drop("change_type")
         changes = self._changes(arrivals.where(is_threat & is_in_time).unionByName(carried), settled_before)
+        if n_late:
+            log.warning("%d threats arrived after their part of the change feed was settled", n_late)
+            changes = changes.unionByName(arrivals.where(is_threat & ~is_in_time), allowMissingColumns=True)
         self.state.advance(
             label,
             changes,
-            emit=is_in_time & (at < settled_before),
+            outputs={"output": is_in_time & (at < settled_before), "late": F.isnull("change_type")},
             keep=F.unix_micros("matters_until") >= settled_before,
             clocks={"settled_before": settled_before},
         )
 
     def _changes(self, threats: DataFrame, settled_before: int) -> DataFrame:
-        """The changes that the threats imply, each with the time up to which it decides later ones."""
-        in_order = Window.partitionBy("source_ip").orderBy("changed_at")
+        """The changes that the threats imply, each with the time up to which it decides later ones.
+
+        Threats further apart than a lifetime and the lateness don't bear on each other. So time is cut
+        into slots that long, and each is answered from its own threats and copies of its neighbours'.
+        """
+        slot_micros = self._ttl_seconds * MICROS_PER_SECOND + self._lateness_micros
+        own_slot = F.floor(F.unix_micros("changed_at") / slot_micros)
+        in_order = Window.partitionBy("source_ip", own_slot + F.col("shift")).orderBy("changed_at")
         expires_at = add_seconds("changed_at", self._ttl_seconds)
         ticks = (
             threats.groupBy("source_ip", "changed_at")
             .agg(F.max("max_score").alias("max_score"))
+            .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
             .withColumns(
                 {
                     "expires_at": expires_at,
@@ -92,6 +104,7 @@ class BlockChangeFeed:
                     "next_at": F.lead("changed_at").over(in_order),
                 }
             )
+            .where("shift = 0")
         )
         lapses = f"coalesce(next_at >= expires_at, unix_micros(expires_at) < {settled_before})"
         return ticks.selectExpr(

@@ -7,6 +7,7 @@ an ordinary DataFrame, which it can pre-aggregate and split like any other.
 
 import json
 from collections.abc import Callable, Mapping
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ BEGINNING = -(2**62)
 
 Clocks = Mapping[str, int]
 
+# Saved with the clocks: how many of the newest commits hold carried rows.
+_N_CARRYING = "n_carrying"
+
 
 class CarriedState:
     """A job's output, carried rows and clocks. They are committed together, batch by batch."""
@@ -30,6 +34,7 @@ class CarriedState:
     def __init__(self, spark: SparkSession, location: str, fields: Fields) -> None:
         self.folder = CommitFolder(spark, location)
         self.fields = fields
+        self._unused: list[Commit] = []
 
     def follow(self, stream: DataFrame, step: Callable[[DataFrame, str], None], run: Run) -> StreamingQuery:
         """Start calling ``step`` with the rows and label of each micro-batch that was not applied before."""
@@ -44,29 +49,50 @@ class CarriedState:
     def clocks(self) -> Clocks:
         """The clocks, in microseconds, that the last batch left."""
         last = self.folder.latest()
-        return json.loads(self._clock_file(self.folder.path(last)).read_text()) if last else {}
+        return self._clocks_after(last) if last else {}
 
     def carried(self) -> DataFrame:
-        """The rows that the last batch kept for the next."""
-        return self._read("state", self.folder.commits()[-1:])
-
-    def output(self) -> DataFrame:
-        """The rows that all batches have emitted."""
-        return self._read("output", self.folder.commits())
-
-    def advance(self, label: str, rows: DataFrame, emit: Column, keep: Column, clocks: Clocks) -> None:
-        """Finish a batch: add the rows to ``emit`` to the output, carry those to ``keep``, drop the rest."""
-        parts = F.array(F.when(emit, "output"), F.when(keep, "state"))
+        """The rows that are kept for the next batch."""
+        return self._read("state", self._carrying())
+
+    def output(self, name: str = "output") -> DataFrame:
+        """The rows that all batches have sent to an output."""
+        return self._read(name, self.folder.commits())
+
+    def advance(
+        self,
+        label: str,
+        rows: DataFrame,
+        outputs: Mapping[str, Column],
+        keep: Column,
+        clocks: Clocks,
+        is_outdated: Callable[[Clocks], bool] = lambda clocks: True,
+    ) -> None:
+        """Finish a batch: send rows to the ``outputs`` whose conditions they meet, and carry those to ``keep``.
+
+        What an earlier batch kept is carried on, without being written again, until the clocks that
+        it left are outdated. By default they are so at once.
+        """
+        parts = F.array(*(F.when(condition, name) for name, condition in {**outputs, "state": keep}.items()))
         routed = rows.select(*self.fields, F.explode(parts).alias("part")).where(F.isnotnull("part"))
+        carrying = self._carrying()
+        outdated = list(takewhile(lambda commit: is_outdated(self._clocks_after(commit)), carrying))
 
         def write(path: str) -> None:
             routed.write.partitionBy("part").parquet(path)
-            self._clock_file(path).create(json.dumps(dict(clocks)))
+            self._clock_file(path).create(json.dumps({**clocks, _N_CARRYING: len(carrying) - len(outdated) + 1}))
 
         self.folder.commit(write, label)
-        # The state before this one stays for one more batch, for readers that are still using it.
-        for outdated in self.folder.commits()[-3:-2]:
-            self.folder.release(outdated, "part=state")
+        # Outdated state stays for one more batch, for readers that are still using it.
+        for commit in self._unused:
+            self.folder.release(commit, "part=state")
+        self._unused = outdated
+
+    def _carrying(self) -> list[Commit]:
+        return self.folder.commits()[-self.clocks().get(_N_CARRYING, 1) :]
+
+    def _clocks_after(self, commit: Commit) -> Clocks:
+        return json.loads(self._clock_file(self.folder.path(commit)).read_text())
 
     def _read(self, part: str, commits: list[Commit]) -> DataFrame:
         rows = self.folder.read({**self.fields, "part": "string"}, map(self.folder.path, commits))

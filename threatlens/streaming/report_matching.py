@@ -36,7 +36,8 @@ class ReportMatcher:
     A stream-stream join would pair every request of a busy address with every report on it. Here
     both streams are merged and the reports are counted by a look-back, in linear time. A request is
     settled once both streams are ``lateness_seconds`` past it, so it does not matter which runs ahead.
-    A report is released once no unsettled request can match it.
+    A waiting row is written once and matched once, however long the other stream stays quiet. A
+    report is released once no unsettled request can match it.
     """
 
     def __init__(
@@ -63,9 +64,18 @@ class ReportMatcher:
 
     def read(self) -> DataFrame:
         """The matched requests: the settled ones, and the others by the reports seen so far."""
-        rows = self.state.output().unionByName(self.state.carried()).where("write_id IS NULL AND n_reports > 0")
+        rows = self.state.output().unionByName(self._matched(self.waiting()))
         return rows.select(*MESSAGE_POSITION, "source_ip", "received_at", *_MATCH_FIELDS)
 
+    def waiting(self) -> DataFrame:
+        """The unsettled requests, and the reports that they or later ones can match."""
+        return self._waiting(self._settled_before(self.state.clocks()))
+
+    def _waiting(self, settled_before: int) -> DataFrame:
+        life = F.when(F.isnotnull("write_id"), self._ttl_seconds * MICROS_PER_SECOND).otherwise(0)
+        rows = self.state.carried().select(*_ARRIVAL_FIELDS)
+        return rows.where(F.unix_micros("received_at") + life >= settled_before)
+
     def _settled_before(self, clocks: Clocks) -> int:
         return min(clocks.get(stream, BEGINNING) for stream in _STREAMS) - self._lateness_micros
 
@@ -84,18 +94,22 @@ class ReportMatcher:
             log.warning("%d rows arrived too late to be matched in full", seen.n_late)
 
         clocks = {**before, **{stream: max(seen[stream], before.get(stream, BEGINNING)) for stream in active}}
-        settled_before = self._settled_before(clocks)
-        rows = self.state.carried().select(*_ARRIVAL_FIELDS).unionByName(arrivals.where(F.isnotnull("source_ip")))
-        self.state.advance(
-            label,
-            self._matched(rows),
-            emit=~is_report & (at < settled_before) & (F.col("n_reports") > 0),
-            keep=at + F.when(is_report, self._ttl_seconds * MICROS_PER_SECOND).otherwise(0) >= settled_before,
-            clocks=clocks,
-        )
+        was_settled_before, settled_before = self._settled_before(before), self._settled_before(clocks)
+        new = arrivals.where(F.isnotnull("source_ip")).select(*_ARRIVAL_FIELDS)
+        rows = new.withColumns({name: F.lit(None).cast(kind) for name, kind in _MATCH_FIELDS.items()})
+        if settled_before > was_settled_before or seen.n_late:
+            due = self._waiting(was_settled_before).unionByName(new).where(at < settled_before)
+            rows = rows.unionByName(self._matched(due))
+
+        def is_outdated(left: Clocks) -> bool:
+            last_report_ends = left.get("reports", BEGINNING) + self._ttl_seconds * MICROS_PER_SECOND
+            return max(left.get("requests", BEGINNING), last_report_ends) < settled_before
+
+        keep = is_report | (at >= settled_before)
+        self.state.advance(label, rows, {"output": F.isnotnull("n_reports")}, keep, clocks, is_outdated)
 
     def _matched(self, rows: DataFrame) -> DataFrame:
-        """Each report and each request once, the requests with the reports that match them."""
+        """Each request that reports match, once, with their number and the time of the last."""
         tick = ["source_ip", "received_at"]
         requests, reports = rows.where("write_id IS NULL"), rows.where("write_id IS NOT NULL").distinct()
         ticks = (
@@ -109,4 +123,4 @@ class ReportMatcher:
         totals = {"n_reports": ("sum", "n_written"), "last_reported_at": ("max", "written_at")}
         reported = trailing_totals(ticks, ["source_ip"], "received_at", self._ttl_seconds, totals)
         matches = reported.where("n_reports > 0").select(*tick, *totals)
-        return requests.join(matches, tick, "left").distinct().unionByName(reports, allowMissingColumns=True)
+        return requests.join(matches, tick).distinct()
