@@ -9,9 +9,9 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.compare import rows
+from tests.compare import plan_of, rows
 from tests.made_up import at, frame
-from threatlens.operators import quantiles, salting
+from threatlens.operators import lookback, lookup, quantiles, salting
 from threatlens.operators.bloom import SHARD_WORDS, build_filter, probe_filter
 from threatlens.operators.components import connected_components
 from threatlens.operators.keyed import latest_per_key
@@ -51,12 +51,14 @@ def test_trailing_totals(spark, closed, ages, ticks):
     assert rows(result, "key", "time", *totals) == expected
 
 
+@pytest.mark.parametrize("max_slot_seconds", [3, 10])
 @pytest.mark.parametrize(("include_now", "ages"), [(True, range(10)), (False, range(1, 10))])
 @few_examples
 @given(tick_tables)
 @example({("a", 0): 1, ("a", 9): None, ("a", 10): None, ("b", 5): None})
-def test_last_value_within(spark, include_now, ages, ticks):
-    result = last_value_within(tick_frame(spark, ticks), ["key"], "time", 10, "value", include_now)
+def test_last_value_within(spark, max_slot_seconds, include_now, ages, ticks):
+    with patch.object(lookback, "MAX_SLOT_SECONDS", max_slot_seconds):
+        result = last_value_within(tick_frame(spark, ticks), ["key"], "time", 10, "value", include_now)
     expected = [
         (key, at(second), *next(iter(values_aged(ticks, key, second, ages)), (None, None)))
         for key, second in sorted(ticks)
@@ -135,3 +137,14 @@ def test_a_bloom_filter_of_several_shards_has_no_false_negatives_and_few_false_p
     assert shards.count() == 3
     assert shares[True] == 1
     assert shares[False] < 0.01
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_is_broadcast_only_while_its_bytes_are_few(spark, many_tasks, how):
+    facts = spark.range(60).selectExpr("id", "int(if(id < 30, 0, id % 9)) AS key")
+    with patch.object(lookup, "MAX_BROADCAST_BYTES", 1_000):
+        for width, is_small in ((1, True), (1_000, False)):
+            table = spark.range(5).selectExpr("id AS key", f"repeat('x', {width}) AS value")
+            joined = lookup.Lookup(table).join(facts, ["key"], how, spread_by="id")
+            assert rows(joined) == rows(facts.join(table, "key", how))
+            assert ("_salt" not in plan_of(joined)) == is_small

@@ -1,11 +1,10 @@
 """What blocking did to the traffic, and what it would have done."""
 
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.blocklist.active import has_value
@@ -16,8 +15,10 @@ from threatlens.functions.codec import threat_from_json
 from threatlens.functions.requests import is_attack, is_normal
 from threatlens.functions.times import MICROS_PER_SECOND, add_seconds, floor_time, micros_between, millis_between
 from threatlens.operators.lookback import last_value_within
+from threatlens.operators.runs import number_runs
 from threatlens.operators.salting import SaltedRows
 from threatlens.operators.tasks import ships_with_task
+from threatlens.sources.workspace import materialize
 
 CANDIDATE_LIFETIMES = (30, 60, 300, 900, 3600)
 
@@ -66,9 +67,10 @@ def lifetime_tradeoff(scored: DataFrame, lifetimes: Sequence[int] = CANDIDATE_LI
     """
     classes = ("attack", "normal", "unknown")
     traffic_class = F.when(is_attack(), "attack").when(is_normal(), "normal").otherwise("unknown")
+    # Events without an address are never covered, so they all become one tick without a time.
     ticks = (
         scored.withColumn("traffic_class", traffic_class)
-        .groupBy("source_ip", "received_at")
+        .groupBy("source_ip", F.when(F.isnotnull("source_ip"), F.col("received_at")).alias("received_at"))
         .agg(
             F.expr("max(if(is_threat = 1 AND source_ip IS NOT NULL, true, NULL))").alias("blocks"),
             *(F.count_if(F.col("traffic_class") == name).alias(name) for name in classes),
@@ -144,35 +146,46 @@ def replay_inline_blocking(scored: DataFrame, ttl_seconds: int = BLOCK_TTL_SECON
 def _block_starts(scored: DataFrame, ttl_seconds: int) -> DataFrame:
     """The threats that start a block.
 
-    Each start depends on the one before, so this step is sequential per address. It streams over one
-    row per address and slot, which lists the slot's distinct threat instants: at most one per
-    millisecond, however many requests the address sends.
+    A pause of one lifetime ends any block, so the runs of threats between such pauses are independent.
+    A run shorter than a lifetime has one start, its first threat. In a longer one each start depends
+    on the one before, so its distinct instants stream through one task, which keeps only the last start.
     """
-    slots = (
+    ticks = materialize(
         blockable_threats(scored)
         .groupBy("source_ip", "received_at")
-        .agg(F.min("log_id").alias("log_id"))
-        .groupBy("source_ip", floor_time("received_at", ttl_seconds).alias("slot"))
-        .agg(F.expr("sort_array(collect_list(struct(unix_micros(received_at) AS micros, log_id)))").alias("ticks"))
+        .agg(F.min("log_id").alias("starter_id"))
+        .withColumn("slot", floor_time("received_at", ttl_seconds))
+    )
+    spans = ticks.groupBy("source_ip", "slot").agg(
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+        F.min_by("starter_id", "received_at").alias("starter_id"),
+    )
+    run = Window.partitionBy("source_ip", "run_no")
+    spans = (
+        number_runs(spans, ["source_ip"], ttl_seconds, break_at_gap=True)
+        .withColumn("blocked_at", F.min("first_at").over(run))
+        .withColumn("is_long", F.max("last_at").over(run) >= add_seconds("blocked_at", ttl_seconds))
     )
     pick = partial(_first_unblocked_threats, ttl_micros=ttl_seconds * MICROS_PER_SECOND)
-    return (
-        slots.repartition("source_ip")
-        .sortWithinPartitions("source_ip", "slot")
-        .select("source_ip", "ticks.micros", "ticks.log_id")
+    in_long_runs = (
+        ticks.join(spans.where("is_long").select("source_ip", "slot", "run_no"), ["source_ip", "slot"])
+        .repartition("source_ip", "run_no")
+        .sortWithinPartitions("source_ip", "received_at")
+        .select("source_ip", F.unix_micros("received_at").alias("micros"), "starter_id")
         .mapInPandas(pick, "source_ip string, micros bigint, starter_id bigint")
         .select("source_ip", F.timestamp_micros("micros").alias("blocked_at"), "starter_id")
     )
+    return in_long_runs.union(spans.where("NOT is_long AND first_at = blocked_at").select(*in_long_runs.columns))
 
 
 @ships_with_task
 def _first_unblocked_threats(batches: Iterator[pd.DataFrame], ttl_micros: int) -> Iterator[pd.DataFrame]:
     blocked_ip, free_from = None, 0
-    for slots in batches:
+    for threats in batches:
         starts = []
-        for source_ip, instants, log_ids in slots.itertuples(index=False):
-            first = bisect_left(instants, free_from) if source_ip == blocked_ip else 0
-            if first < len(instants):
-                starts.append((source_ip, instants[first], log_ids[first]))
-                blocked_ip, free_from = source_ip, instants[first] + ttl_micros
-        yield pd.DataFrame(starts, columns=["source_ip", "micros", "starter_id"])
+        for row, (source_ip, instant) in enumerate(zip(threats["source_ip"], threats["micros"])):
+            if source_ip != blocked_ip or instant >= free_from:
+                starts.append(row)
+                blocked_ip, free_from = source_ip, instant + ttl_micros
+        yield threats.iloc[starts]

@@ -7,6 +7,7 @@ slot, so every slot can be answered alone. A group then never holds more than tw
 instants, however much traffic the key has.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -16,6 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.functions.times import MICROS_PER_SECOND, micros_between
+from threatlens.sources.workspace import materialize
+
+# A longer look-back for the last value uses slots of this length.
+MAX_SLOT_SECONDS = 300
 
 # For each kind of total: its aggregate, and how two partial results of it combine.
 _TOTALS = {
@@ -73,14 +78,31 @@ def last_value_within(
     has_value = F.isnotnull(value)
     found = {"last_value": F.col(value), "last_at": F.when(has_value, F.col(time))}
     is_fresh = micros_between("last_at", time) < seconds * MICROS_PER_SECOND
+    if seconds > MAX_SLOT_SECONDS:
+        slotted = _carry_over_slots(ticks, keys, time, seconds, value)
+    else:
+        slotted = _spread_over_slots(ticks, time, seconds, has_value)
     return (
-        _spread_over_slots(ticks, time, seconds, has_value)
-        .withColumns({name: F.last(column, ignorenulls=True).over(earlier) for name, column in found.items()})
+        slotted.withColumns({name: F.last(column, ignorenulls=True).over(earlier) for name, column in found.items()})
         .where("NOT _is_copy")
         .select(*ticks.columns, *(F.when(is_fresh, F.col(name)).alias(name) for name in found))
     )
 
 
+def _carry_over_slots(ticks: DataFrame, keys: Sequence[str], time: str, seconds: int, value: str) -> DataFrame:
+    """Use short slots, and copy only the last value of each into the later ones that can look back to it."""
+    slot = F.floor(F.unix_micros(time) / (MAX_SLOT_SECONDS * MICROS_PER_SECOND))
+    own = materialize(ticks.withColumns({"_slot": slot, "_is_copy": F.lit(False)}))
+    later_slots = F.sequence(F.col("_slot") + 1, F.col("_slot") + math.ceil(seconds / MAX_SLOT_SECONDS))
+    copies = (
+        own.where(F.isnotnull(value))
+        .groupBy(*keys, "_slot")
+        .agg(F.max(time).alias(time), F.max_by(value, time).alias(value), F.lit(True).alias("_is_copy"))
+        .withColumn("_slot", F.explode(later_slots))
+    )
+    return own.unionByName(copies, allowMissingColumns=True)
+
+
 def _spread_over_slots(ticks: DataFrame, time: str, seconds: int, is_worth_copying: Column) -> DataFrame:
     width = seconds * MICROS_PER_SECOND
     copies = F.when(is_worth_copying, F.expr("array(false, true)")).otherwise(F.expr("array(false)"))

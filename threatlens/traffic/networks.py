@@ -19,8 +19,8 @@ def injection_crews(events: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
     adds a million edges, not all pairs of them.
     """
     uses = events.where((F.col("attack_type") == "SQLi") & F.col("url_path").contains("?") & is_ipv4("source_ip"))
-    edges = uses.selectExpr("source_ip AS a", "url_path AS b").distinct()
-    # Every payload holds a question mark, and no address does.
+    # A payload, which can be long, goes by its digest and a question mark, which no address holds.
+    edges = uses.selectExpr("source_ip AS a", "concat('?', sha2(url_path, 256)) AS b").distinct()
     nodes = connected_components(edges, edges_per_task).selectExpr(
         "component", "if(contains(node, '?'), NULL, node) AS source_ip"
     )
