@@ -6,7 +6,7 @@ import random
 import time
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timedelta, timezone
-from itertools import count
+from itertools import accumulate, count
 from pathlib import Path
 
 import pyarrow as pa
@@ -193,6 +193,7 @@ ODD_JSON = [
     "{'source_ip': 'a'}",
     '{"source_ip": "a", "latency_ms": 3',
     '{"source_ip": "a"} tail',
+    '{"source_ip": "a"},null] tail',
     '{"source_ip": "a"},{"source_ip": "b"}',
     '{"source_ip": "a"}]',
 ]
@@ -204,7 +205,7 @@ MISTYPED = [
     {"Source_IP": "b"},
     {"trace": {"source_ip": "c", "hops": [1]}},
     {"tags": [1], "ok": True},
-    {"latency_ms": [7]},
+    {"latency_ms": [7], "user_agent": {"a": 1}, "source_ip": False},
 ]
 RULES = [
     {"rule_id": 1, "priority": 20, "signature": "Flood", "http_method": "GET", "path_equals": "/"},
@@ -224,6 +225,10 @@ def awkward_tables() -> dict[str, list[dict]]:
         {"log_id": log_id, "received_at": at(seconds), **fields}
         for log_id, (seconds, fields) in zip(draw.sample(range(-50, 5000), 1500), _awkward_events(draw))
     ]
+    beat = accumulate([100, 100, 110, 0, 90, 100, 89.999, 100, 100, 700], initial=5)
+    logs += [log(6000 + n, seconds, url_path=f"/poll?n={n}") for n, seconds in enumerate(beat)]
+    agents = ["probe", "probe/2", "probe/2 (x)"] * 11
+    logs += [log(7000 + n, n, user_agent=agent, attack_type="SQLi") for n, agent in enumerate(agents)]
     samples = [
         {
             "sample_id": sample_id,

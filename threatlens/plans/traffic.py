@@ -7,7 +7,7 @@ from threatlens.ingest.decode import with_event_time
 from threatlens.plans import inputs
 from threatlens.sources.commits import publish_table
 from threatlens.sources.workspace import new_folder
-from threatlens.traffic import floods, logins, networks, profiles, sketches, windows
+from threatlens.traffic import beacons, floods, logins, networks, profiles, sketches, windows
 
 
 def ip_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,11 @@ def login_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("log_id", "source_ip", "received_at", "n_failures", "first_failure_at", "last_failure_at")
 
 
+def find_periodic_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients that call one path on a steady beat, and how often the live model flags them."""
+    return beacons.periodic_clients(inputs.scored_archive(spark, data_dir))
+
+
 def traffic_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's requests per ten seconds against its last five minutes, to catch floods."""
     return floods.traffic_spikes(inputs.archive(spark, data_dir))
