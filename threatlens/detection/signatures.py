@@ -18,6 +18,9 @@ from threatlens.sources.workspace import materialize
 # Pieces of SQL that give an injection attempt away.
 INJECTION_FRAGMENTS = ("' OR ", "' --", "DROP TABLE", "UNION SELECT")
 
+# The log fields that rules have conditions on.
+TESTED_FIELDS = ("http_method", "url_path", "user_agent", "response_status")
+
 # No more rules than this are fetched, and put into one plan, at a time.
 RULES_PER_PASS = 1_000
 
@@ -103,7 +106,7 @@ def audit_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
     wins = F.col("place") == 0
     # For an inner explode Spark would add a filter that tests all the rules again.
     counts = (
-        with_matching_rules(events, rules)
+        with_matching_rules(events.select(*TESTED_FIELDS, "attack_type"), rules)
         .select("attack_type", F.posexplode_outer("matches.rule_id").alias("place", "rule_id"))
         .groupBy("rule_id")
         .agg(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threatlens.detection import scoring, signatures
+from threatlens.detection import rule_mining, scoring, signatures
 from threatlens.detection.forest import EFFECTS
 from threatlens.functions.display import alert_line
 from threatlens.ingest.decode import parse_log_json
@@ -50,7 +50,8 @@ def tag_attack_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_signature_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each request against the operator's own rules. The best-ranked match names it."""
-    matched = signatures.apply_rules(inputs.archive(spark, data_dir), inputs.rules(spark, data_dir))
+    requests = inputs.archive(spark, data_dir).select("log_id", *signatures.TESTED_FIELDS)
+    matched = signatures.apply_rules(requests, inputs.rules(spark, data_dir))
     return matched.select("log_id", "n_matches", "rule_id", "signature")
 
 
@@ -59,6 +60,14 @@ def signature_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return signatures.audit_rules(inputs.archive(spark, data_dir), inputs.rules(spark, data_dir))
 
 
+def mine_signature_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose rules from the labelled traffic, with the attacks each would add to the operator's own."""
+    rules = inputs.rules(spark, data_dir)
+    mined = materialize(rule_mining.mine_rules(inputs.archive(spark, data_dir), rules))
+    rule_mining.propose_rules(mined, rules, new_folder(spark, "proposed-rules"))
+    return mined
+
+
 def encoded_injection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that carry an injection payload, even behind percent-encoding or letter case."""
     found = signatures.scan_injections(inputs.archive(spark, data_dir))
