@@ -66,14 +66,14 @@ def test_last_value_within(spark, max_slot_seconds, include_now, ages, ticks):
     assert rows(result, "key", "time", "last_value", "last_at") == expected
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 1_000])
+@pytest.mark.parametrize("max_broadcast", [0, 100_000])
 @few_examples
 @given(st.lists(st.tuples(st.sampled_from(["a", None]), st.integers(-3, 3) | st.integers(-(2**62), 2**62)), min_size=9))
 def test_exact_quantiles(spark, max_broadcast, pairs):
     records = ({"key": key, "value": value} for key, value in [*pairs, ("a", None)])
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
     table = frame(spark, records, {"key": "string", "value": "bigint"})
-    with patch.object(quantiles, "MAX_BROADCAST_CHUNKS", max_broadcast):
+    with patch.object(lookup, "MAX_BROADCAST_BYTES", max_broadcast):
         result = quantiles.exact_quantiles(table, ["key"], "value", percents)
 
     expected = []

@@ -112,7 +112,7 @@ def replay_inline_blocking(scored: DataFrame, ttl_seconds: int = BLOCK_TTL_SECON
     """
     own_slot = floor_time("blocked_at", ttl_seconds)
     blocks = (
-        _block_starts(scored, ttl_seconds)
+        block_starts(scored, ttl_seconds)
         .select("*", F.posexplode(F.array(own_slot, add_seconds(own_slot, ttl_seconds))).alias("later", "slot"))
         .groupBy("source_ip", "slot")
         .agg(
@@ -143,7 +143,7 @@ def replay_inline_blocking(scored: DataFrame, ttl_seconds: int = BLOCK_TTL_SECON
     )
 
 
-def _block_starts(scored: DataFrame, ttl_seconds: int) -> DataFrame:
+def block_starts(scored: DataFrame, ttl_seconds: int) -> DataFrame:
     """The threats that start a block.
 
     A pause of one lifetime ends any block, so the runs of threats between such pauses are independent.

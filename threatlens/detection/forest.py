@@ -79,7 +79,9 @@ class Grid:
             f"inline(arrays_zip(sequence(0, size({names[0]}) - 1), {listed})) AS ({cell}, {listed})"
         )
         number = " + ".join(f"{name} * {math.prod(self.shape[axis + 1 :])}" for axis, name in enumerate(bins))
-        in_cell = F.expr(f"coalesce(int({number}), -1) = {cell}")
+        # Where the rows are shuffled, those without a cell are spread over many numbers that match none.
+        nowhere = "-1" if join_hint == "broadcast" else f"-1 - pmod(hash(`{'`, `'.join(rows.columns)}`), 1000000)"
+        in_cell = F.expr(f"coalesce(int({number}), {nowhere}) = {cell}")
         return bin_values(rows, FEATURES, self.edges, bins).join(cells.hint(join_hint), in_cell, "left")
 
 

@@ -21,11 +21,11 @@ class Lookup:
         self.table = materialize(table)
         row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
         self.n_rows, n_bytes = self.table.agg(F.count("*"), F.sum(row_bytes)).first()
-        self._is_small = (n_bytes or 0) <= MAX_BROADCAST_BYTES
+        self.is_small = (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str | None = None) -> DataFrame:
         """``rows`` joined to the table. Where a key can be hot, name a column that tells its rows apart."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
         if spread_by:
             return SaltedRows(rows, keys, spread_by).join(self.table, how)

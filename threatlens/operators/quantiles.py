@@ -10,11 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.operators.keyed import join_groups
+from threatlens.operators.lookup import Lookup
 from threatlens.sources.workspace import materialize
 
-# Up to this many wanted chunks, the other rows are discarded before the shuffle; beyond it, after.
-MAX_BROADCAST_CHUNKS = 50_000
-
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per key, the values at position ``ceil(percent * n / 100)`` among its ``n`` non-null ones.
@@ -42,15 +40,16 @@ def quantiles_from_chunks(
         f"(_before * 100 < _total * {percent} AND _total * {percent} <= (_before + n) * 100)"
         for percent in percents.values()
     )
-    wanted = materialize(
+    measured = Lookup(
         chunks.withColumn("_before", F.sum("n").over(per_key.orderBy("chunk")) - F.col("n"))
         .withColumn("_total", F.sum("n").over(per_key))
         .where(holds_one)
         .select(*groups, "_before", "_total")
     )
 
-    candidates = rows.select(*keys, value, "n", value_chunk(value))
-    if wanted.count() <= MAX_BROADCAST_CHUNKS:
+    wanted, candidates = measured.table, rows.select(*keys, value, "n", value_chunk(value))
+    # If few chunks are wanted, the other rows are discarded before the shuffle; otherwise after it.
+    if measured.is_small:
         wanted = F.broadcast(wanted)
         candidates = join_groups(candidates, wanted, groups, "left_semi")
     position = F.col("_before") + F.sum("n").over(Window.partitionBy(*groups).orderBy(value))

@@ -71,7 +71,7 @@ class BlockChangeFeed:
 
         settled_before = max(was_settled_before, clock - self._lateness_micros)
         carried = self.state.carried().where("change_type != 'expire'").drop("change_type")
-        changes = self._changes(arrivals.where(is_threat & is_in_time).unionByName(carried), settled_before)
+        changes = self.changes(arrivals.where(is_threat & is_in_time).unionByName(carried), settled_before)
         if n_late:
             log.warning("%d threats arrived after their part of the change feed was settled", n_late)
             changes = changes.unionByName(arrivals.where(is_threat & ~is_in_time), allowMissingColumns=True)
@@ -83,7 +83,7 @@ class BlockChangeFeed:
             clocks={"settled_before": settled_before},
         )
 
-    def _changes(self, threats: DataFrame, settled_before: int) -> DataFrame:
+    def changes(self, threats: DataFrame, settled_before: int) -> DataFrame:
         """The changes that the threats imply, each with the time up to which it decides later ones.
 
         Threats further apart than a lifetime and the lateness don't bear on each other. So time is cut
