@@ -52,7 +52,8 @@ def test_a_long_block_is_exported_and_a_wrong_store_leaves_the_export_alone(comm
 
     def monitor_and_export(*batches):
         settings = {"model": table_path(tables, "forest_nodes"), "checkpoint": tmp_path / "saved", "partitions": 1}
-        command("monitor", "--once", folder=inbox.add(*batches).folder, store=store, clock="broker", ttl=3600, **settings)
+        inbox.add(*batches)
+        command("monitor", "--once", folder=inbox.folder, store=store, clock="broker", ttl=3600, **settings)
         command("export", "ips", store=store, at=at(600).isoformat(), to=export)
 
     def exported():

@@ -41,7 +41,7 @@ def test_publishing_logs_its_progress_and_never_reuses_a_position(spark, tmp_pat
         for _ in range(2):
             publish_events(frame(spark, [log(1, 0), log(2, 1)], ARCHIVE_FIELDS), topic, report_seconds=0.02)
     assert len(set(rows(topic.read(spark), "partition_no", "offset_no"))) == 4
-    assert "Sending 2 messages" in caplog.text
+    assert " of 2 messages at " in caplog.text
 
 
 def test_kafka_options():

@@ -189,6 +189,12 @@ def test_a_new_checkpoint_can_write_to_an_old_store(spark, forest, tmp_path, out
     assert [address for address, _, _ in blocks(detector.store)] == ["a", "b"]
 
 
+def test_a_restarted_detector_refuses_to_go_on_without_its_store(spark, forest, inbox, run, output):
+    await_all(Detector(forest, BlockStore(spark, output)).start(inbox.add([message(1, 0)]).stream(spark), run))
+    with pytest.raises(FileNotFoundError):
+        Detector(forest, BlockStore(spark, output / "unmounted")).start(inbox.stream(spark), run)
+
+
 def monitor_settings(awkward_dir, inbox, run, output):
     model = table_path(awkward_dir, "forest_nodes")
     return MonitorSettings(FolderTopic(str(inbox.folder), 1), model, output / "store", run, output / "stats")
@@ -340,6 +346,16 @@ def test_retraining_waits_for_both_labels_and_resumes_with_its_saved_model(spark
     assert retrainer.models.commits() == saved and len(saved) == 1
 
 
+def test_a_bounded_history_still_counts_every_message(spark, inbox, run, output):
+    attack = {"attack_type": "DDoS", **THREAT}
+    inbox.add([message(n, n / 10, **(attack if n % 2 else {})) for n in range(400)], [message(400, 100, **attack)])
+    retrainer = RollingRetrainer(spark, output, period_seconds=100, max_rows=50)
+    await_all(retrainer.start(inbox.stream(spark), run))
+
+    assert rows(retrainer.scores().where("ml_score > 0.5"), "offset_no", "n_trained_on") == [(400, 400)]
+    assert CommitFolder(spark, output / "history").read_latest({"label": "int"}).count() < 80
+
+
 def test_rolling_models_rank_attacks_high(spark, data_dir):
     result = streams.stream_rolling_retrain(spark, data_dir).toArrow()
     expected = run_sql(

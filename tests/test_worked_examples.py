@@ -1,6 +1,7 @@
 """Jobs on a few made-up rows, with results worked out by hand."""
 
 import math
+from itertools import accumulate
 
 import pytest
 
@@ -22,9 +23,9 @@ def numbered(*requests):
 
 def test_threat_board(job):
     records = {
-        "a": {"timestamp": "2025-03-30T00:59:59.999999Z", "attack_type": "SQLi", "http_method": "GET", "ml_score": 0.5625},
+        "a": {"timestamp": "2025-03-30T00:59:59.9Z", "attack_type": "SQLi", "http_method": "GET", "ml_score": 0.5625},
         "b": {"timestamp": "2025-03-30T03:00:00+02:00", "attack_type": "sqli", "url_path": "/x", "ml_score": 0},
-        "c": {"timestamp": "2025-03-30T01:00:00Z", "source_ip": "other", "attack_type": "Brute Force", "ml_score": 1e17},
+        "c": {"timestamp": "2025-03-30T01:00:00Z", "source_ip": "z", "attack_type": "Brute Force", "ml_score": 1e17},
         "d": {"timestamp": "soon"},
     }
     writes = [write(n, 300, key, store_value=as_json(record)) for n, (key, record) in enumerate(records.items())]
@@ -32,7 +33,7 @@ def test_threat_board(job):
     assert rows(job("threat_board", store_writes=writes)) == [
         ("threat:a", 3, "01:59:59", None, "SQLi", "sqli", "GET ", "56.3%"),
         ("threat:b", 1, "03:00:00", None, "sqli", "normal", " /x", "99.0%"),
-        ("threat:c", 2, "03:00:00", "other", "Brute Force", "brute", " ", "10000000000000000000.0%"),
+        ("threat:c", 2, "03:00:00", "z", "Brute Force", "brute", " ", "10000000000000000000.0%"),
         ("threat:d", 4, None, None, None, "normal", " ", "99.0%"),
     ]
 
@@ -42,7 +43,8 @@ def test_only_text_and_numbers_fill_a_text_member(job):
         '{"source_ip": true, "method": ["GET"], "path": {"a": 1}, "user_agent": 1.5}',
         '{"source_ip": "true", "method": "[GET]", "path": "{\\"a\\":1}", "user_agent": false}',
     ]
-    events = job("normalize_alt_logs", alt_log_lines=[{"line_id": n, "line_text": line} for n, line in enumerate(lines)])
+    table = [{"line_id": n, "line_text": line} for n, line in enumerate(lines)]
+    events = job("normalize_alt_logs", alt_log_lines=table)
     assert rows(events, "line_id", "source_ip", "http_method", "url_path", "user_agent") == [
         (0, None, None, None, "1.5"),
         (1, "true", "[GET]", '{"a":1}', None),
@@ -86,7 +88,8 @@ def test_a_burst_ends_after_more_than_thirty_seconds(job):
 
 
 def test_the_delta_feed_hides_renewals_and_brief_lapses(job):
-    writes = [write(1, 10, "a"), write(2, 320, "a"), write(3, 60, "b"), write(4, 70, "c"), write(5, 80, "c", store_value=None)]
+    writes = [write(1, 10, "a"), write(2, 320, "a"), write(3, 60, "b")]
+    writes += [write(4, 70, "c"), write(5, 80, "c", store_value=None)]
     assert rows(job("firewall_delta_feed", store_writes=writes), "sync_time", "address", "list_action") == [
         (at(60), "a", "add"),
         (at(60), "b", "add"),
@@ -118,7 +121,7 @@ def test_ranking_quality_counts_ties_half(job):
 
 
 def test_drift_compares_smoothed_shares(job):
-    samples = [{"sample_id": n, "response_size": 1, "latency_ms": 10 * (1 + n), "is_error": 0, "label": 0} for n in range(2)]
+    samples = [{"sample_id": n, "response_size": 1, "latency_ms": n, "is_error": 0, "label": 0} for n in (10, 20)]
     logs = numbered((0, "a", {"latency_ms": 21}), (1, "a", {"latency_ms": None}))
     drift = job("feature_drift", http_logs=logs, training_samples=samples).where("feature = 'latency_ms'")
     psi = 2 * (1 / 4 - 2 / 5) * math.log(5 / 8) + (2 / 4 - 1 / 5) * math.log(5 / 2)
@@ -164,8 +167,8 @@ def test_an_episode_ends_after_exactly_one_lifetime(job):
 
 
 def test_time_to_detect(job):
-    flood, injection = {"attack_type": "DDoS"}, {"attack_type": "SQLi"}
-    logs = numbered((1, "a", flood), (2.5, "a", flood), (2.5, "a", flood | THREAT), (0, "a", THREAT), (3, "a", injection))
+    flood, sqli = {"attack_type": "DDoS"}, {"attack_type": "SQLi"}
+    logs = numbered((1, "a", flood), (2.5, "a", flood), (2.5, "a", flood | THREAT), (0, "a", THREAT), (3, "a", sqli))
     assert rows(job("time_to_detect", http_logs=logs)) == [
         ("a", "DDoS", 3, at(1), at(2.5), 1500, 1),
         ("a", "SQLi", 1, at(3), None, None, 1),
@@ -176,3 +179,44 @@ def test_entropy_ignores_nulls(job):
     logs = numbered(*((1, address, {}) for address in ("a", "a", "b", "c", None)))
     expected = [(at(start), 5, 3, pytest.approx(1.5), 0) for start in (-5, 0)]
     assert rows(job("network_entropy", http_logs=logs)) == expected
+
+
+def test_a_beat_may_be_off_by_a_tenth_and_miss_a_quarter(job):
+    gaps = {"steady": [100, 110, 0, 90, 100, 89.999, 100, 100, 700]}
+    gaps |= {"erratic": [100, 100, 100, 50, 150], "fast": [0.5] * 9}
+    calls = ((second, address) for address, own in gaps.items() for second in accumulate(own, initial=0))
+    logs = numbered(*((second, address, {"url_path": f"/poll?at={second}", **THREAT}) for second, address in calls))
+    expected = ("steady", "10.0.0.1", "/poll", 100_000, 8, 6, at(0), at(1389.999), 10, 10)
+    assert rows(job("find_periodic_clients", http_logs=logs)) == [expected]
+
+
+def test_only_the_most_general_good_rules_are_proposed(job):
+    def requests(n, agent, kind, **fields):
+        return [(0, "a", {"user_agent": agent, "attack_type": kind, **fields})] * n
+
+    logs = numbered(
+        *requests(8, "tool", "SQLi"),
+        *requests(10, "tool/2", "SQLi"),
+        *requests(2, "toolbar", "Normal"),
+        *requests(30, "Browser", "Normal"),
+        *requests(10, "Browser", "Brute Force", http_method="POST", response_status=401),
+        *requests(2, "Browser", "Normal", http_method="POST"),
+        *requests(2, "Browser", "Normal", response_status=401),
+    )
+    own = [{"rule_id": 1, "priority": 1, "signature": "Tool", "agent_prefix": "tool/"}]
+    assert rows(job("mine_signature_rules", http_logs=logs, signature_rules=own)) == [
+        ("Brute Force", "POST", None, None, 401, 10, 10, 10),
+        ("SQLi", None, None, "tool", None, 20, 18, 8),
+    ]
+
+
+def test_the_firewalls_list_follows_publishing_and_expiry(job):
+    renewed = [(3400, "b", THREAT), (3450, "b", MILD_THREAT)]
+    logs = numbered((0, "a", THREAT), *renewed, (3500, None, THREAT), (3600, "c", THREAT))
+    assert rows(job("publish_detect_export", http_logs=logs)) == [
+        (at(0), "a", at(300), 0.9375, 1, 1, 1, 1),
+        (at(3450), "b", at(3750), 0.625, 3, 3, 3, 1),
+        (at(3600), "b", at(3750), 0.625, 5, 5, 5, 2),
+        (at(3600), "c", at(3900), 0.9375, 5, 5, 5, 2),
+        (at(3750), "c", at(3900), 0.9375, 5, 5, 5, 1),
+    ]

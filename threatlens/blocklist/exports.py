@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from threatlens.blocklist import active
 from threatlens.functions.addresses import threat_key
+from threatlens.functions.codec import threat_from_json
 from threatlens.operators.bloom import SHARD_FIELDS, build_filter, probe_filter
 from threatlens.sources.commits import CommitFolder, publish_table
 from threatlens.sources.files import StoragePath
@@ -23,6 +24,12 @@ def export_blocked_ips(entries: DataFrame, location: str) -> DataFrame:
     return publish_table(active.blocked_ips(entries), location, file_format="json")
 
 
+def export_blocks(entries: DataFrame, location: str) -> DataFrame:
+    """Write each block's address, expiry and score as JSON lines, for firewalls that lift blocks themselves."""
+    blocks = threat_from_json(entries, ["source_ip", "ml_score"]).where("source_ip IS NOT NULL")
+    return publish_table(blocks.select("source_ip", "expires_at", "ml_score"), location, file_format="json")
+
+
 def export_networks(entries: DataFrame, location: str) -> DataFrame:
     """Write the fewest network ranges that hold exactly the blocked IPv4 addresses, as JSON lines."""
     return publish_table(active.cidr_cover(active.blocked_ips(entries)), location, file_format="json")

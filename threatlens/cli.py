@@ -29,6 +29,7 @@ from threatlens.traffic.windows import WindowStatsTable
 
 EXPORTS = {
     "ips": exports.export_blocked_ips,
+    "blocks": exports.export_blocks,
     "networks": exports.export_networks,
     "documents": exports.export_snapshot,
     "filter": exports.export_block_filter,

@@ -2,14 +2,16 @@
 
 import logging
 import time
-import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import Accumulator, inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from threatlens.functions.codec import event_to_json
 from threatlens.sources.topics import Topic
@@ -36,19 +38,15 @@ class PublishReport:
 
 
 def publish_events(logs: DataFrame, topic: Topic, report_seconds: float = REPORT_SECONDS) -> PublishReport:
-    """Send every archived event as one unkeyed JSON message, and log the progress until all are delivered."""
-    spark, group = logs.sparkSession, f"publish-{uuid.uuid4().hex}"
-    started, n_events = time.perf_counter(), logs.count()
-
-    def send() -> None:
-        spark.sparkContext.setJobGroup(group, f"Publish to {topic}")
-        topic.send(logs, event_to_json())
-
+    """Send every archived event as one unkeyed JSON message, and log the count and rate until all are delivered."""
+    spark, started = logs.sparkSession, time.perf_counter()
+    n_events, n_done = logs.count(), spark.sparkContext.accumulator(0)
+    payload = F.when(_counting(n_done)("log_id"), event_to_json())
     with ThreadPoolExecutor(1) as pool:
-        delivery = pool.submit(inheritable_thread_target(spark)(send))
+        delivery = pool.submit(inheritable_thread_target(spark)(topic.send), logs, payload)
         while not wait([delivery], report_seconds).done:
-            seconds, tasks = time.perf_counter() - started, _task_counts(spark.sparkContext, group)
-            log.info("Sending %d messages for %.0f s: %d of %d tasks done", n_events, seconds, *tasks)
+            so_far = PublishReport(n_done.value, time.perf_counter() - started)
+            log.info("Sent %d of %d messages at %.0f events/s", so_far.n_sent, n_events, so_far.events_per_second)
     try:
         delivery.result()
     except (PySparkException, Py4JJavaError, OSError) as error:
@@ -58,10 +56,12 @@ def publish_events(logs: DataFrame, topic: Topic, report_seconds: float = REPORT
     return report
 
 
-def _task_counts(context: SparkContext, group: str) -> tuple[int, int]:
-    """The finished tasks, and all tasks, of the stages that a group's jobs have begun."""
-    tracker = context.statusTracker()
-    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
-    stages = filter(None, map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}))
-    begun = [stage for stage in stages if stage.numActiveTasks or stage.numCompletedTasks]
-    return sum(stage.numCompletedTasks for stage in begun), sum(stage.numTasks for stage in begun)
+def _counting(total: Accumulator) -> Callable[[str], Column]:
+    """A condition that always holds, and adds a task's rows to ``total`` when it ends. Only one column passes."""
+
+    @F.arrow_udf("boolean")
+    def count(ids: pa.Array) -> pa.Array:
+        total.add(len(ids))
+        return pa.repeat(True, len(ids))
+
+    return count.asNondeterministic()

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from threatlens.streaming import windows
 from threatlens.streaming.block_changes import BlockChangeFeed
 from threatlens.streaming.dedup import Deduplicator
 from threatlens.streaming.detector import Detector, VerdictLog
+from threatlens.streaming.firewall_feed import FirewallFeed
 from threatlens.streaming.monitor import MonitorSettings, monitor_summary, run_monitor, start_monitor
 from threatlens.streaming.report_matching import ReportMatcher
 from threatlens.streaming.retraining import RollingRetrainer
@@ -34,6 +36,9 @@ from threatlens.streaming.sessions import SessionTracker
 # How long before the end of the capture the candidate model takes over.
 ROLLOVER_SECONDS = 1_800
 
+# When the firewall's list is refreshed, in seconds from the end of the archive.
+REFRESH_SECONDS = (-3_600, -150, 0, 150)
+
 
 def stream_threat_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run window statistics and threat blocking side by side, and summarise both per address."""
@@ -142,6 +147,20 @@ def train_deploy_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.read().drop("received_at", "model_name")
 
 
+def publish_detect_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the archive in steps, and after each detect, clean the store and export the firewall's list."""
+    logs, folder = inputs.archive(spark, data_dir), new_folder(spark, "firewall-feed")
+    topic = FolderTopic(f"{folder}/topic", max_batch_files=spark.sparkContext.defaultParallelism)
+    feed = FirewallFeed(spark, topic, inputs.forest(spark, data_dir), folder)
+    end, is_published, lists = latest_time(logs), F.lit(False), []
+    for list_time in (add_seconds(end, seconds) for seconds in REFRESH_SECONDS):
+        is_due = F.col("received_at") <= list_time
+        feed.publish(logs.where(is_due & ~is_published))
+        lists.append(feed.refresh(list_time))
+        is_published = is_due
+    return reduce(DataFrame.union, lists)
+
+
 def stream_rolling_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each half hour of the stream with a forest refitted to all labelled traffic before it."""
     with _replayed(spark, data_dir, "retraining") as (replay, run, output):

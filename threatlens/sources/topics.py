@@ -19,7 +19,10 @@ from threatlens.sources.ordered_files import deliver_files, stage_files
 PRODUCER_OPTIONS = {"kafka.compression.type": "snappy", "kafka.acks": "1", "kafka.linger.ms": "5"}
 
 PUBLISHED_FIELDS = {"log_id": "bigint", **MESSAGE_FIELDS}
-MESSAGES_PER_FILE = 100_000
+MESSAGES_PER_FILE = 2_000_000
+
+# A small delivery is still spread over the cores, in files of at least this many messages.
+_FEWEST_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -86,10 +89,16 @@ class FolderTopic:
 
         With no broker to assign positions, each call is a partition of its own and ``log_id`` is the offset.
         """
-        spark = logs.sparkSession
-        partition_no = StoragePath(spark, self.location).newest_file_time()
-        ordered = logs.repartitionByRange(max(1, math.ceil(logs.count() / self.messages_per_file)), *ARCHIVE_ORDER)
-        message = {"partition_no": F.lit(partition_no).cast("bigint"), "offset_no": F.col("log_id"), "payload": payload}
+        spark, n_messages = logs.sparkSession, logs.count()
+        folder = StoragePath(spark, self.location)
+        folder.make_folder()
+        if not n_messages:
+            return
+        n_tasks = min(spark.sparkContext.defaultParallelism, n_messages // _FEWEST_PER_TASK)
+        n_files = max(n_tasks, math.ceil(n_messages / self.messages_per_file))
+        ordered = logs.repartitionByRange(n_files, *ARCHIVE_ORDER).sortWithinPartitions(*ARCHIVE_ORDER)
+        partition_no = F.lit(folder.newest_file_time()).cast("bigint")
+        message = {"partition_no": partition_no, "offset_no": F.col("log_id"), "payload": payload}
         # Readers ignore names that start with an underscore.
         staged = f"{self.location}/_sending-{uuid.uuid4().hex}"
         deliver_files(spark, stage_files(ordered.withColumns(message).select(*PUBLISHED_FIELDS), staged), self.location)

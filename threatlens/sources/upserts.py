@@ -60,7 +60,7 @@ class UpsertTable:
         folded = self.live_commits()
         if not folded:
             return
-        self._release_superseded()
+        self.release_superseded()
         current = self._merged(self.versions(folded))
         kept = current if keep is None else current.where(keep)
         self.folder.replace(kept, label=f"{SNAPSHOT_LABEL}{folded[-1].number}")
@@ -73,11 +73,16 @@ class UpsertTable:
         times. The folded commits stay until the next fold, for readers and for a batch that comes again.
         """
         if self._due_to_fold():
-            self._release_superseded()
+            self.release_superseded()
         while recent := self._due_to_fold():
             label = f"fold-{_generation(recent[0]) + 1}-from-{_first_covered(recent[0])}"
             self.folder.replace(self._merged(self.versions(recent)), label=label)
 
+    def release_superseded(self) -> None:
+        """Free the space of the superseded commits that this object wrote."""
+        for commit in self.superseded_commits():
+            self.folder.release(commit)
+
     def _due_to_fold(self) -> list[Commit]:
         recent = self.live_commits()[-COMMITS_PER_FOLD:]
         return recent if len(recent) == COMMITS_PER_FOLD and len(set(map(_generation, recent))) == 1 else []
@@ -85,10 +90,6 @@ class UpsertTable:
     def _merged(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.keys, self.order).select(*self.fields)
 
-    def _release_superseded(self) -> None:
-        for commit in self.superseded_commits():
-            self.folder.release(commit)
-
 
 def _generation(commit: Commit) -> int:
     fold = _FOLD_LABEL.fullmatch(commit.label)

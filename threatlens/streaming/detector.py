@@ -87,8 +87,13 @@ class Detector:
     forget_expired: bool = False
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        """Start detecting on a message stream, from the saved progress if there is any."""
-        if self.store:
+        """Start detecting on a message stream, from the saved progress if there is any.
+
+        A first start creates the store. A restart must find it, or the blocks written so far would be lifted unnoticed.
+        """
+        if self.store and not self.store.folder.is_in_use():
+            if run.has_begun(messages.sparkSession):
+                raise FileNotFoundError(f"The block store at {self.store.folder.location} is gone")
             self.store.folder.create()
         return micro_batch_sink(self.score(messages), self.process, run)
 

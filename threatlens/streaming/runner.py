@@ -56,6 +56,10 @@ class Run:
     interval_seconds: int = 0
     partitions: int | None = None
 
+    def has_begun(self, spark: SparkSession) -> bool:
+        """Whether a query has saved any progress here."""
+        return bool(StoragePath(spark, f"{self.checkpoint}/commits").list_names())
+
     def branch(self, name: str) -> "Run":
         """The same for one of a job's several queries, each of which saves its own progress."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")

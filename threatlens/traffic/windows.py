@@ -126,6 +126,9 @@ class WindowStatsTable(UpsertTable):
             f"{action} AS merge_action",
         )
 
+    def release_superseded(self) -> None:
+        """Loads are never released, because their names must stay known."""
+
     def _last_load(self) -> int:
         latest = self.folder.latest()
         return latest.number if latest else 0
@@ -137,9 +140,6 @@ class WindowStatsTable(UpsertTable):
             F.min("first_load").alias("first_load"),
         )
 
-    def _release_superseded(self) -> None:
-        """Loads are never released, because their names must stay known."""
-
 
 def _partial_stats() -> list[Column]:
     return [
