@@ -139,12 +139,12 @@ def test_a_bloom_filter_of_several_shards_has_no_false_negatives_and_few_false_p
     assert shares[False] < 0.01
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_lookup_is_broadcast_only_while_its_bytes_are_few(spark, many_tasks, how):
+@pytest.mark.parametrize(("how", "size"), [("inner", None), ("left", "n"), ("semi", "n"), ("anti", None)])
+def test_a_lookup_is_broadcast_only_while_its_bytes_are_few(spark, many_tasks, how, size):
     facts = spark.range(60).selectExpr("id", "int(if(id < 30, 0, id % 9)) AS key")
     with patch.object(lookup, "MAX_BROADCAST_BYTES", 1_000):
         for width, is_small in ((1, True), (1_000, False)):
-            table = spark.range(5).selectExpr("id AS key", f"repeat('x', {width}) AS value")
-            joined = lookup.Lookup(table).join(facts, ["key"], how, spread_by="id")
+            table = spark.range(5).selectExpr("id AS key", "if(id = 0, 33, 3) AS n", f"repeat('x', {width}) AS value")
+            joined = lookup.Lookup(table, size).join(facts, ["key"], how, spread_by="id")
             assert rows(joined) == rows(facts.join(table, "key", how))
             assert ("_salt" not in plan_of(joined)) == is_small

@@ -15,10 +15,13 @@ _ROW_OVERHEAD_BYTES = 24
 
 
 class Lookup:
-    """A table that is computed once and measured. It is broadcast if small, and shuffled otherwise."""
+    """A table that is computed once and measured. It is broadcast if small, and shuffled otherwise.
 
-    def __init__(self, table: DataFrame) -> None:
-        self.table = materialize(table)
+    If its column ``size`` tells how many rows will join each key, hot keys are known without counting them.
+    """
+
+    def __init__(self, table: DataFrame, size: str | None = None) -> None:
+        self.table, self._size = materialize(table), size
         row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
         self.n_rows, n_bytes = self.table.agg(F.count("*"), F.sum(row_bytes)).first()
         self.is_small = (n_bytes or 0) <= MAX_BROADCAST_BYTES
@@ -28,5 +31,6 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
         if spread_by:
-            return SaltedRows(rows, keys, spread_by).join(self.table, how)
+            sizes = self.table.select(*keys, self._size) if self._size else None
+            return SaltedRows(rows, keys, spread_by, sizes).join(self.table, how)
         return rows.join(self.table, list(keys), how)

@@ -6,7 +6,7 @@ was just aggregated by the join key does not, so those joins are salted here.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.sources.workspace import materialize
@@ -20,14 +20,17 @@ MAX_HOT_KEYS = 10_000
 class SaltedRows:
     """Rows whose hot keys are spread by the values of another column. Every row takes part in a join.
 
-    Hot keys are known by their hashes, so their list is small however long the keys are.
+    Hot keys are known by their hashes, so their list is small however long the keys are. They are
+    found by counting the rows, unless ``sizes`` already has the keys and then their numbers of rows.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str, sizes: DataFrame | None = None) -> None:
         self._rows, self._keys, self._spread_by = rows, list(keys), spread_by
+        sizes = rows.select(*keys, F.lit(1)) if sizes is None else sizes
         hot = materialize(
-            rows.groupBy(F.xxhash64(*keys).alias("_hot_key"))
-            .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_n_salts"))
+            sizes.toDF(*keys, "_n_rows")
+            .groupBy(self._key_hash().alias("_hot_key"))
+            .agg(F.ceil(F.sum("_n_rows") / ROWS_PER_SALT).alias("_n_salts"))
             .where("_n_salts > 1")
             .orderBy(F.desc("_n_salts"))
             .limit(MAX_HOT_KEYS)
@@ -42,7 +45,9 @@ class SaltedRows:
         copied = self._salted(summaries, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
         return spread.join(copied, [*self._keys, "_salt"], how).drop("_salt")
 
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(key).cast(self._rows.schema[key].dataType.simpleString()) for key in self._keys))
+
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
-        keys = (F.col(key).cast(self._rows.schema[key].dataType) for key in self._keys)
-        marked = rows.withColumn("_hot_key", F.xxhash64(*keys)).join(self._hot, "_hot_key", "left")
+        marked = rows.withColumn("_hot_key", self._key_hash()).join(self._hot, "_hot_key", "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_n_salts")
