@@ -18,7 +18,7 @@ def by_url(docs, labels):
 def shares(spark, sites):
     values = [(host, path, float(n < good)) for (host, path), (good, total) in sites.items() for n in range(total)]
     posteriors = rows(site_posteriors(frame(spark, values, "host string, path string, chance double")))
-    return {(host, path): good / total for host, path, good, total in posteriors}
+    return {(host, path): good / total for host, path, _, good, total in posteriors}
 
 
 def test_sparse_paths_shrink_to_their_host_and_sparse_hosts_to_the_corpus(spark):

@@ -71,8 +71,8 @@ class Mix:
         self._sized = materialize(docs.select("doc_id", size.alias("size"), *self._identity()))
 
         sources = _targets(self._sized, weights, share, max_epochs)
-        self._sources = Lookup(sources.withColumn("n_blocks", F.ceil(F.col("n_docs") / docs_per_block)))
-        self._quotas = Lookup(_quotas(self._sources.table, _in_blocks(self._sized, self._sources)))
+        self._sources = Lookup(sources.withColumn("n_blocks", F.ceil(F.col("n_docs") / docs_per_block)), size="n_docs")
+        self._quotas = Lookup(_quotas(self._sources.table, _in_blocks(self._sized, self._sources)), size="n_docs")
 
         n_draws = self._quotas.table.agg(F.sum("quota")).first()[0] or 0
         self.n_shards = max(1, math.ceil(n_draws / blocks_per_shard))

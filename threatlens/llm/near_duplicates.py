@@ -84,15 +84,16 @@ def hamming_links(signatures: DataFrame, max_distance: int, block_size: int = DO
         .select((F.shiftleft(place.cast("bigint"), SYMBOLS_PER_CHUNK * SYMBOL_BITS) + masked).alias("group"), "node")
     )
     # Near copies share dozens of keys. Of the keys with the same members, one is enough.
-    shared_keys = (
+    shared_keys = Lookup(
         entries.groupBy("group")
         .agg(F.count("*").alias("n_members"), F.bit_xor(F.xxhash64("node")).alias("members"))
         .where("n_members > 1")
         .groupBy("n_members", "members")
         .agg(F.min("group").alias("group"))
-        .select("group")
+        .drop("members"),
+        size="n_members",
     )
-    members = materialize(Lookup(shared_keys).join(entries, ["group"], spread_by="node")).withColumn("weight", F.lit(1))
+    members = materialize(shared_keys.join(entries, ["group"], "semi", spread_by="node")).withColumn("weight", F.lit(1))
     payloads = signatures.withColumnRenamed("signature", "payload")
     return link_within_groups(members, payloads, partial(SignatureMatcher, max_distance=max_distance), block_size)
 
@@ -116,16 +117,17 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int, docs_per_block: i
 
     takes_part = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
     copies = sketches.where(takes_part).groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    merged = Lookup(copies.where("n > 1").drop("n")).join(sketches, ["digest"], "left", spread_by="doc_id")
+    merged = Lookup(copies.where("n > 1"), size="n").join(sketches, ["digest"], "left", spread_by="doc_id")
     merged = merged.withColumn("node", F.when(takes_part, F.coalesce("first", "doc_id")).otherwise(F.col("doc_id")))
     signatures = materialize(merged.where(takes_part).where("node = doc_id").select("node", "signature"))
 
     clusters = connected_components(hamming_links(signatures, screening_distance(percent), docs_per_block))
     components = connected_components(_confirmed_links(docs, clusters, shingle_words, percent, docs_per_block))
-    smallest = Lookup(components.groupBy("component").agg(F.min("node").alias("smallest")))
-    named = Lookup(smallest.join(components, ["component"], spread_by="node").drop("component"))
+    groups = components.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("n"))
+    named = Lookup(groups, size="n").join(components, ["component"], spread_by="node")
     return (
-        named.join(merged, ["node"], "left", spread_by="doc_id")
+        Lookup(named.select("node", "smallest"))
+        .join(merged, ["node"], "left", spread_by="doc_id")
         .select("doc_id", "n_shingles", F.coalesce("smallest", "node").alias("component_id"))
         .withColumn("kept", F.expr("doc_id = component_id"))
     )

@@ -69,7 +69,7 @@ class QualityModel:
         self._classifier = _fit_classifier(docs, labels, max_labelled_rows)
         self._site = [F.xxhash64(host).alias("host"), F.xxhash64(path).alias("path")]
         self._judged = materialize(self._with_evidence(docs.select("doc_id", "text", *self._site)))
-        self._sites = Lookup(site_posteriors(self._judged.where("chance IS NOT NULL")))
+        self._sites = Lookup(site_posteriors(self._judged.where("chance IS NOT NULL")), size="n")
 
     def scores(self) -> DataFrame:
         """Per row: ``doc_id``, ``evidence``, ``site_prior``, ``quality_score``, and ``kept`` from ``keep_from`` on."""
@@ -105,7 +105,7 @@ class QualityModel:
 
 
 def site_posteriors(judged: DataFrame) -> DataFrame:
-    """From each document's ``chance``, the beta posterior of every ``host`` and ``path``: ``good`` out of ``total``."""
+    """Per ``host`` and ``path``, the beta posterior given its ``n`` documents' ``chance``: ``good`` of ``total``."""
     sums = map(F.expr, ("double(count(*)) AS n", "sum(chance) AS sum", "sum(chance * chance) AS squares"))
     paths = materialize(judged.groupBy("host", "path").agg(*sums))
     mean, host_strength, path_strength = _hyperparameters(paths)
@@ -118,6 +118,7 @@ def site_posteriors(judged: DataFrame) -> DataFrame:
     return hosts.join(weighted, ["host"], spread_by="path").select(
         "host",
         "path",
+        "n",
         (path_strength * host_share + F.col("sum")).alias("good"),
         (path_strength + F.col("n")).alias("total"),
     )

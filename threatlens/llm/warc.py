@@ -74,7 +74,7 @@ def write_warc(
     large = materialize(captures.where(F.length("payload") >= min_revisit_bytes).select("page_id", "digest"))
     originals = large.groupBy("digest").agg(F.min("page_id").alias("original_id"), F.count("*").alias("n_pages"))
     revisits = (
-        Lookup(originals.where("n_pages > 1"))
+        Lookup(originals.where("n_pages > 1"), size="n_pages")
         .join(large, ["digest"], spread_by="page_id")
         .where("page_id IS DISTINCT FROM original_id")
         .select(F.struct("page_id", "digest").alias("capture"), "original_id")
