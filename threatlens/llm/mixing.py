@@ -7,7 +7,8 @@
 4. A permutation per source and epoch turns draws into blocks, and each shard shuffles its own rows.
 
 Everything random is a hash of a document, a block or a tree node, so reruns and retried tasks agree.
-Planning handles one short row per document, and a hot source is just many blocks.
+Planning handles one short row per document, and a hot source is just many blocks. Only the list of
+sources, with one entry for each, is ever in one task.
 """
 
 import math
@@ -20,6 +21,7 @@ from threatlens.defaults import SEED
 from threatlens.llm.splitting_tree import split_quotas
 from threatlens.operators.lookup import Lookup
 from threatlens.operators.ranking import running_totals
+from threatlens.session import PARTITIONS_PER_CORE
 from threatlens.sources.workspace import materialize
 
 MAX_EPOCHS = 3
@@ -28,6 +30,7 @@ BLOCKS_PER_SHARD = 32
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _BLOCKS_PER_CHUNK = 50_000
+_SHARDS_PER_TASK = 16
 
 # Multiplying by a prime permutes the remainders of any smaller number.
 _STRIDE = 2_654_435_761
@@ -85,8 +88,10 @@ class Mix:
         ``shard`` and ``epoch`` are added, and replace any columns of these names.
         """
         packed = docs.drop("shard", "epoch").select(F.struct("*").alias("row"), *self._identity())
-        shuffled = self._place(packed).repartition("shard").sortWithinPartitions("shard", F.xxhash64("key", "epoch"))
-        return shuffled.select("row.*", "shard", "epoch")
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        n_tasks = min(self.n_shards, max(PARTITIONS_PER_CORE * cores, self.n_shards // _SHARDS_PER_TASK))
+        dealt = self._place(packed).repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
+        return dealt.sortWithinPartitions("shard", F.xxhash64("key", "epoch")).select("row.*", "shard", "epoch")
 
     def report(self) -> DataFrame:
         """Per row its ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` words and ``shards``."""

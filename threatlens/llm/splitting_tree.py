@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.functions.sampling import uniform_draw
+from threatlens.llm.arrays import let
 
 # A draw considers this many standard deviations, plus as many steps, either side of the mean.
 # The probability beyond them is too small for a double to add.
@@ -60,8 +61,7 @@ def hypergeometric(population: Column, marked: Column, draws: Column, uniform: C
 
         return F.aggregate(F.sequence(low, high), _walk_state(F.lit(0.0), F.lit(0.0), F.lit(0)), step)
 
-    limit = F.array(uniform * walk(F.lit(0.0))["mass"])
-    return F.least(high, low + F.transform(limit, lambda value: walk(value)["below"])[0])
+    return F.least(high, low + let(uniform * walk(F.lit(0.0))["mass"], walk)["below"])
 
 
 def _walk_state(log_p: Column, mass: Column, below: Column) -> Column:
@@ -81,10 +81,10 @@ def _split(nodes: DataFrame, n_shards: int, seed: int) -> DataFrame:
     def draw(state: Column, part: Column) -> Column:
         """One source against all later ones, given what the earlier ones have left."""
         uniform = uniform_draw(F.struct(low, high, part["source_no"]), "split", seed)
-        count = F.array(hypergeometric(state["population"], part["n"], state["draws"], uniform))
-        return F.transform(
-            count, lambda n: urn(state["population"] - part["n"], state["draws"] - n, F.array_append(state["drawn"], n))
-        )[0]
+        return let(
+            hypergeometric(state["population"], part["n"], state["draws"], uniform),
+            lambda n: urn(state["population"] - part["n"], state["draws"] - n, F.array_append(state["drawn"], n)),
+        )
 
     def half(start: Column, end: Column, parts: Column) -> Column:
         return F.struct(start.alias("low"), end.alias("high"), F.filter(parts, lambda p: p["n"] > 0).alias("parts"))
