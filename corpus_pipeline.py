@@ -1,9 +1,11 @@
 """Turn raw documents into training tokens: filter, deduplicate, redact, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its
-result is written as Parquet to the shared folder, so a lost executor repeats no earlier stage.
+result is written as Parquet and read again, so a lost executor repeats no earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from threatlens.llm.near_duplicates import drop_near_duplicates
 from threatlens.llm.pii import PiiModel
 from threatlens.llm.queries import BPE_RANKS, SOURCE_WEIGHTS, fit_quality_model, tokenizer_file
 from threatlens.llm.tables import DOCUMENT_FIELDS, documents
+from threatlens.session import build_session
 from threatlens.sources.workspace import new_folder
 
 
@@ -62,10 +65,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
-    folder, docs = new_folder(spark, "corpus"), documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a data folder. Each writes a new folder of its name under ``output``."""
+    folder, docs = output or new_folder(spark, "corpus"), documents(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
