@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import plan_of, rows
-from tests.llm.helpers import frame, numbered, read_rows
+from tests.llm.helpers import frame, numbered, prose, read_rows
 from threatlens.llm import queries
 from threatlens.llm.bpe import SPLIT_PATTERN, ByteBpe, Codec, read_ranks
 from threatlens.llm.transducers import MergeTransducer, Utf8Stream
@@ -74,6 +74,13 @@ def test_the_transducer_follows_any_merges_even_when_it_must_forget(seed):
         assert list(map(ord, transducer.encode(text.encode()))) == encoding.encode_ordinary(text)
 
 
+def test_forgetting_known_pieces_changes_no_token(codec, library_encode, monkeypatch):
+    monkeypatch.setattr("threatlens.llm.bpe.MAX_KNOWN_BYTES", 2_000)
+    chance = random.Random(1)
+    for text in (prose(chance, 200) for _ in range(10)):
+        assert codec.encode(pa.array([text])).to_pylist() == [library_encode(text)]
+
+
 def test_vocabularies_that_merges_cannot_make_are_refused():
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     with pytest.raises(ValueError, match="every byte"):
@@ -96,7 +103,8 @@ def test_a_character_is_held_back_until_its_last_token(codec, ranks):
 
 def test_odd_rows(spark, bpe, library_encode):
     texts = [None, "", "same", "same", "a" * 30_000, "many words, " * 300_000]
-    docs = frame(spark, [(None, text, "clash", "kept") for text in texts], "doc_id long, text string, token_ids string, `c.0` string")
+    columns = "doc_id bigint, text string, token_ids string, `c.0` string"
+    docs = frame(spark, [(None, text, "clash", "kept") for text in texts], columns)
     encoded = bpe.encode(docs)
     assert encoded.columns == ["doc_id", "c.0", "token_ids"]
     expected = sorted((text or "", library_encode(text or ""), "kept") for text in texts)
@@ -105,13 +113,15 @@ def test_odd_rows(spark, bpe, library_encode):
 
 
 def test_unknown_and_missing_ids(spark, bpe, ranks):
-    lists = frame(spark, [(0, None), (1, [ranks[b"a"], None, -1, 10**9, ranks[b"\xe2"]])], "doc_id long, token_ids array<int>")
+    ids = [ranks[b"a"], None, -1, 10**9, ranks[b"\xe2"]]
+    lists = frame(spark, [(0, None), (1, ids)], "doc_id bigint, token_ids array<int>")
     assert rows(bpe.decode(lists), "doc_id", "text") == [(0, ""), (1, "a����")]
 
 
 def test_the_query_digests_every_document(spark, data_dir, library_encode):
     result = queries.bpe_round_trip(spark, data_dir)
-    coded = ((doc_id, text, library_encode(text)) for doc_id, text in read_rows(data_dir, "documents", "doc_id", "text"))
+    docs = read_rows(data_dir, "documents", "doc_id", "text")
+    coded = ((doc_id, text, library_encode(text)) for doc_id, text in docs)
     expected = [(doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text)) for doc_id, text, ids in coded]
     assert rows(result) == sorted(expected)
     assert "Exchange" not in plan_of(result)

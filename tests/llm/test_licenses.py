@@ -36,7 +36,7 @@ CASES = {
     "tag line": ("int x\n// SPDX-License-Identifier: LGPL-2.1-only\nint y", ["LGPL-2.1"], "copyleft"),
     "longest name": ("Licensed under CC BY-NC-SA 3.0.", ["CC-BY-NC-SA-3.0"], "noncommercial"),
     "repeated": ("Released under the MIT License. " * 3, ["MIT"], "permissive"),
-    "strictest wins": ("Released under the MIT License. All rights reserved.", ["MIT", "All-Rights-Reserved"], "proprietary"),
+    "strictest wins": ("Released under MIT. All rights reserved.", ["MIT", "All-Rights-Reserved"], "proprietary"),
     "own copyright line": (
         "Copyright 2020 Example. All Rights Reserved.\n\nLicensed under the Apache License, Version 2.0.",
         ["Apache-2.0"],
@@ -60,7 +60,8 @@ def scanned(spark):
 
 @pytest.mark.parametrize("name", CASES)
 def test_each_of_two_equal_rows_is_recognised(scanned, name):
-    assert [(row["licenses"], row["license_category"]) for row in scanned if row["name"] == name] == [CASES[name][1:]] * 2
+    found = [(row["licenses"], row["license_category"]) for row in scanned if row["name"] == name]
+    assert found == [CASES[name][1:]] * 2
 
 
 def test_the_sentences_behind_a_verdict_are_reported(scanned):

@@ -62,7 +62,7 @@ def test_capped_sources_pass_their_excess_on_and_the_shards_hold_what_the_report
 
 
 def test_odd_rows(spark):
-    values = [(None, None, "a"), (1, "", "blank"), (2, "x\ty\xa0z", "a"), (2, "x\ty\xa0z", "a"), (3, "w " * 10**6, "unwanted")]
+    values = [(None, None, "a"), (1, "", "blank"), *[(2, "x\ty\xa0z", "a")] * 2, (3, "w " * 10**6, "unwanted")]
     report = Mix(frame(spark, values, SOURCED), weights_by_name({"a": 1, "blank": 5})).report()
     assert rows(report, "doc_id", "size", "source_size", "target", "taken") == [
         (1, 0, 0, 0.0, 0),
@@ -82,7 +82,8 @@ def test_an_empty_table(spark):
 def test_the_query_meets_its_targets_however_the_rows_are_partitioned(spark, data_dir):
     result, docs = queries.source_mix(spark, data_dir), read_rows(data_dir, "documents", "doc_id", "text", "source")
     report = to_pandas(result)
-    assert sorted(zip(report["doc_id"], report["size"])) == sorted((i, len(text.encode().split())) for i, text, _ in docs)
+    assert dict(zip(report["doc_id"], report["size"])) == {i: len(text.encode().split()) for i, text, _ in docs}
+    assert len(report) == len(docs)
     totals = report.groupby("source").agg({"target": "max", "taken": "sum"})
     assert totals["target"].sum() == pytest.approx(report["size"].sum())
     assert totals["taken"].tolist() == pytest.approx(totals["target"].tolist(), rel=0.05)

@@ -44,7 +44,8 @@ def test_hashed_sets_overlap_as_the_real_ones(texts, n_words):
 
 
 def test_signatures_of_pairs_at_the_threshold_differ_as_theory_says():
-    texts = [" ".join(f"{pair}-{word}" for word in range(start, start + 45)) for pair in range(4000) for start in (0, 5)]
+    halves = range(45), range(5, 50)
+    texts = [" ".join(f"{pair}-{word}" for word in half) for pair in range(4000) for half in halves]
     chunks = sketch_texts(pa.array(texts), 1)[2].values.to_numpy().view(np.uint8).reshape(4000, 2, N_CHUNKS, 8)
     errors = (chunks[:, 0] != chunks[:, 1]).sum(axis=2)
     distances = errors.sum(axis=1)
@@ -76,13 +77,15 @@ def test_groups_equal_brute_force_when_they_span_many_blocks(spark, many_tasks):
     for _ in range(30):
         chain.append(edited(chance, chain[-1], chance.choice([3, 4, 5])))
     texts = [original.upper()] * 100 + [edited(chance, original, chance.randint(1, 8)) for _ in range(150)] + chain
-    texts += [f"{passage} {prose(chance, chance.randint(5, 25))}" for _ in range(80)] + [prose(chance, 50) for _ in range(30)]
+    texts += [f"{passage} {prose(chance, chance.randint(5, 25))}" for _ in range(80)]
+    texts += [prose(chance, 50) for _ in range(30)]
     chance.shuffle(texts)
 
     sets = [shingles(text, 2) for text in texts]
     pairs = combinations(range(len(texts)), 2)
     links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
-    expected = [(i, len(sets[i]), first, i == first) for i, first in smallest_reachable(range(len(texts)), links).items()]
+    components = smallest_reachable(range(len(texts)), links)
+    expected = [(doc_id, len(sets[doc_id]), first, doc_id == first) for doc_id, first in components.items()]
     assert rows(near_duplicate_groups(numbered(spark, texts), 2, docs_per_block=24)) == expected
 
 

@@ -55,7 +55,8 @@ CLEAN = [
 
 def base_spans(text):
     matches = ((kind, found, check) for kind, (rule, check) in BASE_RULES.items() for found in re.finditer(rule, text))
-    return sorted(((kind, *found.span()) for kind, found, check in matches if check(found[0])), key=lambda span: span[1])
+    spans = ((kind, *found.span()) for kind, found, check in matches if check(found[0]))
+    return sorted(spans, key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")
@@ -65,12 +66,13 @@ def model(spark):
 
 def test_personal_data_is_redacted_and_clean_text_left_alone(spark, model):
     texts = [*REDACTIONS, *CLEAN, prose(random.Random(1), 500), "", None]
-    assert rows(model.redact(numbered(spark, texts))) == [(i, REDACTIONS.get(text, text)) for i, text in enumerate(texts)]
+    assert rows(model.redact(numbered(spark, texts))) == list(enumerate(map(REDACTIONS.get, texts, texts)))
 
 
 def test_base_spans_equal_plain_matching_on_tangled_text(spark, model):
     chance = random.Random(2)
-    parts = [*"@.-+_ (é😀", "a", "b.c", "1", "0255", "256", "1.2", "+1 202", "555-0143", "4111111111111111", "x@y.z", "0" * 14]
+    parts = [*"@.-+_ (é😀", "a", "b.c", "1", "0255", "256", "1.2"]
+    parts += ["+1 202", "555-0143", "4111111111111111", "x@y.z", "0" * 14]
     texts = ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", *("".join(chance.choices(parts, k=25)) for _ in range(1500))]
     found = model.find(numbered(spark, texts)).toArrow().sort_by("doc_id")["spans"].to_pylist()
     kept = [[(span["kind"], span["start"], span["end"]) for span in spans if span["is_base"]] for spans in found]

@@ -15,7 +15,8 @@ def corpus():
     chance = random.Random(1)
     good = [prose(chance, 60 + 10 * n) for n in range(40)]
     # The address is made up for the test.
-    planted = [good[20], good[30] + " And more.", f"{prose(chance, 150)} Ask jo@example.org. {prose(chance, 150)}", None, ""]
+    personal = f"{prose(chance, 150)} Ask jo@example.org. {prose(chance, 150)}"
+    planted = [good[20], good[30] + " And more.", personal, None, ""]
     texts = good + ["BUY!!! " * (20 + n) for n in range(10)] + planted
     values = [(n, text, "en", ["a", "b", None][n % 3], len(text or "")) for n, text in enumerate(texts)]
     return [*values, values[5], (None, prose(chance, 200), None, None, None)]

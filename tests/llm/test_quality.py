@@ -41,7 +41,8 @@ def test_the_site_decides_a_doubtful_text_but_not_a_clear_one(spark):
     values = [(texts[host](), f"https://www.{host}.example/{path}/page") for host in texts for path in "ab" * 40]
     values += [(doubtful, None)] * 20
     labels = frame(spark, list(enumerate([1] * 80 + [0] * 80 + [0, 1] * 10)), LABELS)
-    values += [(text, f"http://{host.upper()}.example/a/new") for host in texts for text in (doubtful, values[0][0], values[80][0])]
+    probes = doubtful, values[0][0], values[80][0]
+    values += [(text, f"http://{host.upper()}.example/a/new") for host in texts for text in probes]
 
     docs = frame(spark, [(doc_id, *row) for doc_id, row in enumerate(values)], PAGES)
     verdicts = rows(by_url(docs, labels).scores(), "doc_id", "kept")[-6:]
@@ -50,7 +51,8 @@ def test_the_site_decides_a_doubtful_text_but_not_a_clear_one(spark):
 
 def test_odd_rows(spark):
     chance = random.Random(2)
-    values = [(n, prose(chance, 30 + 40 * n), None) for n in range(30)] + [(30 + n, "$$$ " * (9 + n), "no url") for n in range(9)]
+    values = [(n, prose(chance, 30 + 40 * n), None) for n in range(30)]
+    values += [(30 + n, "$$$ " * (9 + n), "no url") for n in range(9)]
     odd = [(50, None, None), (51, " ", None), (52, "$$$ " * 10**6, None), (None, values[9][1], None), values[9]]
     docs = frame(spark, values + odd, PAGES).withColumns(dict.fromkeys(["kept", "host", "row"], F.lit("clash")))
     labels = [(n, int(n < 30)) for n in range(39)] + [(0, 1), (1, None), (None, 0), (99, 0)]

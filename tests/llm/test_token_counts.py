@@ -26,7 +26,7 @@ def library_counts(tokenizer, text):
 
 @settings(deadline=None, max_examples=300)
 @given(
-    pieces=st.sets(st.builds(str.__add__, st.sampled_from(["", "##"]), st.text("abéè", min_size=1, max_size=4)), min_size=6),
+    pieces=st.sets(st.from_regex("(##)?[abéè]{1,4}", fullmatch=True), min_size=6),
     texts=st.lists(st.text("aaabbbéè ,«　", max_size=30), min_size=1, max_size=4),
 )
 def test_counts_equal_those_of_greedy_matching(pieces, texts):
@@ -42,7 +42,8 @@ def test_failure_links_pop_several_pieces_at_once():
 
 def test_odd_rows_and_totals(spark):
     values = [(None, None), (1, ""), (2, "abcdz, b"), (2, "abcdz, b"), (3, "a" * 3_000_000)]
-    docs = frame(spark, [(*row, "clash", None) for row in values], "doc_id long, text string, n_tokens string, source string")
+    columns = "doc_id bigint, text string, n_tokens string, source string"
+    docs = frame(spark, [(*row, "clash", None) for row in values], columns)
     counted = count_tokens(docs, PIECES)
     assert rows(counted, "doc_id", "n_words", "n_tokens", "n_unknown") == [
         (1, 0, 0, 0),

@@ -55,7 +55,8 @@ def test_bounds_drop_most_pairs_but_none_that_qualifies():
     matrix = np.random.default_rng(2).normal(size=(500, 32))
     columns, scores = Columns(matrix, np.arange(32)), matrix @ matrix.T
     needed = np.sort(scores, axis=1)[:, -5]
-    assert set(zip(*survivors(columns, columns, slice(0, 500), needed))) == set(zip(*np.nonzero(scores >= needed[:, None])))
+    found = survivors(columns, columns, slice(0, 500), needed)
+    assert set(zip(*found)) == set(zip(*np.nonzero(scores >= needed[:, None])))
 
 
 def test_integer_scores_are_exact_beyond_double_precision(spark):
@@ -108,4 +109,5 @@ def test_the_approximate_query_gives_exact_scores_and_finds_the_nearest(spark, d
     nearest = {(query, other) for query, _, other, _ in brute_force(vectors, [i for i in by_id if i % 20 == 0], 20)}
     assert len(found) == len(nearest)
     assert sum((query, other) in nearest for query, _, other, _ in found) >= 0.95 * len(nearest)
-    assert all(score == pytest.approx(np.dot(by_id[query], by_id[other]), abs=1e-14) for query, _, other, score in found)
+    for query, _, other, score in found:
+        assert score == pytest.approx(np.dot(by_id[query], by_id[other]), abs=1e-14)

@@ -79,10 +79,12 @@ def test_damage_is_reported_and_spares_other_records(spark, tmp_path):
     # These archives are damaged on purpose.
     http = {"WARC-Type": "response", "WARC-Record-ID": "framing", "Content-Type": "application/http"}
     revisit = {"WARC-Type": "revisit", "WARC-Record-ID": "lonely", "WARC-Refers-To": "elsewhere"}
-    first = [segment("whole", 3, b"c", 3), segment("whole", 2, b"b"), segment("gap", 1, b"a"), segment("gap", 3, b"c", 2)]
-    second = [segment("whole", 2, b"b"), segment("whole", 1, b"a"), segment("headless", 2, b"b", 1), segment("open", 1, b"a")]
-    third = [segment("short", 1, b"a"), segment("short", 2, b"b", 3), format_record(http, CHUNKED + b"zz")]
-    third += [segment("torn", 1, b"a"), segment("torn", 2, b"b", 2), segment("torn", 2, b"B", 2), format_record(revisit, b"")]
+    first = [segment("whole", 3, b"c", 3), segment("whole", 2, b"b")]
+    first += [segment("gap", 1, b"a"), segment("gap", 3, b"c", 2), segment("headless", 2, b"b", 1)]
+    second = [segment("whole", 2, b"b"), segment("whole", 1, b"a"), segment("open", 1, b"a")]
+    second += [format_record(http, CHUNKED + b"zz"), format_record(revisit, b"")]
+    third = [segment("short", 1, b"a"), segment("short", 2, b"b", 3)]
+    third += [segment("torn", 1, b"a"), segment("torn", 2, b"b", 2), segment("torn", 2, b"B", 2)]
     (tmp_path / "first.warc.gz").write_bytes(b"".join(first))
     (tmp_path / "second.warc").write_bytes(gzip.decompress(b"".join(second)))
     (tmp_path / "third.warc.gz").write_bytes(b"".join(third) + first[0][:30])
@@ -107,4 +109,5 @@ def test_an_empty_table(spark, tmp_path):
 
 
 def test_the_query_matches_its_statement(spark, data_dir):
-    assert_same_rows(queries.warc_round_trip(spark, data_dir), run_statement(data_dir, "pages", statements.ARCHIVED_PAYLOADS))
+    expected = run_statement(data_dir, "pages", statements.ARCHIVED_PAYLOADS)
+    assert_same_rows(queries.warc_round_trip(spark, data_dir), expected)
