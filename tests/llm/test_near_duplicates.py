@@ -1,5 +1,4 @@
 import random
-from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -11,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows
 from tests.llm.helpers import TEXTS, frame, numbered, prose, run_statement, smallest_reachable
-from threatlens.llm import queries, statements
-from threatlens.llm.linking import link_within_groups
+from threatlens.llm import near_duplicates, queries, statements
 from threatlens.llm.near_duplicates import (
     GUARANTEED_DISTANCE,
     drop_near_duplicates,
@@ -65,10 +63,26 @@ def test_no_pair_within_the_guaranteed_distance_is_missed(spark):
     assert rows(links) == [(2 * pair + 1, 2 * pair) for pair in range(0, 60, 2)]
 
 
-def test_a_large_group_of_near_copies_gives_one_edge_per_member(spark):
-    payload = F.array_append(F.sequence(F.lit(-30).cast("bigint"), F.lit(-1)), F.col("id")).alias("payload")
-    members = spark.range(3000).select(F.expr("0L AS group"), F.expr("id AS node"), F.lit(1).alias("weight"), payload)
-    assert 2999 <= link_within_groups(members, members, partial(SetMatcher, percent=80), 160).count() < 3400
+@pytest.mark.parametrize(
+    "n_own_words, has_original, n_groups",
+    [(2, False, 1), (8, True, 1), (8, False, 900), (11, True, 901)],
+    ids=["all alike", "alike only to the original", "a template", "a template and its empty form"],
+)
+def test_a_large_cluster_costs_linear_work(spark, monkeypatch, n_own_words, has_original, n_groups):
+    template = " ".join(map(str, range(40)))
+    texts = [" ".join([template, *(f"{n}-{word}" for word in range(n_own_words))]) for n in range(900)]
+    n_shipped = spark.sparkContext.accumulator(0)
+
+    def counting_matcher(shingles, bounds, percent):
+        n_shipped.add(len(bounds) - 1)
+        return SetMatcher(shingles, bounds, percent)
+
+    # Put everything into one cluster, which makes 56 blocks. Meeting all of them would ship each set 56 times.
+    monkeypatch.setattr(near_duplicates, "hamming_links", lambda rows, *_: rows.selectExpr("node AS a", "0L AS b"))
+    monkeypatch.setattr(near_duplicates, "SetMatcher", counting_matcher)
+    groups = near_duplicate_groups(numbered(spark, texts + [template] * has_original), 1, docs_per_block=16)
+    assert groups.where("kept").count() == n_groups
+    assert n_shipped.value < 4 * 900
 
 
 def test_groups_equal_brute_force_when_they_span_many_blocks(spark, many_tasks):

@@ -1,13 +1,14 @@
 """Connect the matching members of groups of any size, without listing their pairs.
 
 The result is a set of edges whose components are those of all matching pairs. A task gets a tile of
-bounded size and returns a spanning forest of it. A small group is one tile. A large one takes two passes:
+bounded size and returns a spanning forest of it. A small group is one tile. A large one takes three passes:
 
-1. It is cut into blocks, and a small sample of it joins each. The sample's largest component is the
-   same in all these tiles, so whatever they connect with it forms one core.
-2. Every block of members outside the core meets every other block. Pairs within the core need no look.
+1. It is cut into blocks, each a tile. The member that matches the most others there is its hub.
+2. The hub visits every block. Whatever is connected with it forms the core.
+3. The blocks of the other members meet all blocks. Pairs within the core need no look.
 
-So a group of near copies costs linear work however large it is, and no link is lost in any other.
+So a group of near copies costs linear work however large it is, even if they match only their
+original, and no link is lost in any other group.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.operators.lookup import Lookup
@@ -27,84 +28,103 @@ from threatlens.sources.workspace import materialize
 Matches = Callable[[int, np.ndarray], np.ndarray]
 Matcher = Callable[[np.ndarray, np.ndarray], Matches]
 
-_SAMPLES_PER_BLOCK = 16
-
 # A member's role in a tile. Two members on the same side of a tile meet in another one.
-_PLAIN, _SAMPLE, _LEFT, _RIGHT = range(4)
+_HUB, _PLAIN, _LEFT, _RIGHT = range(4)
 _TILE = ("group", "low", "high")
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
+def link_within_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    matcher: Matcher,
+    block_weight: int,
+    rule_out: Callable[[DataFrame], DataFrame] = lambda members: members.withColumn("is_apart", F.lit(False)),
+) -> DataFrame:
     """Edges ``a``, ``b`` from members (``group``, ``node``, ``weight``) and each ``node``'s ``payload`` array.
 
-    A tile weighs about twice ``block_weight`` at most. Both tables are read several times.
+    A tile weighs about twice ``block_weight`` at most. Both tables are read several times. Before the
+    third pass, ``rule_out`` may drop members that cannot match, and mark those that cannot match
+    each other as ``is_apart``.
     """
-    draw = F.xxhash64("group", "node")
+    span = partial(_span, payloads=payloads, matcher=matcher)
     n_blocks = F.ceil(F.sum("weight") / block_weight).alias("n_blocks")
     large = Lookup(members.groupBy("group").agg(n_blocks).where("n_blocks > 2"))
-    sized = large.join(members, ["group"], "left", spread_by="node")
-
-    is_sample = F.pmod(draw, F.col("n_blocks") * _SAMPLES_PER_BLOCK) == 0
-    own_block = F.array(F.coalesce(F.pmod(draw, "n_blocks"), F.lit(0)))
-    blocks = F.when(is_sample, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(own_block)
-    tiles = sized.withColumn("low", F.explode(blocks))
-    tiles = tiles.withColumns({"high": F.col("low"), "role": F.when(is_sample, _SAMPLE).otherwise(_PLAIN)})
-    found = materialize(_span(tiles, payloads, matcher))
+    block = F.coalesce(F.pmod(F.xxhash64("group", "node"), "n_blocks"), F.lit(0))
+    blocks = _in_tile(large.join(members, ["group"], "left", spread_by="node"), block, _PLAIN)
+    found = materialize(span(blocks))
 
     if large.n_rows:
-        core = found.where("in_core").select("group", F.col("a").alias("node"), "in_core").distinct()
-        placed = materialize(sized.where("n_blocks IS NOT NULL").join(core, ["group", "node"], "left"))
-        found = found.union(_span(_remaining_tiles(placed, block_weight), payloads, matcher))
+        best = found.groupBy("group").agg(F.max(F.struct("n_reached", "a"))["a"].alias("node"))
+        hubs = Lookup(large.join(best, ["group"]))
+        visits = _in_tile(hubs.table, F.explode(F.expr("sequence(0, n_blocks - 1)")), _HUB)
+        visited = hubs.join(blocks, ["group"], "semi", spread_by="node")
+        cores = materialize(span(visited.unionByName(visits, allowMissingColumns=True)))
+        found = found.union(cores)
+
+        in_core = cores.selectExpr("`group`", "a AS node", "true AS in_core").distinct()
+        placed = materialize(blocks.where("n_blocks IS NOT NULL").join(in_core, ["group", "node"], "left"))
+        if not placed.where("in_core IS NULL").isEmpty():
+            found = found.union(span(_remaining_tiles(materialize(rule_out(placed)), block_weight)))
     return found.where("a != b").select("a", "b").distinct()
 
 
+def _in_tile(members: DataFrame, block: Column, role: int) -> DataFrame:
+    return members.withColumn("low", block).withColumns({"high": F.col("low"), "role": F.lit(role)})
+
+
 def _remaining_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Number the blocks outside the core first, and put each member in a tile with every block that it must meet."""
-    is_outside, draw = F.isnull("in_core"), F.xxhash64("node", "group")
-    counts = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(is_outside, F.col("weight")).otherwise(0)) / block_weight).alias("n_outside"),
-        F.ceil(F.sum(F.when(is_outside, 0).otherwise(F.col("weight"))) / block_weight).alias("n_core"),
-    )
-    block = F.when(is_outside, F.pmod(draw, "n_outside")).otherwise(F.col("n_outside") + F.pmod(draw, "n_core"))
-    n_partners = F.col("n_outside") + F.when(is_outside, F.col("n_core")).otherwise(0)
+    """Cut each kind of member into blocks. Open blocks meet all others, and those set apart meet the core's."""
+    kinds = ("open", "apart", "core")
+    members = members.withColumn("kind", F.expr("if(in_core, 'core', if(is_apart, 'apart', 'open'))"))
+    weights = {kind: F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0)) for kind in kinds}
+    counts = Lookup(members.groupBy("group").agg(*(F.ceil(weights[kind] / block_weight).alias(kind) for kind in kinds)))
+
+    def blocks(*wanted: str) -> Column:
+        """The numbers of all blocks of some kinds. The kinds take turns in the numbering."""
+        numbers = (f"sequence({kinds.index(kind)}, {len(kinds)} * ({kind} + 1), {len(kinds)})" for kind in wanted)
+        return F.concat(*(F.slice(F.expr(own), 1, F.col(kind).cast("int")) for own, kind in zip(numbers, wanted)))
+
+    def by_kind(*values: Column) -> Column:
+        return F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in zip(kinds, values)))
+
+    own = (len(kinds) * F.pmod(F.xxhash64("node", "group"), kind) + turn for turn, kind in enumerate(kinds))
     role = F.when(F.expr("block < partner"), _LEFT).when(F.expr("block > partner"), _RIGHT).otherwise(_PLAIN)
     return (
-        Lookup(counts.where("n_outside > 0"))
-        .join(members, ["group"], spread_by="node")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        counts.join(members, ["group"], spread_by="node")
+        .withColumn("block", by_kind(*own))
+        .withColumn("partner", F.explode(by_kind(blocks(*kinds), blocks("open", "core"), blocks("open", "apart"))))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner"), "role": role})
     )
 
 
 def _span(tiles: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
     filled = tiles.select(*_TILE, "node", "role").join(payloads.select("node", "payload"), "node")
-    ordered = filled.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
-    links = "group bigint, a bigint, b bigint, in_core boolean"
+    ordered = filled.repartition(*_TILE).sortWithinPartitions(*_TILE, "role", "node")
+    links = "group bigint, a bigint, b bigint, n_reached bigint"
     return ordered.mapInArrow(partial(_span_tiles, matcher=matcher), links)
 
 
 @ships_with_task
 def _span_tiles(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iterator[pa.RecordBatch]:
-    """Link each member to the smallest node that it is connected with in its tile."""
+    """Link each member that matches any other to the first one that it is connected with in its tile."""
     for rows, bounds in _whole_tiles(batches):
         nodes, roles, payloads = rows["node"].to_numpy(), rows["role"].to_numpy(), rows["payload"]
         values, offsets = payloads.values.to_numpy(), payloads.offsets.to_numpy()
-        roots, in_core = nodes.copy(), np.zeros(len(nodes), bool)
+        roots, n_reached = np.empty_like(nodes), np.empty_like(nodes)
         for start, end in pairwise(bounds):
             matches = matcher(values[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start])
-            root = _roots(np.arange(end - start), roles[start:end], matches)
-            roots[start:end] = nodes[start + root]
-            if len(sample := np.flatnonzero(roles[start:end] == _SAMPLE)):
-                anchor = np.bincount(_roots(sample, roles[start:end], matches)[sample]).argmax()
-                in_core[start:end] = root == root[anchor]
-        links = pa.record_batch({"group": rows["group"], "a": nodes, "b": roots, "in_core": in_core})
-        yield links.filter((roots != nodes) | in_core)
-
-
-def _roots(members: np.ndarray, roles: np.ndarray, matches: Matches) -> np.ndarray:
-    """Grow one component after the other. A member that has been reached is never looked for again."""
-    root, unreached = np.arange(len(roles)), members
+            root, n_reached[start:end] = _grow_components(roles[start:end], matches)
+            roots[start:end] = start + root
+        links = pa.record_batch({"group": rows["group"], "a": nodes, "b": nodes[roots], "n_reached": n_reached})
+        yield links.filter((roots != np.arange(len(nodes))) | (n_reached > 0))
+
+
+def _grow_components(roles: np.ndarray, matches: Matches) -> tuple[np.ndarray, np.ndarray]:
+    """Each member's root, and how many others it reached first. One that is reached is never looked for again.
+
+    Where a hub is visiting, only its component is grown.
+    """
+    root, n_reached, unreached = np.arange(len(roles)), np.zeros(len(roles), int), np.arange(len(roles))
     while len(unreached) > 1:
         first, unreached = unreached[0], unreached[1:]
         waiting = [first]
@@ -112,10 +132,12 @@ def _roots(members: np.ndarray, roles: np.ndarray, matches: Matches) -> np.ndarr
             one = waiting.pop()
             others = unreached[roles[unreached] != roles[one]] if roles[one] in (_LEFT, _RIGHT) else unreached
             if len(reached := others[matches(one, others)]):
-                root[reached] = first
+                root[reached], n_reached[one] = first, len(reached)
                 waiting.extend(reached)
                 unreached = unreached[root[unreached] != first]
-    return root
+        if roles[first] == _HUB:
+            break
+    return root, n_reached
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:

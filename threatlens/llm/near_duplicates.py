@@ -139,8 +139,36 @@ def _confirmed_links(
     """Shingle the clustered documents once more, which costs less than storing the sets of all."""
     texts = Lookup(clusters.toDF("doc_id", "group")).join(docs, ["doc_id"]).withColumnRenamed("doc_id", "node")
     sets = materialize(map_texts(texts, lambda part: [shingle_sets(part, shingle_words)], "payload array<bigint>"))
-    members = sets.select("group", "node", F.greatest(F.size("payload"), F.lit(_SHINGLES_PER_DOC)).alias("weight"))
-    return link_within_groups(members, sets, partial(SetMatcher, percent=percent), docs_per_block * _SHINGLES_PER_DOC)
+    members = sets.select("group", "node", F.size("payload").cast("bigint").alias("size"))
+    return link_within_groups(
+        members.withColumn("weight", F.greatest("size", F.lit(_SHINGLES_PER_DOC))),
+        sets,
+        partial(SetMatcher, percent=percent),
+        docs_per_block * _SHINGLES_PER_DOC,
+        partial(_rule_out_by_unique_shingles, sets=sets, percent=percent),
+    )
+
+
+def _rule_out_by_unique_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """A shingle that only one member of a cluster has is in all its unions and in none of its intersections.
+
+    Its other shingles can make up for only so many of those. A member with more matches nobody, and
+    two that each have over half as many cannot match each other. This settles pages that share a
+    template but have a text of their own, without comparing them.
+    """
+    unique = (
+        Lookup(members.select("group").distinct())
+        .join(sets, ["group"], spread_by="node")
+        .select("group", "node", F.explode("payload").alias("shingle"))
+        .groupBy("group", "shingle")
+        .agg(F.count("*").alias("n_members"), F.min("node").alias("node"))
+        .where("n_members = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_unique"))
+    )
+    n_unique = F.zeroifnull("n_unique")
+    allowance, cost = (100 - percent) * (F.col("size") - n_unique), percent * n_unique
+    return members.join(unique, "node", "left").where(cost <= allowance).withColumn("is_apart", 2 * cost > allowance)
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
