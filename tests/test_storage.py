@@ -10,6 +10,7 @@ from tests.compare import rows
 from threatlens.plans import inputs
 from threatlens.schemas import MESSAGE_ORDER
 from threatlens.session import session_settings
+from threatlens.sources import folding
 from threatlens.sources import replay as replay_module
 from threatlens.sources.commits import CommitFolder
 from threatlens.sources.replay import Replay
@@ -69,6 +70,21 @@ def test_compaction_keeps_the_content_and_bounds_the_commits(spark, tmp_path):
     assert len(table.folder.commits()) == 4
 
 
+def test_a_log_folds_like_a_counter_but_leaves_large_commits_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folding, "COMMITS_PER_FOLD", 3)
+    log, n_live = folding.FoldedLog(spark, tmp_path, IDS), []
+    for number in range(13):
+        if number == 9:
+            monkeypatch.setattr(folding, "MAX_FOLD_BYTES", 0)
+        log.folder.append(spark.range(number, number + 1, numPartitions=1))
+        log.fold_recent()
+        n_live.append(len(log.live_commits()))
+
+    assert n_live == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 4, 5]
+    assert rows(log.read()) == [(number,) for number in range(13)]
+    assert len(log.superseded_commits()) == 6
+
+
 def session_on(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

@@ -17,7 +17,7 @@ from threatlens.functions.codec import threat_from_json
 from threatlens.ingest.publish import publish_events
 from threatlens.plans import sql, streams
 from threatlens.schemas import ARCHIVE_FIELDS, WRITE_FIELDS
-from threatlens.sources import upserts
+from threatlens.sources import folding
 from threatlens.sources.commits import CommitFolder
 from threatlens.sources.tables import table_path
 from threatlens.sources.topics import FolderTopic
@@ -92,7 +92,7 @@ def test_window_stats_emit_only_changed_groups_and_release_old_state(spark, inbo
 
 
 def test_a_window_table_stays_in_few_folders(spark, inbox, run, output, forget_last_batch, monkeypatch):
-    monkeypatch.setattr(upserts, "COMMITS_PER_FOLD", 2)
+    monkeypatch.setattr(folding, "COMMITS_PER_FOLD", 2)
     table = windows.WindowTable(spark, output)
     for offsets in (range(2), range(2, 8)):
         inbox.add(*([message(offset, offset / 2)] for offset in offsets))

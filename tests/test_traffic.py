@@ -8,7 +8,7 @@ from tests.made_up import at, frame, log
 from threatlens.ingest.decode import with_event_time
 from threatlens.plans import inputs, sql, traffic
 from threatlens.schemas import ARCHIVE_FIELDS
-from threatlens.sources import upserts
+from threatlens.sources import folding
 from threatlens.traffic.networks import injection_crews
 from threatlens.traffic.windows import WindowStatsTable, with_recent_traffic
 
@@ -38,7 +38,7 @@ def test_a_load_is_merged_once_and_writes_only_its_own_rows(spark, tmp_path):
 
 
 def test_loads_over_many_hours_make_few_files_and_survive_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "COMMITS_PER_FOLD", 2)
+    monkeypatch.setattr(folding, "COMMITS_PER_FOLD", 2)
     events = with_event_time(frame(spark, [log(hour, 3600 * hour) for hour in range(1500)], ARCHIVE_FIELDS))
     table = WindowStatsTable(spark, tmp_path)
     for name in "abcdea":

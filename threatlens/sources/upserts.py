@@ -1,29 +1,22 @@
 """A keyed table whose upserts cost only as much as the rows that change."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from threatlens.operators.keyed import latest_per_key
 from threatlens.schemas import Fields
-from threatlens.sources.commits import Commit, CommitFolder
+from threatlens.sources.commits import Commit
+from threatlens.sources.folding import SNAPSHOT_LABEL, FoldedLog
 
-SNAPSHOT_LABEL = "snapshot-"
 
-# So many commits of one generation are folded into one of the next, labelled with that and with where they began.
-COMMITS_PER_FOLD = 16
-_FOLD_LABEL = re.compile(r"fold-(?P<generation>\d+)-from-(?P<first>\d+)")
-
-
-class UpsertTable:
+class UpsertTable(FoldedLog):
     """Rows are appended, and a read keeps each key's greatest by ``order``, then the last written."""
 
     def __init__(
         self, spark: SparkSession, location: str, fields: Fields, keys: Sequence[str], order: Sequence[str] = ()
     ) -> None:
-        self.folder = CommitFolder(spark, location)
-        self.fields = fields
+        super().__init__(spark, location, fields)
         self.keys = keys
         self.order = (*order, "commit_no")
 
@@ -31,27 +24,6 @@ class UpsertTable:
         """Store the rows, unless there are none or ``label`` is already stored."""
         return self.folder.append(rows.select(*self.fields), label)
 
-    def live_commits(self) -> list[Commit]:
-        """The commits that a read has to merge: those that no later snapshot or fold stands for."""
-        live = []
-        for commit in reversed(self.folder.commits()):
-            if not live or commit.number < _first_covered(live[-1]):
-                live.append(commit)
-        return live[::-1]
-
-    def superseded_commits(self) -> list[Commit]:
-        """The commits that no new read needs."""
-        return sorted({*self.folder.commits()} - {*self.live_commits()})
-
-    def versions(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The rows of the live commits, or of those given, with their ``commit_no``. Replaced ones are included."""
-        paths = map(self.folder.path, commits or self.live_commits())
-        return self.folder.read({**self.fields, "commit_no": "bigint"}, paths)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._merged(self.versions())
-
     def compact(self, keep: Column | None = None) -> None:
         """Fold all commits into one snapshot, optionally of only the current rows to ``keep``.
 
@@ -61,43 +33,8 @@ class UpsertTable:
         if not folded:
             return
         self.release_superseded()
-        current = self._merged(self.versions(folded))
-        kept = current if keep is None else current.where(keep)
-        self.folder.replace(kept, label=f"{SNAPSHOT_LABEL}{folded[-1].number}")
-
-    def fold_recent(self) -> None:
-        """Keep the commits of a growing table few, without rewriting all of it again and again.
-
-        They are carried like the digits of a counter. After a million writes a read opens fewer than
-        80 folders, each of which covers one stretch of time, and no row was rewritten more than four
-        times. The folded commits stay until the next fold, for readers and for a batch that comes again.
-        """
-        if self._due_to_fold():
-            self.release_superseded()
-        while recent := self._due_to_fold():
-            label = f"fold-{_generation(recent[0]) + 1}-from-{_first_covered(recent[0])}"
-            self.folder.replace(self._merged(self.versions(recent)), label=label)
-
-    def release_superseded(self) -> None:
-        """Free the space of the superseded commits that this object wrote."""
-        for commit in self.superseded_commits():
-            self.folder.release(commit)
-
-    def _due_to_fold(self) -> list[Commit]:
-        recent = self.live_commits()[-COMMITS_PER_FOLD:]
-        return recent if len(recent) == COMMITS_PER_FOLD and len(set(map(_generation, recent))) == 1 else []
+        current = self.read() if keep is None else self.read().where(keep)
+        self.folder.replace(current, label=f"{SNAPSHOT_LABEL}{folded[-1].number}")
 
     def _merged(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.keys, self.order).select(*self.fields)
-
-
-def _generation(commit: Commit) -> int:
-    fold = _FOLD_LABEL.fullmatch(commit.label)
-    return int(fold["generation"]) if fold else 0
-
-
-def _first_covered(commit: Commit) -> int:
-    """The number of the first commit that this one stands for."""
-    if fold := _FOLD_LABEL.fullmatch(commit.label):
-        return int(fold["first"])
-    return 0 if commit.label.startswith(SNAPSHOT_LABEL) else commit.number

@@ -11,7 +11,7 @@ from threatlens.functions.codec import decode_payload, with_json_fields
 from threatlens.functions.times import add_seconds
 from threatlens.ingest.decode import with_event_time
 from threatlens.schemas import LOG_FIELDS, MESSAGE_FIELDS, MESSAGE_ORDER
-from threatlens.sources.commits import CommitFolder
+from threatlens.sources.folding import FoldedLog
 from threatlens.streaming.runner import Run, folder_sink, start_all, watermark
 
 FRESH_SECONDS = 600
@@ -35,13 +35,13 @@ class Deduplicator:
     """
 
     def __init__(self, spark: SparkSession, location: str, fresh_seconds: int = FRESH_SECONDS) -> None:
-        self._events = CommitFolder(spark, f"{location}/events")
-        self._set_aside = CommitFolder(spark, f"{location}/set_aside")
+        self._events = FoldedLog(spark, f"{location}/events", EVENT_FIELDS)
+        self._set_aside = FoldedLog(spark, f"{location}/set_aside", SET_ASIDE_FIELDS)
         self._fresh_seconds = fresh_seconds
 
     def start(self, messages: DataFrame, run: Run) -> list[StreamingQuery]:
         """Start one query for each of the two outputs."""
-        stale = self._judged(messages, []).where(F.isnotnull("reason")).select(*SET_ASIDE_FIELDS)
+        stale = self._judged(messages, []).where(F.isnotnull("reason"))
         return start_all(
             partial(folder_sink, self._first_arrivals(messages), self._events, run.branch("events"), "update"),
             partial(folder_sink, stale, self._set_aside, run.branch("set_aside")),
@@ -49,11 +49,11 @@ class Deduplicator:
 
     def events(self) -> DataFrame:
         """The first message of every event so far."""
-        return self._events.read(EVENT_FIELDS)
+        return self._events.read()
 
     def set_aside(self) -> DataFrame:
         """The messages that were not fresh: ``no_time``, ``future`` or ``stale``."""
-        return self._set_aside.read(SET_ASIDE_FIELDS)
+        return self._set_aside.read()
 
     def _judged(self, messages: DataFrame, fields: list[str]) -> DataFrame:
         events = with_event_time(with_json_fields(messages, decode_payload(), LOG_FIELDS, ["timestamp_text", *fields]))

@@ -19,6 +19,7 @@ from threatlens.learning.trees import fit_forest
 from threatlens.operators.lookup import Lookup
 from threatlens.schemas import MESSAGE_ORDER, MESSAGE_POSITION
 from threatlens.sources.commits import CommitFolder
+from threatlens.sources.folding import FoldedLog
 from threatlens.sources.models import load_forest, save_model
 from threatlens.sources.workspace import cached
 from threatlens.streaming.runner import Batch, Run, micro_batch_sink, watermark
@@ -58,7 +59,7 @@ class RollingRetrainer:
     ) -> None:
         self.models = CommitFolder(spark, f"{location}/models")
         self._history = CommitFolder(spark, f"{location}/history")
-        self._scores = CommitFolder(spark, f"{location}/scores")
+        self._scores = FoldedLog(spark, f"{location}/scores", SCORE_FIELDS)
         self._period_seconds = period_seconds
         self._max_rows = max_rows
         self._model_for = lru_cache(maxsize=2)(self._fit_or_load)
@@ -76,7 +77,7 @@ class RollingRetrainer:
 
     def scores(self) -> DataFrame:
         """Every message used so far. It has no score if the earlier periods lack either label."""
-        return self._scores.read(SCORE_FIELDS)
+        return self._scores.read()
 
     def _process(self, batch: Batch) -> None:
         with cached(batch.rows) as samples:
@@ -86,10 +87,11 @@ class RollingRetrainer:
             self._remember(samples, period, batch.label)
             while True:
                 scored = self._score(samples.where(F.col("period") == period), period)
-                self._scores.append(scored, f"{batch.label}-{period}")
+                self._scores.folder.append(scored, f"{batch.label}-{period}")
                 if period == last_period:
-                    return
+                    break
                 period = samples.where(F.col("period") > period).agg(F.min("period")).first()[0]
+        self._scores.fold_recent()
 
     def _remember(self, samples: DataFrame, first_period: int, label: str) -> None:
         """Add the labelled samples to the history. Periods that no message can still fall in become one."""

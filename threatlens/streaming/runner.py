@@ -5,7 +5,6 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
 from threading import Event, Lock
 
 from pyspark.errors import StreamingQueryException
@@ -15,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threatlens.defaults import LATENESS_SECONDS
 from threatlens.session import SHUFFLE_PARTITIONS, session_settings
-from threatlens.sources.commits import CommitFolder
 from threatlens.sources.files import StoragePath
+from threatlens.sources.folding import FoldedLog
 
 log = logging.getLogger(__name__)
 
@@ -97,18 +96,18 @@ def micro_batch_sink(
     return _start(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(deliver), run)
 
 
-def store_once(folder: CommitFolder, batch: Batch) -> None:
-    """Commit a micro-batch to a folder, unless it is empty or there already."""
-    if folder.find(batch.label):
-        # The rows are stored already, but only computing them brings the stream's state up to date.
-        batch.rows.write.format("noop").mode("append").save()
-    else:
-        folder.append(batch.rows, batch.label)
+def folder_sink(stream: DataFrame, table: FoldedLog, run: Run, output_mode: str = "append") -> StreamingQuery:
+    """Start committing each non-empty micro-batch to a table, exactly once."""
 
+    def store(batch: Batch) -> None:
+        if table.folder.find(batch.label):
+            # The rows are stored already, but only computing them brings the stream's state up to date.
+            batch.rows.write.format("noop").mode("append").save()
+        else:
+            table.folder.append(batch.rows, batch.label)
+        table.fold_recent()
 
-def folder_sink(stream: DataFrame, folder: CommitFolder, run: Run, output_mode: str = "append") -> StreamingQuery:
-    """Start committing each non-empty micro-batch to a folder, exactly once."""
-    return micro_batch_sink(stream, partial(store_once, folder), run, output_mode)
+    return micro_batch_sink(stream.select(*table.fields), store, run, output_mode)
 
 
 def console_sink(stream: DataFrame, run: Run) -> StreamingQuery:

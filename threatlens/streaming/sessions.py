@@ -9,8 +9,7 @@ from threatlens.detection.scoring import SCORED_FIELDS, score_events
 from threatlens.functions.times import add_seconds
 from threatlens.ingest.decode import parse_log_json
 from threatlens.schemas import ddl
-from threatlens.sources.commits import CommitFolder
-from threatlens.sources.files import StoragePath
+from threatlens.sources.folding import FoldedLog
 from threatlens.sources.tables import no_rows
 from threatlens.streaming.runner import Run, folder_sink, watermark
 
@@ -29,7 +28,7 @@ class SessionTracker:
     """
 
     def __init__(self, spark: SparkSession, location: str, run: Run, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
-        self._closed = CommitFolder(spark, location)
+        self._closed = FoldedLog(spark, location, SESSION_FIELDS)
         self._run = run
         self._gap_seconds = gap_seconds
 
@@ -50,12 +49,12 @@ class SessionTracker:
 
     def closed_sessions(self) -> DataFrame:
         """The sessions that no further request can extend."""
-        return self._closed.read(SESSION_FIELDS)
+        return self._closed.read()
 
     def open_sessions(self) -> DataFrame:
         """The sessions that were still open after the last finished batch."""
-        spark = self._closed.spark
-        if not StoragePath(spark, f"{self._run.checkpoint}/commits").list_names():
+        spark = self._closed.folder.spark
+        if not self._run.has_begun(spark):
             return no_rows(spark, SESSION_FIELDS)
         state = spark.read.format("statestore").load(str(self._run.checkpoint))
         # A state value holds the grouping keys and then the aggregates, in the order of the query.

@@ -13,7 +13,7 @@ from threatlens.functions.times import add_seconds, floor_time, sliding_window
 from threatlens.ingest.decode import parse_log_json, with_event_time
 from threatlens.schemas import MESSAGE_ORDER, Fields
 from threatlens.sources.upserts import UpsertTable
-from threatlens.streaming.runner import Batch, Run, micro_batch_sink, store_once, watermark
+from threatlens.streaming.runner import Run, folder_sink, watermark
 from threatlens.traffic.windows import (
     STATS_INPUT_FIELDS,
     WINDOW_KEY_FIELDS,
@@ -43,13 +43,8 @@ class WindowTable(UpsertTable):
         super().__init__(spark, location, fields, list(WINDOW_KEY_FIELDS))
 
     def follow(self, updates: DataFrame, run: Run) -> StreamingQuery:
-        """Start writing, for each micro-batch, only the groups that it changed. Older batches are folded."""
-
-        def store(batch: Batch) -> None:
-            store_once(self.folder, batch)
-            self.fold_recent()
-
-        return micro_batch_sink(updates.select(*self.fields), store, run, "update")
+        """Start writing, for each micro-batch, only the groups that it changed."""
+        return folder_sink(updates, self, run, "update")
 
 
 def window_stats_updates(messages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threatlens.defaults import WINDOW_SECONDS
 from threatlens.functions.times import sliding_window
 from threatlens.operators.lookback import trailing_totals
-from threatlens.sources.upserts import UpsertTable
+from threatlens.sources.folding import FoldedLog
 
 # The log fields that the statistics are made from.
 STATS_INPUT_FIELDS = ("source_ip", "response_size", "latency_ms")
@@ -84,7 +84,7 @@ def window_entropy(events: DataFrame) -> DataFrame:
     )
 
 
-class WindowStatsTable(UpsertTable):
+class WindowStatsTable(FoldedLog):
     """Event-time window statistics that later loads, late events included, can be merged into.
 
     The table holds sums and counts, not means, so the rows of a window can be added up in any order.
@@ -102,7 +102,7 @@ class WindowStatsTable(UpsertTable):
     }
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location, self.FIELDS, list(WINDOW_KEY_FIELDS))
+        super().__init__(spark, location, self.FIELDS)
 
     def merge(self, events: DataFrame, load_name: str) -> None:
         """Add the events, which have an ``event_time``. A load of a name seen before is ignored."""
@@ -134,7 +134,7 @@ class WindowStatsTable(UpsertTable):
         return latest.number if latest else 0
 
     def _merged(self, versions: DataFrame) -> DataFrame:
-        return versions.groupBy(*self.keys).agg(
+        return versions.groupBy(*WINDOW_KEY_FIELDS).agg(
             *(F.sum(name).alias(name) for name in ("n_events", "size_sum", "n_sizes")),
             *(F.max(name).alias(name) for name in ("max_latency_ms", "last_load")),
             F.min("first_load").alias("first_load"),
