@@ -53,6 +53,7 @@ def map_values(
             for part in _slices(batch):
                 *others, last = part.columns
                 yield pa.record_batch([*others, *compute(last)], names)
+                pa.default_memory_pool().release_unused()
 
     inputs = [*(F.col("`" + name.replace("`", "``") + "`") for name in kept.names), values]
     return rows.select(*(column.alias(f"c{i}") for i, column in enumerate(inputs))).mapInArrow(apply, result)

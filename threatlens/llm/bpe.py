@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from threatlens.llm.batches import broadcast_with_code, map_texts, map_values
 from threatlens.llm.texts import Pieces, Texts, class_table, is_white_space
-from threatlens.llm.transducers import MergeTransducer, Tokens, Utf8Stream
+from threatlens.llm.transducers import MergeTransducer, Utf8Stream
 from threatlens.operators.tasks import ships_with_task
 
 # The pieces that byte-level vocabularies are made for. ``split_pieces`` finds the same with array operations.
@@ -28,8 +28,9 @@ _SPACE = 1
 
 TOKENS_PER_FEED = 1024
 
-# A worker remembers the tokens of this many short pieces, and then starts afresh.
-MAX_KNOWN_PIECES, MAX_KNOWN_BYTES = 600_000, 32
+# A worker remembers pieces and their tokens in arrays of at most this size.
+MAX_KNOWN_BYTES = 24 * 2**20
+_KNOWN = pa.schema({"piece": pa.large_binary(), "tokens": pa.list_(pa.int32())})
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -76,7 +77,7 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._transducer, self._classes = MergeTransducer(ranks), class_table(*PIECE_CLASSES)
-        self._known: dict[bytes, Tokens] = {}
+        self._known = pa.record_batch([[], []], _KNOWN)
         by_id = {rank: token for token, rank in ranks.items()}
         self._unknown = max(by_id) + 1
         spellings = [by_id.get(rank, "�".encode()) for rank in range(self._unknown + 1)]
@@ -85,9 +86,7 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         pieces = split_pieces(Texts(texts), self._classes)
-        distinct = [self._known.get(piece) or self._encode_piece(piece) for piece in pieces.distinct]
-        ids = np.frombuffer("".join(distinct).encode("utf-32-le", "surrogatepass"), "<i4")
-        tokens = pa.ListArray.from_arrays(np.cumsum([0, *map(len, distinct)]), ids).take(pieces.codes)
+        tokens = self._encode_pieces(pieces.distinct).take(pieces.codes)
         return pa.ListArray.from_arrays(tokens.offsets.take(pieces.bounds), tokens.values)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
@@ -107,13 +106,20 @@ class Codec:
             yield stream.feed(self._spell(pa.array([token], pa.int64())).data.tobytes())
         yield stream.finish()
 
-    def _encode_piece(self, piece: bytes) -> Tokens:
-        tokens = self._transducer.encode(piece)
-        if len(self._known) >= MAX_KNOWN_PIECES:
-            self._known.clear()
-        if len(piece) <= MAX_KNOWN_BYTES:
-            self._known[piece] = tokens
-        return tokens
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """Only new pieces go through the transducer. Those met first, which are the commonest, stay known longest."""
+        places, found = np.full(len(pieces), -1), pc.index_in(self._known["piece"], pieces)
+        places[found.drop_null()] = pc.indices_nonzero(found.is_valid())
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+
+        encoded = list(map(self._transducer.encode, new.to_numpy(zero_copy_only=False)))
+        ids = np.frombuffer("".join(encoded).encode("utf-32-le", "surrogatepass"), "<i4")
+        tokens = pa.ListArray.from_arrays(np.cumsum([0, *map(len, encoded)]), ids)
+        known = self._known = pa.concat_batches([self._known, pa.record_batch([new, tokens], _KNOWN)])
+        while self._known.nbytes > MAX_KNOWN_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        return known["tokens"].take(places)
 
     def _spell(self, ids: pa.Array) -> Texts:
         ids = ids.fill_null(-1).to_numpy()

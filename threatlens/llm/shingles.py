@@ -24,7 +24,7 @@ def shingle_sets(texts: pa.Array, n_words: int) -> pa.ListArray:
     A shorter text is one shingle, and a text without words has none.
     """
     words = Texts(texts).lower_ascii().words()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct), np.uint64)[words.codes]
+    hashes = words.map(xxhash.xxh3_64_intdigest, np.uint64)
     counts = np.diff(words.bounds)
     words_left = np.repeat(words.bounds[1:], counts) - np.arange(len(hashes))
     shingles = _mix(hashes)

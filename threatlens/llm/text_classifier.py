@@ -33,7 +33,7 @@ def text_features(column: pa.Array, class_table: np.ndarray) -> np.ndarray:
     texts = Texts(column)
     classes, words, lines = texts.classes(class_table), texts.words(), texts.lines()
     n_bytes, n_words, n_lines = (np.maximum(np.diff(part.bounds), 1) for part in (texts, words, lines))
-    lengths = np.fromiter(map(len, words.distinct), np.int64)[words.codes]
+    lengths = pc.binary_length(words.distinct).to_numpy()[words.codes]
     previous = np.roll(words.codes, 1).astype(np.int64)
     previous[words.bounds[:-1][np.diff(words.bounds) > 0]] = len(words.distinct)
 

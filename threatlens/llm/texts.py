@@ -45,10 +45,14 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class Pieces:
     """Text ``i`` consists of ``distinct[code]`` for each code in ``codes[bounds[i]:bounds[i + 1]]``."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
+    def map(self, function: Callable[[bytes], int], kind: type) -> np.ndarray:
+        """A number for every piece of every text, from one call per distinct piece."""
+        return np.fromiter(map(function, self.distinct.to_numpy(zero_copy_only=False)), kind)[self.codes]
+
 
 class Texts:
     """Non-null texts as one run of UTF-8 bytes. Text ``i`` is ``data[bounds[i]:bounds[i + 1]]``."""
@@ -82,8 +86,7 @@ class Texts:
         if keep is not None:
             data, lengths, firsts = data[keep], lengths[keep[firsts]], firsts[keep[firsts]]
         coded = _byte_strings(data, np.append(0, np.cumsum(lengths))).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return Pieces(distinct, coded.indices.to_numpy(), np.searchsorted(firsts, self.bounds))
+        return Pieces(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(firsts, self.bounds))
 
     def words(self) -> Pieces:
         """The runs of anything but ASCII white space."""

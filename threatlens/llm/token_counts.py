@@ -111,7 +111,7 @@ class PieceCounter:
         starts = texts.changes(classes)
         starts[:-1] |= (classes == _PUNCTUATION) & (texts.data >> 6 != 0b10)
         words = texts.cut(starts, classes != _SPACE)
-        lengths = np.fromiter(map(self.count_word, words.distinct), np.int64)[words.codes]
+        lengths = words.map(self.count_word, np.int64)
         unknown = sums_between(lengths == 0, words.bounds)
         return [pa.array(n) for n in (np.diff(words.bounds), sums_between(lengths, words.bounds) + unknown, unknown)]
 

@@ -7,6 +7,7 @@ all guesses at once and emits the tokens that they agree on. They come to agree
 that depends only on the merges, so a text of any length takes linear time.
 """
 
+import marshal
 from os.path import commonprefix
 
 from threatlens.operators.tasks import ships_with_task
@@ -14,6 +15,9 @@ from threatlens.operators.tasks import ships_with_task
 # Arcs that a worker remembers. Beyond this it forgets them and builds them again, with the same results.
 MAX_ARCS = 500_000
 
+# Later versions of the format can give equal values different bytes.
+_CANONICAL_MARSHAL = 2
+
 # Tokens are kept as strings with their ids as code points, which is Python's most compact sequence.
 Tokens = str
 
@@ -47,33 +51,37 @@ class MergeTransducer:
         self._halves = merges_from_ranks(ranks)
         self._merged = {halves: token for token, halves in self._halves.items()}
         self._unfinished = {token[:length] for token in ranks for length in range(1, len(token))}
-        # States are numbered in steps of 256, so that a state plus a byte names an arc.
-        self._arcs: dict[int, tuple[int, Tokens]] = {}
+        # By state and byte: the number of the next state as a code point, and then the tokens to emit.
+        self._arcs: dict[int, str] = {}
         self._forget()
 
     def encode(self, piece: bytes) -> Tokens:
         """The tokens of one piece of text."""
         arcs, state, tokens = self._arcs, 0, ""
         for byte in piece:
-            state, emitted = arcs.get(state + byte) or self._build_arc(state, byte)
-            tokens += emitted
-        held, _ = self._guesses[state >> 8][-1]
-        return tokens + held
+            arc = arcs.get(state << 8 | byte) or self._build_arc(state, byte)
+            state = ord(arc[0])
+            tokens += arc[1:]
+        return tokens + self._endings[state]
 
     def _forget(self) -> None:
         self._arcs.clear()
-        self._guesses: list[tuple[Guess, ...]] = []
-        self._states: dict[tuple[Guess, ...], int] = {}
-        self._state_of((("", b""),))
-
-    def _state_of(self, guesses: tuple[Guess, ...]) -> int:
-        state = self._states.setdefault(guesses, len(self._guesses) << 8)
-        if state >> 8 == len(self._guesses):
-            self._guesses.append(guesses)
+        self._states: dict[bytes, int] = {}
+        self._guesses: list[bytes] = []
+        self._endings: list[Tokens] = []
+        self._state_of([("", b"")])
+
+    def _state_of(self, guesses: list[Guess]) -> int:
+        """Guesses are needed only to build arcs, so they are stored packed."""
+        packed = marshal.dumps(guesses, _CANONICAL_MARSHAL)
+        state = self._states.setdefault(packed, len(self._guesses))
+        if state == len(self._guesses):
+            self._guesses.append(packed)
+            self._endings.append(guesses[-1][0])
         return state
 
-    def _build_arc(self, state: int, byte: int) -> tuple[int, Tokens]:
-        guesses = self._guesses[state >> 8]
+    def _build_arc(self, state: int, byte: int) -> str:
+        guesses = marshal.loads(self._guesses[state])
         if len(self._arcs) >= self._max_arcs:
             self._forget()
             state = self._state_of(guesses)
@@ -88,9 +96,9 @@ class MergeTransducer:
         )
         alive = [*(guess for guess in grown if guess[1] in self._unfinished), (ended, b"")]
         agreed = commonprefix([held for held, _ in alive])
-        target = self._state_of(tuple((held[len(agreed) :], begun) for held, begun in alive))
-        self._arcs[state + byte] = target, agreed
-        return target, agreed
+        target = self._state_of([(held[len(agreed) :], begun) for held, begun in alive])
+        arc = self._arcs[state << 8 | byte] = chr(target) + agreed
+        return arc
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE turns the bytes of two tokens into just these two.
