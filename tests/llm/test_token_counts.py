@@ -7,8 +7,10 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tests.compare import rows
 from tests.llm.helpers import frame, numbered, read_rows
 from threatlens.llm import queries
-from threatlens.llm.token_counts import PieceCounter, count_tokens, read_word_pieces, token_totals
+from threatlens.llm.texts import class_table
+from threatlens.llm.token_counts import WORD_CLASSES, PieceCounter, count_tokens, read_word_pieces, token_totals
 
+CLASSES = class_table(*WORD_CLASSES)
 PIECES = ["a", "abcdx", "##b", "##c", "##cdy", "##dz", "##a", ","]
 
 
@@ -30,13 +32,13 @@ def library_counts(tokenizer, text):
     texts=st.lists(st.text("aaabbbéè ,«　", max_size=30), min_size=1, max_size=4),
 )
 def test_counts_equal_those_of_greedy_matching(pieces, texts):
-    counts = PieceCounter(pieces).count_texts(pa.array(texts))
+    counts = PieceCounter(pieces, CLASSES).count_texts(pa.array(texts))
     expected = [library_counts(library_tokenizer(pieces), text) for text in texts]
     assert list(zip(*(column.to_pylist() for column in counts))) == expected
 
 
 def test_failure_links_pop_several_pieces_at_once():
-    counter = PieceCounter(PIECES)
+    counter = PieceCounter(PIECES, CLASSES)
     assert [counter.count_word(word) for word in (b"abcdz", b"abcdx", b"abcdy", b"abcd", b"b")] == [4, 1, 3, 0, 0]
 
 

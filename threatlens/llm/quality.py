@@ -65,8 +65,8 @@ class QualityModel:
         max_labelled_rows: int = MAX_LABELLED_ROWS,
         keep_from: float = KEEP_FROM,
     ) -> None:
-        self._keep_from = keep_from
-        self._classifier = _fit_classifier(docs, labels, max_labelled_rows)
+        self._keep_from, self._classes = keep_from, class_table(*CHARACTER_CLASSES)
+        self._classifier = _fit_classifier(docs, labels, self._classes, max_labelled_rows)
         self._site = [F.xxhash64(host).alias("host"), F.xxhash64(path).alias("path")]
         self._judged = materialize(self._with_evidence(docs.select("doc_id", "text", *self._site)))
         self._sites = Lookup(site_posteriors(self._judged.where("chance IS NOT NULL")), size="n")
@@ -82,7 +82,7 @@ class QualityModel:
 
     def _with_evidence(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by its ``evidence``, and the ``chance`` of being good that it has by that alone."""
-        classifier, classes = self._classifier, class_table(*CHARACTER_CLASSES)
+        classifier, classes = self._classifier, self._classes
 
         def judge(texts: pa.Array) -> list[pa.Array]:
             features = text_features(texts, classes)
@@ -149,8 +149,7 @@ def _hyperparameters(paths: DataFrame) -> tuple[float, float, float]:
     return mean, strength(same_host), strength(same_path - same_host)
 
 
-def _fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int) -> TextClassifier | None:
-    classes = class_table(*CHARACTER_CLASSES)
+def _fit_classifier(docs: DataFrame, labels: DataFrame, classes: np.ndarray, max_rows: int) -> TextClassifier | None:
     sample = (
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
         .groupBy("doc_id")

@@ -3,7 +3,6 @@
 import sys
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,6 @@ def is_white_space(characters: pa.Array) -> pa.Array:
     return pc.match_substring_regex(characters, r"[\t-\r\x{85}\p{Z}]")
 
 
-@cache
 def class_table(*tests: Callable[[pa.Array], pa.Array]) -> np.ndarray:
     """For each code point the number, from 1, of the last test that its character passes, or 0."""
     points = np.arange(sys.maxunicode + 1, dtype="<u4")

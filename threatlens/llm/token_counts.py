@@ -59,7 +59,7 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
     any length; a null or empty text counts zero. Every row gives one row, repeated or not, and an
     empty table gives an empty one. Other columns pass through, unless a count replaces them by name.
     """
-    counter = broadcast_with_code(docs.sparkSession, PieceCounter(pieces))
+    counter = broadcast_with_code(docs.sparkSession, PieceCounter(pieces, class_table(*WORD_CLASSES)))
     outputs = "n_words bigint, n_tokens bigint, n_unknown bigint"
     return map_texts(docs, lambda texts: counter.value.count_texts(texts), outputs)
 
@@ -73,10 +73,10 @@ def token_totals(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @ships_with_task
 class PieceCounter:
-    """The longest-match automaton of a vocabulary, over UTF-8 bytes."""
+    """A vocabulary's longest-match automaton over UTF-8 bytes. ``classes`` is the table of ``WORD_CLASSES``."""
 
-    def __init__(self, pieces: Iterable[str]) -> None:
-        self._classes = class_table(*WORD_CLASSES)
+    def __init__(self, pieces: Iterable[str], classes: np.ndarray) -> None:
+        self._classes = classes
         self._edges: list[dict[int, int]] = [{}, {}]
         piece_ends = {self._insert(piece) for piece in pieces}
         self._failure, self._popped = [_NOWHERE] * len(self._edges), [0] * len(self._edges)
