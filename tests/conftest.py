@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,7 +13,7 @@ from threatlens.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
         # On small tables the optimising compiler costs more time than it saves.
@@ -22,7 +23,9 @@ def spark() -> Iterator[SparkSession]:
         # The test data spans the hour that this zone's clocks skip, so any reliance on it shows.
         "spark.sql.session.timeZone": "Europe/London",
     }
-    session = build_session("local[*]", settings)
+    # Python workers start in the JVM's folder. Like those of a cluster, they should not find this package there.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
