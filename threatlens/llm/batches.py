@@ -69,7 +69,6 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows that hold about ``SLICE_SIZE`` in their last column."""
     values = batch.columns[-1]
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    _, starts, counts = np.unique(
-        np.cumsum(sizes.fill_null(0).to_numpy()) // SLICE_SIZE, return_index=True, return_counts=True
-    )
+    sizes = sizes.fill_null(0).to_numpy()
+    _, starts, counts = np.unique((np.cumsum(sizes) - sizes) // SLICE_SIZE, return_index=True, return_counts=True)
     return map(batch.slice, starts, counts)
