@@ -86,7 +86,7 @@ def test_the_query_meets_its_targets_however_the_rows_are_partitioned(spark, dat
     assert len(report) == len(docs)
     totals = report.groupby("source").agg({"target": "max", "taken": "sum"})
     assert totals["target"].sum() == pytest.approx(report["size"].sum())
-    assert totals["taken"].tolist() == pytest.approx(totals["target"].tolist(), rel=0.05)
+    assert totals["taken"].tolist() == pytest.approx(totals["target"].tolist(), rel=0.005)
     assert (report["taken"] <= 3 * report["size"]).all() and "Python" not in plan_of(result)
     again = Mix(frame(spark, docs[::-1], SOURCED).repartition(5), weights_in_turn(queries.SOURCE_WEIGHTS)).report()
     assert rows(again, "doc_id", "taken") == sorted(zip(report["doc_id"], report["taken"]))

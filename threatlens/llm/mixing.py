@@ -165,19 +165,13 @@ def _quotas(sources: DataFrame, blocked: DataFrame) -> DataFrame:
         .where("gap > 0 AND gap <= words")
         .select("source_no", "block", "gap")
     )
-
-    # Documents are taken in random order while they fit. The shortest of the others then close the gap.
-    block = Window.partitionBy("source_no")
-    fits = F.sum("words").over(block.orderBy("key")) <= F.col("gap")
-    filled = F.sum("words").over(block.orderBy(F.desc("fits"), "words", "key"))
     cuts = (
         last_blocks.join(blocked, ["source_no", "block"])
         .groupBy("source_no", "block", "gap", "key")
         .agg(F.sum("size").alias("words"))
-        .withColumn("fits", fits)
-        .withColumn("is_taken", F.col("fits") | (filled - F.col("words") / 2 < F.col("gap")))
-        .groupBy("source_no", F.col("block").alias("last_block"))
-        .agg(F.collect_list(F.when(F.col("is_taken"), F.col("key"))).alias("last_keys"))
+        .groupBy("source_no", F.col("block").alias("last_block"), "gap")
+        .agg(F.sort_array(F.collect_list(F.struct("key", "words"))).alias("docs"))
+        .select("source_no", "last_block", _closest_fill(F.col("docs"), F.col("gap")).alias("last_keys"))
     )
     return (
         sources.join(cuts, "source_no", "left")
@@ -186,6 +180,31 @@ def _quotas(sources: DataFrame, blocked: DataFrame) -> DataFrame:
     )
 
 
+def _closest_fill(docs: Column, gap: Column) -> Column:
+    """The keys of some of one block's documents, whose words come close to the gap.
+
+    A trial goes once round the block in its random order, and takes each document that still fits,
+    or each of which half still fits. The best trial over all starting points wins.
+    """
+
+    def state(left: Column, keys: Column) -> Column:
+        return F.struct(left.alias("left"), keys.alias("keys"))
+
+    def trials(share_to_fit: float) -> Column:
+        def take(so_far: Column, doc: Column) -> Column:
+            taken = state(so_far["left"] - doc["words"], F.array_append(so_far["keys"], doc["key"]))
+            return F.when(share_to_fit * doc["words"] <= so_far["left"], taken).otherwise(so_far)
+
+        def trial(start: Column) -> Column:
+            round_trip = F.slice(F.concat(docs, docs), start, F.size(docs))
+            nothing = state(gap, F.array().cast("array<bigint>"))
+            return F.aggregate(round_trip, nothing, take, lambda end: state(F.abs(end["left"]), end["keys"]))
+
+        return F.transform(F.sequence(F.lit(1), F.size(docs)), trial)
+
+    return F.array_min(F.concat(trials(1), trials(0.5)))["keys"]
+
+
 def _draw_blocks(ranges: DataFrame, seed: int) -> DataFrame:
     """For each draw its ``source_no``, ``block``, ``epoch`` and ``shard``. An epoch draws no block twice."""
     length = F.expr("IF(epoch < epochs, n_blocks, last_block + 1)")
