@@ -9,6 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threatlens.llm.batches import SLICE_SIZE
 from threatlens.llm.bpe import ByteBpe, read_ranks
 from threatlens.llm.mixing import Mix, weights_in_turn
 from threatlens.llm.near_duplicates import drop_near_duplicates
@@ -18,9 +19,21 @@ from threatlens.llm.tables import DOCUMENT_FIELDS, documents
 from threatlens.session import build_session
 from threatlens.sources.workspace import new_folder
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in the slices that it works on, unless the session has a size of its own.
+
+    A batch is held outside the heap by both the JVM and the worker, and Spark's default is 64 MiB.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, SLICE_SIZE)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality model rejects, and with them null and blank texts. Repeated rows fare alike."""
+    use_small_batches(spark)
     docs = docs.select(*DOCUMENT_FIELDS)
     return fit_quality_model(docs, sf_dir).keep_good(docs)
 
@@ -30,6 +43,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without an id or without words are copies of nothing, and stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_FIELDS))
 
 
@@ -48,6 +62,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row its ``token_ids``, ``n_tokens``, and whether decoding them gives the text back. Null is empty."""
+    use_small_batches(spark)
     digest = F.xxhash64(F.coalesce("text", F.lit("")))
     docs = docs.select("doc_id", "lang", "source", "text", digest.alias("digest"))
     coded = ByteBpe(spark, read_ranks(tokenizer_file(BPE_RANKS))).round_trip(docs)
