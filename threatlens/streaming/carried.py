@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threatlens.schemas import Fields
+from threatlens.sources import folding
 from threatlens.sources.commits import Commit, CommitFolder
 from threatlens.sources.files import StoragePath
 from threatlens.sources.workspace import cached
@@ -27,13 +28,21 @@ Clocks = Mapping[str, int]
 # Saved with the clocks: how many of the newest commits hold carried rows.
 _N_CARRYING = "n_carrying"
 
+# A commit of the archive is labelled with the number of the last batch commit that it takes in.
+_ARCHIVE_LABEL = "through-"
+
 
 class CarriedState:
-    """A job's output, carried rows and clocks. They are committed together, batch by batch."""
+    """A job's output, carried rows and clocks. They are committed together, batch by batch.
+
+    The output of every 16 batches then moves to a folded archive, so a read opens few folders
+    however long the job has run.
+    """
 
     def __init__(self, spark: SparkSession, location: str, fields: Fields) -> None:
         self.folder = CommitFolder(spark, location)
         self.fields = fields
+        self._archive = folding.FoldedLog(spark, f"{self.folder.location}/archive", {**fields, "part": "string"})
         self._unused: list[Commit] = []
 
     def follow(self, stream: DataFrame, step: Callable[[DataFrame, str], None], run: Run) -> StreamingQuery:
@@ -53,11 +62,14 @@ class CarriedState:
 
     def carried(self) -> DataFrame:
         """The rows that are kept for the next batch."""
-        return self._read("state", self._carrying())
+        return _part(self._read(self._carrying()), "state")
 
     def output(self, name: str = "output") -> DataFrame:
         """The rows that all batches have sent to an output."""
-        return self._read(name, self.folder.commits())
+        archived, last_archived = self._archived()
+        recent = self._read([commit for commit in self.folder.commits() if commit.number > last_archived])
+        earlier = self._archive.folder.read(self._archive.fields, map(self._archive.folder.path, archived))
+        return _part(earlier.unionByName(recent), name)
 
     def advance(
         self,
@@ -87,6 +99,27 @@ class CarriedState:
         for commit in self._unused:
             self.folder.release(commit, "part=state")
         self._unused = outdated
+        self._archive_outputs()
+
+    def _archive_outputs(self) -> None:
+        """Archived batches stay until the next ones are due, for readers and for a batch that comes again."""
+        _, last_archived = self._archived()
+        commits = self.folder.commits()
+        recent = [commit for commit in commits if commit.number > last_archived]
+        if len(recent) < folding.COMMITS_PER_FOLD:
+            return
+        for commit in {*commits} - {*recent, *self._carrying(), *self._unused}:
+            self.folder.release(commit)
+        outputs = self._read(recent).where("part != 'state'")
+        self._archive.folder.replace(outputs, label=f"{_ARCHIVE_LABEL}{recent[-1].number}")
+        self._archive.fold_recent()
+
+    def _archived(self) -> tuple[list[Commit], int]:
+        """The archive's live commits, and the number of the last batch commit that they stand for."""
+        live = self._archive.live_commits()
+        labels = (commit.label for commit in self._archive.folder.commits() if live and commit <= live[-1])
+        numbers = (int(label.removeprefix(_ARCHIVE_LABEL)) for label in labels if label.startswith(_ARCHIVE_LABEL))
+        return live, max(numbers, default=0)
 
     def _carrying(self) -> list[Commit]:
         return self.folder.commits()[-self.clocks().get(_N_CARRYING, 1) :]
@@ -94,9 +127,12 @@ class CarriedState:
     def _clocks_after(self, commit: Commit) -> Clocks:
         return json.loads(self._clock_file(self.folder.path(commit)).read_text())
 
-    def _read(self, part: str, commits: list[Commit]) -> DataFrame:
-        rows = self.folder.read({**self.fields, "part": "string"}, map(self.folder.path, commits))
-        return rows.where(F.col("part") == part).drop("part")
+    def _read(self, commits: list[Commit]) -> DataFrame:
+        return self.folder.read(self._archive.fields, map(self.folder.path, commits))
 
     def _clock_file(self, path: str) -> StoragePath:
         return StoragePath(self.folder.spark, f"{path}/_clocks.json")
+
+
+def _part(rows: DataFrame, name: str) -> DataFrame:
+    return rows.where(F.col("part") == name).drop("part")
