@@ -5,13 +5,15 @@ import zlib
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows
 from tests.llm.helpers import frame, run_statement
 from threatlens.llm import queries, statements
 from threatlens.llm.warc import payload_index, read_warc, write_warc
-from threatlens.llm.warc_format import format_record, frame_chunks, http_payload
+from threatlens.llm.warc_format import format_record, frame_chunks, http_payload, parse_records
+from threatlens.session import session_settings
 
 PAGES = "page_id bigint, url string, html string"
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
@@ -103,6 +105,41 @@ def test_damage_is_reported_and_spares_other_records(spark, tmp_path):
     ]
 
 
+@given(blocks=st.lists(st.binary()), piece_bytes=st.integers(1, 40), is_gzipped=st.booleans())
+def test_an_archive_may_be_cut_into_pieces_anywhere(blocks, piece_bytes, is_gzipped):
+    archive = b"".join(format_record({}, block) for block in blocks)
+    archive = archive if is_gzipped else gzip.decompress(archive)
+    pieces = (piece for at in range(0, len(archive), piece_bytes) for piece in (b"", archive[at : at + piece_bytes]))
+    assert [block for _, block in parse_records(pieces)] == blocks
+
+
+def test_large_gzipped_files_are_streamed_and_never_read_whole(spark, tmp_path):
+    blocks = {f"r{n:02}": (TRICKY.encode() + bytes(range(256)) + b"\r\r\n\n") * n for n in range(20)}
+    members = [format_record({"WARC-Type": "resource", "WARC-Record-ID": name}, data) for name, data in blocks.items()]
+    # This record lacks the last byte of its block on purpose.
+    cut_off = gzip.compress(b"WARC/1.1\r\nContent-Length: 3\r\n\r\nab")
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([*members[:10], segment("split", 2, b"b\n", 3)]))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join([*members[10:], cut_off]))
+    (tmp_path / "small.warc.gz").write_bytes(segment("split", 1, b"a"))
+
+    settings = {
+        "spark.sql.sources.binaryFile.maxLength": "500",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "77",
+    }
+    with session_settings(spark, settings):
+        found = rows(read_warc(spark, str(tmp_path), max_whole_file_bytes=500), "record_id", "payload", "error")
+    whole = [(name, data, None) for name, data in blocks.items()]
+    assert found == [*whole, ("split", b"ab\n", None), (None, None, "damaged_archive")]
+
+
+def test_broken_compression_in_a_streamed_file_fails_the_job(spark, tmp_path):
+    # This archive is cut off on purpose.
+    (tmp_path / "a.warc.gz").write_bytes(format_record({}, b"whole") + format_record({}, TRICKY.encode())[:40])
+    with pytest.raises(Py4JJavaError, match="a.warc.gz"):
+        read_warc(spark, str(tmp_path), max_whole_file_bytes=0).collect()
+
+
 def test_an_empty_table(spark, tmp_path):
     write_warc(frame(spark, [], PAGES), str(tmp_path / "out"))
     assert rows(payload_index(read_warc(spark, str(tmp_path / "out")))) == []

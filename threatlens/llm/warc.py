@@ -9,8 +9,11 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,9 @@ CHUNK_BYTES = 8 * 2**10
 SEGMENT_BYTES = 32 * 2**10
 RECORDS_PER_FILE = 2048
 
+# A file named *.gz that is larger than this is streamed, and never held whole.
+MAX_WHOLE_FILE_BYTES = 64 * 2**20
+
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _EMPTY_GZIP_MEMBER = bytes.fromhex("1f8b08000000000000ff03000000000000000000")
@@ -92,16 +98,19 @@ def write_warc(
     writer.option("maxRecordsPerFile", records_per_file).text(folder, lineSep="\0")
 
 
-def read_warc(spark: SparkSession, location: str) -> DataFrame:
-    """One row per whole record in the plain or gzipped archives at a location. A file must fit in a task's memory.
+def read_warc(spark: SparkSession, location: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+    """One row per whole record in the plain or gzipped archives at a location.
 
     ``payload`` is the body of an HTTP message, the block of any other record, and null for a revisit.
     Damage is reported in ``error``, with a null payload: ``missing_segment``, ``conflicting_segments``,
     ``length_mismatch``, ``bad_framing``, or ``damaged_archive`` for the unreadable rest of a file.
     A record that is stored twice gives two rows; a continuation that is stored twice counts once.
+
+    A file named ``*.gz`` may have any size. Beyond ``max_whole_file_bytes`` Spark unpacks it as a stream,
+    and broken compression there fails the job. Any other file must fit in a task's memory.
     """
-    files = spark.read.format("binaryFile").load(location).select("path", "content")
-    records = files.mapInArrow(_parse_files, ", ".join(f"{field.name} {field.type}" for field in _PARSED))
+    pieces = _file_pieces(spark, location, max_whole_file_bytes)
+    records = pieces.mapInArrow(_parse_files, ", ".join(f"{field.name} {field.type}" for field in _PARSED))
     numbers = {name: F.col(name).try_cast("bigint") for name in ("page_id", "segment", "total_length")}
     records = records.withColumns(numbers)
 
@@ -221,16 +230,38 @@ class _Recorder:
             yield format_record(headers("continuation", number) | segment, block[start : start + self.segment_bytes])
 
 
+def _file_pieces(spark: SparkSession, location: str, max_whole_file_bytes: int) -> DataFrame:
+    """The ``path`` and ``piece`` of each file: all of it, or line by line if it is streamed.
+
+    Spark never splits a gzipped file, so its lines reach one task in order. Each gets its line feed
+    back at the front, because the last line may have had none at its end.
+    """
+    path = F.col("_metadata.file_path").alias("path")
+    is_streamed = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > max_whole_file_bytes)
+    whole = spark.read.format("binaryFile").load(location).where(~is_streamed)
+    lines = spark.read.text(location, lineSep="\n").where(is_streamed)
+    line = F.concat(F.lit(b"\n"), F.col("value").cast("binary"))
+    return whole.select(path, F.col("content").alias("piece")).union(lines.select(path, line))
+
+
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows(path: str, archive: bytes) -> Iterator[tuple]:
+    def rows(path: str, pieces: Iterable[bytes]) -> Iterator[tuple]:
         try:
-            for headers, block in parse_records(archive):
+            for headers, block in parse_records(pieces):
                 yield *map(headers.get, _HEADER_COLUMNS.values()), path, None, block
         except ValueError:
             yield *(None for _ in _HEADER_COLUMNS), path, "damaged_archive", b""
 
-    files = (file for batch in batches for file in zip(*batch.columns))
-    return _in_batches((row for path, content in files for row in rows(path.as_py(), content.as_py())), _PARSED)
+    files = groupby((run for batch in batches for run in _joined_by_file(batch)), key=itemgetter(0))
+    return _in_batches((row for path, runs in files for row in rows(path, map(itemgetter(1), runs))), _PARSED)
+
+
+def _joined_by_file(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """Each path of a batch, with its pieces there as one."""
+    runs, pieces = pc.run_end_encode(batch["path"]), batch["piece"]
+    by_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], pieces)
+    joined = pieces if len(by_file) == len(pieces) else pc.binary_join(by_file, pa.scalar(b"", pieces.type))
+    return ((path.as_py(), piece.as_py()) for path, piece in zip(runs.values, joined))
 
 
 def _bodies(responses: pa.Array) -> list[pa.Array]:

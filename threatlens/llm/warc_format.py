@@ -4,7 +4,7 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 from threatlens.operators.tasks import ships_with_task
@@ -14,7 +14,7 @@ VERSION = b"WARC/1.1"
 
 # Blocks are read in steps, so that a damaged length cannot claim memory for bytes that are not there.
 _READ_STEP = 2**24
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FIRST_BYTE = b"\x1f"
 _GZIP_WINDOW = 31
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
@@ -30,10 +30,13 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return zlib.compress(CRLF.join([VERSION, *head, b"", block, b"", b""]), zlib.Z_BEST_SPEED, _GZIP_WINDOW)
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers, by lower-case name, and the block of each record. Damage raises a ``ValueError``."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
+def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The headers, by lower-case name, and the block of each record. Damage raises a ``ValueError``.
+
+    The archive comes in consecutive pieces, cut anywhere, and each is fetched only when it is needed.
+    """
+    stream = io.BufferedReader(_JoinedPieces(pieces))
+    if stream.peek().startswith(_GZIP_FIRST_BYTE):
         stream = gzip.GzipFile(fileobj=stream)
     try:
         for line in stream:
@@ -46,6 +49,22 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         raise ValueError("Broken compression") from error
 
 
+class _JoinedPieces(io.RawIOBase):
+    """Consecutive pieces as one stream."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        piece = self._rest or memoryview(next(self._pieces, b""))
+        length = min(len(piece), len(target))
+        target[:length], self._rest = piece[:length], piece[length:]
+        return length
+
+
 def _read_headers(stream: BinaryIO) -> dict[str, str]:
     headers, name = {}, ""
     for raw in stream:
