@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows
-from tests.made_up import THREAT, Inbox, at, message
+from tests.made_up import THREAT, Inbox, at, message, write
+from threatlens.schemas import WRITE_FIELDS
 from threatlens.sources import folding
 from threatlens.sources.commits import CommitFolder
 from threatlens.streaming.block_changes import BlockChangeFeed
 from threatlens.streaming.carried import CarriedState
+from threatlens.streaming.report_matching import ReportMatcher
 from threatlens.streaming.runner import Run, await_all
 
 IDS = {"id": "bigint"}
@@ -54,6 +56,43 @@ def test_archiving_keeps_the_batches_whose_rows_are_still_carried(spark, tmp_pat
     assert ids(state.output()) == [0, 2, 4]
 
 
+def test_a_long_backlog_stays_in_few_folders_and_is_freed_once_outdated(spark, tmp_path):
+    state, reader, n_opened = CarriedState(spark, tmp_path, IDS), CarriedState(spark, tmp_path, IDS), []
+    for number in range(16):
+        advance(spark, state, number, is_outdated=lambda clocks: False)
+        carried = reader.carried()
+        assert ids(carried) == list(range(number + 1))
+        n_opened.append(len({file.split("/attempt=")[0] for file in carried.inputFiles()}))
+    assert max(n_opened) <= 4 and n_opened[-1] == 1
+    assert len(list(tmp_path.glob("*/*/part=state"))) == 2
+
+    for number in (16, 17):
+        advance(spark, state, number, is_outdated=lambda clocks: clocks["last"] < 16)
+    assert ids(reader.carried()) == [16, 17]
+    assert len(list(tmp_path.glob("backlog/commit_no=*"))) == 1
+
+
+def test_a_moving_backlog_gives_each_carried_row_once_across_restarts(spark, tmp_path):
+    for first in (0, 5):
+        state = CarriedState(spark, tmp_path, IDS)
+        for number in range(first, first + 5):
+            advance(spark, state, number, is_outdated=lambda clocks: clocks["last"] < number - 3)
+            assert ids(state.carried()) == list(range(max(number - 3, 0), number + 1))
+    assert ids(state.output()) == [0, 2, 4, 6, 8]
+
+
+def test_requests_that_waited_in_the_backlog_are_matched(spark, tmp_path):
+    requests, reports = Inbox(tmp_path / "requests"), Inbox(tmp_path / "reports", WRITE_FIELDS)
+    matcher, run = ReportMatcher(spark, tmp_path / "matches"), Run(str(tmp_path / "progress"), partitions=2)
+    requests.add(*([message(offset, 100 * offset, "a")] for offset in range(6)))
+    await_all(matcher.start(requests.stream(spark), reports.stream(spark), run))
+    assert all("/backlog/" in file for file in matcher.waiting().inputFiles())
+
+    reports.add([write(1, 150, "a"), write(2, 1000, "b")])
+    await_all(matcher.start(requests.add([message(6, 1000, "c")]).stream(spark), reports.stream(spark), run))
+    assert rows(matcher.state.output(), "offset_no", "n_reports") == [(2, 1), (3, 1), (4, 1)]
+
+
 def test_a_restart_makes_up_for_a_failed_archiving_and_deletes_nothing_of_the_earlier_run(spark, tmp_path, monkeypatch):
     def fail(*args, **options):
         raise OSError

@@ -28,22 +28,24 @@ Clocks = Mapping[str, int]
 # Saved with the clocks: how many of the newest commits hold carried rows.
 _N_CARRYING = "n_carrying"
 
-# A commit of the archive is labelled with the number of the last batch commit that it takes in.
+# A commit of the archive or the backlog is labelled with the number of the last batch commit that it takes in.
 _ARCHIVE_LABEL = "through-"
 
 
 class CarriedState:
     """A job's output, carried rows and clocks. They are committed together, batch by batch.
 
-    The output of every 16 batches then moves to a folded archive, so a read opens few folders
-    however long the job has run.
+    The output of every 16 batches then moves to a folded archive, and rows that are carried for that
+    long move to a folded backlog, so a read opens few folders however long the job has run or waited.
     """
 
     def __init__(self, spark: SparkSession, location: str, fields: Fields) -> None:
         self.folder = CommitFolder(spark, location)
         self.fields = fields
         self._archive = folding.FoldedLog(spark, f"{self.folder.location}/archive", {**fields, "part": "string"})
+        self._backlog = folding.FoldedLog(spark, f"{self.folder.location}/backlog", {**fields, "batch_no": "bigint"})
         self._unused: list[Commit] = []
+        self._moved: list[Commit] = []
 
     def follow(self, stream: DataFrame, step: Callable[[DataFrame, str], None], run: Run) -> StreamingQuery:
         """Start calling ``step`` with the rows and label of each micro-batch that was not applied before."""
@@ -62,11 +64,17 @@ class CarriedState:
 
     def carried(self) -> DataFrame:
         """The rows that are kept for the next batch."""
-        return _part(self._read(self._carrying()), "state")
+        backlog, last_moved = _taken_in(self._backlog)
+        carrying = self._carrying()
+        recent = _part(self._read([commit for commit in carrying if commit.number > last_moved]), "state")
+        if not carrying or carrying[0].number > last_moved:
+            return recent
+        earlier = self._backlog.versions(backlog).where(F.col("batch_no") >= carrying[0].number)
+        return earlier.select(*self.fields).unionByName(recent)
 
     def output(self, name: str = "output") -> DataFrame:
         """The rows that all batches have sent to an output."""
-        archived, last_archived = self._archived()
+        archived, last_archived = _taken_in(self._archive)
         recent = self._read([commit for commit in self.folder.commits() if commit.number > last_archived])
         earlier = self._archive.folder.read(self._archive.fields, map(self._archive.folder.path, archived))
         return _part(earlier.unionByName(recent), name)
@@ -82,8 +90,8 @@ class CarriedState:
     ) -> None:
         """Finish a batch: send rows to the ``outputs`` whose conditions they meet, and carry those to ``keep``.
 
-        What an earlier batch kept is carried on, without being written again, until the clocks that
-        it left are outdated. By default they are so at once.
+        What an earlier batch kept is carried on, without being written for every batch, until the clocks
+        that it left are outdated. By default they are so at once.
         """
         parts = F.array(*(F.when(condition, name) for name, condition in {**outputs, "state": keep}.items()))
         routed = rows.select(*self.fields, F.explode(parts).alias("part")).where(F.isnotnull("part"))
@@ -99,11 +107,32 @@ class CarriedState:
         for commit in self._unused:
             self.folder.release(commit, "part=state")
         self._unused = outdated
+        self._move_to_backlog()
         self._archive_outputs()
 
+    def _move_to_backlog(self) -> None:
+        """Moved rows stay in their batches too until the next ones are due, for readers that are still using them."""
+        _, last_moved = _taken_in(self._backlog)
+        carrying = self._carrying()
+        recent = [commit for commit in carrying if commit.number > last_moved]
+        if len(recent) < folding.COMMITS_PER_FOLD:
+            return
+        stored = self.folder.read({**self._archive.fields, "commit_no": "bigint"}, map(self.folder.path, recent))
+        rows = _part(stored, "state").withColumnRenamed("commit_no", "batch_no")
+        newest = self._backlog.folder.replace(rows, label=f"{_ARCHIVE_LABEL}{recent[-1].number}")
+        for commit in self._moved:
+            self.folder.release(commit, "part=state")
+        self._moved = recent
+
+        needed = self._backlog.versions().where(F.col("batch_no") >= (self._unused or carrying)[0].number)
+        first_needed = needed.agg(F.min("commit_no")).first()[0] or newest.number
+        for commit in takewhile(lambda commit: commit.number < first_needed, self._backlog.folder.commits()):
+            self._backlog.folder.release(commit)
+        self._backlog.fold_recent()
+
     def _archive_outputs(self) -> None:
         """Archived batches stay until the next ones are due, for readers and for a batch that comes again."""
-        _, last_archived = self._archived()
+        _, last_archived = _taken_in(self._archive)
         commits = self.folder.commits()
         recent = [commit for commit in commits if commit.number > last_archived]
         if len(recent) < folding.COMMITS_PER_FOLD:
@@ -114,13 +143,6 @@ class CarriedState:
         self._archive.folder.replace(outputs, label=f"{_ARCHIVE_LABEL}{recent[-1].number}")
         self._archive.fold_recent()
 
-    def _archived(self) -> tuple[list[Commit], int]:
-        """The archive's live commits, and the number of the last batch commit that they stand for."""
-        live = self._archive.live_commits()
-        labels = (commit.label for commit in self._archive.folder.commits() if live and commit <= live[-1])
-        numbers = (int(label.removeprefix(_ARCHIVE_LABEL)) for label in labels if label.startswith(_ARCHIVE_LABEL))
-        return live, max(numbers, default=0)
-
     def _carrying(self) -> list[Commit]:
         return self.folder.commits()[-self.clocks().get(_N_CARRYING, 1) :]
 
@@ -134,5 +156,13 @@ class CarriedState:
         return StoragePath(self.folder.spark, f"{path}/_clocks.json")
 
 
+def _taken_in(log: folding.FoldedLog) -> tuple[list[Commit], int]:
+    """The live commits of the archive or the backlog, and the number of the last batch commit that they stand for."""
+    live = log.live_commits()
+    labels = (commit.label for commit in log.folder.commits() if live and commit <= live[-1])
+    numbers = (int(label.removeprefix(_ARCHIVE_LABEL)) for label in labels if label.startswith(_ARCHIVE_LABEL))
+    return live, max(numbers, default=0)
+
+
 def _part(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("part") == name).drop("part")

@@ -36,7 +36,7 @@ class ReportMatcher:
     A stream-stream join would pair every request of a busy address with every report on it. Here
     both streams are merged and the reports are counted by a look-back, in linear time. A request is
     settled once both streams are ``lateness_seconds`` past it, so it does not matter which runs ahead.
-    A waiting row is written once and matched once, however long the other stream stays quiet. A
+    A waiting row is matched once and seldom rewritten, however long the other stream stays quiet. A
     report is released once no unsettled request can match it.
     """
 
