@@ -231,17 +231,18 @@ class _Recorder:
 
 
 def _file_pieces(spark: SparkSession, location: str, max_whole_file_bytes: int) -> DataFrame:
-    """The ``path`` and ``piece`` of each file: all of it, or line by line if it is streamed.
+    """The ``path`` and ``piece`` of each file: all of it, or one piece after another if it is streamed.
 
-    Spark never splits a gzipped file, so its lines reach one task in order. Each gets its line feed
-    back at the front, because the last line may have had none at its end.
+    Spark never splits a gzipped file, so its pieces reach one task in order. They are cut at carriage
+    returns, which every record has but few pages use. Each gets that byte back at the front, because
+    the last piece had none at its end.
     """
     path = F.col("_metadata.file_path").alias("path")
     is_streamed = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > max_whole_file_bytes)
     whole = spark.read.format("binaryFile").load(location).where(~is_streamed)
-    lines = spark.read.text(location, lineSep="\n").where(is_streamed)
-    line = F.concat(F.lit(b"\n"), F.col("value").cast("binary"))
-    return whole.select(path, F.col("content").alias("piece")).union(lines.select(path, line))
+    streamed = spark.read.text(location, lineSep="\r").where(is_streamed)
+    piece = F.concat(F.lit(b"\r"), F.col("value").cast("binary"))
+    return whole.select(path, F.col("content").alias("piece")).union(streamed.select(path, piece))
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,7 +40,7 @@ def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], byt
         stream = gzip.GzipFile(fileobj=stream)
     try:
         for line in stream:
-            if line.startswith(b"WARC/"):
+            if line.lstrip().startswith(b"WARC/"):
                 headers = _read_headers(stream)
                 yield headers, _read_exactly(stream, int(headers.get("content-length", "")))
             elif line.strip():
