Count path rules only for paths with enough attacks

Symptom: mine_signature_rules filled each task's hash table with candidate rules that could never be good, so a larger archive pushes it to disk.
Evidence: On 2.5 million log rows the stage that lists every request's rules wrote 9.15 million groups (352 MB), held 219 MB in a task and took 35 of the job's 56 CPU seconds.
Fix: A rule has no more hits than its path, so rules with a path are listed only where one attack type reaches min_hits on it; rules without a path are counted from the requests summed over all paths.
Effect: at 1 GB of input CPU 1348 -> 374 s, shuffle 2.53 -> 0.79 GB, spill 1.47 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 78 -> 9 s, peak JVM execution memory of a task 935 -> 235 MB; at 6 GB of input CPU 4902 -> 1447 s, shuffle 13.21 -> 6.26 GB, spill 7.50 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 82 -> 17 s, peak JVM execution memory of a task 1611 -> 441 MB; with hot keys, at 1 GB of input CPU 1026 -> 465 s, shuffle 2.23 -> 0.70 GB, spill 1.27 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 54 -> 12 s, peak JVM execution memory of a task 935 -> 201 MB.

@@ -1,7 +1,8 @@
 """Derive signature rules from labelled traffic.
 
 Candidates are never tried against requests one by one. Each kind of request lists the few rules that
-it would match, and one aggregation over those lists counts all candidates at once.
+it would match, and one aggregation over those lists counts all candidates at once. Paths multiply the
+kinds of request, so a path is listed only if it was attacked often enough to give a good rule.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,21 +31,25 @@ def mine_rules(events: DataFrame, rules: DataFrame, min_hits: int = 10, min_prec
     fewer conditions, or a shorter agent, give another good one.
     """
     counted = events.where(F.isnotnull(attack_label())).groupBy(*TESTED_FIELDS, "attack_type").count()
-    requests = materialize(with_matching_rules(counted, rules).withColumn("matches", F.size("matches")))
-    prefixes = _agent_prefixes(requests)
+    is_new = is_attack() & (F.size("matches") == 0)
+    requests = materialize(with_matching_rules(counted, rules).withColumn("is_new", is_new).drop("matches"))
+    on_any_path = materialize(_summed_over_paths(requests))
+    prefixes = _agent_prefixes(on_any_path)
+    # The sums count for the rules without a path, and the requests themselves only for the rules with one.
+    kinds = on_any_path.unionByName(_on_attacked_paths(requests, min_hits))
+    matched = _with_matched_rules(kinds, prefixes).where("rule.path_equals <=> url_path")
 
     def tally(signature: str) -> Column:
         hits = F.when(F.col("attack_type") == signature, F.col("count"))
         return F.struct(
             F.lit(signature).alias("signature"),
             F.sum(hits).alias("n_hits"),
-            F.sum(F.when(F.col("matches") == 0, hits).otherwise(0)).alias("n_new"),
+            F.sum(F.when(F.col("is_new"), hits).otherwise(0)).alias("n_new"),
             F.bool_or(F.isnotnull(hits) & F.expr("(rule.agent_prefix = user_agent) IS NOT FALSE")).alias("is_seen"),
         )
 
     good = materialize(
-        _with_matched_rules(requests, prefixes)
-        .groupBy("rule")
+        matched.groupBy("rule")
         .agg(F.sum("count").alias("n_matched"), F.array(*map(tally, ATTACK_TYPES)).alias("tallies"))
         .select("rule", "n_matched", F.inline("tallies"))
         .where(f"is_seen AND n_hits >= {min_hits} AND 100 * n_hits >= {min_precision_percent} * n_matched")
@@ -65,6 +70,19 @@ def propose_rules(mined: DataFrame, rules: DataFrame, location: str) -> DataFram
     return publish_table(numbered.withColumns(filled).select(*RULE_FIELDS), location)
 
 
+def _summed_over_paths(requests: DataFrame) -> DataFrame:
+    """The requests with a null path, and one row for all that then look alike."""
+    pathless = requests.withColumn("url_path", F.lit(None).cast("string"))
+    return pathless.groupBy(*TESTED_FIELDS, "attack_type", "is_new").agg(F.sum("count").alias("count"))
+
+
+def _on_attacked_paths(requests: DataFrame, min_hits: int) -> DataFrame:
+    """All requests to the paths with ``min_hits`` attacks of one type. No rule has more hits than its path."""
+    attacks = requests.where(is_attack()).groupBy("url_path", "attack_type").agg(F.sum("count").alias("n_hits"))
+    paths = Lookup(attacks.where(F.col("n_hits") >= min_hits).select("url_path"))
+    return paths.join(requests, ["url_path"], "semi", spread_by="user_agent")
+
+
 def _agent_prefixes(requests: DataFrame) -> Lookup:
     """For each agent's digest, the ``lengths`` at which it starts with the whole agent of some attack.
 
